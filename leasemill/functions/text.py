@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -11,6 +12,14 @@ from leasemill.functions.columns import ASCII_WHITESPACE, ColumnOrName, bind
 
 LETTERS = r"\p{L}+"
 LETTERS_OR_DIGITS = r"[\p{L}\p{Nd}]+"
+CLAUSE_BREAK = "|"
+
+# Each lower-case Latin letter that carries accents, with its bare letter.
+_BARE_LETTERS = {
+    letter: bare
+    for letter in map(chr, range(0xE0, 0x1F00))
+    if letter.islower() and (bare := unicodedata.normalize("NFD", letter)[0]).isascii()
+} | {"đ": "d"}
 
 
 def _no_strings() -> Column:
@@ -103,3 +112,15 @@ def compose_unicode(text: ColumnOrName) -> Column:
 def whole_words(text: ColumnOrName, pattern: str = LETTERS) -> Column:
     """The matches of ``pattern`` in the composed, lower-cased text."""
     return F.regexp_extract_all(F.lower(compose_unicode(text)), F.lit(pattern), 0)
+
+
+def fold_accents(text: ColumnOrName) -> Column:
+    """The text in lower case without accents, so that 'Đường', composed or not, equals 'duong'."""
+    bare = F.translate(F.lower(text), "".join(_BARE_LETTERS), "".join(_BARE_LETTERS.values()))
+    return F.regexp_replace(bare, r"\p{M}+", "")
+
+
+def clause_words(fragments: ColumnOrName) -> Column:
+    """The composed, lower-case words of a text, with ``CLAUSE_BREAK`` for punctuation and between fragments."""
+    marked = F.regexp_replace(F.concat_ws("\n", fragments), r"[.,:;!?()|\n][\s.,:;!?()|]*", CLAUSE_BREAK)
+    return whole_words(marked, rf"{LETTERS_OR_DIGITS}+(?:[-/]{LETTERS_OR_DIGITS}+)*+|[{CLAUSE_BREAK}]")

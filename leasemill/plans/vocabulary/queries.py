@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from leasemill.plans.store.listings import current_postings
-from leasemill.plans.vocabulary import phrases
+from leasemill.plans.vocabulary import phrases, synonyms
 from leasemill.sources.tables import read_loaded, read_table
 
 
@@ -37,3 +37,8 @@ def lexicon_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 def district_key_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ten words that most set each district's posts apart."""
     return phrases.typical_terms(*read_loaded(spark, data_dir, "post", "house"))
+
+
+def keyword_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest, for each amenity keyword, the phrases that ads use in its place."""
+    return synonyms.suggest_synonyms(_descriptions(spark, data_dir))

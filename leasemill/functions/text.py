@@ -8,7 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from leasemill.functions.columns import ASCII_WHITESPACE, ColumnOrName, bind
+from leasemill.functions.columns import ColumnOrName, as_column, bind
 
 LETTERS = r"\p{L}+"
 LETTERS_OR_DIGITS = r"[\p{L}\p{Nd}]+"
@@ -32,12 +32,9 @@ def tokenize(text: ColumnOrName) -> Column:
     The tokens are those of Spark ML's ``Tokenizer``: punctuation stays, as do empty tokens other than
     trailing ones. White space alone gives no token, and '' gives one empty token.
     """
-
-    def split(lowered: Column) -> Column:
-        trimmed = F.rtrim(lowered, F.lit(ASCII_WHITESPACE))
-        return F.when(lowered.rlike(r"\A\s++\z"), _no_strings()).otherwise(F.split(trimmed, r"\s"))
-
-    return bind(F.lower(text), split)
+    # Splitting at a plain space is much faster than splitting at a pattern.
+    spaced = F.regexp_replace(F.lower(text), r"[\t-\r]", " ")
+    return F.when(as_column(text).rlike(r"\A\s++\z"), _no_strings()).otherwise(F.split(F.rtrim(spaced), " "))
 
 
 def remove_stop_words(tokens: ColumnOrName, words: Iterable[str], lower_cased: bool = False) -> Column:
@@ -46,9 +43,7 @@ def remove_stop_words(tokens: ColumnOrName, words: Iterable[str], lower_cased: b
     Pass ``lower_cased=True`` for tokens that are in lower case already, to skip converting each again.
     """
     stop_words = [word.lower() for word in words]
-    return F.filter(
-        tokens, lambda token: ~(token if lower_cased else F.lower(token)).isin(stop_words) | token.isNull()
-    )
+    return F.filter(tokens, lambda token: ~(token if lower_cased else F.lower(token)).isin(stop_words))
 
 
 def content_tokens(text: ColumnOrName, stop_words: Iterable[str]) -> Column:
@@ -62,10 +57,24 @@ def ngrams(tokens: ColumnOrName, n: int) -> Column:
         raise ValueError(f"an n-gram has at least one token, not {n}")
 
     def slide(words: Column) -> Column:
-        starts = F.slice(words, 1, F.greatest(F.size(words) - (n - 1), F.lit(0)))
-        return F.transform(starts, lambda word, at: F.concat_ws(" ", word, *[words[at + i] for i in range(1, n)]))
+        def gram(word: Column, at: Column) -> Column:
+            return F.concat(word, *[part for step in range(1, n) for part in (F.lit(" "), words[at + step])])
+
+        return F.transform(F.slice(words, 1, F.greatest(F.size(words) - (n - 1), F.lit(0))), gram)
+
+    return as_column(tokens) if n == 1 else bind(tokens, slide)
+
+
+def token_windows(tokens: ColumnOrName, *names: str) -> Column:
+    """A generator of one row per token, with it and its successors under ``names``; null past the end.
+
+    Where n-grams are wanted as rows, joining these columns is twice as fast as exploding ``ngrams``.
+    """
+
+    def shifted(words: Column) -> Column:
+        return F.arrays_zip(*[F.slice(words, start + 1, F.size(words)) for start in range(len(names))])
 
-    return bind(tokens, slide)
+    return F.inline(bind(tokens, shifted)).alias(*names)
 
 
 def _keyword_list(keywords: Iterable[str]) -> Column:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from leasemill.functions.cleaning import format_id
-from leasemill.operators.ordering import rows_before, scan_in_order
+from leasemill.operators.ordering import number_rows
 from leasemill.operators.relational import join_null_safe, select_fields
 
 
@@ -19,10 +19,9 @@ def distinct_dimension(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 def surrogate_ids(df: DataFrame, order_by: Sequence[str], id_column: str, prefix: str, start: int) -> DataFrame:
     """Lead each row with ``prefix`` and its gap-free number, counted from ``start`` in ``order_by`` order.
 
-    The ids depend only on the rows, not on their partitioning. ``order_by`` must be unique, and ``df``
-    should be a file scan or materialized, since it is read more than once.
+    The ids depend only on the rows, not on their partitioning. ``order_by`` must be unique.
     """
-    numbered = scan_in_order(df, order_by, _position=rows_before())
+    numbered = number_rows(df, order_by, "_position")
     return numbered.select(format_id("_position", prefix, start).alias(id_column), *df.columns)
 
 

@@ -6,43 +6,63 @@ step gathers a node's neighbours in one place without reducing them first, so hu
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from leasemill.operators.relational import union_all
-from leasemill.sources.workspace import checkpoint, materialize
+from leasemill.sources.workspace import checkpoint, materialize, materialize_counted
 
 _TARGETS_PER_ROW = 10_000
 _LEVELS_PER_PLAN = 16
 
 
-def _materialize_and_count(df: DataFrame) -> tuple[DataFrame, int]:
-    table = materialize(df)
-    return table, table.count()
-
-
 def _undirected(edges: DataFrame) -> DataFrame:
     return edges.where("src <> dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
 
 
+def _offers(edges: DataFrame, seed: int) -> DataFrame:
+    """Give each ``node``, per Arrow batch of its edges, the ``offer`` of lowest rank that the batch links it to."""
+
+    def follow_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = pa.concat_arrays([batch["src"], batch["dst"]]).dictionary_encode()
+            nodes, codes = ends.dictionary, ends.indices.to_numpy()
+            ranks = np.empty(len(nodes), np.int64)
+            ranks[codes] = np.concatenate([batch["src_rank"], batch["dst_rank"]])
+            by_rank = np.argsort(ranks)
+            src, dst = np.argsort(by_rank)[codes].reshape(2, -1)
+            roots = np.arange(len(nodes))
+            while (roots[src] != roots[dst]).any():
+                np.minimum.at(roots, np.maximum(roots[src], roots[dst]), np.minimum(roots[src], roots[dst]))
+                while (roots[roots] != roots).any():
+                    roots = roots[roots]
+            yield pa.record_batch({"node": nodes.take(by_rank), "offer": nodes.take(by_rank[roots])})
+
+    ranked = edges.selectExpr("*", *[f"xxhash64({seed}, {end}) AS {end}_rank" for end in ("src", "dst")])
+    return ranked.mapInArrow(follow_chains, edges.toDF("node", "offer").schema)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every node linked to another. A component is named after some member.
 
-    Each pass merges every node into its neighbour with the lowest hash (Bögeholz, Brand and Todor, 2020).
-    The nodes left shrink by a constant factor, so even long chains take a logarithmic number of passes.
+    Each pass ranks the nodes at random and merges each into its lowest neighbour (Bögeholz, Brand and Todor,
+    2020). The nodes left shrink by a constant factor, so even long chains take a logarithmic number of passes.
+    Tasks first follow the chains among their own edges, which saves the many last passes over a small rest.
     """
-    edges, n_edges = _materialize_and_count(_undirected(edges))
+    edges, n_edges = materialize_counted(_undirected(edges))
     merges = []
     while n_edges or not merges:
-        first = f"CASE WHEN xxhash64({len(merges)}, src) < xxhash64({len(merges)}, dst) THEN src ELSE dst END"
-        offers = edges.selectExpr("explode(array(src, dst)) AS node", f"{first} AS offer")
-        choice = F.expr(f"min_by(offer, xxhash64({len(merges)}, offer)) AS component")
-        merged = materialize(offers.groupBy("node").agg(choice))
+        seed = len(merges)
+        choice = F.expr(f"min_by(offer, xxhash64({seed}, offer)) AS component")
+        merged = materialize(_offers(edges, seed).groupBy("node").agg(choice))
         merges.append(merged)
         moved = edges.join(merged.toDF("src", "new_src"), "src").join(merged.toDF("dst", "new_dst"), "dst")
-        edges, n_edges = _materialize_and_count(_undirected(moved.selectExpr("new_src AS src", "new_dst AS dst")))
+        edges, n_edges = materialize_counted(_undirected(moved.selectExpr("new_src AS src", "new_dst AS dst")))
 
     components = merges.pop()
     for merged in reversed(merges):
@@ -69,7 +89,7 @@ def shortest_depths(edges: DataFrame, starts: DataFrame) -> DataFrame:
     for depth in count(1):
         reached = edges.join(frontier.selectExpr("node AS src"), "src", "left_semi").selectExpr("dst AS node")
         unseen = reached.distinct().join(union_all(levels), "node", "left_anti")
-        frontier, n_new = _materialize_and_count(unseen.withColumn("depth", F.lit(depth)))
+        frontier, n_new = materialize_counted(unseen.withColumn("depth", F.lit(depth)))
         if n_new == 0:
             break
         if len(levels) == _LEVELS_PER_PLAN:

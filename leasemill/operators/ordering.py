@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from leasemill.functions.columns import ColumnOrName, as_column
+from leasemill.functions.columns import ColumnOrName, as_column, quoted
+from leasemill.sources.workspace import materialize
 
 # The cut points and the broadcast summaries have about one row per slice, so this bounds both.
 MAX_SLICES = 50_000
@@ -105,13 +106,13 @@ class SlicedOrder:
 
     def __init__(self, df: DataFrame, order_by: Sequence[str], keys: Sequence[str] = (), slices: int | None = None):
         self._keys, self._order_by = list(keys), list(order_by)
-        group = F.xxhash64(*keys) if keys else F.lit(0).cast("long")
-        position = F.struct(group.alias("_group"), *order_by)
+        group = f"xxhash64({', '.join(map(quoted, keys))})" if keys else "0L"
+        position = F.struct(F.expr(f"{group} AS _group"), *order_by)
         positions = df.select(position.alias("position"))
         large_groups, cut_points = _choose_cut_points(positions, slices)
         cuts = F.sort_array(_json_array(cut_points, ArrayType(positions.schema[0].dataType)))
         slice_number = _count_at_most(cuts, len(cut_points), position)
-        self._is_cut = group.isin(large_groups)
+        self._is_cut = F.expr(f"{group} IN ({', '.join(map(str, large_groups))})" if large_groups else "false")
         self._slice = F.when(self._is_cut, slice_number)
 
     def scan(self, df: DataFrame, **scans: Scan) -> DataFrame:
@@ -182,6 +183,26 @@ def forward_fill(df: DataFrame, columns: Sequence[str], order_by: Sequence[str],
     return scanned.withColumns({name: F.coalesce(name, earlier[name]) for name in columns}).drop(*earlier.values())
 
 
+def number_rows(df: DataFrame, order_by: Sequence[str], name: str) -> DataFrame:
+    """Add each row's position from 0 in the whole table, which ``order_by`` must order uniquely.
+
+    The table is sorted into runs and written once; each run is then offset by the sizes of those before it.
+    """
+    runs = materialize(
+        df.repartitionByRange(*order_by)
+        .sortWithinPartitions(*order_by)
+        .selectExpr("*", "spark_partition_id() AS _run", "monotonically_increasing_id() AS _in_run")
+    )
+    # One row per shuffle partition.
+    extents = sorted(runs.groupBy("_run").agg(F.min("_in_run"), F.count("*")).collect())
+    offsets, n_earlier = [0] * (extents[-1][0] + 1 if extents else 0), 0
+    for run, first, n_rows in extents:
+        offsets[run] = n_earlier - first
+        n_earlier += n_rows
+    position = runs["_in_run"] + _json_array(offsets, "array<bigint>")[runs["_run"]]
+    return runs.withColumn(name, position).drop("_run", "_in_run")
+
+
 def top_per_group(df: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName], k: int, rank: str) -> DataFrame:
     """Each group's first ``k`` rows, numbered from 1 in the column ``rank``.
 

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leasemill.functions.text import ngrams
+from leasemill.functions.text import token_windows
 from leasemill.operators.bloom import build_bloom_filter, probe_bloom_filter
 from leasemill.operators.links import with_url_key
 from leasemill.plans.crawl.site import FETCH_SUCCEEDED, allowed_links
@@ -62,7 +62,8 @@ def frequent_trigrams(records: DataFrame, min_share: float = 0.001) -> DataFrame
     the data, and they are merged in two steps so that no task receives one from every other.
     """
     tracked = math.ceil(_SKETCH_ERROR_FACTOR / (min_share / 4))
-    trigrams = records.select(F.explode(ngrams(description_words("description"), 3)).alias("trigram"))
+    windows = records.select(token_windows(description_words("description"), "first", "second", "third"))
+    trigrams = windows.where("third IS NOT NULL").selectExpr("concat_ws(' ', first, second, third) AS trigram")
     merge_group = F.pmod(F.spark_partition_id(), F.lit(_SKETCH_MERGE_GROUPS))
     partial = (
         trigrams.withColumn("merge_group", merge_group)

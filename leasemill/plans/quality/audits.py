@@ -11,7 +11,7 @@ from leasemill.functions.cleaning import join_fragments, scaled_amount
 from leasemill.functions.columns import any_null, bind, trim_ascii
 from leasemill.functions.text import LETTERS_OR_DIGITS, whole_words
 from leasemill.functions.values import absolute_date, days_ago, stated_rent
-from leasemill.operators.ordering import SlicedOrder, last_before, rows_before
+from leasemill.operators.ordering import last_before, number_rows, scan_in_order
 from leasemill.operators.upsert import FIRST_SEQ, latest_values
 from leasemill.plans.store.listings import current_postings
 from leasemill.plans.warehouse.cleaning import REQUIRED_FIELDS, ROOM_COUNTS, usable_listings
@@ -19,7 +19,6 @@ from leasemill.plans.warehouse.tables import amenity_table, mentioned_amenities
 from leasemill.presets import AMENITY_NAMES
 from leasemill.schemas import LISTING_FIELDS, LISTING_TEXT_FIELDS
 from leasemill.sources.tables import literal_table
-from leasemill.sources.workspace import materialize
 
 
 def profile_text_fields(records: DataFrame, fields: Sequence[str] = LISTING_TEXT_FIELDS) -> DataFrame:
@@ -61,16 +60,14 @@ def rejected_records(raw: DataFrame) -> DataFrame:
 
 def fill_sources(store: DataFrame) -> DataFrame:
     """For each room count that cleaning fills: the value, the post it came from, and how far back that lies."""
-    usable = materialize(usable_listings(store).select("post_id", FIRST_SEQ, *ROOM_COUNTS))
-    order = SlicedOrder(usable, [FIRST_SEQ])
-    numbered = materialize(order.scan(usable, position=rows_before()))
+    numbered = number_rows(usable_listings(store).select("post_id", FIRST_SEQ, *ROOM_COUNTS), [FIRST_SEQ], "position")
     donors = {
         f"{name}_donor": last_before(F.expr(f"if({name} IS NULL, NULL, struct({name} AS value, post_id, position))"))
         for name in ROOM_COUNTS
     }
     per_field = ", ".join(f"'{name}', {name}, {name}_donor" for name in ROOM_COUNTS)
     return (
-        order.scan(numbered, **donors)
+        scan_in_order(numbered, ["position"], **donors)
         .selectExpr("post_id", "position", f"stack({len(ROOM_COUNTS)}, {per_field}) AS (field, stated, donor)")
         .where("stated IS NULL")
         .selectExpr(

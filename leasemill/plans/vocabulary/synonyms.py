@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leasemill.functions.text import CLAUSE_BREAK, clause_words, ngrams
+from leasemill.functions.text import CLAUSE_BREAK, clause_words, ngrams, token_windows
 from leasemill.operators.ordering import top_per_group
 from leasemill.presets import AMENITY_NAMES
 from leasemill.sources.workspace import materialize
@@ -24,15 +24,16 @@ _PRIOR_MENTIONS = 3
 
 def _neighbour_shares(documents: DataFrame, min_uses: int) -> DataFrame:
     """Per ``phrase`` and ``side``, the ``share`` of its uses that have each ``neighbour`` word there."""
+    words = [f"word_{place}" for place in range(MAX_PHRASE_WORDS + 2)]
+    before, *following = words
+    phrases_and_successors = ", ".join(
+        f"""concat({", ' ', ".join(following[:n])}), {following[n]}""" for n in range(1, MAX_PHRASE_WORDS + 1)
+    )
     uses = (
-        documents.selectExpr("words", "posexplode(words) AS (start, word)")
-        .selectExpr("words", "start", f"explode(sequence(1, least({MAX_PHRASE_WORDS}, size(words) - start))) AS n")
-        .selectExpr(
-            "concat_ws(' ', slice(words, start + 1, n)) AS phrase",
-            "posexplode(array(get(words, start - 1), get(words, start + n))) AS (side, neighbour)",
-        )
+        documents.select(token_windows(F.array_prepend("words", CLAUSE_BREAK), *words))
+        .selectExpr(before, f"stack({MAX_PHRASE_WORDS}, {phrases_and_successors}) AS (phrase, after)")
         .where(~F.col("phrase").contains(CLAUSE_BREAK))
-        .fillna(CLAUSE_BREAK, ["neighbour"])
+        .selectExpr("phrase", f"stack(2, 0, {before}, 1, coalesce(after, '{CLAUSE_BREAK}')) AS (side, neighbour)")
     )
     counts = materialize(uses.groupBy("phrase", "side", "neighbour").count())
     totals = counts.where("side = 0").groupBy("phrase").agg(F.sum("count").alias("n_uses"))

@@ -80,7 +80,7 @@ def usable_listings(store: DataFrame) -> DataFrame:
 def fill_room_counts(usable: DataFrame) -> DataFrame:
     """Give a missing room count the value of the nearest listing that entered the store earlier.
 
-    ``usable`` is read more than once, so it should be materialized.
+    ``usable`` is read more than once, so it should come straight from a written table.
     """
     return forward_fill(usable, ROOM_COUNTS, [FIRST_SEQ])
 

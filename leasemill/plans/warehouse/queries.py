@@ -77,7 +77,8 @@ def collection_to_warehouse(spark: SparkSession, data_dir: str, target: str | No
     """Replace all four tables from the exported documents, and return an overview of the posts."""
     folder = target or output_folder(spark, "collection")
     parsed = import_collection(read_table(spark, data_dir, "listing_docs", spread=True), f"{folder}/quarantine")
-    return refresh.post_overview(refresh.publish_warehouse(collection_listings(parsed), f"{folder}/warehouse"))
+    store = materialize(collection_listings(parsed))
+    return refresh.post_overview(refresh.publish_warehouse(store, f"{folder}/warehouse"))
 
 
 def site_to_warehouse(
@@ -107,7 +108,8 @@ def warehouse_database_load(spark: SparkSession, data_dir: str, database: Databa
     Without ``database``, a throw-away one inside this process is used, which only a local session can reach.
     """
     with nullcontext(database) if database else in_process_database(spark) as destination:
-        staged = refresh.publish_warehouse(_store(spark, data_dir), output_folder(spark, "warehouse"), narrow_post=True)
+        store = materialize(_store(spark, data_dir))
+        staged = refresh.publish_warehouse(store, output_folder(spark, "warehouse"), narrow_post=True)
         return loading.load_database(staged, destination)
 
 

@@ -16,7 +16,6 @@ from leasemill.operators.relational import drop_incomplete, select_fields
 from leasemill.operators.tagging import explode_tags, keyword_table
 from leasemill.presets import AMENITY_KEYWORDS, AMENITY_NAMES, STOP_WORDS
 from leasemill.schemas import AMENITY, HOUSE_ATTRIBUTES, POST, POST_AMENITY
-from leasemill.sources.workspace import materialize
 
 HOUSE_ID_PREFIX, FIRST_HOUSE_NUMBER = "H", 100
 AMENITY_ID_PREFIX, FIRST_AMENITY_NUMBER = "AM", 1000
@@ -27,7 +26,7 @@ Keywords = Mapping[str, Iterable[str]]
 
 def number_houses(houses: DataFrame, first_number: int = FIRST_HOUSE_NUMBER) -> DataFrame:
     """Give distinct houses consecutive ids in order of place, so that equal input gives equal ids."""
-    return surrogate_ids(materialize(houses), HOUSE_ORDER, "house_id", HOUSE_ID_PREFIX, first_number)
+    return surrogate_ids(houses, HOUSE_ORDER, "house_id", HOUSE_ID_PREFIX, first_number)
 
 
 def house_table(clean: DataFrame) -> DataFrame:

@@ -22,7 +22,8 @@ LOADED_TABLES = {
     "post_amenity": "loaded_post_amenities",
 }
 
-_SMALL_SCAN_BYTES_PER_CORE = 16 * 2**20
+# By default Spark cuts files into splits no smaller than this.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
@@ -34,7 +35,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     location, schema = f"{data_dir}/{name}.parquet", INPUT_TABLES[name]
     table = spark.read.schema(schema).parquet(location)
     cores = spark.sparkContext.defaultParallelism
-    if spread and SharedPath(spark, location).size() < cores * _SMALL_SCAN_BYTES_PER_CORE:
+    if spread and SharedPath(spark, location).size() < cores * _SMALLEST_SPLIT_BYTES:
         return table.repartition(cores, schema.names[0])
     return table
 

@@ -8,7 +8,8 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from leasemill.session import runs_in_one_process
 from leasemill.sources.files import OwnedFolder
@@ -54,6 +55,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder.location)
 
 
+def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize``, together with the number of rows, counted while they are written."""
+    written = Observation()
+    table = materialize(df.observe(written, F.expr("count(*) AS n_rows")))
+    return table, written.get["n_rows"]
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder."""
     shared_folder(df.sparkSession)

@@ -29,6 +29,15 @@ def bind(value: ColumnOrName, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def kept_in_place(value: Column) -> Column:
+    """``value`` as a whole column that is computed by the tasks, exactly where it is added.
+
+    The optimizer copies an ordinary expression into every filter on its result, and evaluates it during
+    planning if the input is a literal table. It does neither with a generator, here one of a single row.
+    """
+    return F.explode(F.array(value))
+
+
 def trim_ascii(text: ColumnOrName) -> Column:
     """The text without ASCII white space at either end."""
     return F.btrim(text, F.lit(ASCII_WHITESPACE))

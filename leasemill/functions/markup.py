@@ -84,23 +84,25 @@ class Page:
         self._by_tag = by_tag = defaultdict(list)
         self._texts = texts = []
         self._matches = {(): {0}}
-        open_tags, open_elements = [""], [0]
+        open_tags, open_elements, n_open = [""], [0], defaultdict(int)
+
+        def close(wanted: str) -> None:
+            closed = None
+            while closed != wanted:
+                open_elements.pop()
+                closed = open_tags.pop()
+                n_open[closed] -= 1
+
         for text, raw_tag, raw_body, raw_text, slash, tag, body in _TOKEN.findall(html or ""):
             if text:
                 texts.append((open_elements[-1], unescape(text)))
             elif slash:
-                tag = tag.lower()
-                if open_tags[-1] == tag or tag in open_tags:
-                    while open_tags.pop() != tag:
-                        open_elements.pop()
-                    open_elements.pop()
+                if n_open[tag := tag.lower()]:
+                    close(tag)
             elif tag := (tag or raw_tag).lower():
-                if ended := _IMPLIED_ENDS.get(tag):
-                    for depth in range(len(open_tags) - 1, 0, -1):
-                        if open_tags[depth] in ended:
-                            del open_tags[depth:], open_elements[depth:]
-                        elif open_tags[depth] in _BLOCKS:
-                            break
+                for ended in _IMPLIED_ENDS.get(tag, ()):
+                    if n_open[ended] and ended == next(t for t in reversed(open_tags) if t == ended or t in _BLOCKS):
+                        close(ended)
                 element = len(parents)
                 parents.append(open_elements[-1])
                 tag_bodies.append(body or raw_body)
@@ -110,6 +112,7 @@ class Page:
                 elif not (raw_tag or tag in _VOID or body == "/" or body.endswith((" /", '"/', "'/"))):
                     open_tags.append(tag)
                     open_elements.append(element)
+                    n_open[tag] += 1
 
     def select(self, selector: Selector) -> list[str]:
         """The decoded, untrimmed text nodes or attribute values that match, in document order."""

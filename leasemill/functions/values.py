@@ -52,10 +52,5 @@ def days_ago(text: ColumnOrName) -> Column:
 
 
 def seconds_between(start: Column, end: Column) -> Column:
-    """Whole seconds from one zoneless timestamp to another, whatever the session's time zone."""
-    return (end - start).cast("long")
-
-
-def time_slot(time: Column, seconds: int) -> Column:
-    """The number of the slot that holds a zoneless timestamp, when time is cut every ``seconds``."""
-    return F.floor(seconds_between(F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'"), time) / seconds)
+    """The seconds from one zoneless timestamp to another, rounded down, whatever the session's time zone."""
+    return F.floor((end - start).cast("decimal(20,6)")).cast("long")

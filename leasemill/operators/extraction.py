@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from leasemill.functions.columns import kept_in_place
 from leasemill.functions.markup import Page, parse_selector
 from leasemill.functions.urls import resolve_links
 from leasemill.schemas import TEXT, TEXT_LIST, schema_of
@@ -54,5 +55,4 @@ def extract_links(pages: DataFrame, path: str) -> DataFrame:
     ``html`` gives way to the match's ``pos`` from 0, its ``href`` as written, and the absolute ``target_url``.
     """
     links = extract_records(pages, every={"_hrefs": path}).selectExpr("*", "posexplode(_hrefs) AS (pos, href)")
-    # As a generator, the resolution isn't copied into the filters that callers put on its result.
-    return links.drop("_hrefs").withColumn("target_url", F.explode(F.array(resolve_links("url", "href"))))
+    return links.drop("_hrefs").withColumn("target_url", kept_in_place(resolve_links("url", "href")))

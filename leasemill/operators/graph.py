@@ -109,7 +109,9 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
     # Lists are much cheaper to shuffle than edges. A hub's list is split so that no row grows without bound.
     targets = materialize(
         edges.join(degrees, "src")
-        .groupBy("src", "degree", F.expr(f"pmod(xxhash64(dst), ceil(degree / {_TARGETS_PER_ROW})) AS part"))
+        .withColumn("part", F.expr(f"pmod(xxhash64(dst), ceil(degree / {_TARGETS_PER_ROW}))"))
+        .repartition("src", "part")
+        .groupBy("src", "part", "degree")
         .agg(F.collect_list("dst").alias("targets"))
     )
     # A score is a base that is the same for all nodes, plus the damped inflow over the node's edges.

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from leasemill.functions.columns import ColumnOrName, as_column, quoted
+from leasemill.functions.columns import ColumnOrName, as_column, kept_in_place, quoted
 from leasemill.sources.workspace import materialize
 
 # The cut points and the broadcast summaries have about one row per slice, so this bounds both.
@@ -113,7 +113,7 @@ class SlicedOrder:
         cuts = F.sort_array(_json_array(cut_points, ArrayType(positions.schema[0].dataType)))
         slice_number = _count_at_most(cuts, len(cut_points), position)
         self._is_cut = F.expr(f"{group} IN ({', '.join(map(str, large_groups))})" if large_groups else "false")
-        self._slice = F.when(self._is_cut, slice_number)
+        self._slice = kept_in_place(F.when(self._is_cut, slice_number))
 
     def scan(self, df: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per named scan, in a single shuffle of ``df``."""

@@ -25,9 +25,7 @@ def rename_fields(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
 
 def cast_fields(df: DataFrame, schema: StructType) -> DataFrame:
     """The columns of ``schema`` in its types. A value that doesn't convert becomes null."""
-    return df.selectExpr(
-        *[f"try_cast({quoted(f.name)} AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for f in schema]
-    )
+    return df.select([df[field.name].try_cast(field.dataType).alias(field.name) for field in schema])
 
 
 def require_fields(df: DataFrame, names: Iterable[str]) -> DataFrame:

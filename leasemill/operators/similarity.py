@@ -14,7 +14,7 @@ MAX_EDITS = 2
 _BAND_WIDTH = 16
 
 
-def similar_texts(df: DataFrame, block: Sequence[str], text: str, always_index: bool = False) -> DataFrame:
+def similar_texts(df: DataFrame, block: Sequence[str], text: str) -> DataFrame:
     """The block columns, ``text_a`` < ``text_b`` and ``distance`` for distinct texts within two edits.
 
     Only texts with equal, non-null ``block`` columns and nearly equal lengths can match, so texts are first
@@ -30,7 +30,7 @@ def similar_texts(df: DataFrame, block: Sequence[str], text: str, always_index:
     sizes = materialize(banded.groupBy(*cell).agg(F.count("*").alias("n_texts")).where("n_texts > 1"))
     members = banded.join(sizes, cell)
 
-    is_crowded = F.lit(always_index) | F.expr(f"n_texts > pow((band + 1) * {_BAND_WIDTH}, 2) / 8")
+    is_crowded = F.expr(f"n_texts > pow((band + 1) * {_BAND_WIDTH}, 2) / 8")
     crowded = members.where(is_crowded).repartition(df.sparkSession.sparkContext.defaultParallelism, "text")
     signed = materialize(
         _deletion_signatures(crowded).unionByName(members.where(~is_crowded).withColumn("signature", F.lit(0)))
@@ -38,8 +38,8 @@ def similar_texts(df: DataFrame, block: Sequence[str], text: str, always_index:
     )
     left, right = (signed.withColumnRenamed("text", side) for side in ("text_a", "text_b"))
     candidates = left.join(right, [*cell, "signature"]).where("text_a < text_b")
-    pairs = candidates.select(*block, "text_a", "text_b").distinct()
-    return pairs.withColumn("distance", F.levenshtein("text_a", "text_b", MAX_EDITS)).where("distance >= 0")
+    measured = candidates.select(*block, "text_a", "text_b", F.levenshtein("text_a", "text_b", MAX_EDITS).alias("distance"))
+    return measured.where("distance >= 0").distinct()
 
 
 def _deletion_signatures(texts: DataFrame) -> DataFrame:

@@ -75,6 +75,11 @@ def distinct_detail_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.distinct_requests(_pages_to_parse(spark, data_dir))
 
 
+def unfetched_detail_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the linked pages that no crawl has ever fetched, which is what the store is missing."""
+    return reports.never_fetched(_pages_to_parse(spark, data_dir))
+
+
 def crawl_resume_frontier(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the requests that each crawl still owes, from which a stopped crawl can resume."""
     frontier = reports.resume_frontier(_pages_to_parse(spark, data_dir))

@@ -70,9 +70,12 @@ def frequent_trigrams(records: DataFrame, min_share: float = 0.001) -> DataFrame
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(trigram, {tracked}) AS sketch"), F.count("*").alias("n"))
     )
-    merged = partial.agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("n").alias("n_total"))
+    # Grouping by a constant gives no row for an empty input, on which combining sketches would fail.
+    merged = partial.groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("n").alias("n_total")
+    )
     top = f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / min_share)})) AS (trigram, est_count)"
-    estimates = merged.where("n_total > 0").selectExpr(top, "n_total")
+    estimates = merged.selectExpr(top, "n_total")
     return estimates.where(estimates.est_count >= estimates.n_total * (0.75 * min_share))
 
 

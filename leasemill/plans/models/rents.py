@@ -79,7 +79,7 @@ def segment_houses(posts: DataFrame, houses: DataFrame, n_segments: int = 6, sta
 
     axes = [F.log("room_area"), F.col("num_bedrooms"), F.col("num_toilets"), F.log("mean_rent")]
     means, spreads = points.agg(*[F.array(*map(moment, axes)) for moment in (F.avg, F.stddev_pop)]).first()
-    if means[0] is None:
+    if not any(spreads):
         return points.select("house_id", "mean_rent", F.lit(0).alias("segment"))
     scaled = [(axis - mean) / spread if spread else F.lit(0.0) for axis, mean, spread in zip(axes, means, spreads, strict=True)]
     examples = points.withColumn("features", array_to_vector(F.array(*scaled)))

@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leasemill.functions.cleaning import join_fragments, scaled_amount
 from leasemill.functions.columns import any_null, bind, trim_ascii
-from leasemill.functions.text import LETTERS_OR_DIGITS, whole_words
+from leasemill.functions.text import LETTERS_OR_DIGITS, fold_accents, ngram_text, whole_words
 from leasemill.functions.values import absolute_date, days_ago, stated_rent
 from leasemill.operators.ordering import last_before, number_rows, scan_in_order
 from leasemill.operators.upsert import FIRST_SEQ, latest_values
 from leasemill.plans.store.listings import current_postings
 from leasemill.plans.warehouse.cleaning import REQUIRED_FIELDS, ROOM_COUNTS, usable_listings
-from leasemill.plans.warehouse.tables import amenity_table, mentioned_amenities
-from leasemill.presets import AMENITY_NAMES
+from leasemill.plans.warehouse.tables import amenity_table, description_words, mentioned_amenities
+from leasemill.presets import AMENITY_NAMES, NEGATIONS
 from leasemill.schemas import LISTING_FIELDS, LISTING_TEXT_FIELDS
 from leasemill.sources.tables import literal_table
+from leasemill.sources.workspace import materialize
 
 
 def profile_text_fields(records: DataFrame, fields: Sequence[str] = LISTING_TEXT_FIELDS) -> DataFrame:
@@ -107,18 +109,19 @@ def resolve_publish_dates(raw: DataFrame) -> DataFrame:
     )
 
 
+def _padded(text: Column) -> Column:
+    return F.concat(F.lit(" "), text, F.lit(" "))
+
+
 def compare_tag_rules(store: DataFrame) -> DataFrame:
     """Per keyword, the posts that have it by the tagging rule, as whole words, or both ways."""
     posts = usable_listings(store).where("post_id IS NOT NULL")
-    words = whole_words(join_fragments("content"), LETTERS_OR_DIGITS)
-    by_words = bind(
-        F.concat_ws(" ", F.lit(""), words, F.lit("")),
-        lambda text: F.filter(F.lit(list(AMENITY_NAMES)), lambda name: text.contains(F.concat(F.lit(" "), name, F.lit(" ")))),
-    )
+    # With a space at both ends of both, a keyword can only match whole words.
+    padded_words = F.concat_ws(" ", F.lit(""), whole_words(join_fragments("content"), LETTERS_OR_DIGITS), F.lit(""))
+    names = F.lit(list(AMENITY_NAMES))
+    by_words = bind(padded_words, lambda text: F.filter(names, lambda name: text.contains(_padded(name))))
     found = posts.select(mentioned_amenities("content").alias("by_rule"), by_words.alias("by_words"))
-    verdicts = found.selectExpr("coalesce(by_rule, array()) AS by_rule", "by_words").selectExpr(
-        "by_rule", "by_words", "explode(array_union(by_rule, by_words)) AS amenity_name"
-    )
+    verdicts = found.withColumn("amenity_name", F.explode(F.array_union("by_rule", "by_words")))
     by_rule, as_words = (F.array_contains(name, F.col("amenity_name")) for name in ("by_rule", "by_words"))
     counts = verdicts.groupBy("amenity_name").agg(
         F.count_if(by_rule & as_words).alias("n_both"),
@@ -126,3 +129,31 @@ def compare_tag_rules(store: DataFrame) -> DataFrame:
         F.count_if(~by_rule).alias("n_words_only"),
     )
     return amenity_table(store.sparkSession).select("amenity_name").join(counts, "amenity_name", "left").fillna(0)
+
+
+def negated_tags(store: DataFrame) -> DataFrame:
+    """The tags that a post has only through mentions right after a negation, as in 'không có wifi'."""
+    negation = "|".join(NEGATIONS)
+
+    def only_negated(text: Column) -> Column:
+        def verdict(name: str) -> Column:
+            affirmed = F.regexp_replace(text, rf"(?<!\p{{L}})(?:{negation}) {re.escape(name)}", "|")
+            return F.when(text.contains(name) & ~affirmed.contains(name), name)
+
+        return F.when(text.rlike(negation), F.array_compact(F.array(*map(verdict, AMENITY_NAMES))))
+
+    negated = bind(ngram_text(description_words("content"), 3), only_negated)
+    posts = usable_listings(store).where("post_id IS NOT NULL")
+    return posts.select("post_id", F.explode(negated).alias("amenity_name"))
+
+
+def place_spellings(raw: DataFrame, fields: Sequence[str] = ("city", "district", "ward", "street")) -> DataFrame:
+    """The place names that differ only in case, accents or spacing from a more frequent ``usual_spelling``."""
+    names = raw.unpivot([], list(fields), "field", "spelling").where("spelling IS NOT NULL")
+    folded = F.trim(F.regexp_replace(fold_accents("spelling"), r"(?U)\s+", " "))
+    counts = names.groupBy("field", "spelling").agg(F.count("*").alias("n_records"))
+    counts = materialize(counts.withColumn("folded", folded))
+    most_frequent = F.expr("min_by(spelling, struct(-n_records, spelling)) AS usual_spelling")
+    usual = counts.groupBy("field", "folded").agg(most_frequent)
+    variants = counts.join(usual, ["field", "folded"]).where("spelling <> usual_spelling")
+    return variants.select("field", "spelling", "usual_spelling", "n_records")

@@ -1,0 +1,10 @@
+WITH tags AS (
+    SELECT post_id, amenity_name, array_to_string(filtered_words, ' ') AS text
+    FROM post_amenity_bridge
+    JOIN listing_store_upsert ON posting_id = post_id
+    JOIN description_tokens ON ingest_seq = last_seq
+)
+SELECT post_id, amenity_name
+FROM tags
+WHERE list_bool_and([regexp_matches(lead_in, '(^|\PL)(không|chưa) $')
+                     FOR lead_in IN string_split(text, amenity_name)[:-2]])

@@ -63,3 +63,13 @@ def publish_date_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per keyword, where substring tagging and whole-word matching disagree."""
     return audits.compare_tag_rules(stored_listings(read_table(spark, data_dir, "raw_listings")))
+
+
+def negated_amenity_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the tags that are wrong because the description only says that the amenity is absent."""
+    return audits.negated_tags(stored_listings(read_table(spark, data_dir, "raw_listings")))
+
+
+def place_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map stray spellings of place names, which split houses and reports, to the usual spelling."""
+    return audits.place_spellings(read_table(spark, data_dir, "raw_listings"))

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import nullcontext
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from leasemill.plans.crawl.site import crawl_into_store
-from leasemill.plans.store.collection import collection_listings, import_collection
+from leasemill.plans.store.collection import collection_listings, connector_listings, import_collection
 from leasemill.plans.store.listings import listing_store, stored_listings
 from leasemill.plans.warehouse import incremental, loading, refresh, tables
 from leasemill.plans.warehouse.cleaning import CLEAN_COLUMNS, cleaned, usable_listings
-from leasemill.presets import RENTAL_SITE, Site
+from leasemill.presets import AMENITY_KEYWORDS, RENTAL_SITE, Site
 from leasemill.schemas import HOUSE_ATTRIBUTES
 from leasemill.sources.database import Database, in_process_database
+from leasemill.sources.documents import scan_documents
 from leasemill.sources.tables import read_loaded_warehouse, read_table
 from leasemill.sources.versions import publish_table
 from leasemill.sources.workspace import materialize, output_folder
@@ -29,6 +31,15 @@ def _wide_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.wide_post_table(clean, tables.house_table(clean))
 
 
+def _load_database(store: DataFrame, database: Database | None, wide_post: bool) -> DataFrame:
+    """Build all four tables as files first, so that a failed build leaves the database untouched."""
+    spark = store.sparkSession
+    with nullcontext(database) if database else in_process_database(spark) as destination:
+        folder = output_folder(spark, "warehouse")
+        staged = refresh.publish_warehouse(materialize(store), folder, narrow_post=not wide_post)
+        return loading.load_database(staged, destination)
+
+
 def clean_listings(spark: SparkSession, data_dir: str, columns: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
     """Clean each posting's latest record: drop incomplete ones, tidy places, parse numbers and fill gaps."""
     return cleaned(_store(spark, data_dir), columns)
@@ -68,9 +79,16 @@ def post_amenity_bridge(spark: SparkSession, data_dir: str, target: str | None =
     return publish_table(bridge, "post_amenity", target or output_folder(spark, "post_amenity"))
 
 
-def warehouse_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def warehouse_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    narrow_post: bool = False,
+    keywords: tables.Keywords = AMENITY_KEYWORDS,
+) -> DataFrame:
     """Replace all four tables from the scrape log, report broken constraints, and count the rows."""
-    return refresh.build_warehouse(materialize(_store(spark, data_dir)), target or output_folder(spark, "warehouse"))
+    store = materialize(_store(spark, data_dir))
+    return refresh.build_warehouse(store, target or output_folder(spark, "warehouse"), narrow_post, keywords)
 
 
 def collection_to_warehouse(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -107,10 +125,26 @@ def warehouse_database_load(spark: SparkSession, data_dir: str, database: Databa
 
     Without ``database``, a throw-away one inside this process is used, which only a local session can reach.
     """
-    with nullcontext(database) if database else in_process_database(spark) as destination:
-        store = materialize(_store(spark, data_dir))
-        staged = refresh.publish_warehouse(store, output_folder(spark, "warehouse"), narrow_post=True)
-        return loading.load_database(staged, destination)
+    return _load_database(_store(spark, data_dir), database, wide_post=False)
+
+
+def collection_to_database(
+    spark: SparkSession,
+    data_dir: str,
+    database: Database | None = None,
+    source: Mapping[str, Any] | None = None,
+    wide_post: bool = False,
+) -> DataFrame:
+    """Go from the document collection to four tables in a relational database, and measure what arrived.
+
+    ``source`` holds the ``format``, ``options`` and optional ``schema`` of a Spark source to read the
+    collection from, in place of its export in ``data_dir``. ``wide_post`` needs a database with arrays.
+    """
+    if source:
+        return _load_database(connector_listings(scan_documents(spark, **source)), database, wide_post)
+    lines = read_table(spark, data_dir, "listing_docs", spread=True)
+    parsed = import_collection(lines, output_folder(spark, "quarantine"))
+    return _load_database(collection_listings(parsed), database, wide_post)
 
 
 def warehouse_constrained_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

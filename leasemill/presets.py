@@ -79,6 +79,9 @@ PLACE_TERMS = {
 # Vietnamese function words that tagging skips.
 STOP_WORDS = tuple("và của là có trong với cho các về tại những một cái đã đến đi".split())
 
+# "Not" and "not yet".
+NEGATIONS = ("không", "chưa")
+
 # The amenity keywords, by category.
 AMENITY_KEYWORDS = {
     "Interior": ("nội thất", "nhà bếp", "tủ"),

@@ -2,20 +2,30 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leasemill.functions.values import seconds_between, time_slot
+from leasemill.functions.values import seconds_between
 from leasemill.operators.links import with_url_key
 from leasemill.plans.crawl.site import FETCH_SUCCEEDED, allowed_links
 from leasemill.presets import RENTAL_SITE, Site
-from leasemill.streaming.runner import first_arrivals
+from leasemill.streaming.state import drop_nearby_repeats, expiring, period_end
+
 
+def new_requests(pages: DataFrame, site: Site = RENTAL_SITE, remember_for: timedelta | None = None) -> DataFrame:
+    """Each crawl's first link to every on-site URL, however far apart the repeats arrive.
 
-def new_requests(pages: DataFrame, site: Site = RENTAL_SITE) -> DataFrame:
-    """Each crawl's first link to every on-site URL, however far apart the repeats arrive."""
-    links = allowed_links(pages, site).select("crawl_no", "url_key", "target_url", "page_id")
-    return first_arrivals(links, ["crawl_no", "url_key"])
+    ``remember_for`` bounds the state; it should exceed the length of a crawl plus the lateness of its pages.
+    """
+    request, columns = ["crawl_no", "url_key"], ["crawl_no", "url_key", "target_url", "page_id"]
+    links = drop_nearby_repeats(allowed_links(pages, site).select(*columns, "fetched_at"), request)
+    if remember_for is None:
+        return links.select(*columns).dropDuplicates(request)
+    minute = timedelta(minutes=1)
+    timed = expiring(links.withColumn("minute", period_end("fetched_at", minute)), "minute", minute, remember_for)
+    return timed.dropDuplicatesWithinWatermark(request).select(*columns)
 
 
 def fetch_health(pages: DataFrame, duration: str = "30 minutes", slide: str = "10 minutes") -> DataFrame:
@@ -34,24 +44,31 @@ def fetch_health(pages: DataFrame, duration: str = "30 minutes", slide: str = "1
     return counted.selectExpr("window.start AS window_start", *measures)
 
 
-def request_waits(pages: DataFrame, site: Site = RENTAL_SITE, max_wait_seconds: int = 30 * 60) -> DataFrame:
-    """Each link with every successful fetch of its URL up to ``max_wait_seconds`` later.
+def request_waits(
+    pages: DataFrame,
+    site: Site = RENTAL_SITE,
+    max_wait: timedelta = timedelta(minutes=30),
+    max_lateness: timedelta | None = None,
+) -> DataFrame:
+    """Each link with every successful fetch of its URL up to ``max_wait`` later.
 
-    Either may arrive first. The join key includes a slot of time, so a link meets only the fetches of its
-    own slot and the next, and a URL that is linked all day long is spread over many tasks.
+    Either may arrive first. The join key includes a period of time, so a link meets only the fetches of its
+    own period and the next, and a URL that is linked all day long is spread over many tasks.
     """
-    slot = time_slot(F.col("fetched_at"), max_wait_seconds)
+    period = period_end("fetched_at", max_wait)
+    next_period = F.timestamp_seconds(F.unix_seconds(period) + int(max_wait.total_seconds()))
     links = (
         allowed_links(pages, site)
-        .withColumn("slot", F.explode(F.array(slot, slot + 1)))
-        .selectExpr("url_key", "slot", "page_id AS link_page_id", "pos", "fetched_at AS found_at")
+        .withColumn("period", F.explode(F.array(period, next_period)))
+        .selectExpr("url_key", "period", "page_id AS link_page_id", "pos", "fetched_at AS found_at")
     )
     fetches = (
         with_url_key(pages.where(FETCH_SUCCEEDED), "url")
-        .withColumn("slot", slot)
-        .selectExpr("url_key", "slot", "page_id AS fetch_page_id", "fetched_at")
+        .withColumn("period", period)
+        .selectExpr("url_key", "period", "page_id AS fetch_page_id", "fetched_at")
     )
-    in_time = f"fetched_at BETWEEN found_at AND found_at + INTERVAL {max_wait_seconds} SECONDS"
-    wait = seconds_between(F.col("found_at"), F.col("fetched_at")).alias("wait_seconds")
-    matches = links.join(fetches, ["url_key", "slot"]).where(in_time)
+    links, fetches = (expiring(side, "period", 2 * max_wait, max_lateness) for side in (links, fetches))
+    found_at, fetched_at = F.col("found_at"), F.col("fetched_at")
+    matches = links.join(fetches, ["url_key", "period"]).where(fetched_at.between(found_at, found_at + max_wait))
+    wait = seconds_between(found_at, fetched_at).alias("wait_seconds")
     return matches.select("link_page_id", "pos", "fetch_page_id", "url_key", wait)

@@ -2,36 +2,52 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leasemill.functions.values import time_slot
 from leasemill.operators.tagging import explode_tags
 from leasemill.plans.market.posts import DISTRICT
 from leasemill.plans.warehouse.cleaning import parse_fields
 from leasemill.plans.warehouse.tables import mentioned_amenities
-from leasemill.streaming.runner import first_arrivals
+from leasemill.streaming.state import drop_nearby_repeats, expiring, period_end
+
+MAX_ABSENCE = timedelta(days=14)
+
 
-MAX_ABSENCE_SECONDS = 14 * 24 * 3600
+def _distinct_rows(stream: DataFrame, period: timedelta, max_lateness: timedelta | None) -> DataFrame:
+    """Each row of a stream that has a ``period`` column once."""
+    thinned = drop_nearby_repeats(stream, stream.columns)
+    return expiring(thinned, "period", period, max_lateness).dropDuplicates()
 
 
-def daily_amenity_counts(records: DataFrame) -> DataFrame:
+def daily_amenity_counts(records: DataFrame, max_lateness: timedelta | None = None) -> DataFrame:
     """The exact number of distinct postings that mention each amenity on each day."""
-    dated = records.where("posting_id IS NOT NULL").withColumn("scrape_date", F.col("scraped_at").cast("date"))
-    tags = explode_tags(dated, ["scrape_date", "posting_id"], mentioned_amenities("description"), "amenity_name")
-    return first_arrivals(tags, tags.columns).groupBy("scrape_date", "amenity_name").agg(F.count("*").alias("n_postings"))
+    day = timedelta(days=1)
+    dated = records.where("posting_id IS NOT NULL").withColumns(
+        {"scrape_date": F.col("scraped_at").cast("date"), "period": period_end("scraped_at", day)}
+    )
+    keys = ["period", "scrape_date"]
+    tags = explode_tags(dated, [*keys, "posting_id"], mentioned_amenities("description"), "amenity_name")
+    groups = _distinct_rows(tags, day, max_lateness).groupBy(*keys, "amenity_name")
+    return groups.agg(F.count("*").alias("n_postings")).drop("period")
 
 
-def sighting_periods(records: DataFrame, max_absence_seconds: int = MAX_ABSENCE_SECONDS) -> DataFrame:
+def sighting_periods(
+    records: DataFrame, max_absence: timedelta = MAX_ABSENCE, max_lateness: timedelta | None = None
+) -> DataFrame:
     """Each posting's distinct sightings, summed up per fixed ``period`` as long as the longest absence.
 
     No absence fits inside a period, so a period belongs to one spell whatever arrives later. That keeps the
     state a plain aggregation, which, unlike a session window, needs no watermark to be written incrementally.
     """
-    sightings = records.where("posting_id IS NOT NULL").select("posting_id", "scraped_at")
+    sightings = records.where("posting_id IS NOT NULL").select(
+        "posting_id", "scraped_at", period_end("scraped_at", max_absence).alias("period")
+    )
     return (
-        first_arrivals(sightings, sightings.columns)
-        .groupBy("posting_id", time_slot(F.col("scraped_at"), max_absence_seconds).alias("period"))
+        _distinct_rows(sightings, max_absence, max_lateness)
+        .groupBy("posting_id", "period")
         .agg(
             F.min("scraped_at").alias("first_seen"),
             F.max("scraped_at").alias("last_seen"),
@@ -40,12 +56,12 @@ def sighting_periods(records: DataFrame, max_absence_seconds: int = MAX_ABSENCE_
     )
 
 
-def spells(periods: DataFrame, max_absence_seconds: int = MAX_ABSENCE_SECONDS) -> DataFrame:
+def spells(periods: DataFrame, max_absence: timedelta = MAX_ABSENCE) -> DataFrame:
     """Join up stored ``sighting_periods`` into spells. Even the busiest posting has few periods a year."""
     in_order = Window.partitionBy("posting_id").orderBy("period")
     absence = F.col("first_seen") - F.lag("last_seen").over(in_order)
     return (
-        periods.withColumn("came_back", absence > F.expr(f"INTERVAL {max_absence_seconds} SECONDS"))
+        periods.withColumn("came_back", absence > max_absence)
         .withColumn("spell", F.count_if("came_back").over(in_order))
         .groupBy("posting_id", "spell")
         .agg(

@@ -5,13 +5,16 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Iterable, Sequence
-from datetime import datetime, timedelta
+from contextlib import redirect_stdout
+from io import StringIO
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from leasemill.expected_sql import expected_sql
 from leasemill.schemas import INPUT_TABLES
+from leasemill.sources.tables import literal_table
 
 
 def data_dir(scale: str) -> str:
@@ -27,6 +30,25 @@ def duck(folder: str, sql: str) -> duckdb.DuckDBPyRelation:
     return connection.sql(sql)
 
 
+def table(spark: SparkSession, schema: StructType | str, rows: Iterable[Sequence | dict]) -> DataFrame:
+    """A table of tuples, or of dicts in which missing columns are null."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return literal_table(spark, [[*map(row.get, schema.names)] if isinstance(row, dict) else row for row in rows], schema)
+
+
+def evaluate(spark: SparkSession, expression: Column, values: Iterable, value_type: str = "string") -> list:
+    """The expression's result for each value of the column ``value``, in order."""
+    inputs = table(spark, f"place int, value {value_type}", enumerate(values)).repartition(1)
+    return [result for _, result in sorted(inputs.select("place", expression).collect())]
+
+
+def physical_plan(df: DataFrame) -> str:
+    """The plan as text; the final adaptive plan if the DataFrame has been collected."""
+    with redirect_stdout(StringIO()) as text:
+        df.explain()
+    return text.getvalue()
+
+
 def rows_of(df: DataFrame) -> list[tuple]:
     """The rows as plain tuples, in a fixed order."""
     return in_order(zip(*(column.to_pylist() for column in df.toArrow().columns), strict=True))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 from operator import or_
 
@@ -38,6 +38,11 @@ def kept_in_place(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def look_up(mapping: Mapping[str, object], key: ColumnOrName) -> Column:
+    """The mapping's value for the key; null for a key that it lacks."""
+    return F.try_element_at(F.create_map(*[F.lit(part) for entry in mapping.items() for part in entry]), key)
+
+
 def trim_ascii(text: ColumnOrName) -> Column:
     """The text without ASCII white space at either end."""
     return F.btrim(text, F.lit(ASCII_WHITESPACE))

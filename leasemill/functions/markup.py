@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 import sys
 from collections import defaultdict
-from html import unescape
+from html import escape, unescape
 from html.entities import html5
 
 from pyspark import cloudpickle
@@ -29,6 +29,7 @@ _TOKEN = re.compile(
        | <!(?=--).*?(?:-->|\Z) | <[!?/][^>]*>? | <.*""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+_SELF_CLOSING = (" /", '"/', "'/")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ATTRIBUTE_ENTITY = re.compile(r"&(#\w+;?|[A-Za-z0-9]++(?:;|(?!=)))")
 
@@ -49,30 +50,34 @@ _IMPLIED_ENDS = {
     "body": ("head",),
 }
 
-Step = tuple[str, str, int, str, str]
-Selector = tuple[tuple[Step, ...], str]
+# A step is (path so far, axis, tag, position or 0, attribute or '', its value). A selector is its steps and
+# the attribute that it reads, or '' for text.
+Step = tuple[str, str, str, int, str, str]
+Selector = tuple[list[Step], str]
 
 
 def parse_selector(path: str) -> Selector:
-    """Split a selector into its steps and the attribute it reads ('' for text), or raise ``ValueError``."""
+    """Check a selector and split it into steps. Unsupported syntax raises ``ValueError``."""
     match = _SELECTOR.fullmatch(path)
     if not match:
         raise ValueError(f"unsupported selector: {path!r}")
-    steps = tuple(
-        (axis, tag.lower(), int(position or 0), name.lower(), value[1:-1])
-        for axis, tag, position, name, value in _STEP.findall(match["steps"])
-    )
+    steps = []
+    for step in _STEP.finditer(match["steps"]):
+        axis, tag, position, name, value = step.groups("")
+        steps.append((path[: step.end()], axis, tag.lower(), int(position or 0), name.lower(), value[1:-1]))
     return steps, (match["attribute"] or "").lower()
 
 
+def _decode_entity(entity: re.Match) -> str:
+    return unescape(entity[0]) if entity[1].startswith("#") else html5.get(entity[1], entity[0])
+
+
 def _attribute(tag_body: str, wanted: str) -> str | None:
-    for name, *values in _ATTRIBUTE.findall(tag_body):
+    for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(tag_body):
         if name.lower() == wanted:
+            value = double_quoted or single_quoted or bare
             # Unlike in text, '&copy=1' and '&region' in an attribute are query parameters, not entities.
-            return _ATTRIBUTE_ENTITY.sub(
-                lambda found: unescape(found[0]) if found[1][0] == "#" else html5.get(found[1], found[0]),
-                "".join(values),
-            )
+            return _ATTRIBUTE_ENTITY.sub(_decode_entity, value) if "&" in value else value
     return None
 
 
@@ -81,70 +86,67 @@ class Page:
 
     def __init__(self, html: str | None):
         self._parents, self._tag_bodies = parents, tag_bodies = [-1], [""]
-        self._by_tag = by_tag = defaultdict(list)
-        self._texts = texts = []
-        self._matches = {(): {0}}
-        open_tags, open_elements, n_open = [""], [0], defaultdict(int)
-
-        def close(wanted: str) -> None:
-            closed = None
-            while closed != wanted:
-                open_elements.pop()
-                closed = open_tags.pop()
+        self._by_tag_and_parent = by_tag_and_parent = defaultdict(dict)
+        self._texts_by_parent = texts_by_parent = defaultdict(list)
+        self._found_at = {}
+        open_tags, n_open, current = [], defaultdict(int), 0
+
+        def close(wanted: str, element: int) -> int:
+            while True:
+                closed, element = open_tags.pop(), parents[element]
                 n_open[closed] -= 1
+                if closed == wanted:
+                    return element
 
-        for text, raw_tag, raw_body, raw_text, slash, tag, body in _TOKEN.findall(html or ""):
+        for place, (text, raw_tag, raw_body, raw_text, slash, tag, body) in enumerate(_TOKEN.findall(html or "")):
             if text:
-                texts.append((open_elements[-1], unescape(text)))
+                texts_by_parent[current].append((place, text))
             elif slash:
                 if n_open[tag := tag.lower()]:
-                    close(tag)
+                    current = close(tag, current)
             elif tag := (tag or raw_tag).lower():
                 for ended in _IMPLIED_ENDS.get(tag, ()):
                     if n_open[ended] and ended == next(t for t in reversed(open_tags) if t == ended or t in _BLOCKS):
-                        close(ended)
+                        current = close(ended, current)
                 element = len(parents)
-                parents.append(open_elements[-1])
+                parents.append(current)
                 tag_bodies.append(body or raw_body)
-                by_tag[tag].append(element)
+                by_tag_and_parent[tag].setdefault(current, []).append(element)
                 if raw_text:
-                    texts.append((element, raw_text))
-                elif not (raw_tag or tag in _VOID or body == "/" or body.endswith((" /", '"/', "'/"))):
+                    texts_by_parent[element].append((place, escape(raw_text, quote=False)))
+                elif not (raw_tag or tag in _VOID or (body and (body == "/" or body.endswith(_SELF_CLOSING)))):
                     open_tags.append(tag)
-                    open_elements.append(element)
                     n_open[tag] += 1
+                    current = element
 
     def select(self, selector: Selector) -> list[str]:
         """The decoded, untrimmed text nodes or attribute values that match, in document order."""
         steps, attribute = selector
-        elements = self._elements(steps)
-        if not attribute:
-            return [text for parent, text in self._texts if parent in elements]
-        values = (_attribute(self._tag_bodies[element], attribute) for element in sorted(elements))
-        return [value for value in values if value is not None]
-
-    def _elements(self, steps: tuple[Step, ...]) -> set[int]:
-        """The elements at a path. Paths are remembered, because a record's selectors share their start."""
-        if steps in self._matches:
-            return self._matches[steps]
-        axis, tag, position, name, value = steps[-1]
-        parents, scope, found = self._parents, self._elements(steps[:-1]), self._by_tag[tag]
-        if axis == "/":
-            found = [element for element in found if parents[element] in scope]
-        elif 0 not in scope:
-            inside = set(scope)
-            for element, parent in enumerate(parents):
-                if parent in inside:
-                    inside.add(element)
-            found = [element for element in found if parents[element] in inside]
-        if position:
-            siblings = defaultdict(list)
-            for element in found:
-                siblings[parents[element]].append(element)
-            found = [group[position - 1] for group in siblings.values() if len(group) >= position]
-        elif name:
-            bodies = self._tag_bodies
-            likely = [element for element in found if value in bodies[element] or "&" in bodies[element]]
-            found = [element for element in likely if _attribute(bodies[element], name) == value]
-        self._matches[steps] = set(found)
-        return self._matches[steps]
+        elements = [0]
+        for step in steps:
+            # A record's selectors share their first steps, so each is taken once per page.
+            if step[0] not in self._found_at:
+                self._found_at[step[0]] = self._take_step(elements, step)
+            elements = self._found_at[step[0]]
+        if attribute:
+            values = (_attribute(self._tag_bodies[element], attribute) for element in sorted(elements))
+            return [value for value in values if value is not None]
+        nodes = [node for element in elements for node in self._texts_by_parent[element]]
+        return [unescape(text) for _, text in sorted(nodes)]
+
+    def _take_step(self, scope: list[int], step: Step) -> list[int]:
+        _, axis, tag, position, name, value = step
+        by_parent, bodies = self._by_tag_and_parent[tag], self._tag_bodies
+        if axis == "//" and scope == [0]:
+            scope = by_parent
+        elif axis == "//":
+            scope = set(scope)
+            for element, parent in enumerate(self._parents):
+                if parent in scope:
+                    scope.add(element)
+        among_siblings = slice(position - 1, position) if position else slice(None)
+        found = [element for parent in scope for element in by_parent.get(parent, ())[among_siblings]]
+        if not name:
+            return found
+        likely = [element for element in found if value in bodies[element] or "&" in bodies[element]]
+        return [element for element in likely if _attribute(bodies[element], name) == value]

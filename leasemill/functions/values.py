@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from leasemill.functions.columns import ColumnOrName
+from leasemill.functions.columns import ColumnOrName, look_up
 
 # Dong per unit: thousand, million and billion.
 RENT_UNITS = {"nghìn": 10**3, "triệu": 10**6, "tỷ": 10**9}
@@ -15,16 +15,17 @@ _RENT_IN_UNITS = rf"\A *([0-9]{{1,6}}(?:[.,][0-9]{{1,3}})?) *({'|'.join(RENT_UNI
 _RENT_IN_DONG = rf"\A *(\.*(?:[0-9]\.*){{1,12}}) *đ{_PER_MONTH}"
 
 # "Today", "yesterday" and "N days ago".
-_TODAY, _YESTERDAY, _DAYS_AGO = "Hôm nay", "Hôm qua", r"\A[0-9]{1,3}(?= ngày trước\z)"
+_NAMED_DAYS = {"Hôm nay": 0, "Hôm qua": 1}
+_DAYS_AGO = r"\A[0-9]{1,3}(?= ngày trước\z)"
+
 _DAY_MONTH_YEAR = r"\A(0?[1-9]|[12][0-9]|3[01])/(0?[1-9]|1[0-2])/((?:19|20)[0-9]{2})\z"
 
 
 def stated_rent(text: ColumnOrName) -> Column:
     """The exact rent in dong of texts like '3,5 Triệu/tháng' or '4.500.000 đ'; null for any other text."""
     price = F.lower(text)
-    unit_values = F.create_map(*[F.lit(part) for unit in RENT_UNITS.items() for part in unit])
     amount = F.translate(F.regexp_extract(price, _RENT_IN_UNITS, 1), ",", ".").try_cast("decimal(9,3)")
-    in_units = amount * unit_values[F.regexp_extract(price, _RENT_IN_UNITS, 2)]
+    in_units = amount * look_up(RENT_UNITS, F.regexp_extract(price, _RENT_IN_UNITS, 2))
     in_dong = F.translate(F.regexp_extract(price, _RENT_IN_DONG, 1), ".", "")
     return F.when(price.rlike(_RENT_IN_UNITS), in_units.cast("long")).when(
         price.rlike(_RENT_IN_DONG), in_dong.try_cast("long")
@@ -47,8 +48,7 @@ def absolute_date(text: ColumnOrName) -> Column:
 
 def days_ago(text: ColumnOrName) -> Column:
     """How many days back a relative date lies; null for any other text."""
-    named_days = F.create_map(F.lit(_TODAY), F.lit(0), F.lit(_YESTERDAY), F.lit(1))
-    return F.coalesce(F.try_element_at(named_days, text), F.regexp_substr(text, F.lit(_DAYS_AGO)).cast("int"))
+    return F.coalesce(look_up(_NAMED_DAYS, text), F.regexp_substr(text, F.lit(_DAYS_AGO)).cast("int"))
 
 
 def seconds_between(start: Column, end: Column) -> Column:

@@ -40,4 +40,5 @@ def probe_bloom_filter(df: DataFrame, key: str, bloom_filter: DataFrame, answer:
     any_block = bloom_filter.select("n_blocks").first()
     probes = df.withColumn("block", _block(key, any_block[0] if any_block else 1))
     all_set = " AND ".join(f"({word} & {mask}) <> 0" for word, mask in _masks(key).items())
-    return probes.join(bloom_filter, "block", "left").select(*df.columns, F.expr(all_set).eqNullSafe(True).alias(answer))
+    passes = F.expr(all_set).eqNullSafe(True)
+    return probes.join(bloom_filter, "block", "left").select(*df.columns, passes.alias(answer))

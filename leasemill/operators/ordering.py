@@ -128,14 +128,13 @@ class SlicedOrder:
             .groupBy(*self._keys, _SLICE)
             .agg(*[scan.summarize(scan.value, position).alias(name) for name, scan in scans.items()])
         )
-        inherited = summaries.select(
-            slice_key.alias("_slice_key"),
-            F.struct(*[scan.over(summaries[name], across_slices).alias(name) for name, scan in scans.items()]).alias(
-                "_inherited"
-            ),
-        )
-        own = F.struct(*[scan.over(scan.value, within_slice).alias(name) for name, scan in scans.items()])
-        joined = rows.withColumn("_own", own).join(F.broadcast(inherited), slice_key == F.col("_slice_key"), "left")
+        per_slice = [scan.over(summaries[name], across_slices).alias(name) for name, scan in scans.items()]
+        inherited = summaries.select(slice_key.alias("_slice_key"), F.struct(*per_slice).alias("_inherited"))
+
+        per_row = [scan.over(scan.value, within_slice).alias(name) for name, scan in scans.items()]
+        scanned = rows.withColumn("_own", F.struct(*per_row))
+        # The summaries are bounded by MAX_SLICES whatever the size of the table.
+        joined = scanned.join(F.broadcast(inherited), slice_key == F.col("_slice_key"), "left")
         results = {name: scan.combine(joined["_own"][name], joined["_inherited"][name]) for name, scan in scans.items()}
         return joined.withColumns(results).drop(_SLICE, "_slice_key", "_own", "_inherited")
 
@@ -164,11 +163,12 @@ def _json_array(items: Sequence[object], array_type: ArrayType | str) -> Column:
 def _count_at_most(ascending: Column, length: int, value: Column) -> Column:
     """How many elements of a sorted array don't exceed ``value``, by binary search."""
     strides = _json_array([1 << bit for bit in reversed(range(length.bit_length()))], "array<int>")
-    return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda passed, stride: F.when(F.try_element_at(ascending, passed + stride) <= value, passed + stride).otherwise(passed),
-    )
+
+    def advance(passed: Column, stride: Column) -> Column:
+        further = passed + stride
+        return F.when(F.try_element_at(ascending, further) <= value, further).otherwise(passed)
+
+    return F.aggregate(strides, F.lit(0), advance)
 
 
 def scan_in_order(df: DataFrame, order_by: Sequence[str], keys: Sequence[str] = (), **scans: Scan) -> DataFrame:

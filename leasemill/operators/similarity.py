@@ -32,14 +32,13 @@ def similar_texts(df: DataFrame, block: Sequence[str], text: str) -> DataFrame:
 
     is_crowded = F.expr(f"n_texts > pow((band + 1) * {_BAND_WIDTH}, 2) / 8")
     crowded = members.where(is_crowded).repartition(df.sparkSession.sparkContext.defaultParallelism, "text")
-    signed = materialize(
-        _deletion_signatures(crowded).unionByName(members.where(~is_crowded).withColumn("signature", F.lit(0)))
-        .select(*cell, "signature", "text")
-    )
+    sparse = members.where(~is_crowded).withColumn("signature", F.lit(0))
+    signed = materialize(_deletion_signatures(crowded).unionByName(sparse).select(*cell, "signature", "text"))
+
     left, right = (signed.withColumnRenamed("text", side) for side in ("text_a", "text_b"))
     candidates = left.join(right, [*cell, "signature"]).where("text_a < text_b")
-    measured = candidates.select(*block, "text_a", "text_b", F.levenshtein("text_a", "text_b", MAX_EDITS).alias("distance"))
-    return measured.where("distance >= 0").distinct()
+    distance = F.levenshtein("text_a", "text_b", MAX_EDITS).alias("distance")
+    return candidates.select(*block, "text_a", "text_b", distance).where("distance >= 0").distinct()
 
 
 def _deletion_signatures(texts: DataFrame) -> DataFrame:

@@ -42,7 +42,8 @@ def market_sizes(summaries: DataFrame) -> DataFrame:
     unions = [F.hll_union_agg(name).alias(name) for name in _COUNTED]
     all_months = summaries.groupBy("city").agg(F.sum("n_rows").alias("n_rows"), *unions)
     estimates = [F.hll_sketch_estimate(name).alias(f"est_{name}") for name in _COUNTED]
-    return summaries.unionByName(all_months, allowMissingColumns=True).select("city", "month_start", "n_rows", *estimates)
+    periods = summaries.unionByName(all_months, allowMissingColumns=True)
+    return periods.select("city", "month_start", "n_rows", *estimates)
 
 
 def rent_quantiles(posts: DataFrame, houses: DataFrame, rank_error: float = 0.001) -> DataFrame:

@@ -35,7 +35,8 @@ def postings_of_same_property(raw: DataFrame) -> DataFrame:
     has_place = F.col("city").isNotNull() & F.col("address").rlike(r"\A[0-9]")
     place = F.when(has_place, F.struct("city", F.lower("address").alias("address")))
     sightings = raw.where("posting_id IS NOT NULL").select(F.col("posting_id").alias("node"), place.alias("value"))
-    return _describe_groups(sightings).selectExpr("node AS posting_id", "lowest AS cluster_id", "n_nodes AS cluster_size")
+    clusters = _describe_groups(sightings)
+    return clusters.selectExpr("node AS posting_id", "lowest AS cluster_id", "n_nodes AS cluster_size")
 
 
 def posters_sharing_houses(posts: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from leasemill.operators.ordering import group_sum, rows_before, scan_in_order
 from leasemill.plans.market.posts import DISTRICT, HAS_DISTRICT, HAS_ID, distinct_tags, housed_posts, rents_per_m2
-from leasemill.sources.workspace import materialize
+from leasemill.sources.workspace import materialize, materialize_counted
 
 
 def amenity_shares(posts: DataFrame, houses: DataFrame, post_amenity: DataFrame, amenity: DataFrame) -> DataFrame:
@@ -66,8 +66,9 @@ def rent_premiums(posts: DataFrame, houses: DataFrame, post_amenity: DataFrame,
 
 def frequent_bundles(post_amenity: DataFrame, min_support: Fraction = Fraction(1, 50)) -> DataFrame:
     """The sets of two or more amenities that ``min_support`` of the tagged posts offer, with their lift."""
-    baskets = materialize(post_amenity.groupBy("post_id").agg(F.collect_set("amenity_id").alias("items")).drop("post_id"))
-    n_baskets = max(baskets.count(), 1)
+    per_post = post_amenity.groupBy("post_id").agg(F.collect_set("amenity_id").alias("items"))
+    baskets, n_tagged = materialize_counted(per_post.select("items"))
+    n_baskets = max(n_tagged, 1)
     # Half a post below the threshold, so that floating point cannot exclude a set that just reaches it.
     threshold = (math.ceil(min_support * n_baskets) - 0.5) / n_baskets
     frequent = materialize(FPGrowth(minSupport=threshold).fit(baskets).freqItemsets)

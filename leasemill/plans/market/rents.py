@@ -42,9 +42,9 @@ def rents_by_location(posts: DataFrame, houses: DataFrame) -> DataFrame:
         F.count("rent").alias("priced"),
         F.sum("rent").alias("rents"),
     )
-    supply = _roll_up(
-        wards, [], "sum(posts) AS n_posts", "sum(houses) AS n_houses", "try_divide(sum(rents), sum(priced)) AS mean_rent"
-    )
+    mean_rent = "try_divide(sum(rents), sum(priced)) AS mean_rent"
+    supply = _roll_up(wards, [], "sum(posts) AS n_posts", "sum(houses) AS n_houses", mean_rent)
+
     measures, area = ["rent", "rent_per_m2"], ["geo_level", *_PLACE]
     frequencies = _roll_up(housed.unpivot(_PLACE, measures, "measure", "value"), ["measure", "value"], "count(*) AS n")
     medians = (
@@ -67,7 +67,8 @@ def outlying_rents(posts: DataFrame, houses: DataFrame, factor: float = 4.0) ->
     compared = rents.join(materialize(district_benchmarks(rents)), DISTRICT)
     rent, median = compared.rent_per_m2, compared.district_median
     direction = F.when(rent > median * factor, "high").when(rent < median / factor, "low")
-    return compared.select("post_id", *DISTRICT, rent, median, direction.alias("direction")).where("direction IS NOT NULL")
+    judged = compared.select("post_id", *DISTRICT, rent, median, direction.alias("direction"))
+    return judged.where("direction IS NOT NULL")
 
 
 def nearest_comparables(posts: DataFrame, houses: DataFrame, k: int = 3) -> DataFrame:

@@ -14,6 +14,8 @@ from leasemill.plans.models.splits import data_split, train_rows
 from leasemill.plans.store.listings import current_postings
 from leasemill.sources.workspace import materialize
 
+_CLAUSE_ENDINGS = [rf"(?<![^ ,]){' '.join(['[^ ,]++'] * n_words)}(?= ?(?:,|\z))" for n_words in (2, 3)]
+
 
 def _with_clues(postings: DataFrame) -> DataFrame:
     """Add ``clues``: hashes of the last two and last three words of each clause, with and without the city.
@@ -22,7 +24,7 @@ def _with_clues(postings: DataFrame) -> DataFrame:
     are the commonest district of its city and the commonest of all.
     """
     text = F.regexp_replace(fold_accents(F.concat_ws(",", "address", "title")), r"(?U)\s+", " ")
-    endings = [F.regexp_extract_all("text", F.lit(rf"(?<![^ ,])((?:[^ ,]++ ){{{n - 1}}}[^ ,]++) ?(?:,|\z)")) for n in (2, 3)]
+    endings = [F.regexp_extract_all("text", F.lit(pattern), 0) for pattern in _CLAUSE_ENDINGS]
     names = F.array_distinct(F.concat(F.array(F.lit("")), *endings))
     clues = F.flatten(F.transform(names, lambda name: F.array(F.xxhash64(name), F.xxhash64(name, "city"))))
     return postings.withColumn("text", text).withColumn("clues", clues)

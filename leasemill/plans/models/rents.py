@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -19,49 +19,48 @@ LOWEST_RENT, HIGHEST_RENT = 1_000_000, 200_000_000
 _IS_PLAUSIBLE = f"rental_price BETWEEN {LOWEST_RENT} AND {HIGHEST_RENT}"
 _SMALLEST_AREA = 10
 
+# Each value of each of these column sets, null included, gets a weight. Coarse sets back up the fine ones.
+_TRAITS = [
+    ["city"],
+    ["city", "district"],
+    ["city", "district", "ward"],
+    ["size_class"],
+    ["size_band"],
+    ["num_bedrooms"],
+    ["num_toilets"],
+    ["size_class", "num_bedrooms"],
+]
 
-def _rent_features(posts: DataFrame, houses: DataFrame, post_amenity: DataFrame) -> DataFrame:
-    """Each post with its numeric ``sizes`` and its ``traits``: place, amenities and which sizes are unknown."""
+
+def _with_traits(posts: DataFrame, houses: DataFrame, post_amenity: DataFrame) -> DataFrame:
+    """Each post with its ``traits``: one text for each entry of ``_TRAITS``, and its amenity ids."""
     attributes = ["city", "district", "ward", "room_area", "num_bedrooms", "num_toilets"]
     amenities = post_amenity.groupBy("post_id").agg(F.collect_set("amenity_id").alias("amenities"))
     housed = housed_posts(posts, houses, ["rental_price"], attributes).where(HAS_ID).join(amenities, "post_id", "left")
-    has_area = f"room_area >= {_SMALLEST_AREA}"
-    rooms = [f"ln(greatest({name}, 1))" for name in ("num_bedrooms", "num_toilets")]
-    # Where the area is unknown, the room counts get a second weight, so that they can stand in for it.
-    sizes = [f"if({has_area}, ln(room_area / 60), 0)", *rooms, *[f"if({has_area}, 0, {room})" for room in rooms]]
-    traits = [
-        "concat_ws('|', 'city', city)",
-        "concat_ws('|', 'district', city, district)",
-        "concat_ws('|', 'ward', city, district, ward)",
-        f"if({has_area}, NULL, 'no area')",
-        "nvl2(num_bedrooms, NULL, 'no bedrooms')",
-        "nvl2(num_toilets, NULL, 'no toilets')",
-    ]
-    return housed.select(
+    log_area = F.when(housed.room_area >= _SMALLEST_AREA, F.log("room_area"))
+    banded = housed.withColumns({"size_class": F.floor(log_area * 2), "size_band": F.floor(log_area * 8)})
+    traits = F.array(*[F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}) for columns in _TRAITS])
+    return banded.select(
         "post_id",
         data_split("post_id", F.expr(_IS_PLAUSIBLE)),
         "rental_price",
-        F.expr(f"array({', '.join(sizes)}) AS sizes"),
-        F.expr(f"concat(array_compact(array({', '.join(traits)})), coalesce(amenities, array())) AS traits"),
+        F.concat(traits, F.coalesce("amenities", F.array())).alias("traits"),
     )
 
 
-def estimate_rents(posts: DataFrame, houses: DataFrame, post_amenity: DataFrame, hashed_traits: int = 2**15) -> DataFrame:
+def estimate_rents(posts: DataFrame, houses: DataFrame, post_amenity: DataFrame, n_weights: int = 2**15) -> DataFrame:
     """Each post's rent beside ``predicted_rent``, from a ridge regression on the logarithm of the rent.
 
-    Place and amenities act as factors on a rent that grows with size. Traits are hashed, so the model's size
-    is fixed and an unseen place simply adds nothing. Untrained, the model answers the lowest plausible rent.
+    Each trait thus acts as a factor on the rent. Traits are hashed, so the model's size is fixed, and a house
+    in an unseen ward is priced by its district. Untrained, the model answers the lowest plausible rent.
     """
-    rows = materialize(_rent_features(posts, houses, post_amenity))
+    rows = materialize(_with_traits(posts, houses, post_amenity))
     known = ["post_id", "data_split", "rental_price"]
-    n_train = train_rows(rows).count()
-    if n_train == 0:
-        return rows.select(*known, F.lit(float(LOWEST_RENT)).alias("predicted_rent"))
-    hashed = HashingTF(inputCol="traits", outputCol="hashed", numFeatures=hashed_traits).transform(rows)
-    examples = VectorAssembler(inputCols=["sizes", "hashed"], outputCol="features").transform(
-        hashed.withColumn("sizes", array_to_vector("sizes"))
-    )
-    regression = LinearRegression(regParam=2 / n_train, standardization=False, solver="l-bfgs", maxIter=40, tol=1e-4)
+    n_train, lowest, highest = train_rows(rows).agg(F.count("*"), F.min("rental_price"), F.max("rental_price")).first()
+    if lowest == highest:
+        return rows.select(*known, F.lit(float(lowest or LOWEST_RENT)).alias("predicted_rent"))
+    examples = HashingTF(inputCol="traits", outputCol="features", numFeatures=n_weights).transform(rows)
+    regression = LinearRegression(regParam=1 / n_train, standardization=False, solver="l-bfgs", maxIter=30, tol=1e-4)
     model = regression.fit(train_rows(examples).withColumn("label", F.log("rental_price")))
     rent = F.least(F.greatest(F.exp("prediction"), F.lit(LOWEST_RENT)), F.lit(HIGHEST_RENT))
     return model.transform(examples).select(*known, rent.alias("predicted_rent"))
@@ -81,7 +80,7 @@ def segment_houses(posts: DataFrame, houses: DataFrame, n_segments: int = 6, sta
     means, spreads = points.agg(*[F.array(*map(moment, axes)) for moment in (F.avg, F.stddev_pop)]).first()
     if not any(spreads):
         return points.select("house_id", "mean_rent", F.lit(0).alias("segment"))
-    scaled = [(axis - mean) / spread if spread else F.lit(0.0) for axis, mean, spread in zip(axes, means, spreads, strict=True)]
+    scaled = [(axis - mean) / (spread or 1.0) for axis, mean, spread in zip(axes, means, spreads, strict=True)]
     examples = points.withColumn("features", array_to_vector(F.array(*scaled)))
 
     fits = [KMeans(k=n_segments, seed=seed, maxIter=100, tol=5e-3).fit(examples) for seed in range(starts)]

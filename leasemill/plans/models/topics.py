@@ -5,30 +5,36 @@ from __future__ import annotations
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leasemill.functions.text import CLAUSE_BREAK, clause_words, ngrams
+from leasemill.functions.text import CLAUSE_BREAK, LETTERS, clause_words, ngrams
 from leasemill.presets import STOP_WORDS
-from leasemill.sources.workspace import materialize
+from leasemill.sources.workspace import materialize_counted
 
 _TERMS_IN_LABEL = 8
 _DOCUMENTS_PER_UPDATE = 2_000
 
 
+def _terms(description: str) -> Column:
+    """The distinct pairs of adjacent syllables, since most Vietnamese words have two, without stop words."""
+
+    def break_at_stop_word(word: Column) -> Column:
+        return F.when(word.isin(*STOP_WORDS), CLAUSE_BREAK).otherwise(word)
+
+    pairs = ngrams(F.transform(clause_words(description), break_at_stop_word), 2)
+    return F.array_distinct(F.filter(pairs, lambda pair: pair.rlike(rf"\A{LETTERS} {LETTERS}\z")))
+
+
 def topic_mixes(
     postings: DataFrame, n_topics: int = 8, vocabulary_size: int = 5_000, updates: int = 30, seed: int = 0
 ) -> DataFrame:
     """One row per posting and topic: ``topic_id``, its leading ``topic_terms``, and its ``weight``.
 
-    A posting's weights add up to 1; without any known term they are all equal. Terms are pairs of adjacent
-    syllables, since most Vietnamese words have two. Terms found in over a tenth of the ads are boilerplate
-    and are left out.
+    A posting's weights add up to 1; without any known term they are all equal. Terms found in over a tenth
+    of the ads are boilerplate and are left out.
     """
-    words = F.transform(clause_words("description"), lambda word: F.when(word.isin(*STOP_WORDS), CLAUSE_BREAK).otherwise(word))
-    terms = F.filter(ngrams(words, 2), lambda pair: pair.rlike(r"\A\p{L}+ \p{L}+\z"))
-    documents = materialize(postings.select("posting_id", F.array_distinct(terms).alias("terms")))
-    n_documents = documents.count()
+    documents, n_documents = materialize_counted(postings.select("posting_id", _terms("description").alias("terms")))
     counter = CountVectorizer(
         inputCol="terms", outputCol="features", vocabSize=vocabulary_size, minDF=3, maxDF=max(n_documents // 10, 10)
     ).fit(documents)
@@ -39,7 +45,8 @@ def topic_mixes(
 
     # The updates together read at least as many documents as there are.
     share_per_update = min(max(1 / updates, _DOCUMENTS_PER_UPDATE / n_documents), 1.0)
-    model = LDA(k=n_topics, maxIter=updates, subsamplingRate=share_per_update, learningOffset=1.0, seed=seed).fit(vectors)
+    lda = LDA(k=n_topics, maxIter=updates, subsamplingRate=share_per_update, learningOffset=1.0, seed=seed)
+    model = lda.fit(vectors)
     topics = model.describeTopics(_TERMS_IN_LABEL).orderBy("topic").collect()
     labels = [", ".join(vocabulary[index] for index in topic.termIndices) for topic in topics]
     mixes = model.transform(vectors).select("posting_id", vector_to_array("topicDistribution").alias("mix"))

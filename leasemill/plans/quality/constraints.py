@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leasemill.functions.columns import look_up
 from leasemill.operators.constraints import check_foreign_key, check_not_null, check_primary_key
 from leasemill.operators.relational import stack_labelled, union_all
 from leasemill.schemas import WAREHOUSE
@@ -43,12 +44,10 @@ def missing_parents(warehouse: Warehouse) -> DataFrame:
 
 def violation_summary(warehouse: Warehouse) -> DataFrame:
     """At most one row per declared constraint: its table, ``rule`` and ``columns``, and the rows that break it."""
-    key_columns = F.create_map(
-        *[F.lit(part) for name, spec in WAREHOUSE.items() for part in (name, ",".join(spec.primary_key))]
-    )
+    key_columns = look_up({name: ",".join(spec.primary_key) for name, spec in WAREHOUSE.items()}, "table_name")
     findings = [
         null_counts(warehouse).selectExpr("table_name", "'not_null'", "column_name", "n_nulls"),
-        bad_primary_keys(warehouse).select("table_name", F.lit("primary_key"), key_columns[F.col("table_name")], "n_rows"),
+        bad_primary_keys(warehouse).select("table_name", F.lit("primary_key"), key_columns, "n_rows"),
         missing_parents(warehouse).selectExpr("table_name", "'foreign_key'", "column_name", "n_rows"),
     ]
     constraint = ["table_name", "rule", "columns"]

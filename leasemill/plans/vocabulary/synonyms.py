@@ -11,10 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leasemill.functions.columns import kept_in_place
 from leasemill.functions.text import CLAUSE_BREAK, clause_words, ngrams, token_windows
 from leasemill.operators.ordering import top_per_group
 from leasemill.presets import AMENITY_NAMES
-from leasemill.sources.workspace import materialize
+from leasemill.sources.workspace import materialize, materialize_counted
 
 MAX_PHRASE_WORDS = 3
 
@@ -54,11 +55,10 @@ def _used_alike(shares: DataFrame, keywords: Sequence[str]) -> DataFrame:
 def _joint_mentions(documents: DataFrame, phrases: DataFrame, keywords: Sequence[str]) -> DataFrame:
     """``n_postings`` that have each of the phrases with each ``keyword``; a null keyword counts them all."""
     grams = F.array_distinct(F.concat(*[ngrams("words", n) for n in range(1, MAX_PHRASE_WORDS + 1)]))
-    mentions = documents.select(grams.alias("grams")).select(
-        F.array_intersect("grams", F.lit(list(keywords))).alias("keywords"), "grams"
-    )
     return (
-        mentions.selectExpr("keywords", "explode(grams) AS phrase")
+        documents.select(kept_in_place(grams).alias("grams"))
+        .withColumn("keywords", F.array_intersect("grams", F.lit(list(keywords))))
+        .selectExpr("keywords", "explode(grams) AS phrase")
         .join(phrases, "phrase", "left_semi")
         .selectExpr("phrase", "explode(array_append(keywords, string(NULL))) AS keyword")
         .groupBy("keyword", "phrase")
@@ -78,13 +78,13 @@ def suggest_synonyms(
     ``similarity`` says how alike the two are used, and ``co_mention_lift`` how often ads have both compared
     with chance. ``score`` is the similarity, reduced by up to a quarter as that lift rises to 1.
     """
-    documents = materialize(postings.select(clause_words("description").alias("words")))
+    documents, n_documents = materialize_counted(postings.select(clause_words("description").alias("words")))
     shares = materialize(_neighbour_shares(documents, min_uses))
     alike = materialize(_used_alike(shares, keywords).where(F.col("similarity") >= min_similarity))
     joint = materialize(_joint_mentions(documents, alike.select("phrase").distinct(), keywords))
     totals = joint.where("keyword IS NULL").select("phrase", "n_postings")
 
-    expected = f"n_postings / {max(documents.count(), 1)} * n_with_keyword"
+    expected = f"n_postings / {max(n_documents, 1)} * n_with_keyword"
     lift = F.expr(f"(coalesce(n_both, 0) + {_PRIOR_MENTIONS}) / ({expected} + {_PRIOR_MENTIONS})")
     scored = (
         alike.where(~F.exists(F.lit(list(keywords)), lambda keyword: alike.phrase.contains(keyword)))

@@ -10,8 +10,8 @@ from leasemill.operators.relational import join_null_safe
 from leasemill.operators.tagging import explode_tags
 from leasemill.operators.upsert import merge_tables
 from leasemill.plans.warehouse import tables
-from leasemill.schemas import HOUSE, HOUSE_ATTRIBUTES
-from leasemill.sources.versions import publish_table, publish_tables
+from leasemill.schemas import HOUSE_ATTRIBUTES, POST
+from leasemill.sources.versions import publish_if_missing, publish_tables
 from leasemill.sources.workspace import materialize
 
 _NUMBERED_HOUSE_ID = rf"(?<=\A{tables.HOUSE_ID_PREFIX})[0-9]{{1,18}}\z"
@@ -39,13 +39,14 @@ def append_houses(clean: DataFrame, loaded: DataFrame, folder: str) -> DataFrame
 
 
 def merge_posts(clean: DataFrame, loaded_posts: DataFrame, loaded_houses: DataFrame, folder: str) -> DataFrame:
-    """Publish the loaded posts, then a new version with the cleaned listings merged in, and return it.
+    """Merge cleaned listings into the tables in ``folder``, which start as the loaded ones; return the posts.
 
-    That version also holds the extended ``house`` table and a ``quarantine`` of the posts without an id.
-    Where the loaded table has one house under several ids, a listing gets the lowest.
+    The new version also holds the extended ``house`` table and a ``quarantine`` of the posts without an id.
+    Where one house was loaded under several ids, a listing gets the lowest.
     """
-    target = publish_table(loaded_posts, "post", folder)
-    house = materialize(loaded_houses.select(*HOUSE.names).distinct().unionByName(new_houses(clean, loaded_houses)))
+    known = publish_if_missing({"house": loaded_houses.distinct(), "post": loaded_posts}, folder)
+    target = known["post"].select(*POST.names)
+    house = known["house"].unionByName(new_houses(clean, known["house"]))
     lowest_ids = house.groupBy(*HOUSE_ATTRIBUTES).agg(F.min("house_id").alias("house_id"))
     source = materialize(tables.declared_post_table(tables.wide_post_table(clean, materialize(lowest_ids))))
     merged = merge_tables(target, source, ["post_id"]).where("post_id IS NOT NULL")

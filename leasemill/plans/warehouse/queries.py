@@ -17,7 +17,7 @@ from leasemill.presets import AMENITY_KEYWORDS, RENTAL_SITE, Site
 from leasemill.schemas import HOUSE_ATTRIBUTES
 from leasemill.sources.database import Database, in_process_database
 from leasemill.sources.documents import scan_documents
-from leasemill.sources.tables import read_loaded_warehouse, read_table
+from leasemill.sources.tables import read_loaded, read_loaded_warehouse, read_table
 from leasemill.sources.versions import publish_table
 from leasemill.sources.workspace import materialize, output_folder
 
@@ -149,7 +149,8 @@ def collection_to_database(
 
 def warehouse_constrained_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load into the declared tables only the rows that meet their constraints, and quarantine the others."""
-    return loading.load_with_constraints(read_loaded_warehouse(spark, data_dir), target or output_folder(spark, "declared"))
+    loaded = read_loaded_warehouse(spark, data_dir)
+    return loading.load_with_constraints(loaded, target or output_folder(spark, "declared"))
 
 
 def house_dimension_append(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -161,11 +162,11 @@ def house_dimension_append(spark: SparkSession, data_dir: str, target: str | Non
 
 def post_table_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge freshly cleaned posts into the loaded post table, marking each inserted, updated or kept."""
-    posts, houses = (read_table(spark, data_dir, name) for name in ("loaded_posts", "loaded_houses"))
-    return incremental.merge_posts(clean_listings(spark, data_dir), posts, houses, target or output_folder(spark, "post"))
+    posts, houses = read_loaded(spark, data_dir, "post", "house")
+    clean = clean_listings(spark, data_dir)
+    return incremental.merge_posts(clean, posts, houses, target or output_folder(spark, "post"))
 
 
 def post_amenity_retag(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the tags to add, keep and remove so that the loaded posts follow today's keywords."""
-    posts, tags = (read_table(spark, data_dir, name) for name in ("loaded_posts", "loaded_post_amenities"))
-    return incremental.tag_changes(posts, tags)
+    return incremental.tag_changes(*read_loaded(spark, data_dir, "post", "post_amenity"))

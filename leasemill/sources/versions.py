@@ -65,6 +65,10 @@ class VersionedFolder:
             if _MARKER in SharedPath(self.spark, version.location).names():
                 yield version
 
+    def current(self) -> Version | None:
+        """The newest committed version, if there is one."""
+        return next(self.newest_first(), None)
+
     @contextmanager
     def new_version(self, label: str = "tables") -> Iterator[Version]:
         """A version to write into. It is committed if the block ends without an error."""
@@ -92,8 +96,16 @@ def publish_table(table: DataFrame, name: str, root: str) -> DataFrame:
     return publish_tables({name: table}, root)[name]
 
 
+def publish_if_missing(tables: Mapping[str, DataFrame], root: str) -> dict[str, DataFrame]:
+    """The current tables at ``root``. If there are none yet, ``tables`` become the first version."""
+    spark = next(iter(tables.values())).sparkSession
+    current = VersionedFolder(spark, root).current()
+    return current.read() if current else publish_tables(tables, root)
+
+
 def read_published(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The current tables at ``root``, all of the same version."""
-    for version in VersionedFolder(spark, root).newest_first():
-        return version.read()
-    raise FileNotFoundError(f"nothing has been published at {root}")
+    current = VersionedFolder(spark, root).current()
+    if current is None:
+        raise FileNotFoundError(f"nothing has been published at {root}")
+    return current.read()

@@ -52,7 +52,7 @@ def stream_price_alerts(records: DataFrame, schedule: Schedule, folder: str) ->
 
     def compare(batch: DataFrame, batch_id: int) -> None:
         accepted = materialize(accepted_rents(batch, last_rents.read()))
-        label, newest = f"batch{batch_id}", next(alerts.newest_first(), None)
+        label, newest = f"batch{batch_id}", alerts.current()
         if newest is None or newest.label != label:
             with alerts.new_version(label) as version:
                 version.write(alerts=accepted.where("rent <> old_rent").withColumnRenamed("rent", "new_rent"))

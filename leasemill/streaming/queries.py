@@ -1,7 +1,8 @@
 """Entry points that run each streaming job over a stored table and return what it has written at the end.
 
 The table arrives in several deliveries, with a stop and a restart of the job between them. Unless a job
-needs arrival order, rows are dealt to deliveries by hash, so that most of them arrive late.
+needs arrival order, rows are dealt to deliveries by hash, so that most of them arrive late. Given the
+``target`` of an earlier run, a job carries on from there and treats the table's rows as further arrivals.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from leasemill.operators.ordering import consecutive_batches
 from leasemill.plans.market.posts import rents_per_m2
@@ -22,7 +24,7 @@ from leasemill.sources.tables import read_loaded, read_table
 from leasemill.sources.versions import publish_table, read_published
 from leasemill.sources.workspace import output_folder
 from leasemill.streaming import crawl, market, prices, stores
-from leasemill.streaming.runner import replay
+from leasemill.streaming.runner import Schedule, replay
 
 DELIVERIES = 3
 
@@ -44,7 +46,11 @@ def _aggregated(table: DataFrame, aggregate: Transform, keys: Sequence[str], fol
     """Stream the table through ``aggregate`` into a store with one row per group, and read that back."""
     schema = aggregate(table).schema
     store = KeyedStore(table.sparkSession, f"{folder}/store", schema, keys)
-    replay(table, _any_order(table), folder, lambda stream, schedule: stores.stream_aggregates(aggregate(stream), schedule, store))
+
+    def start(stream: DataFrame, schedule: Schedule) -> StreamingQuery:
+        return stores.stream_aggregates(aggregate(stream), schedule, store)
+
+    replay(table, _any_order(table), folder, start)
     return store.read().select(*schema.names)
 
 
@@ -107,13 +113,14 @@ def stream_price_changes(spark: SparkSession, data_dir: str, target: str | None
     """Raise an alert for every record that changes its posting's rent, ignoring stale deliveries."""
     raw = read_table(spark, data_dir, "raw_listings").select("ingest_seq", "posting_id", "scraped_at", "rental_price")
     folder = target or output_folder(spark, "prices")
-    replay(raw, consecutive_batches(raw, "ingest_seq", DELIVERIES), folder, partial(prices.stream_price_alerts, folder=folder))
+    in_arrival_order = consecutive_batches(raw, "ingest_seq", DELIVERIES)
+    replay(raw, in_arrival_order, folder, partial(prices.stream_price_alerts, folder=folder))
     return prices.read_price_alerts(spark, folder)
 
 
 def stream_below_market_alerts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Flag arriving listings that ask less than half of their district's median rent per square metre."""
-    folder = target or output_folder(spark, "bargains")
+    raw, folder = read_table(spark, data_dir, "raw_listings"), target or output_folder(spark, "bargains")
     medians = district_benchmarks(rents_per_m2(*read_loaded(spark, data_dir, "post", "house")))
     benchmarks = publish_table(medians, "benchmarks", f"{folder}/benchmarks")
-    return _appended(read_table(spark, data_dir, "raw_listings"), partial(market.bargains, benchmarks=benchmarks), folder)
+    return _appended(raw, partial(market.bargains, benchmarks=benchmarks), folder)

@@ -33,7 +33,8 @@ def duck(folder: str, sql: str) -> duckdb.DuckDBPyRelation:
 def table(spark: SparkSession, schema: StructType | str, rows: Iterable[Sequence | dict]) -> DataFrame:
     """A table of tuples, or of dicts in which missing columns are null."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return literal_table(spark, [[*map(row.get, schema.names)] if isinstance(row, dict) else row for row in rows], schema)
+    values = [[*map(row.get, schema.names)] if isinstance(row, dict) else row for row in rows]
+    return literal_table(spark, values, schema)
 
 
 def evaluate(spark: SparkSession, expression: Column, values: Iterable, value_type: str = "string") -> list:

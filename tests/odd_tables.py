@@ -49,6 +49,8 @@ FRAGMENTS = [
     *("máy  lạnh mới", "máy lạnh", "đừng ngần ngại", "CÓ BAN CÔNG", "hẻm hẻm hẻm", "ưu tiên: hợp-đồng"),
     *(unicodedata.normalize("NFD", "nội thất gỗ đẹp"), "không có wifi", "mới 100% ✅", " \x0b\r", "", None),
 ]
+LOADED_ADDRESSES = ["12 Lê Lợi", "12 LÊ LỢI", "12 Le Loi", "12 Lê Lợ", "12 Lý Lộc", "13 Lê Lợi", "12", "", None]
+DETAIL_URLS = ["https://rent.example/p/{}", "https://m.rent.example/p/{}", "https://rent.example/p/{}?b=2&a=1"]
 HREFS = [
     *("/p/{}", "/p/{}", "../p/{}#top", " ./../list/../p/{}\n", "https://RENT.example/p/{}", "//m.rent.example/p/{}"),
     *("/p/{}?b=2&amp;a=1", "/p/{}?a=1&b=2", "/P/{}", "tin {}/", "?page={}", "#{}", "tel:{}", "/p/{}?x&copy=1"),
@@ -109,8 +111,7 @@ def _site_pages(rng: Random) -> list[dict]:
         if rng.random() < 0.2:
             url, html = INDEX_URL.format(rng.choice([1, 2, 5, 0, "02", "3&x", 10**10])), index_html(links(5))
         else:
-            url = rng.choice(["https://rent.example/p/{}", "https://m.rent.example/p/{}", "https://rent.example/p/{}?b=2&a=1"])
-            url, html = url.format(rng.randrange(25)), detail_html(_listing(rng), links(2))
+            url, html = rng.choice(DETAIL_URLS).format(rng.randrange(25)), detail_html(_listing(rng), links(2))
         rows.append(
             {
                 "page_id": page_id,
@@ -143,7 +144,7 @@ def _loaded_tables(rng: Random) -> dict[str, list[dict]]:
     houses = [
         {
             "house_id": pick(f"H{number * 7}", f"X{number}999", f"H{number:019d}"),
-            "address": rng.choice(["12 Lê Lợi", "12 LÊ LỢI", "12 Le Loi", "12 Lê Lợ", "12 Lý Lộc", "13 Lê Lợi", "12", "", None]),
+            "address": rng.choice(LOADED_ADDRESSES),
             "num_bedrooms": pick(2, 3, None),
             "num_toilets": pick(1, 2, None),
             "room_area": rng.choice([50] * 8 + [20, 40, 45, 55, 60, 80, 400, 0, None]),
@@ -179,7 +180,8 @@ def _loaded_tables(rng: Random) -> dict[str, list[dict]]:
         "loaded_posts": [*with_copies(posts), posts[0]],
         "loaded_post_amenities": with_copies(tags),
         "loaded_amenities": [
-            {"amenity_id": amenity_id, "amenity_name": name, "amenity_category": "Any"} for amenity_id, name in names.items()
+            {"amenity_id": amenity_id, "amenity_name": name, "amenity_category": "Any"}
+            for amenity_id, name in names.items()
         ],
     }
 
@@ -197,7 +199,7 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
             for category, listed in {"All": phrases, "Again": ["wifi"], "Empty": [], "Null": None}.items()
         ],
         "pages": [
-            {"page_id": 1, "html": "<HTML LANG=vi><head><title>a &amp; b</title><body><nav><ul><li><a href=/x>x<li><a>y"},
+            {"page_id": 1, "html": "<HTML LANG=vi><head><title>a&lt;b</title><body><nav><ul><li><a href=/x>x<li><a>y"},
             {"page_id": 2, "html": "<article><h1><b>no</b>one<!-- -->two</h1></article><div class='ad'> </div>"},
             {"page_id": 3, "html": ""},
             {"page_id": 4},

@@ -79,7 +79,8 @@ def test_crawl_keeps_to_its_page_range_and_skips_missing_pages(spark, start, end
     rows = []
     for number in (1, 2, 4):
         rows.append((-number, INDEX_URL.format(number), 1, START, 200, index_html([f"/p/{number}"])))
-        rows.append((number, f"https://rent.example/p/{number}", 1, START, 200, detail_html({"posting_id": str(number)})))
+        ad = detail_html({"posting_id": str(number)})
+        rows.append((number, f"https://rent.example/p/{number}", 1, START, 200, ad))
     records = listings_from_pages(table(spark, SITE_PAGE, rows), start_page=start, end_page=end)
     assert sorted(record.posting_id for record in records.collect()) == reached
 

@@ -13,7 +13,14 @@ from leasemill.presets import STOP_WORDS
 from tests.helpers import evaluate, table
 
 CASES = {
-    cleaning.first_integer: {"50.8 m2": 50, "m2": 2, "WC": None, "2147483647": 2**31 - 1, "2147483648": None, "٣": None},
+    cleaning.first_integer: {
+        "50.8 m2": 50,
+        "m2": 2,
+        "WC": None,
+        "2147483647": 2**31 - 1,
+        "2147483648": None,
+        "٣": None,
+    },
     cleaning.strict_integer: {" -12\n": -12, "+7": 7, "1.234": None, "12 lượt": None, "": None, "9" * 10: None},
     cleaning.scaled_amount: {"3.5 Triệu": 3_000_000, "2148 Triệu": 2_148_000_000, "Thỏa thuận": None},
     cleaning.title_case: {" đỗ  xuân\x1fHỢP ": "Đỗ Xuân Hợp", "12A/3b ba-ĐÌNH": "12a/3b Ba-đình", "": ""},

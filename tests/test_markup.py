@@ -12,6 +12,8 @@ from leasemill.operators.extraction import extract_records
 from tests.brute_force import Tree
 from tests.helpers import evaluate, table
 
+SOUP_PIECES = ["<div>", "<DIV\tclass='x'>", "</div>", "<b>", "</b>", "<i>", "</i>", "<br>", "<!--<b>-->", "&amp;", "c"]
+
 
 @pytest.mark.parametrize(
     ("html", "path", "expected"),
@@ -44,7 +46,7 @@ def test_selection(html, path, expected):
 
 @settings(deadline=None, database=None, derandomize=True, max_examples=500)
 @given(
-    st.lists(st.sampled_from("<div> <DIV\tclass='x'> </div> <b> </b> <span> </span> <br> <!--<b>--> a&amp;b c".split(" "))),
+    st.lists(st.sampled_from(SOUP_PIECES)),
     st.sampled_from(["//div/text()", "/div/div[2]/b/text()", "//div[@class='x']//b[1]/text()", "//b/div/@class"]),
 )
 def test_tag_soup_reads_as_with_the_standard_parser(pieces, path):
@@ -59,7 +61,9 @@ def test_hostile_pages_take_linear_time(piece):
     assert time.process_time() - started < 5
 
 
-@pytest.mark.parametrize("path", ["p/text()", "//p", "//p[last()]/text()", "//p[0]/text()", "//*/text()", "//a/@href/b"])
+@pytest.mark.parametrize(
+    "path", ["p/text()", "//p", "//p[last()]/text()", "//p[0]/text()", "//*/text()", "//a/@href/b"]
+)
 def test_unsupported_selector_is_rejected_before_any_page_is_read(spark, path):
     with pytest.raises(ValueError, match="unsupported selector"):
         extract_records(table(spark, "html string", []), {"field": path})

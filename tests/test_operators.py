@@ -124,7 +124,7 @@ def test_similar_texts_in_crowded_and_sparse_blocks(spark):
     rng = Random(5)
     blocks = {
         "crowded": {"".join(rng.choices("aê🏠", k=rng.randrange(7))) for _ in range(300)},
-        "crowded across a length boundary": {"0123456789" + "".join(rng.choices("ab", k=rng.randrange(3, 9))) for _ in range(500)},
+        "crowded, two bands": {"0123456789" + "".join(rng.choices("ab", k=rng.randrange(3, 9))) for _ in range(500)},
         "sparse": {"x" * length for length in (13, 14, 15, 16, 17, 20)},
     }
     expected = [

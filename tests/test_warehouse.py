@@ -5,6 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from leasemill.plans.store.queries import listing_store_merge
 from leasemill.plans.warehouse import queries, tables
 from leasemill.plans.warehouse.loading import judge_rows
 from leasemill.plans.warehouse.refresh import post_overview
@@ -16,7 +17,7 @@ from tests.helpers import assert_matches_sql, assert_rows, rows_of, table
 from tests.odd_tables import write_tables
 
 SHARED = {"city": "Hồ Chí Minh", "title": "Cho thuê nhà", "poster": "An", "type_of_listing": "Tin", "view_count": "12"}
-FIELDS = ("posting_id", "address", "district", "ward", "rental_price", "room_area", "bedrooms", "toilets", "description")
+FIELDS = "posting_id address district ward rental_price room_area bedrooms toilets description".split()
 LE_LOI = ("12 Đường lê lợi, Quận 1", "Quận 1", "Phường 5")
 VISITS = [
     ("101", *LE_LOI, "9 Triệu", "50 m2", "2 PN", "1 WC", ["hẻm xe hơi"]),
@@ -85,6 +86,12 @@ def test_merge_quarantines_posts_without_an_id_and_publishes_their_houses(spark,
     assert linked.count() == linked.join(published["house"], "house_id").count() > 0
 
 
+@pytest.mark.parametrize("merge", [queries.post_table_merge, listing_store_merge])
+def test_merging_again_changes_only_the_action(spark, odd_dir, tmp_path, merge):
+    first, second = (merge(spark, odd_dir, str(tmp_path)) for _ in range(2))
+    assert_rows(second, rows_of(first.replace("inserted", "updated", "action")))
+
+
 def test_constrained_load_writes_exactly_the_accepted_rows_however_often_it_runs(spark, odd_dir, tmp_path):
     for _ in range(2):
         outcomes = rows_of(queries.warehouse_constrained_load(spark, odd_dir, str(tmp_path)))

@@ -3,5 +3,3 @@
 ``functions`` holds column expressions, ``operators`` table transformations and ``sources`` readers and
 writers. ``plans`` composes them into batch jobs and ``streaming`` into continuous ones.
 """
-
-__version__ = "0.1.0"

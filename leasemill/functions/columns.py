@@ -13,6 +13,12 @@ ColumnOrName = Column | str
 
 ASCII_WHITESPACE = " \t\n\x0b\f\r"
 
+# JSON options that keep microseconds, which Spark's default formats cut off.
+EXACT_JSON_TIMES = {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+
 
 def as_column(column: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""

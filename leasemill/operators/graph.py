@@ -30,12 +30,15 @@ def _offers(edges: DataFrame, seed: int) -> DataFrame:
 
     def follow_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            # Number the batch's nodes in order of rank.
             ends = pa.concat_arrays([batch["src"], batch["dst"]]).dictionary_encode()
             nodes, codes = ends.dictionary, ends.indices.to_numpy()
             ranks = np.empty(len(nodes), np.int64)
             ranks[codes] = np.concatenate([batch["src_rank"], batch["dst_rank"]])
             by_rank = np.argsort(ranks)
             src, dst = np.argsort(by_rank)[codes].reshape(2, -1)
+
+            # Hang each edge's higher root under its lower one and flatten the trees, until all edges agree.
             roots = np.arange(len(nodes))
             while (roots[src] != roots[dst]).any():
                 np.minimum.at(roots, np.maximum(roots[src], roots[dst]), np.minimum(roots[src], roots[dst]))
@@ -83,7 +86,10 @@ def groups_sharing_values(pairs: DataFrame) -> DataFrame:
 
 
 def shortest_depths(edges: DataFrame, starts: DataFrame) -> DataFrame:
-    """``node`` and ``depth``, the fewest edges from any ``node`` of ``starts``, for every reachable node."""
+    """``node`` and ``depth``, the fewest edges from any ``node`` of ``starts``, for every reachable node.
+
+    ``edges`` is read once per level, so it should be materialized.
+    """
     frontier = materialize(starts.select("node").distinct().withColumn("depth", F.lit(0)))
     levels = [frontier]
     for depth in count(1):

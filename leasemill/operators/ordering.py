@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from leasemill.functions.columns import ColumnOrName, as_column, kept_in_place, quoted
+from leasemill.functions.columns import EXACT_JSON_TIMES, ColumnOrName, as_column, kept_in_place, quoted
 from leasemill.sources.workspace import materialize
 
 # The cut points and the broadcast summaries have about one row per slice, so this bounds both.
@@ -121,6 +121,7 @@ class SlicedOrder:
         slice_key = F.struct(*self._keys, _SLICE)
         position = F.struct(*self._order_by)
         within_slice = Window.partitionBy(*self._keys, _SLICE).orderBy(*self._order_by)
+        # The null test is false throughout. Without keys, it spares a warning about this small window.
         across_slices = Window.partitionBy(*self._keys, F.isnull(_SLICE)).orderBy(_SLICE)
 
         summaries = (
@@ -149,7 +150,7 @@ def _choose_cut_points(positions: DataFrame, slices: int | None) -> tuple[list[i
     if n_rows == 0 or slices < 2:
         return [], []
     drawn = positions.sample(min(slices, n_rows, MAX_SLICES) / n_rows, seed=0)
-    points = drawn.selectExpr("position._group", "to_json(position)").collect()
+    points = drawn.select("position._group", F.to_json("position", EXACT_JSON_TIMES)).collect()
     # A group that was drawn at most once is about one slice in size already.
     draws = Counter(group for group, _ in points)
     return [group for group in draws if draws[group] > 1], [point for group, point in points if draws[group] > 1]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from leasemill.operators.dimensions import attach_dimension_key
-from leasemill.plans.market import activity, advertisers, amenities, rents
+from leasemill.plans.market import activity, advertisers, amenities, comparables, rents
 from leasemill.plans.warehouse.queries import clean_listings
 from leasemill.plans.warehouse.tables import house_table
 from leasemill.schemas import HOUSE_ATTRIBUTES
@@ -24,7 +24,7 @@ def rent_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comparable_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each post's three closest priced counterparts in its ward, against which to judge its rent."""
-    return rents.nearest_comparables(*read_loaded(spark, data_dir, "post", "house"))
+    return comparables.nearest_comparables(*read_loaded(spark, data_dir, "post", "house"))
 
 
 def district_amenity_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

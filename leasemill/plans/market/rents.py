@@ -1,12 +1,11 @@
-"""Rent levels by place, and judging a post's rent against its neighbours'."""
+"""Rent levels by place, and the rents that stray far from them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leasemill.operators.ordering import top_per_group
-from leasemill.operators.relational import join_null_safe, require_fields
+from leasemill.operators.relational import join_null_safe
 from leasemill.operators.statistics import exact_median
 from leasemill.plans.market.posts import DISTRICT, HAS_DISTRICT, housed_posts, rents_per_m2
 from leasemill.sources.workspace import materialize
@@ -69,47 +68,3 @@ def outlying_rents(posts: DataFrame, houses: DataFrame, factor: float = 4.0) ->
     direction = F.when(rent > median * factor, "high").when(rent < median / factor, "low")
     judged = compared.select("post_id", *DISTRICT, rent, median, direction.alias("direction"))
     return judged.where("direction IS NOT NULL")
-
-
-def nearest_comparables(posts: DataFrame, houses: DataFrame, k: int = 3) -> DataFrame:
-    """Each post's ``k`` priced posts of other houses in its ward with as many bedrooms and the nearest area.
-
-    Posts are never paired up. Those of one ward, bedroom count and area form a cell and share a shortlist,
-    drawn from their own cell and the ``k`` nearest priced cells on either side. A house contributes at most
-    ``k`` posts, so a shortlist of ``2 * k`` still has ``k`` left once a post strikes off its own house.
-    """
-    group = [*_PLACE, "num_bedrooms"]
-    cell = [*group, "room_area"]
-    housed = housed_posts(posts, houses, ["rental_price"], cell).where("room_area > 0")
-    subjects = materialize(require_fields(housed, ["post_id", *group]))
-
-    best_of_house = top_per_group(subjects.where("rental_price > 0"), ["house_id"], ["post_id"], k, "house_rank")
-    best_of_cell = top_per_group(best_of_house, cell, ["post_id"], 2 * k, "cell_rank")
-    offers = best_of_cell.select(*cell, F.struct("room_area", "post_id", "house_id", "rental_price").alias("offer"))
-    cells = (
-        offers.unionByName(subjects.select(*cell), allowMissingColumns=True)
-        .groupBy(*cell)
-        .agg(F.when(F.count("offer") > 0, F.collect_list("offer")).alias("offers"))
-    )
-
-    by_area = f"OVER (PARTITION BY {', '.join(group)} ORDER BY room_area)"
-    nearby = [f"{side}(offers, {step}) IGNORE NULLS {by_area}" for side in ("lag", "lead") for step in range(1, k + 1)]
-    pooled = cells.selectExpr(*cell, f"flatten(array_compact(array(offers, {', '.join(nearby)}))) AS pool")
-    by_gap = F.expr(
-        """sort_array(transform(pool, offer -> struct(
-            abs(offer.room_area - room_area) AS area_gap, offer.post_id, offer.house_id, offer.rental_price)))"""
-    )
-    shortlists = pooled.select(*cell, F.slice(by_gap, 1, 2 * k).alias("shortlist"))
-
-    chosen = f"slice(filter(shortlist, offer -> offer.house_id <> house_id), 1, {k})"
-    return (
-        subjects.join(shortlists, cell)
-        .selectExpr("post_id", f"posexplode({chosen}) AS (place, offer)")
-        .selectExpr(
-            "post_id",
-            "place + 1 AS match_rank",
-            "offer.post_id AS comparable_post_id",
-            "offer.area_gap",
-            "offer.rental_price AS comparable_rent",
-        )
-    )

@@ -8,7 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leasemill.functions.text import CLAUSE_BREAK, LETTERS, clause_words, ngrams
+from leasemill.functions.text import CLAUSE_BREAK, LETTERS, clause_words, fold_accents, ngrams
 from leasemill.presets import STOP_WORDS
 from leasemill.sources.workspace import materialize_counted
 
@@ -26,15 +26,28 @@ def _terms(description: str) -> Column:
     return F.array_distinct(F.filter(pairs, lambda pair: pair.rlike(rf"\A{LETTERS} {LETTERS}\z")))
 
 
+def _usual_spellings(documents: DataFrame, terms: list[str]) -> dict[str, str]:
+    """How each of a few accent-free terms is most often written."""
+    uses = documents.selectExpr("inline(arrays_zip(terms, spellings)) AS (term, spelling)")
+    counts = uses.where(uses.term.isin(terms)).groupBy("term", "spelling").count()
+    return dict(counts.groupBy("term").agg(F.expr("max_by(spelling, struct(count, spelling))")).collect())
+
+
 def topic_mixes(
     postings: DataFrame, n_topics: int = 8, vocabulary_size: int = 5_000, updates: int = 30, seed: int = 0
 ) -> DataFrame:
     """One row per posting and topic: ``topic_id``, its leading ``topic_terms``, and its ``weight``.
 
-    A posting's weights add up to 1; without any known term they are all equal. Terms found in over a tenth
-    of the ads are boilerplate and are left out.
+    A posting's weights add up to 1; without any known term they are all equal. Accents are ignored, or ads
+    typed without them would form a topic of their own. Terms in over a tenth of the ads are boilerplate
+    and are left out.
     """
-    documents, n_documents = materialize_counted(postings.select("posting_id", _terms("description").alias("terms")))
+    without_accents = F.split(fold_accents(F.array_join("spellings", ",")), ",")
+    documents, n_documents = materialize_counted(
+        postings.select("posting_id", _terms("description").alias("spellings")).withColumn(
+            "terms", F.array_remove(without_accents, "")
+        )
+    )
     counter = CountVectorizer(
         inputCol="terms", outputCol="features", vocabSize=vocabulary_size, minDF=3, maxDF=max(n_documents // 10, 10)
     ).fit(documents)
@@ -47,8 +60,12 @@ def topic_mixes(
     share_per_update = min(max(1 / updates, _DOCUMENTS_PER_UPDATE / n_documents), 1.0)
     lda = LDA(k=n_topics, maxIter=updates, subsamplingRate=share_per_update, learningOffset=1.0, seed=seed)
     model = lda.fit(vectors)
-    topics = model.describeTopics(_TERMS_IN_LABEL).orderBy("topic").collect()
-    labels = [", ".join(vocabulary[index] for index in topic.termIndices) for topic in topics]
+
+    topics = sorted(model.describeTopics(_TERMS_IN_LABEL).collect())
+    leading_terms = [[vocabulary[index] for index in topic.termIndices] for topic in topics]
+    spellings = _usual_spellings(documents, [term for terms in leading_terms for term in terms])
+    labels = [", ".join(spellings[term] for term in terms) for terms in leading_terms]
+
     mixes = model.transform(vectors).select("posting_id", vector_to_array("topicDistribution").alias("mix"))
     return mixes.select("posting_id", "mix", F.posexplode(F.lit(labels)).alias("topic_id", "topic_terms")).selectExpr(
         "posting_id", "topic_id", "topic_terms", f"if(array_max(mix) > 0, mix[topic_id], 1D / {n_topics}) AS weight"

@@ -31,12 +31,6 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def runs_in_one_process(spark: SparkSession) -> bool:
-    """Whether all tasks share the application's JVM, and so its memory and local disk."""
-    master = spark.sparkContext.master
-    return master == "local" or master.startswith("local[")
-
-
 def run_concurrently(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> None:
     """Submit independent Spark actions together, so that one fills the cores that another leaves idle."""
     inherit = inheritable_thread_target(spark)

@@ -5,11 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# Spark's default formats would round times to milliseconds.
-_TIME_FORMATS = {
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-}
+from leasemill.functions.columns import EXACT_JSON_TIMES
 
 
 def write_daily_feed(records: DataFrame, folder: str, day: str) -> None:
@@ -21,11 +17,11 @@ def write_daily_feed(records: DataFrame, folder: str, day: str) -> None:
         records.hint("rebalance", day)
         .write.partitionBy(day)
         .mode("overwrite")
-        .options(partitionOverwriteMode="dynamic", ignoreNullFields="false", **_TIME_FORMATS)
+        .options(partitionOverwriteMode="dynamic", ignoreNullFields="false", **EXACT_JSON_TIMES)
         .json(folder)
     )
 
 
 def read_daily_feed(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read a feed with its schema, day column included. A damaged line fails the read."""
-    return spark.read.schema(schema).options(mode="FAILFAST", **_TIME_FORMATS).json(folder)
+    return spark.read.schema(schema).options(mode="FAILFAST", **EXACT_JSON_TIMES).json(folder)

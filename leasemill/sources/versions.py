@@ -71,10 +71,14 @@ class VersionedFolder:
 
     @contextmanager
     def new_version(self, label: str = "tables") -> Iterator[Version]:
-        """A version to write into. It is committed if the block ends without an error."""
+        """A version to write into. It is committed when the block ends, or discarded on an error."""
         number = max((version.number for version in self._begun()), default=0) + 1
         folder = OwnedFolder(self.spark, self.root, f"{number:010d}-{label}")
-        yield Version(self.spark, number, label, folder.location)
+        try:
+            yield Version(self.spark, number, label, folder.location)
+        except Exception:
+            folder.remove()
+            raise
         SharedPath(self.spark, f"{folder.location}/{_MARKER}").create_empty()
         self._written[number] = folder
 

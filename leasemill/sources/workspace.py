@@ -11,7 +11,6 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from leasemill.session import runs_in_one_process
 from leasemill.sources.files import OwnedFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -25,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
     if not folder:
-        if not runs_in_one_process(spark):
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="leasemill-")
     if not in_use:

@@ -14,7 +14,6 @@ from leasemill.functions.cleaning import scaled_amount
 from leasemill.operators.ordering import max_before, scan_in_order
 from leasemill.schemas import LONG, TEXT, TIME, schema_of
 from leasemill.sources.store import KeyedStore
-from leasemill.sources.versions import VersionedFolder
 from leasemill.sources.workspace import materialize
 from leasemill.streaming.runner import Schedule
 
@@ -40,28 +39,28 @@ def accepted_rents(records: DataFrame, last_rents: DataFrame) -> DataFrame:
     return accepted.selectExpr("ingest_seq", "posting_id", "scraped_at", "last.rent AS old_rent", "rent")
 
 
+def _alert_table(spark: SparkSession, folder: str) -> KeyedStore:
+    return KeyedStore(spark, f"{folder}/alerts", PRICE_ALERT, ["ingest_seq"])
+
+
 def stream_price_alerts(records: DataFrame, schedule: Schedule, folder: str) -> StreamingQuery:
     """Append an alert in ``folder`` for each change of rent. Batches must come in ``ingest_seq`` order.
 
-    A batch commits its alerts under its id before it updates the last rents. If it is replayed, it finds
-    the alerts already there, and repeating the update changes nothing.
+    A batch adds its alerts, keyed by their record, before it updates the last rents. Replayed between the
+    two steps it gives the same alerts again, which changes nothing; replayed after both it gives none.
     """
-    spark = records.sparkSession
-    alerts = VersionedFolder(spark, f"{folder}/alerts")
-    last_rents = KeyedStore(spark, f"{folder}/last_rents", LAST_RENT, ["posting_id"])
+    alerts = _alert_table(records.sparkSession, folder)
+    last_rents = KeyedStore(records.sparkSession, f"{folder}/last_rents", LAST_RENT, ["posting_id"])
 
     def compare(batch: DataFrame, batch_id: int) -> None:
         accepted = materialize(accepted_rents(batch, last_rents.read()))
-        label, newest = f"batch{batch_id}", alerts.current()
-        if newest is None or newest.label != label:
-            with alerts.new_version(label) as version:
-                version.write(alerts=accepted.where("rent <> old_rent").withColumnRenamed("rent", "new_rent"))
+        changes = accepted.where("rent <> old_rent").withColumnRenamed("rent", "new_rent")
+        alerts.upsert(changes.withColumn("batch_id", F.lit(batch_id)), "batch_id")
         last_rents.upsert(accepted, "ingest_seq")
 
     return schedule.for_each_batch(records, compare)
 
 
 def read_price_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """All alerts that ``stream_price_alerts`` has committed in ``folder``."""
-    batches = VersionedFolder(spark, f"{folder}/alerts").newest_first()
-    return spark.read.schema(PRICE_ALERT).parquet(*[f"{batch.location}/alerts" for batch in batches])
+    """All alerts that ``stream_price_alerts`` has raised in ``folder``."""
+    return _alert_table(spark, folder).read().select(*PRICE_ALERT.names)

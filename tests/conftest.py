@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from leasemill.catalog import JOBS
 from leasemill.session import build_session
+from leasemill.sources.workspace import materialize
+from tests.helpers import data_dir
 from tests.odd_tables import odd_tables, write_tables
 
 
@@ -14,14 +19,15 @@ def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "2g",
         # Test tables are tiny, so the JVM's quick compiler and small memory pages serve them best.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseSerialGC",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC",
         "spark.buffer.pageSize": "1m",
+        "spark.default.parallelism": "3",
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("leasemill-tests", "local[3]", settings)
+    session = build_session("leasemill-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -51,3 +57,25 @@ def odd_dir(tmp_path_factory):
 def empty_dir(tmp_path_factory):
     """A data folder whose tables have no rows."""
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def folders(odd_dir, empty_dir):
+    """The data folders by name."""
+    return {"odd": odd_dir, "empty": empty_dir, "sample": data_dir("sf0.001")}
+
+
+@pytest.fixture(scope="module")
+def job_runs(spark, folders, request):
+    """A future result for the ``job`` and ``tables`` of each selected test in the module.
+
+    On tiny tables a job mostly waits for its own planning, so several run at once.
+    """
+
+    def run(job, tables):
+        return materialize(JOBS[job](spark, folders[tables]))
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(case["job"], case["tables"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)

@@ -1,20 +1,13 @@
-"""Every job that has a plain-SQL statement returns exactly what that statement does."""
+"""Every job that has a plain-SQL statement returns exactly what that statement does, and not nothing."""
 
 import pytest
 
 from leasemill.catalog import JOBS
 from leasemill.expected_sql import has_expected_sql
-from tests.helpers import assert_matches_sql, data_dir
+from tests.helpers import assert_matches_sql
 
-STATED = [name for name in JOBS if has_expected_sql(name)]
 
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows(spark, odd_dir, name):
-    assert assert_matches_sql(JOBS[name](spark, odd_dir), name, odd_dir) > 0
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, name):
-    folder = data_dir("sf0.001")
-    assert assert_matches_sql(JOBS[name](spark, folder), name, folder) > 0
+@pytest.mark.parametrize("job", [job for job in JOBS if has_expected_sql(job)])
+@pytest.mark.parametrize("tables", ["odd", "sample"])
+def test_job_matches_its_sql(job_runs, folders, job, tables):
+    assert assert_matches_sql(job_runs[job, tables].result(), job, folders[tables]) > 0

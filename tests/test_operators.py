@@ -71,6 +71,15 @@ def test_a_hot_key_is_spread_over_the_tasks(skewed, configure):
     assert max(tasks.values()) < 0.3 * tasks.total()
 
 
+def test_copies_that_differ_only_in_their_last_order_column_are_spread_too(spark, configure):
+    configure(UNMERGED_PARTITIONS)
+    copies = spark.range(3_000).selectExpr("TIMESTAMP_NTZ '2024-04-01 00:00:00.123456' AS time", "id")
+    scanned = ordering.scan_in_order(copies, ["time", "id"], position=ordering.rows_before())
+    rows = scanned.withColumn("task", F.spark_partition_id()).collect()
+    assert all(row.position == row.id for row in rows)
+    assert max(Counter(row.task for row in rows).values()) < 0.3 * len(rows)
+
+
 def test_forward_fill_leaves_leading_gaps(spark):
     gaps = table(spark, "seq long, value int", enumerate([None, 2, None, None, 5, None]))
     assert_rows(ordering.forward_fill(gaps, ["value"], ["seq"]), enumerate([None, 2, 2, 2, 5, 5]))

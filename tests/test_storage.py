@@ -79,6 +79,8 @@ def test_tables_are_replaced_together_or_not_at_all(spark, tmp_path):
     publish_tables({"a": old, "b": old}, str(tmp_path))
     with pytest.raises(Exception, match="stopped half-way"):
         publish_tables({"a": new, "b": failing(new)}, str(tmp_path))
+    # A job that is killed cannot tidy up, and leaves a version without its marker.
+    new.write.parquet(f"{tmp_path}/0000000002-tables-{'0' * 32}/a")
     assert [df.count() for df in read_published(spark, str(tmp_path)).values()] == [1, 1]
     publish_tables({"a": new, "b": new}, str(tmp_path))
     assert [df.count() for df in read_published(spark, str(tmp_path)).values()] == [2, 2]

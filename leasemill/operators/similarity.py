@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leasemill.operators.relational import drop_incomplete
 from leasemill.sources.workspace import materialize
 
 MAX_EDITS = 2
@@ -20,31 +21,41 @@ def similar_texts(df: DataFrame, block: Sequence[str], text: str) -> DataFrame:
     Only texts with equal, non-null ``block`` columns and nearly equal lengths can match, so texts are first
     put into cells by block and length. In a crowded cell they then meet through the strings left after
     deleting up to two characters, one of which any close pair shares (Bocek, Hunt and Stiller, 2007). A text
-    has about half its length squared of those, so where it has fewer cell-mates than that it is compared with
+    has about half its length squared of those, so where it has far fewer cell-mates it is compared with
     them directly. Either way every pair is found, and the work per text doesn't grow with its block.
     """
     cell = [*block, "band"]
-    texts = df.select(*block, F.col(text).alias("text")).dropna().distinct()
-    bands = f"sequence(length(text) div {_BAND_WIDTH}, (length(text) + {MAX_EDITS}) div {_BAND_WIDTH})"
-    banded = materialize(texts.withColumn("band", F.explode(F.expr(bands))))
+    texts = drop_incomplete(df.select(*block, F.col(text).alias("text"))).distinct()
+    bands = F.expr(f"sequence(length(text) div {_BAND_WIDTH}, (length(text) + {MAX_EDITS}) div {_BAND_WIDTH})")
+    banded = materialize(texts.withColumn("band", F.explode(bands)))
     sizes = materialize(banded.groupBy(*cell).agg(F.count("*").alias("n_texts")).where("n_texts > 1"))
-    members = banded.join(sizes, cell)
+    # Signatures far outnumber texts, so they are shuffled as two integers and the texts are joined back later.
+    numbered = {"cell_hash": F.xxhash64(*cell), "id": F.monotonically_increasing_id()}
+    members = materialize(banded.join(sizes, cell).withColumns(numbered))
 
     is_crowded = F.expr(f"n_texts > pow((band + 1) * {_BAND_WIDTH}, 2) / 8")
-    crowded = members.where(is_crowded).repartition(df.sparkSession.sparkContext.defaultParallelism, "text")
-    sparse = members.where(~is_crowded).withColumn("signature", F.lit(0))
-    signed = materialize(_deletion_signatures(crowded).unionByName(sparse).select(*cell, "signature", "text"))
-
-    left, right = (signed.withColumnRenamed("text", side) for side in ("text_a", "text_b"))
-    candidates = left.join(right, [*cell, "signature"]).where("text_a < text_b")
-    distance = F.levenshtein("text_a", "text_b", MAX_EDITS).alias("distance")
-    return candidates.select(*block, "text_a", "text_b", distance).where("distance >= 0").distinct()
-
-
-def _deletion_signatures(texts: DataFrame) -> DataFrame:
-    """One row per text and hash of a string left by deleting none, one or two of its characters."""
+    one_per_cell = members.where(~is_crowded).selectExpr("id", "cell_hash AS signature")
+    # Spark underestimates exploded tables, so the hint keeps it from broadcasting this one.
+    signed = _deletion_signatures(members.where(is_crowded)).unionByName(one_per_cell).hint("merge")
+    meetings = signed.toDF("id_a", "signature").join(signed.toDF("id_b", "signature"), "signature")
+    candidates = meetings.where("id_a < id_b").select("id_a", "id_b").distinct()
+
+    left, right = (members.selectExpr(f"id AS id_{side}", *block, f"text AS {side}") for side in "ab")
+    pairs = candidates.join(left, "id_a").join(right, ["id_b", *block])
+    measured = pairs.selectExpr(
+        *block, "least(a, b) AS text_a", "greatest(a, b) AS text_b", f"levenshtein(a, b, {MAX_EDITS}) AS distance"
+    )
+    return measured.where("distance >= 0").distinct()
+
+
+def _deletion_signatures(members: DataFrame) -> DataFrame:
+    """One row per ``id`` and hash of its cell with its text less none, one or two characters."""
+    n_tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Deleting at the position just past the end deletes nothing.
-    once = texts.selectExpr("*", "explode(sequence(1, length(text) + 1)) AS cut")
-    shortened = once.selectExpr("*", "overlay(text PLACING '' FROM cut FOR 1) AS rest")
-    twice = "transform(sequence(cut, length(rest) + 1), at -> xxhash64(overlay(rest PLACING '' FROM at FOR 1)))"
-    return shortened.withColumn("signature", F.explode(F.array_distinct(F.expr(twice)))).drop("cut", "rest")
+    return (
+        members.repartition(n_tasks, "id")
+        .selectExpr("id", "cell_hash", "text", "explode(sequence(1, length(text) + 1)) AS first_cut")
+        .selectExpr("id", "cell_hash", "first_cut", "overlay(text PLACING '' FROM first_cut FOR 1) AS rest")
+        .selectExpr("id", "cell_hash", "rest", "explode(sequence(first_cut, length(rest) + 1)) AS second_cut")
+        .selectExpr("id", "xxhash64(cell_hash, overlay(rest PLACING '' FROM second_cut FOR 1)) AS signature")
+    )

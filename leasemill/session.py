@@ -31,6 +31,18 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def with_fewer_partitions(spark: SparkSession, at_most: int) -> SparkSession:
+    """A session like ``spark`` whose shuffles have at most that many partitions. ``spark`` isn't changed."""
+    setting = "spark.sql.shuffle.partitions"
+    if int(spark.conf.get(setting)) <= at_most:
+        return spark
+    copy = spark.newSession()
+    for key, value in {**spark.conf.getAll, setting: str(at_most)}.items():
+        if copy.conf.isModifiable(key):
+            copy.conf.set(key, value)
+    return copy
+
+
 def run_concurrently(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> None:
     """Submit independent Spark actions together, so that one fills the cores that another leaves idle."""
     inherit = inheritable_thread_target(spark)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -214,8 +215,12 @@ def top_per_group(df: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnO
     return ranked.where(ranked[rank] <= k)
 
 
-def consecutive_batches(df: DataFrame, seq: str, n_batches: int) -> Column:
-    """Each row's batch, from 0, when ``df`` is cut along the number ``seq`` into batches of similar size."""
+def consecutive_batches(df: DataFrame, seq: str, n_batches: int) -> list[Column]:
+    """Conditions that divide ``df`` along the non-null number ``seq`` into batches of similar size.
+
+    They are plain ranges, so the scan of one batch can skip the files of the others.
+    """
     shares = [batch / n_batches for batch in range(1, n_batches)]
     limits = df.agg(F.percentile_approx(seq, shares, 100)).first()[0] if shares else None
-    return sum(((F.col(seq) > limit).cast("int") for limit in limits or ()), F.lit(0))
+    beyond = [F.lit(True), *[F.col(seq) > limit for limit in limits or ()], F.lit(False)]
+    return [past_start & ~past_end for past_start, past_end in pairwise(beyond)]

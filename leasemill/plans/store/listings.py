@@ -42,9 +42,8 @@ def load_in_batches(raw: DataFrame, store_folder: str, n_batches: int) -> DataFr
     """Upsert a scrape log batch by batch, so that a stop loses one batch at most, and return the store."""
     store = listing_store(raw.sparkSession, store_folder)
     store.create()
-    batch = consecutive_batches(raw, "ingest_seq", n_batches)
-    for number in range(n_batches):
-        store.upsert(raw.where(batch == number), "ingest_seq")
+    for in_batch in consecutive_batches(raw, "ingest_seq", n_batches):
+        store.upsert(raw.where(in_batch), "ingest_seq")
     return store.read()
 
 

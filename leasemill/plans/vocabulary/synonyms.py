@@ -55,14 +55,17 @@ def _used_alike(shares: DataFrame, keywords: Sequence[str]) -> DataFrame:
 def _joint_mentions(documents: DataFrame, phrases: DataFrame, keywords: Sequence[str]) -> DataFrame:
     """``n_postings`` that have each of the phrases with each ``keyword``; a null keyword counts them all."""
     grams = F.array_distinct(F.concat(*[ngrams("words", n) for n in range(1, MAX_PHRASE_WORDS + 1)]))
+    flags = {f"has_{number}": F.array_contains("grams", keyword) for number, keyword in enumerate(keywords)}
+    # A counter per keyword in each phrase's row is far cheaper than a row per mention and keyword.
+    counters = F.array(F.count("*"), *map(F.count_if, flags))
     return (
         documents.select(kept_in_place(grams).alias("grams"))
-        .withColumn("keywords", F.array_intersect("grams", F.lit(list(keywords))))
-        .selectExpr("keywords", "explode(grams) AS phrase")
+        .withColumns(flags)
+        .selectExpr(*flags, "explode(grams) AS phrase")
         .join(phrases, "phrase", "left_semi")
-        .selectExpr("phrase", "explode(array_append(keywords, string(NULL))) AS keyword")
-        .groupBy("keyword", "phrase")
-        .agg(F.count("*").alias("n_postings"))
+        .groupBy("phrase")
+        .agg(F.arrays_zip(F.lit([None, *keywords]), counters).alias("counts"))
+        .selectExpr("phrase", "inline(counts) AS (keyword, n_postings)")
     )
 
 

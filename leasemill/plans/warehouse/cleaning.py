@@ -21,6 +21,7 @@ from leasemill.operators.ordering import forward_fill
 from leasemill.operators.relational import rename_fields, require_fields, select_fields
 from leasemill.operators.upsert import FIRST_SEQ
 from leasemill.presets import PLACE_TERMS
+from leasemill.schemas import HOUSE_ATTRIBUTES
 from leasemill.sources.workspace import materialize
 
 REQUIRED_FIELDS = ("district", "ward", "poster")
@@ -52,6 +53,7 @@ CLEAN_COLUMNS = (
     "views",
     "content",
 )
+AD_COLUMNS = tuple(name for name in CLEAN_COLUMNS if name not in HOUSE_ATTRIBUTES)
 
 
 def parse_fields(listings: DataFrame) -> DataFrame:
@@ -90,3 +92,8 @@ def cleaned(store: DataFrame, columns: Sequence[str] = CLEAN_COLUMNS) -> DataFra
     needed = list(dict.fromkeys([*columns, *ROOM_COUNTS, FIRST_SEQ]))
     usable = materialize(select_fields(usable_listings(store), needed))
     return select_fields(fill_room_counts(usable), columns)
+
+
+def listed_houses(store: DataFrame) -> DataFrame:
+    """``first_seq`` and the cleaned house attributes of each usable listing of a written store."""
+    return materialize(fill_room_counts(select_fields(usable_listings(store), [FIRST_SEQ, *HOUSE_ATTRIBUTES])))

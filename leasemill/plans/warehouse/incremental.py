@@ -10,6 +10,7 @@ from leasemill.operators.relational import join_null_safe
 from leasemill.operators.tagging import explode_tags
 from leasemill.operators.upsert import merge_tables
 from leasemill.plans.warehouse import tables
+from leasemill.plans.warehouse.cleaning import listed_houses
 from leasemill.schemas import HOUSE_ATTRIBUTES, POST
 from leasemill.sources.versions import publish_if_missing, publish_tables
 from leasemill.sources.workspace import materialize
@@ -38,17 +39,18 @@ def append_houses(clean: DataFrame, loaded: DataFrame, folder: str) -> DataFrame
     return reader.parquet(folder)
 
 
-def merge_posts(clean: DataFrame, loaded_posts: DataFrame, loaded_houses: DataFrame, folder: str) -> DataFrame:
-    """Merge cleaned listings into the tables in ``folder``, which start as the loaded ones; return the posts.
+def merge_posts(store: DataFrame, loaded_posts: DataFrame, loaded_houses: DataFrame, folder: str) -> DataFrame:
+    """Merge a written store into the tables in ``folder``, which start as the loaded ones; return the posts.
 
     The new version also holds the extended ``house`` table and a ``quarantine`` of the posts without an id.
     Where one house was loaded under several ids, a listing gets the lowest.
     """
     known = publish_if_missing({"house": loaded_houses.distinct(), "post": loaded_posts}, folder)
     target = known["post"].select(*POST.names)
-    house = known["house"].unionByName(new_houses(clean, known["house"]))
+    listed = listed_houses(store)
+    house = known["house"].unionByName(new_houses(listed, known["house"]))
     lowest_ids = house.groupBy(*HOUSE_ATTRIBUTES).agg(F.min("house_id").alias("house_id"))
-    source = materialize(tables.declared_post_table(tables.wide_post_table(clean, materialize(lowest_ids))))
+    source = materialize(tables.declared_post_table(tables.wide_post_table(store, listed, materialize(lowest_ids))))
     merged = merge_tables(target, source, ["post_id"]).where("post_id IS NOT NULL")
     without_id = target.unionByName(source).where("post_id IS NULL").distinct()
     return publish_tables({"house": house, "post": merged, "quarantine": without_id}, folder)["post"]

@@ -12,14 +12,14 @@ from leasemill.plans.crawl.site import crawl_into_store
 from leasemill.plans.store.collection import collection_listings, connector_listings, import_collection
 from leasemill.plans.store.listings import listing_store, stored_listings
 from leasemill.plans.warehouse import incremental, loading, refresh, tables
-from leasemill.plans.warehouse.cleaning import CLEAN_COLUMNS, cleaned, usable_listings
+from leasemill.plans.warehouse.cleaning import CLEAN_COLUMNS, cleaned, listed_houses, usable_listings
 from leasemill.presets import AMENITY_KEYWORDS, RENTAL_SITE, Site
 from leasemill.schemas import HOUSE_ATTRIBUTES
 from leasemill.sources.database import Database, in_process_database
 from leasemill.sources.documents import scan_documents
 from leasemill.sources.tables import read_loaded, read_loaded_warehouse, read_table
 from leasemill.sources.versions import publish_table
-from leasemill.sources.workspace import materialize, output_folder
+from leasemill.sources.workspace import materialize, output_folder, scratch_folder
 
 
 def _store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,16 +27,16 @@ def _store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _wide_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = clean_listings(spark, data_dir)
-    return tables.wide_post_table(clean, tables.house_table(clean))
+    store = materialize(_store(spark, data_dir))
+    listed = listed_houses(store)
+    return tables.wide_post_table(store, listed, tables.house_table(listed))
 
 
 def _load_database(store: DataFrame, database: Database | None, wide_post: bool) -> DataFrame:
     """Build all four tables as files first, so that a failed build leaves the database untouched."""
     spark = store.sparkSession
     with nullcontext(database) if database else in_process_database(spark) as destination:
-        folder = output_folder(spark, "warehouse")
-        staged = refresh.publish_warehouse(materialize(store), folder, narrow_post=not wide_post)
+        staged = refresh.publish_warehouse(materialize(store), scratch_folder(spark), narrow_post=not wide_post)
         return loading.load_database(staged, destination)
 
 
@@ -134,16 +134,18 @@ def collection_to_database(
     database: Database | None = None,
     source: Mapping[str, Any] | None = None,
     wide_post: bool = False,
+    target: str | None = None,
 ) -> DataFrame:
     """Go from the document collection to four tables in a relational database, and measure what arrived.
 
     ``source`` holds the ``format``, ``options`` and optional ``schema`` of a Spark source to read the
-    collection from, in place of its export in ``data_dir``. ``wide_post`` needs a database with arrays.
+    collection from, in place of its export in ``data_dir``, whose bad lines are quarantined in ``target``.
+    ``wide_post`` needs a database with arrays.
     """
     if source:
         return _load_database(connector_listings(scan_documents(spark, **source)), database, wide_post)
     lines = read_table(spark, data_dir, "listing_docs", spread=True)
-    parsed = import_collection(lines, output_folder(spark, "quarantine"))
+    parsed = import_collection(lines, target or output_folder(spark, "quarantine"))
     return _load_database(collection_listings(parsed), database, wide_post)
 
 
@@ -163,8 +165,8 @@ def house_dimension_append(spark: SparkSession, data_dir: str, target: str | Non
 def post_table_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge freshly cleaned posts into the loaded post table, marking each inserted, updated or kept."""
     posts, houses = read_loaded(spark, data_dir, "post", "house")
-    clean = clean_listings(spark, data_dir)
-    return incremental.merge_posts(clean, posts, houses, target or output_folder(spark, "post"))
+    store = materialize(_store(spark, data_dir))
+    return incremental.merge_posts(store, posts, houses, target or output_folder(spark, "post"))
 
 
 def post_amenity_retag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ from leasemill.operators.constraints import enforce_not_null
 from leasemill.operators.dimensions import attach_dimension_key, distinct_dimension, surrogate_ids
 from leasemill.operators.relational import drop_incomplete, select_fields
 from leasemill.operators.tagging import explode_tags, keyword_table
+from leasemill.operators.upsert import FIRST_SEQ
+from leasemill.plans.warehouse.cleaning import AD_COLUMNS, usable_listings
 from leasemill.presets import AMENITY_KEYWORDS, AMENITY_NAMES, STOP_WORDS
 from leasemill.schemas import AMENITY, HOUSE_ATTRIBUTES, POST, POST_AMENITY
 
@@ -34,9 +36,15 @@ def house_table(clean: DataFrame) -> DataFrame:
     return number_houses(distinct_dimension(clean, HOUSE_ATTRIBUTES))
 
 
-def wide_post_table(clean: DataFrame, house: DataFrame) -> DataFrame:
-    """Cleaned listings with ``house_id``, null if a house attribute is, and the joined ``content_str``."""
-    return attach_dimension_key(clean, house, HOUSE_ATTRIBUTES).withColumn("content_str", join_fragments("content"))
+def wide_post_table(store: DataFrame, listed: DataFrame, house: DataFrame) -> DataFrame:
+    """Cleaned listings with ``house_id``, null if a house attribute is, and the joined ``content_str``.
+
+    ``listed`` is the store's ``listed_houses``. Those narrow rows find their house first, so the long texts
+    are shuffled only once, and by a unique key.
+    """
+    linked = attach_dimension_key(listed, house, HOUSE_ATTRIBUTES)
+    posts = linked.join(select_fields(usable_listings(store), [FIRST_SEQ, *AD_COLUMNS]), FIRST_SEQ)
+    return posts.select(*HOUSE_ATTRIBUTES, *AD_COLUMNS, "house_id", join_fragments("content").alias("content_str"))
 
 
 def declared_post_table(wide_post: DataFrame) -> DataFrame:
@@ -61,15 +69,19 @@ def description_words(description: ColumnOrName, stop_words: Iterable[str] = STO
     return content_tokens(join_fragments(description), stop_words)
 
 
-def mentioned_amenities(description: ColumnOrName, names: Iterable[str] = AMENITY_NAMES) -> Column:
+def mentioned_amenities(
+    description: ColumnOrName, names: Iterable[str] = AMENITY_NAMES, stop_words: Iterable[str] = STOP_WORDS
+) -> Column:
     """The keywords that occur inside some three consecutive words of a description, stop words aside."""
-    return keywords_in_ngrams(description_words(description), names)
+    return keywords_in_ngrams(description_words(description, stop_words), names)
 
 
-def post_amenity_table(posts: DataFrame, keywords: Keywords = AMENITY_KEYWORDS) -> DataFrame:
+def post_amenity_table(
+    posts: DataFrame, keywords: Keywords = AMENITY_KEYWORDS, stop_words: Iterable[str] = STOP_WORDS
+) -> DataFrame:
     """One row per post with an id and amenity in its ``content``. Any null fails the job that computes it."""
-    names = [name for category in keywords.values() for name in category]
-    tags = drop_incomplete(explode_tags(posts, ["post_id"], mentioned_amenities("content", names), "amenity_name"))
+    mentioned = mentioned_amenities("content", [name for names in keywords.values() for name in names], stop_words)
+    tags = drop_incomplete(explode_tags(posts, ["post_id"], mentioned, "amenity_name"))
     bridge = attach_dimension_key(tags, amenity_table(posts.sparkSession, keywords), ["amenity_name"])
     return enforce_not_null(select_fields(bridge, POST_AMENITY.names), POST_AMENITY.names)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 
 from leasemill.sources.files import OwnedFolder
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scoped_folders: ContextVar[list[OwnedFolder] | None] = ContextVar("scoped_folders", default=None)
@@ -34,24 +37,31 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder, for a job whose caller named no target. It is left in place."""
-    return f"{shared_folder(spark)}/leasemill-output/{label}-{uuid4().hex}"
-
+    location = f"{shared_folder(spark)}/leasemill-output/{label}-{uuid4().hex}"
+    log.info("no target given, writing to %s", location)
+    return location
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into a scratch table and return a scan of it.
 
-    Unlike a cache or checkpoint, the table lets each reader skip the columns it doesn't need and tells the
-    optimizer its true size. It lasts until the enclosing ``scratch_scope``, or else the application, ends.
-    """
-    spark = df.sparkSession
-    folder = OwnedFolder(spark, f"{shared_folder(spark)}/leasemill-scratch", "table")
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder that lasts until the enclosing ``scratch_scope``, or else the application, ends."""
+    folder = OwnedFolder(spark, f"{shared_folder(spark)}/leasemill-scratch", "scratch")
     scope = _scoped_folders.get()
     if scope is None:
         folder.remove_on_exit()
     else:
         scope.append(folder)
-    df.write.mode("append").parquet(folder.location)
-    return spark.read.schema(df.schema).parquet(folder.location)
+    return folder.location
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into a table in a ``scratch_folder``, and return a scan of it.
+
+    Unlike a cache or checkpoint, the table lets each reader skip the columns it doesn't need, and tells the
+    optimizer its true size.
+    """
+    location = scratch_folder(df.sparkSession)
+    df.write.mode("append").parquet(location)
+    return df.sparkSession.read.schema(df.schema).parquet(location)
 
 
 def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:

@@ -113,7 +113,8 @@ def stream_price_changes(spark: SparkSession, data_dir: str, target: str | None
     """Raise an alert for every record that changes its posting's rent, ignoring stale deliveries."""
     raw = read_table(spark, data_dir, "raw_listings").select("ingest_seq", "posting_id", "scraped_at", "rental_price")
     folder = target or output_folder(spark, "prices")
-    in_arrival_order = consecutive_batches(raw, "ingest_seq", DELIVERIES)
+    batches = consecutive_batches(raw, "ingest_seq", DELIVERIES)
+    in_arrival_order = F.coalesce(*[F.when(in_batch, number) for number, in_batch in enumerate(batches)])
     replay(raw, in_arrival_order, folder, partial(prices.stream_price_alerts, folder=folder))
     return prices.read_price_alerts(spark, folder)
 

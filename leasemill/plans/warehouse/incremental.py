@@ -12,6 +12,7 @@ from leasemill.operators.upsert import merge_tables
 from leasemill.plans.warehouse import tables
 from leasemill.plans.warehouse.cleaning import listed_houses
 from leasemill.schemas import HOUSE_ATTRIBUTES, POST
+from leasemill.sources.tables import create_tables
 from leasemill.sources.versions import publish_if_missing, publish_tables
 from leasemill.sources.workspace import materialize
 
@@ -28,15 +29,18 @@ def new_houses(clean: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def append_houses(clean: DataFrame, loaded: DataFrame, folder: str) -> DataFrame:
-    """Append unseen houses to the table in ``folder``, which starts as ``loaded``, and return the table.
+    """Append the loaded houses, then the unseen ones, to the ``house`` table in ``folder``, and return it.
 
-    ``is_new`` marks the houses that didn't come from ``loaded``. A second run appends nothing.
+    ``is_new`` marks the houses that didn't come from ``loaded``. Both steps add only what the table lacks, so
+    a second run adds nothing, and one after a stop completes the table.
     """
-    first_state = loaded.distinct().withColumn("is_new", F.lit(False))
-    first_state.write.mode("ignore").parquet(folder)
-    reader = clean.sparkSession.read.schema(first_state.schema)
-    new_houses(clean, reader.parquet(folder)).withColumn("is_new", F.lit(True)).write.mode("append").parquet(folder)
-    return reader.parquet(folder)
+    spark = clean.sparkSession
+    existing = loaded.distinct().withColumn("is_new", F.lit(False))
+    path = create_tables(spark, {"house": existing.schema}, folder)["house"]
+    reader = spark.read.schema(existing.schema)
+    existing.join(reader.parquet(path), "house_id", "left_anti").write.mode("append").parquet(path)
+    new_houses(clean, reader.parquet(path)).withColumn("is_new", F.lit(True)).write.mode("append").parquet(path)
+    return reader.parquet(path)
 
 
 def merge_posts(store: DataFrame, loaded_posts: DataFrame, loaded_houses: DataFrame, folder: str) -> DataFrame:
@@ -52,7 +56,8 @@ def merge_posts(store: DataFrame, loaded_posts: DataFrame, loaded_houses: DataFr
     lowest_ids = house.groupBy(*HOUSE_ATTRIBUTES).agg(F.min("house_id").alias("house_id"))
     source = materialize(tables.declared_post_table(tables.wide_post_table(store, listed, materialize(lowest_ids))))
     merged = merge_tables(target, source, ["post_id"]).where("post_id IS NOT NULL")
-    without_id = target.unionByName(source).where("post_id IS NULL").distinct()
+    # The first merge moves the loaded posts without an id into the quarantine; later ones carry it on.
+    without_id = known.get("quarantine", target).unionByName(source).where("post_id IS NULL").distinct()
     return publish_tables({"house": house, "post": merged, "quarantine": without_id}, folder)["post"]
 
 

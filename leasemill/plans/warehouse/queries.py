@@ -159,7 +159,7 @@ def house_dimension_append(spark: SparkSession, data_dir: str, target: str | Non
     """Extend the loaded house table with newly seen houses, keeping every existing id."""
     clean = clean_listings(spark, data_dir, HOUSE_ATTRIBUTES)
     loaded = read_table(spark, data_dir, "loaded_houses")
-    return incremental.append_houses(clean, loaded, f"{target or output_folder(spark, 'houses')}/house")
+    return incremental.append_houses(clean, loaded, target or output_folder(spark, "houses"))
 
 
 def post_table_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from leasemill.expected_sql import expected_sql
 from leasemill.plans.store.queries import listing_store_merge
 from leasemill.plans.warehouse import queries, tables
 from leasemill.plans.warehouse.loading import judge_rows
@@ -13,7 +14,7 @@ from leasemill.presets import DOCUMENT_KEYS
 from leasemill.schemas import AMENITY, WAREHOUSE
 from leasemill.sources.database import Database, in_process_database
 from leasemill.sources.versions import read_published
-from tests.helpers import assert_matches_sql, assert_rows, rows_of, table
+from tests.helpers import assert_matches_sql, assert_rows, duck, rows_of, table
 from tests.odd_tables import write_tables
 
 SHARED = {"city": "Hồ Chí Minh", "title": "Cho thuê nhà", "poster": "An", "type_of_listing": "Tin", "view_count": "12"}
@@ -73,15 +74,19 @@ def test_a_null_in_the_bridge_publishes_nothing_and_a_rerun_recovers(spark, exam
     assert_matches_sql(queries.warehouse_refresh(spark, example_dir, str(tmp_path)), "warehouse_refresh", example_dir)
 
 
-def test_appending_the_same_houses_again_adds_nothing(spark, odd_dir, tmp_path):
+def test_appending_houses_recovers_from_a_stop_and_adds_nothing_the_second_time(spark, odd_dir, tmp_path):
+    (tmp_path / "house" / "_temporary").mkdir(parents=True)
     queries.house_dimension_append(spark, odd_dir, str(tmp_path))
     assert_matches_sql(queries.house_dimension_append(spark, odd_dir, str(tmp_path)), "house_dimension_append", odd_dir)
 
 
 def test_merge_quarantines_posts_without_an_id_and_publishes_their_houses(spark, odd_dir, tmp_path):
-    queries.post_table_merge(spark, odd_dir, str(tmp_path))
+    for _ in range(2):
+        queries.post_table_merge(spark, odd_dir, str(tmp_path))
     published = read_published(spark, str(tmp_path))
-    assert [post.post_id for post in published["quarantine"].collect()] in ([None], [None, None])
+    both_sides = f"FROM loaded_posts UNION FROM ({expected_sql('post_declared_table')})"
+    without_id = duck(odd_dir, f"SELECT * EXCLUDE (house_id) FROM ({both_sides}) WHERE post_id IS NULL")
+    assert assert_rows(published["quarantine"].drop("house_id"), without_id.fetchall())
     linked = published["post"].where("action <> 'kept' AND house_id IS NOT NULL")
     assert linked.count() == linked.join(published["house"], "house_id").count() > 0
 

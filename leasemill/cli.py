@@ -7,15 +7,20 @@ import inspect
 import json
 import logging
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from pathlib import Path
 
+from pyspark.sql import DataFrame
+
 from leasemill.catalog import JOBS
 from leasemill.presets import RENTAL_SITE, Site
 from leasemill.session import build_session
 from leasemill.sources.database import Database
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+Options = Mapping[str, Mapping[str, object]]
+
 _CREDENTIAL_VARIABLES = {"user": "LEASEMILL_DB_USER", "password": "LEASEMILL_DB_PASSWORD"}
 
 
@@ -51,27 +56,27 @@ _JOB_OPTIONS = {
 }
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Jobs, job_options: Options) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="leasemill", description="Run a job over a folder of input tables.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         command = commands.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
         command.add_argument("data_dir", help="folder that holds the input tables as <name>.parquet")
         command.add_argument("--output", help="new folder to write the result to, instead of showing its first rows")
         for parameter in inspect.signature(job).parameters:
-            if parameter in _JOB_OPTIONS:
+            if parameter in job_options:
                 flag = "--" + parameter.replace("_", "-")
-                command.add_argument(flag, default=argparse.SUPPRESS, **_JOB_OPTIONS[parameter])
+                command.add_argument(flag, default=argparse.SUPPRESS, **job_options[parameter])
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS, job_options: Options = _JOB_OPTIONS) -> None:
     """Run the job named on the command line."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(jobs, job_options).parse_args(arguments))
     name, output = options.pop("job"), options.pop("output")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("leasemill").setLevel(logging.INFO)
-    result = JOBS[name](build_session(f"leasemill {name}"), **options)
+    result = jobs[name](build_session(f"leasemill {name}"), **options)
     if output:
         result.write.parquet(output)
     else:

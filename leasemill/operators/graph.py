@@ -1,7 +1,8 @@
 """Graph algorithms over a table of ``src`` and ``dst``.
 
 Every pass ends in the shared folder, so plans stay short and a lost executor costs at most one pass. No
-step gathers a node's neighbours in one place without reducing them first, so hubs are harmless.
+step gathers a node's neighbours in one place without reducing them first, so hubs are harmless. A pass's
+table is removed as soon as no later pass needs it.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from leasemill.operators.relational import union_all
-from leasemill.sources.workspace import checkpoint, materialize, materialize_counted
+from leasemill.sources.workspace import checkpoint, discard, materialize, materialize_counted
 
 _TARGETS_PER_ROW = 10_000
 _LEVELS_PER_PLAN = 16
@@ -65,7 +66,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merged = materialize(_offers(edges, seed).groupBy("node").agg(choice))
         merges.append(merged)
         moved = edges.join(merged.toDF("src", "new_src"), "src").join(merged.toDF("dst", "new_dst"), "dst")
-        edges, n_edges = materialize_counted(_undirected(moved.selectExpr("new_src AS src", "new_dst AS dst")))
+        remaining, n_edges = materialize_counted(_undirected(moved.selectExpr("new_src AS src", "new_dst AS dst")))
+        discard(edges)
+        edges = remaining
+    discard(edges)
 
     components = merges.pop()
     for merged in reversed(merges):

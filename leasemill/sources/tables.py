@@ -26,13 +26,15 @@ LOADED_TABLES = {
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Scan ``<data_dir>/<name>.parquet``, a file or a folder of files, with its declared schema.
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, spread: bool = False, schema: StructType | None = None
+) -> DataFrame:
+    """Scan ``<data_dir>/<name>.parquet``, a file or a folder of files, with ``schema`` or the declared one.
 
     Pass ``spread=True`` before costly per-row work. A table too small to give every core a file split is
     then dealt out by its first column; a larger one is never shuffled for this.
     """
-    location, schema = f"{data_dir}/{name}.parquet", INPUT_TABLES[name]
+    location, schema = f"{data_dir}/{name}.parquet", schema or INPUT_TABLES[name]
     table = spark.read.schema(schema).parquet(location)
     cores = spark.sparkContext.defaultParallelism
     if spread and SharedPath(spark, location).size() < cores * _SMALLEST_SPLIT_BYTES:

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import logging
-import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from threading import Lock
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,40 +18,61 @@ from leasemill.sources.files import OwnedFolder
 log = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+MAX_BROADCAST_BYTES = 8 * 2**20
+
+_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scoped_folders: ContextVar[list[OwnedFolder] | None] = ContextVar("scoped_folders", default=None)
+_table_folders: WeakKeyDictionary[DataFrame, OwnedFolder] = WeakKeyDictionary()
+_choosing_folder = Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="leasemill-")
-    if not in_use:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    """The folder named in ``spark.checkpoint.dir``.
+
+    Where that is unset, a new folder in the session's warehouse directory serves until the application ends.
+    """
+    context, named = spark.sparkContext, spark.conf.get(SHARED_FOLDER_SETTING, None)
+    with _choosing_folder:
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(named or _stand_in_folder(spark))
+    return (named or context.getCheckpointDir()).rstrip("/")
+
+
+def _stand_in_folder(spark: SparkSession) -> str:
+    folder = OwnedFolder(spark, spark.conf.get("spark.sql.warehouse.dir"), "leasemill")
+    folder.remove_on_exit()
+    log.info("%s is not set, so %s is used until the application ends", SHARED_FOLDER_SETTING, folder.location)
+    return folder.location
 
 
 def output_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder, for a job whose caller named no target. It is left in place."""
+    """An unused path in the shared folder, for a job whose caller named no target."""
     location = f"{shared_folder(spark)}/leasemill-output/{label}-{uuid4().hex}"
     log.info("no target given, writing to %s", location)
     return location
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new folder that lasts until the enclosing ``scratch_scope``, or else the application, ends."""
+def _new_scratch(spark: SparkSession) -> OwnedFolder:
     folder = OwnedFolder(spark, f"{shared_folder(spark)}/leasemill-scratch", "scratch")
     scope = _scoped_folders.get()
     if scope is None:
         folder.remove_on_exit()
     else:
         scope.append(folder)
-    return folder.location
+    return folder
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder that lasts until the enclosing ``scratch_scope``, or else the application, ends."""
+    return _new_scratch(spark).location
+
+
+def _write(df: DataFrame, folder: OwnedFolder) -> DataFrame:
+    df.write.mode("append").parquet(folder.location)
+    table = df.sparkSession.read.schema(df.schema).parquet(folder.location)
+    _table_folders[table] = folder
+    return table
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -59,16 +81,26 @@ def materialize(df: DataFrame) -> DataFrame:
     Unlike a cache or checkpoint, the table lets each reader skip the columns it doesn't need, and tells the
     optimizer its true size.
     """
-    location = scratch_folder(df.sparkSession)
-    df.write.mode("append").parquet(location)
-    return df.sparkSession.read.schema(df.schema).parquet(location)
+    return _write(df, _new_scratch(df.sparkSession))
 
 
-def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
-    """``materialize``, together with the number of rows, counted while they are written."""
+def materialize_counted(df: DataFrame, count: str = "count(*)") -> tuple[DataFrame, int]:
+    """``materialize``, together with the number of rows, or another aggregate, taken while they are written."""
     written = Observation()
-    table = materialize(df.observe(written, F.expr("count(*) AS n_rows")))
-    return table, written.get["n_rows"]
+    table = materialize(df.observe(written, F.expr(f"{count} AS count")))
+    return table, written.get["count"] or 0
+
+
+def lookup_table(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """``materialize`` the small side of a join, marked for broadcast only if it measures at most ``max_bytes``."""
+    table, n_bytes = materialize_counted(df, "sum(octet_length(to_json(struct(*))))")
+    return F.broadcast(table) if n_bytes <= max_bytes else table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove materialized tables that nothing will read again."""
+    for table in tables:
+        _table_folders.pop(table).remove()
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -88,3 +120,23 @@ def scratch_scope() -> Iterator[None]:
         _scoped_folders.reset(token)
         for folder in folders:
             folder.remove()
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each action's shuffle files as it ends, rather than at some later garbage collection."""
+    if spark.conf.get(_FREE_SHUFFLES_SETTING) == "true":
+        yield
+        return
+    spark.conf.set(_FREE_SHUFFLES_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES_SETTING, "false")
+
+
+def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` the outcome of ``steps``, and keep none of their scratch tables or shuffle files."""
+    folder = _new_scratch(spark)
+    with scratch_scope(), _freeing_shuffles(spark):
+        return _write(steps(), folder)

@@ -32,6 +32,7 @@ _TOKEN = re.compile(
 _SELF_CLOSING = (" /", '"/', "'/")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ATTRIBUTE_ENTITY = re.compile(r"&(#\w+;?|[A-Za-z0-9]++(?:;|(?!=)))")
+_LONG_NUMBER = re.compile(r"(?<=&#)[0-9]{9,}")
 
 # Element classes of the HTML standard, and the open elements that each start tag ends.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -68,8 +69,15 @@ def parse_selector(path: str) -> Selector:
     return steps, (match["attribute"] or "").lower()
 
 
+def _decode(text: str) -> str:
+    """Decode entities. Python refuses overlong numbers, so they are cut to eight digits: still beyond Unicode."""
+    if "&#" in text:
+        text = _LONG_NUMBER.sub(lambda digits: digits[0].lstrip("0")[:8] or "0", text)
+    return unescape(text)
+
+
 def _decode_entity(entity: re.Match) -> str:
-    return unescape(entity[0]) if entity[1].startswith("#") else html5.get(entity[1], entity[0])
+    return _decode(entity[0]) if entity[1].startswith("#") else html5.get(entity[1], entity[0])
 
 
 def _attribute(tag_body: str, wanted: str) -> str | None:
@@ -89,12 +97,12 @@ class Page:
         self._by_tag_and_parent = by_tag_and_parent = defaultdict(dict)
         self._texts_by_parent = texts_by_parent = defaultdict(list)
         self._found_at = {}
-        open_tags, n_open, current = [], defaultdict(int), 0
+        open_tags, open_by_tag, nearest_block, current = [], defaultdict(list), [0], 0
 
         def close(wanted: str, element: int) -> int:
             while True:
                 closed, element = open_tags.pop(), parents[element]
-                n_open[closed] -= 1
+                open_by_tag[closed].pop()
                 if closed == wanted:
                     return element
 
@@ -102,21 +110,22 @@ class Page:
             if text:
                 texts_by_parent[current].append((place, text))
             elif slash:
-                if n_open[tag := tag.lower()]:
+                if open_by_tag[tag := tag.lower()]:
                     current = close(tag, current)
             elif tag := (tag or raw_tag).lower():
                 for ended in _IMPLIED_ENDS.get(tag, ()):
-                    if n_open[ended] and ended == next(t for t in reversed(open_tags) if t == ended or t in _BLOCKS):
+                    if open_by_tag[ended] and open_by_tag[ended][-1] >= nearest_block[current]:
                         current = close(ended, current)
                 element = len(parents)
                 parents.append(current)
+                nearest_block.append(element if tag in _BLOCKS else nearest_block[current])
                 tag_bodies.append(body or raw_body)
                 by_tag_and_parent[tag].setdefault(current, []).append(element)
                 if raw_text:
                     texts_by_parent[element].append((place, escape(raw_text, quote=False)))
                 elif not (raw_tag or tag in _VOID or (body and (body == "/" or body.endswith(_SELF_CLOSING)))):
                     open_tags.append(tag)
-                    n_open[tag] += 1
+                    open_by_tag[tag].append(element)
                     current = element
 
     def select(self, selector: Selector) -> list[str]:
@@ -132,7 +141,7 @@ class Page:
             values = (_attribute(self._tag_bodies[element], attribute) for element in sorted(elements))
             return [value for value in values if value is not None]
         nodes = [node for element in elements for node in self._texts_by_parent[element]]
-        return [unescape(text) for _, text in sorted(nodes)]
+        return [_decode(text) for _, text in sorted(nodes)]
 
     def _take_step(self, scope: list[int], step: Step) -> list[int]:
         _, axis, tag, position, name, value = step

@@ -38,6 +38,8 @@ SOUP_PIECES = ["<div>", "<DIV\tclass='x'>", "</div>", "<b>", "</b>", "<i>", "</i
         ('<a title="a > b" href=" /x " href="/y"><a><a href><a href="">', "//a/@href", [" /x ", "", ""]),
         ('<a href="?a&amp;b&copy=1&region=2&#33;">', "//a/@href", ["?a&b&copy=1&region=2!"]),
         (None, "//p/text()", []),
+        pytest.param(f"<p>a&#{'9' * 5_000};b&#x{'F' * 5_000};", "//p/text()", ["a\ufffdb\ufffd"], id="huge entity"),
+        pytest.param(f"<a href='&#{'9' * 5_000};&#{'0' * 5_000}65;'>", "//a/@href", ["\ufffdA"], id="huge in link"),
     ],
 )
 def test_selection(html, path, expected):
@@ -54,10 +56,11 @@ def test_tag_soup_reads_as_with_the_standard_parser(pieces, path):
     assert Page(html).select(parse_selector(path)) == Tree(html).select(path)
 
 
-@pytest.mark.parametrize("piece", ["<", "<a ", '<a b="', "<!--", "<script>", "<b>", "<b></i>", "<b><p></p>"])
-def test_hostile_pages_take_linear_time(piece):
+@pytest.mark.parametrize("piece", ["<", "<a ", '<a b="', "<!--", "<script>", "<b>", "<b></i>", "<b><p></p>", "<a></a>"])
+@pytest.mark.parametrize("opening", ["", "<a><div>" + "<b>" * 50_000], ids=["flat", "nested"])
+def test_hostile_pages_take_linear_time(opening, piece):
     started = time.process_time()
-    Page(piece * 50_000).select(parse_selector("//b//a/text()"))
+    Page(opening + piece * 50_000).select(parse_selector("//b//a/text()"))
     assert time.process_time() - started < 5
 
 

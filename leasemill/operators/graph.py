@@ -15,9 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from leasemill.operators.forests import lowest_linked
 from leasemill.operators.relational import union_all
 from leasemill.sources.workspace import checkpoint, discard, materialize, materialize_counted
 
+# How many edges a task holds in memory.
+EDGES_AT_ONCE = 250_000
+
 _TARGETS_PER_ROW = 10_000
 _LEVELS_PER_PLAN = 16
 
@@ -26,49 +30,51 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return edges.where("src <> dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
 
 
-def _offers(edges: DataFrame, seed: int) -> DataFrame:
-    """Give each ``node``, per Arrow batch of its edges, the ``offer`` of lowest rank that the batch links it to."""
+def _offers(edges: DataFrame, seed: int, edges_at_once: int) -> DataFrame:
+    """Give each ``node``, per run of ``edges_at_once`` edges, the ``offer`` of lowest rank that the run links it to."""
+
+    def follow_chains(run: pa.RecordBatch) -> pa.RecordBatch:
+        ends = pa.concat_arrays([run["src"], run["dst"]]).dictionary_encode()
+        nodes, codes = ends.dictionary, ends.indices.to_numpy()
+        ranks = np.empty(len(nodes), np.int64)
+        ranks[codes] = np.concatenate([run["src_rank"], run["dst_rank"]])
+        by_rank = np.argsort(ranks)
+        roots = lowest_linked(len(nodes), *np.argsort(by_rank)[codes].reshape(2, -1))
+        return pa.record_batch({"node": nodes.take(by_rank), "offer": nodes.take(by_rank[roots])})
 
-    def follow_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def by_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        run = []
         for batch in batches:
-            # Number the batch's nodes in order of rank.
-            ends = pa.concat_arrays([batch["src"], batch["dst"]]).dictionary_encode()
-            nodes, codes = ends.dictionary, ends.indices.to_numpy()
-            ranks = np.empty(len(nodes), np.int64)
-            ranks[codes] = np.concatenate([batch["src_rank"], batch["dst_rank"]])
-            by_rank = np.argsort(ranks)
-            src, dst = np.argsort(by_rank)[codes].reshape(2, -1)
-
-            # Hang each edge's higher root under its lower one and flatten the trees, until all edges agree.
-            roots = np.arange(len(nodes))
-            while (roots[src] != roots[dst]).any():
-                np.minimum.at(roots, np.maximum(roots[src], roots[dst]), np.minimum(roots[src], roots[dst]))
-                while (roots[roots] != roots).any():
-                    roots = roots[roots]
-            yield pa.record_batch({"node": nodes.take(by_rank), "offer": nodes.take(by_rank[roots])})
+            run.append(batch)
+            if sum(map(len, run)) >= edges_at_once:
+                yield follow_chains(pa.concat_batches(run))
+                run = []
+        if run:
+            yield follow_chains(pa.concat_batches(run))
 
     ranked = edges.selectExpr("*", *[f"xxhash64({seed}, {end}) AS {end}_rank" for end in ("src", "dst")])
-    return ranked.mapInArrow(follow_chains, edges.toDF("node", "offer").schema)
+    return ranked.mapInArrow(by_runs, edges.toDF("node", "offer").schema)
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -> DataFrame:
     """``node`` and ``component`` for every node linked to another. A component is named after some member.
 
     Each pass ranks the nodes at random and merges each into its lowest neighbour (Bögeholz, Brand and Todor,
     2020). The nodes left shrink by a constant factor, so even long chains take a logarithmic number of passes.
-    Tasks first follow the chains among their own edges, which saves the many last passes over a small rest.
+    Tasks first follow the chains among ``edges_at_once`` of their own edges, so a rest that small takes one pass.
     """
     edges, n_edges = materialize_counted(_undirected(edges))
     merges = []
-    while n_edges or not merges:
+    while n_edges > edges_at_once:
         seed = len(merges)
         choice = F.expr(f"min_by(offer, xxhash64({seed}, offer)) AS component")
-        merged = materialize(_offers(edges, seed).groupBy("node").agg(choice))
+        merged = materialize(_offers(edges, seed, edges_at_once).groupBy("node").agg(choice))
         merges.append(merged)
         moved = edges.join(merged.toDF("src", "new_src"), "src").join(merged.toDF("dst", "new_dst"), "dst")
         remaining, n_edges = materialize_counted(_undirected(moved.selectExpr("new_src AS src", "new_dst AS dst")))
         discard(edges)
         edges = remaining
+    merges.append(materialize(_offers(edges.coalesce(1), len(merges), edges_at_once).toDF("node", "component")))
     discard(edges)
 
     components = merges.pop()

@@ -97,6 +97,14 @@ def lookup_table(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFra
     return F.broadcast(table) if n_bytes <= max_bytes else table
 
 
+def never_broadcast(df: DataFrame) -> DataFrame:
+    """Mark the narrow side of a join, which grows with the input, to be shuffled and hashed at any size.
+
+    Spark would judge by compressed file sizes, and might broadcast either side. The wide side is also spared a sort.
+    """
+    return df.hint("shuffle_hash")
+
+
 def discard(*tables: DataFrame) -> None:
     """Remove materialized tables that nothing will read again."""
     for table in tables:

@@ -103,14 +103,15 @@ def test_exact_median(skewed):
     assert_rows(exact_median(skewed, ["key"], F.expr("value * seq")), expected)
 
 
-@pytest.mark.parametrize("edges_per_batch", ["2", "10000"])
-def test_components_of_a_long_chain_a_star_and_a_cycle(spark, configure, edges_per_batch):
-    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": edges_per_batch})
+@pytest.mark.parametrize("edges_at_once", [2, 10_000])
+def test_components_of_a_long_chain_a_star_and_a_cycle(spark, configure, edges_at_once):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
     chain = [f"c{number}" for number in Random(4).sample(range(60), 60)]
     star, cycle = [f"s{number}" for number in range(200)], ["x", "y", "z"]
     edges = [*pairwise(chain), *((leaf, star[50]) for leaf in star), *pairwise(cycle * 2), ("alone", "alone")]
     members = defaultdict(list)
-    for node, component in rows_of(graph.connected_components(table(spark, "src string, dst string", edges))):
+    components = graph.connected_components(table(spark, "src string, dst string", edges), edges_at_once)
+    for node, component in rows_of(components):
         members[component].append(node)
     assert sorted(map(sorted, members.values())) == [sorted(chain), sorted(star), cycle]
 

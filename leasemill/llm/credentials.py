@@ -19,22 +19,27 @@ from pyspark.sql import functions as F
 
 from leasemill.functions.columns import any_of, bind
 from leasemill.llm.tables import document_key, spare_names
-from leasemill.sources.workspace import materialize
+from leasemill.sources.workspace import materialize, never_broadcast
 
 REACH = 200
 
 
 @dataclass(frozen=True)
 class _Pattern:
-    """The leftmost, non-overlapping matches of ``lead`` and ``value``. A value that passes ``check`` is a span."""
+    """The leftmost, non-overlapping matches of ``lead`` and ``value``, as far as the value passes ``check``.
+
+    The span of a match is its value or, ``with_lead``, all of it.
+    """
 
     kind: str
     lead: str
     value: str
     check: str = ""
+    with_lead: bool = False
 
 
 _IS = r"""["']?\x20*+[:=]\x20*+["']?"""
+_SECRET_NAMES = "password|passwd|secret|token|api_?key"
 _HEX = r"[0-9a-f]{24,}+"
 _URL_USER, _URL_PASSWORD = r"[\w.%+-]{1,128}+", r"[^\s/@]{1,256}+"
 _HOST = r"[A-Za-z0-9][A-Za-z0-9.-]{1,252}[A-Za-z0-9](?::[0-9]{1,5})?"
@@ -48,7 +53,7 @@ def _setting(names: str) -> str:
 
 
 _PATTERNS = (
-    _Pattern("assign", rf"(?i:password|passwd|secret|token|api_?key){_IS}", r"[A-Za-z0-9+/_.=-]++", r"\A.{6}"),
+    _Pattern("assign", f"(?i:{_SECRET_NAMES}){_IS}", r"[A-Za-z0-9+/_.=-]++", r"\A.{6}", with_lead=True),
     _Pattern("access", "", r"AKIA[A-Z0-9]++", r"\A.{20}"),
     _Pattern("hex", "", _HEX),
     _Pattern("login", _setting("login|uid|(?:user|account)(?:_?(?:name|s?id))?|(?:client|key|app)_?id"), r"[\w.@+-]++"),
@@ -80,7 +85,7 @@ def _may_hold_credentials() -> Column:
 
 
 def _matches(rank: int, pattern: _Pattern) -> Column:
-    """For each match, how far its end lies from the previous match's, and how long its value is."""
+    """For each match, how far its end lies from the previous match's, and how long its value and span are."""
     expression = f"{pattern.lead}({pattern.value})"
     wholes, values = (F.regexp_extract_all("text", F.lit(expression), group) for group in (0, 1))
     pieces = F.arrays_zip(F.split("text", expression).alias("gap"), wholes.alias("whole"), values.alias("value"))
@@ -93,6 +98,7 @@ def _matches(rank: int, pattern: _Pattern) -> Column:
             (F.octet_length(piece["gap"]) + F.octet_length(piece["whole"])).alias("byte_step"),
             F.length(piece["value"]).alias("length"),
             F.octet_length(piece["value"]).alias("byte_length"),
+            F.length(piece["whole" if pattern.with_lead else "value"]).alias("span_length"),
             piece["value"].rlike(pattern.check).alias("is_valid"),
         )
 
@@ -101,7 +107,7 @@ def _matches(rank: int, pattern: _Pattern) -> Column:
 
 
 def _parts(documents: DataFrame) -> DataFrame:
-    """Every span that could be part of a credential, with its ``document``, ``scope``, ``kind`` and offsets."""
+    """Every value that could be part of a credential, with its ``document``, ``scope``, ``kind`` and offsets."""
     matches = F.flatten(F.array_compact(F.array(*[_matches(*entry) for entry in enumerate(_PATTERNS)])))
     # Each window holds the matches of one document. Summing steps gives all offsets in linear time.
     of_pattern = Window.partitionBy("document", "rank").orderBy("number")
@@ -119,7 +125,7 @@ def _parts(documents: DataFrame) -> DataFrame:
         .withColumn("scope", F.count_if(F.col("kind") == _SCOPE_END).over(so_far))
         .withColumn("strong_end", F.max(F.when(is_strong, F.col("end")).otherwise(0)).over(so_far))
         .where(is_strong | (F.col("kind").isin(*COMPLEMENTS) & F.expr("end > strong_end")))
-        .select("document", "scope", "start", "rank", "kind", "end", "start_byte", "end_byte")
+        .select("document", "scope", "start", "rank", "kind", "end", "span_length", "start_byte", "end_byte")
     )
 
 
@@ -144,28 +150,36 @@ def _spans_by_document(documents: DataFrame, reach: int) -> DataFrame:
     parts = materialize(_parts(documents))
     reported = parts.where(F.col("kind").isin(*STRONG_KINDS)).union(_linked_parts(parts, reach))
     earlier = Window.partitionBy("document").orderBy("start", "rank").rowsBetween(Window.unboundedPreceding, -1)
+    span = F.struct("start", "rank", "kind", "end", "span_length", "start_byte", "end_byte", "covered")
     return (
         reported.withColumn("covered", F.zeroifnull(F.max("end_byte").over(earlier)))
         .groupBy("document")
-        .agg(F.expr("sort_array(collect_list(struct(start, rank, kind, end, start_byte, end_byte, covered)))"))
+        .agg(F.sort_array(F.collect_list(span)))
     )
 
 
 def find_credentials(documents: DataFrame, reach: int = REACH, column: str = "credentials") -> DataFrame:
-    """Add the list of each text's spans: ``kind``, ``start`` and exclusive ``end``, in code points.
+    """Add the list of each text's spans: ``kind``, ``start``, exclusive ``end`` and ``value_start``, in code points.
 
-    Of an assignment, the span is the value. Spans are ordered by start, and ties by kind: first the
-    ``STRONG_KINDS``, then the keys of ``COMPLEMENTS``. A weak span inside a strong one is left out.
+    The span of an assignment begins with its name; any other is all value. Spans are ordered by start, and ties
+    by kind: first the ``STRONG_KINDS``, then the keys of ``COMPLEMENTS``. A weak span inside a strong value is
+    left out.
     """
-    key, spans = spare_names(documents, "key", "spans")
-    reports = _spans_by_document(documents, reach).toDF(key, spans)
-    listed = F.expr(f"coalesce(transform({spans}, span -> struct(span.kind, span.start, span.end)), array())")
-    found = documents.withColumn(key, document_key()).join(reports, key, "left")
-    return found.withColumn(column, listed).drop(key, spans)
+
+    def placed(part: Column) -> Column:
+        start = (part["end"] - part["span_length"]).alias("start")
+        span = F.struct(part["kind"].alias("kind"), start, part["end"].alias("end"), part["start"].alias("value_start"))
+        return F.struct(start, part["rank"], span.alias("span"))
+
+    key, parts = spare_names(documents, "key", "parts")
+    reports = _spans_by_document(documents, reach).toDF(key, parts)
+    listed = F.coalesce(F.sort_array(F.transform(parts, placed))["span"], F.array())
+    found = documents.withColumn(key, document_key()).join(never_broadcast(reports), key, "left")
+    return found.withColumn(column, listed).drop(key, parts)
 
 
 def redact_credentials(documents: DataFrame, reach: int = REACH, marker: str = "[REDACTED]") -> DataFrame:
-    """All rows, with each span of ``find_credentials``, or run of overlapping ones, replaced by ``marker``.
+    """All rows, with each value that ``find_credentials`` reports, or run of overlapping ones, replaced by ``marker``.
 
     A null text stays null. Texts that cannot hold a credential are not shuffled.
     """
@@ -182,5 +196,5 @@ def redact_credentials(documents: DataFrame, reach: int = REACH, marker: str = "
     # Cutting bytes takes no search for the offset, as cutting characters would.
     redacted = F.when(F.col(spans).isNotNull(), bind(F.col("text").cast("binary"), rebuild)).otherwise(F.col("text"))
     suspects = documents.where(_may_hold_credentials()).withColumn(key, document_key())
-    found = suspects.join(_spans_by_document(documents, reach).toDF(key, spans), key, "left")
+    found = suspects.join(never_broadcast(_spans_by_document(documents, reach).toDF(key, spans)), key, "left")
     return documents.where(~_may_hold_credentials()).union(found.withColumn("text", redacted).drop(key, spans))

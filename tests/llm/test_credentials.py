@@ -42,7 +42,7 @@ def test_strong_spans(spark, tmp_path):
     rows, expected = sample_rows() + ODD_ROWS + as_rows(texts, 5000) + [(None, HEX, None, None, None)] * 2, []
     for doc_id, text, *_ in rows:
         spans = sorted(
-            (match.start(1), rank, f"{kind}:{match.start(1)}:{match.end(1)}")
+            (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
             for rank, (kind, pattern, least) in enumerate(STRONG)
             for match in re.finditer(pattern, text or "")
             if len(match[1]) >= least
@@ -58,7 +58,8 @@ def test_strong_spans(spark, tmp_path):
 
 def test_weak_parts_need_a_complement_nearby_in_their_scope(spark):
     found = find_credentials(documents(spark, as_rows(LINKED))).collect()
-    assert {row.text: [(kind, row.text[start:end]) for kind, start, end in row.credentials] for row in found} == LINKED
+    values = {row.text: [(kind, row.text[start:end]) for kind, _, end, start in row.credentials] for row in found}
+    assert values == LINKED
 
 
 def test_redaction(spark):
@@ -67,6 +68,7 @@ def test_redaction(spark):
         f"secret=x{HEX}x{HEX}x end": "secret=[REDACTED] end",
         "pg://ann:x!y@db.test/shop": "pg://[REDACTED]:[REDACTED]@[REDACTED]/shop",
         HEX: "[REDACTED]",
+        "a" * 20_000: "[REDACTED]",
         "note: nothing": "note: nothing",
     }
     rows = as_rows(redacted) * 2 + [(None, HEX, None, None, None)] + ODD_ROWS

@@ -110,12 +110,16 @@ def _fails_base(measures: Column) -> Column:
     return (n_words < MIN_WORDS) | (measures["n_repeat_words"] * 100 > n_words * MAX_REPEAT_PERCENT)
 
 
-def sketch_signals(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """The ``count`` per ``lang``, ``source``, ``rule`` and ``bucket`` of all documents that pass the base rules.
+def measure_documents(documents: DataFrame) -> DataFrame:
+    """``doc_id``, ``lang``, ``source`` and the ``text_measures`` of every row, as ``measures``."""
+    return documents.select("doc_id", "lang", "source", kept_in_place(text_measures("text")).alias("measures"))
+
+
+def sketch_signals(measured: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """The ``count`` per ``lang``, ``source``, ``rule`` and ``bucket`` of the measured rows that pass the base rules.
 
     The union of two such tables is the sketch of both corpora, so a stored sketch can grow crawl by crawl.
     """
-    measured = documents.select("lang", "source", kept_in_place(text_measures("text")).alias("measures"))
     measures = F.col("measures")
     buckets = [
         F.rint(F.log(F.greatest(rule.signal(measures), F.lit(_LEAST_VALUE))) / math.log(_BUCKET_RATIO))
@@ -160,47 +164,50 @@ def adaptive_limits(
     return choices.groupBy("lang", "source").agg(F.max_by("limits", "scope.level").alias("limits"))
 
 
-def judge_documents(
-    documents: DataFrame, rules: Sequence[Rule] = RULES, limits: DataFrame | None = None, column: str = "quality"
-) -> DataFrame:
-    """Add a struct with the ``text_measures``, ``base_failed``, ``kept`` and the names of the ``failed_rules``.
+def judge_documents(documents: DataFrame, rules: Sequence[Rule] = RULES, limits: DataFrame | None = None) -> DataFrame:
+    """Every row's ``doc_id`` and ``text_measures``, with ``base_failed``, ``kept`` and its ``failed_rules``.
 
     The base rules reject a document with under ``MIN_WORDS`` words, so every null or empty one, or with over
     ``MAX_REPEAT_PERCENT`` of them in repeats. The others are held to ``limits``, by default the
     ``adaptive_limits`` of these documents; a value right on a limit passes, as does a group that has none.
 
     A null language or source is a group like any other. Repeated rows each count and are judged alike, and
-    long texts are read whole. An empty table gives an empty result. Other columns pass through, except one
-    that is named like ``column``.
+    long texts are read whole, once. An empty table gives an empty result, and other columns are ignored.
     """
-    if limits is None:
-        limits = adaptive_limits(materialize(sketch_signals(documents, rules)), rules)
-    working = group, measured, bounds = spare_names(documents, "group", "measures", "limits")
-    group_key = F.struct("lang", "source")
-    joined = (
-        documents.withColumn(measured, kept_in_place(text_measures("text")))
-        .withColumn(group, group_key)
-        .join(lookup_table(limits.select(group_key, "limits").toDF(group, bounds)), group, "left")
-    )
-    measures = F.col(measured)
-
-    def failure(rule: Rule) -> Column:
-        limit = F.col(bounds)[rule.name]
-        return F.when(~rule.signal(measures).between(limit["low"], limit["high"]), rule.name)
-
-    failed = F.array_compact(F.array(*map(failure, rules)))
-    verdict = F.struct(
-        f"{measured}.*",
-        _fails_base(measures).alias("base_failed"),
-        (~_fails_base(measures) & (F.size(failed) == 0)).alias("kept"),
-        failed.alias("failed_rules"),
-    )
-    return joined.withColumn(column, verdict).drop(*working)
+    measured = materialize(measure_documents(documents))
+    limits = _own_limits(measured, rules) if limits is None else limits
+    judged = _with_limits(measured, limits, "limits").withColumn("verdict", _verdict("measures", "limits", rules))
+    return judged.select("doc_id", "measures.*", "verdict.*")
 
 
 def drop_poor_documents(
     documents: DataFrame, rules: Sequence[Rule] = RULES, limits: DataFrame | None = None
 ) -> DataFrame:
-    """The rows that ``judge_documents`` keeps, with their columns unchanged."""
-    (verdict,) = spare_names(documents, "verdict")
-    return judge_documents(documents, rules, limits, verdict).where(f"{verdict}.kept").drop(verdict)
+    """The rows that ``judge_documents`` keeps, with all their columns unchanged.
+
+    Without ``limits`` the texts are measured twice, which spares them a shuffle to meet their verdicts.
+    """
+    measures, bounds = spare_names(documents, "measures", "limits")
+    limits = _own_limits(measure_documents(documents), rules) if limits is None else limits
+    joined = _with_limits(documents.withColumn(measures, kept_in_place(text_measures("text"))), limits, bounds)
+    return joined.where(_verdict(measures, bounds, rules)["kept"]).drop(measures, bounds)
+
+
+def _own_limits(measured: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    return adaptive_limits(materialize(sketch_signals(measured, rules)), rules)
+
+
+def _with_limits(rows: DataFrame, limits: DataFrame, column: str) -> DataFrame:
+    (group,), group_key = spare_names(rows, "group"), F.struct("lang", "source")
+    by_group = lookup_table(limits.select(group_key, "limits").toDF(group, column))
+    return rows.withColumn(group, group_key).join(by_group, group, "left").drop(group)
+
+
+def _verdict(measures: str, limits: str, rules: Sequence[Rule]) -> Column:
+    def failure(rule: Rule) -> Column:
+        limit = F.col(limits)[rule.name]
+        return F.when(~rule.signal(F.col(measures)).between(limit["low"], limit["high"]), rule.name)
+
+    failed, base_failed = F.array_compact(F.array(*map(failure, rules))), _fails_base(F.col(measures))
+    is_kept = ~base_failed & (F.size(failed) == 0)
+    return F.struct(base_failed.alias("base_failed"), is_kept.alias("kept"), failed.alias("failed_rules"))

@@ -43,7 +43,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document, and judge it by limits that adapt to its language and source."""
-    verdicts = judge_documents(read_documents(spark, data_dir)).select("doc_id", "quality.*")
+    verdicts = judge_documents(read_documents(spark, data_dir))
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     failed_rules = F.array_join("failed_rules", ",").alias("failed_rules")
     return verdicts.select("doc_id", *measures, "base_failed", "kept", failed_rules)

@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from leasemill.llm.quality import adaptive_limits, drop_poor_documents, sketch_signals
+from leasemill.llm.quality import adaptive_limits, drop_poor_documents, judge_documents, measure_documents, sketch_signals
 from leasemill.llm.queries import quality_verdicts
 from tests.helpers import assert_rows, data_dir, rows_of
 from tests.llm.corpus import ODD_ROWS, as_rows, documents, prose, sample_rows, words_of, write_documents
@@ -57,7 +57,8 @@ def test_limits_adapt_to_the_source(spark):
 
 def test_sketches_merge_and_are_accurate(spark):
     rows = as_rows(" ".join(word * (1 + seed % 4) for word in prose(seed, 25).split()) for seed in range(200))
-    whole, *halves = (sketch_signals(documents(spark, part)) for part in (rows, rows[:70], rows[70:]))
+    parts = (measure_documents(documents(spark, part)) for part in (rows, rows[:70], rows[70:]))
+    whole, *halves = map(sketch_signals, parts)
     limits = rows_of(adaptive_limits(whole))
     assert limits == rows_of(adaptive_limits(halves[0].union(halves[1])))
     lower, upper = np.quantile([measures(row[1])[1] / 25 for row in rows], [0.25, 0.75], method="inverted_cdf")
@@ -66,3 +67,4 @@ def test_sketches_merge_and_are_accurate(spark):
 
 def test_empty_table(spark):
     assert_rows(drop_poor_documents(documents(spark, [])), [])
+    assert_rows(judge_documents(documents(spark, [])), [])

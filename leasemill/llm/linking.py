@@ -1,22 +1,12 @@
 """Classes of similar texts: join on a scheme's keys, verify on whole shingle sets, and take components.
 
-No step lists the pairs of a bucket or holds a whole bucket in one task, and no candidate is skipped:
-
-1. One narrow shuffle of keys finds the texts that share a key with any other. Only those go on.
-2. Texts with equal shingle sets become one node.
-3. Each bucket is named after its most central node, and the buckets of one leader form a group. Near copies
-   share dozens of buckets but few leaders, so their texts travel about once.
-4. A group is dealt into blocks of bounded size, each with the leader. A task verifies a block's candidates
-   and returns at most one link per node.
-5. Where a group needed several blocks, the nodes outside its largest component then meet all the others,
-   block against block. That costs nothing for a mass of close copies. It is quadratic, though evenly spread,
-   in the nodes that crowd a bucket without being linked.
+One narrow shuffle of keys finds the texts that share a key with any other, and only those go on. Texts with
+equal shingle sets then become one node, however many they are. ``buckets`` links the nodes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from fractions import Fraction
+from collections.abc import Iterator
 from hashlib import blake2b
 
 import numpy as np
@@ -26,18 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leasemill.llm.batches import as_bytes, byte_lengths, map_texts, slices
+from leasemill.llm.buckets import BLOCK_TEXTS, bucket_components, with_component
 from leasemill.llm.minhash import Scheme
 from leasemill.llm.tables import document_key
-from leasemill.llm.words import Lists, mix, offsets_of, shingle_hashes
-from leasemill.operators.graph import connected_components
-from leasemill.sources.workspace import discard, materialize, materialize_counted, materialize_steps
-
-# A block holds about this many texts, or fewer if they have more than the usual number of shingles.
-BLOCK_TEXTS = 512
-
-_USUAL_SHINGLES = 512
-_FEWEST_BLOCK_TEXTS = 4
-_STRIP_ROWS, _STRIP_COLUMNS = 64, 2048
+from leasemill.llm.words import Lists, mix, shingle_hashes, shingle_sets
+from leasemill.sources.workspace import materialize, materialize_steps, never_broadcast
 
 
 def document_classes(documents: DataFrame, scheme: Scheme, block_texts: int = BLOCK_TEXTS) -> DataFrame:
@@ -56,14 +39,14 @@ def similarity_classes(units: DataFrame, scheme: Scheme, block_texts: int = BLOC
     """
 
     def steps() -> DataFrame:
-        suspects = units.join(materialize(_colliding_places(units, scheme)), "place")
+        suspects = units.join(never_broadcast(materialize(_colliding_places(units, scheme))), "place")
         described = suspects.withColumn("shingles", _describe_set(scheme))
         found = materialize(described.select("unit", "text", "company", "shingles.*"))
         nodes = materialize(_distinct_sets(found, scheme))
-        placed = nodes.select("node", "digest", "unit").join(_components(nodes, scheme, block_texts), "node")
+        placed = with_component(nodes.select("node", "digest", "unit"), bucket_components(nodes, scheme, block_texts))
         firsts = materialize(placed.groupBy("component").agg(F.min("unit").alias("first")))
         by_digest = placed.join(firsts, "component").select("digest", "first")
-        return found.join(by_digest, "digest").select("unit", "first")
+        return found.select("unit", "digest").join(never_broadcast(by_digest), "digest").select("unit", "first")
 
     return materialize_steps(units.sparkSession, steps)
 
@@ -104,10 +87,9 @@ def _thin_keys(keys: np.ndarray, places: np.ndarray) -> Iterator[pa.RecordBatch]
 
 def _describe_set(scheme: Scheme) -> Column:
     def describe(texts: list[bytes]) -> pa.Array:
-        shingles = shingle_hashes(texts, scheme.shingle_words)
-        sets = [shingles.distinct(row) for row in range(len(texts))]
-        digests = pa.array([blake2b(values, digest_size=16).digest() for values in sets], pa.binary())
-        return pa.StructArray.from_arrays([digests, pa.array(map(len, sets), pa.int64())], ["digest", "size"])
+        sets = shingle_sets(texts, scheme.shingle_words)
+        digests = pa.array([blake2b(sets[row], digest_size=16).digest() for row in range(len(sets))], pa.binary())
+        return pa.StructArray.from_arrays([digests, pa.array(sets.lengths)], ["digest", "size"])
 
     return map_texts("text", describe, "digest binary, size long")
 
@@ -119,141 +101,10 @@ def _distinct_sets(found: DataFrame, scheme: Scheme) -> DataFrame:
         keys = scheme.keys(scheme.sketches(shingle_hashes(texts, scheme.shingle_words)))
         return Lists(keys.ravel(), np.arange(len(keys) + 1) * keys.shape[1]).to_arrow()
 
-    kept = ["min(unit) AS unit", "first(text) AS text", "max(size) AS size", "max(company) AS company"]
-    sets = found.groupBy("digest").agg(*map(F.expr, kept)).withColumn("node", F.monotonically_increasing_id())
-    return sets.withColumn("keys", map_texts("text", list_keys, "array<long>"))
-
-
-def _groups(nodes: DataFrame, block_texts: int) -> DataFrame:
-    """Each ``leader`` with every ``node`` of the buckets it leads, and the ``load`` of that node, in blocks."""
-    keyed = nodes.selectExpr(
-        "node",
-        "company + xxhash64(digest) / pow(2, 64) AS centrality",
-        f"least(greatest(size / {_USUAL_SHINGLES}, 1) / {block_texts}, 1 / {_FEWEST_BLOCK_TEXTS}) AS load",
-        "keys",
-    ).selectExpr("node", "centrality", "load", "explode(keys) AS key")
-    buckets = keyed.groupBy("key").agg(F.max_by("node", "centrality").alias("leader"), F.count("*").alias("n_nodes"))
-    # Written first, so that Spark can split the join of a huge bucket among tasks.
-    leaders = materialize(buckets.where("n_nodes > 1").drop("n_nodes"))
-    groups = materialize(keyed.join(leaders, "key").select("leader", "node", "load").distinct())
-    discard(leaders)
-    return groups
-
-
-def _components(nodes: DataFrame, scheme: Scheme, block_texts: int) -> DataFrame:
-    """Every ``node`` with its ``component``."""
-    texts, groups = nodes.select("node", "text"), _groups(nodes, block_texts)
-    sizes = groups.groupBy("leader").agg(F.ceil(F.sum("load")).alias("n_blocks"))
-    crowded, n_crowded = materialize_counted(sizes.where("n_blocks > 1"))
-
-    seats = _seats_with_leader(groups.join(crowded, "leader", "left").fillna(1, ["n_blocks"]))
-    components = _merge(nodes.selectExpr("node", "node AS component"), _verified_links(seats, texts, scheme))
-    if not n_crowded:
-        return components
-
-    members = materialize(groups.join(crowded, "leader", "left_semi").join(components, "node"))
-    parts = members.groupBy("leader", "component").agg(F.sum("load").alias("load"))
-    counts = ["max_by(component, load) AS main", "ceil(max(load)) AS n_main", "ceil(sum(load) - max(load)) AS n_stray"]
-    divided, n_divided = materialize_counted(parts.groupBy("leader").agg(*map(F.expr, counts)).where("n_stray > 0"))
-    if not n_divided:
-        return components
-    return _merge(components, _verified_links(_seats_with_strays(members.join(divided, "leader")), texts, scheme))
-
-
-def _seats_with_leader(members: DataFrame) -> DataFrame:
-    """Seat each node in one of its group's ``n_blocks`` tiles, and the leader in all."""
-    tiles = "if(node = leader, sequence(0, n_blocks - 1), array(pmod(xxhash64(node), n_blocks)))"
-    seats = f"transform({tiles}, tile -> named_struct('tile', tile, 'side', node)) AS seats"
-    return members.selectExpr("leader", "node", "node AS component", seats)
-
-
-def _seats_with_strays(members: DataFrame) -> DataFrame:
-    """Seat the nodes so that each of a group's ``n_stray`` blocks shares a tile with every block, its own too."""
-    block = "if(component = main, n_stray + pmod(xxhash64(node), n_main), pmod(xxhash64(node), n_stray))"
-    others = "sequence(0, n_stray - 1 + if(component = main, 0, n_main))"
-    tile = "shiftleft(least(block, other), 32) + greatest(block, other)"
-    seats = f"transform({others}, other -> named_struct('tile', {tile}, 'side', if(block = other, component, block)))"
-    return members.withColumn("block", F.expr(block)).selectExpr("leader", "node", "component", f"{seats} AS seats")
-
-
-def _merge(components: DataFrame, links: DataFrame) -> DataFrame:
-    merged = components.join(connected_components(links).toDF("component", "merged"), "component", "left")
-    return materialize(merged.selectExpr("node", "coalesce(merged, component) AS component"))
-
-
-def _verified_links(seats: DataFrame, texts: DataFrame, scheme: Scheme) -> DataFrame:
-    """Links between components that connect all similar candidates on different sides of a tile."""
-
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tiles = batch["members"]
-            bytes_before = offsets_of(byte_lengths(tiles.flatten().field("text")))
-            for rows in slices(np.diff(bytes_before[offsets_of(tiles.value_lengths().to_numpy())])):
-                yield _link_tiles(tiles[rows], scheme)
-
-    return (
-        seats.join(texts, "node")
-        .selectExpr("leader", "inline(seats)", "component", "text")
-        .repartition("leader", "tile")
-        .groupBy("leader", "tile")
-        .agg(F.expr("sort_array(collect_list(struct(side, component, text))) AS members"))
-        .select("members")
-        .mapInArrow(link, "src long, dst long")
+    # A fraction breaks ties in centrality alike in all buckets, so that they agree on a leader.
+    centrality = "max(company) + xxhash64(digest) / pow(2, 64) AS centrality"
+    kept = ["min(unit) AS unit", "first(text) AS text", "max(size) AS size", centrality]
+    sets = found.where("size > 0").groupBy("digest").agg(*map(F.expr, kept))
+    return sets.select("*", F.monotonically_increasing_id().alias("node")).withColumn(
+        "keys", map_texts("text", list_keys, "array<long>")
     )
-
-
-def _link_tiles(tiles: pa.ListArray, scheme: Scheme) -> pa.RecordBatch:
-    members, offsets = tiles.flatten(), offsets_of(tiles.value_lengths().to_numpy())
-    sides, components = members.field("side").to_numpy(), members.field("component").to_numpy()
-    shingles = shingle_hashes(as_bytes(members.field("text")), scheme.shingle_words)
-    sketches, max_distance = scheme.sketches(shingles), scheme.max_distance()
-    threshold = Fraction(scheme.threshold).limit_denominator(10**6)
-    roots = np.arange(len(members))
-    for start, end in zip(offsets[:-1], offsets[1:], strict=True):
-        is_candidate = _candidates(sketches[start:end], sides[start:end], max_distance)
-        involved = np.flatnonzero(is_candidate.any(axis=0) | is_candidate.any(axis=1))
-        if len(involved):
-            is_similar = _similar_sets([shingles.distinct(start + member) for member in involved], threshold)
-            lowest = _lowest_linked(is_similar & is_candidate[involved][:, involved])
-            roots[start + involved] = start + involved[lowest]
-    moved = components != components[roots]
-    return pa.record_batch({"src": components[moved], "dst": components[roots[moved]]})
-
-
-def _candidates(sketches: np.ndarray, sides: np.ndarray, max_distance: int) -> np.ndarray:
-    """Which members are within the distance of which members of a higher side. ``sides`` ascends."""
-    is_close = np.zeros((len(sides), len(sides)), bool)
-    for top in range(0, len(sides), _STRIP_ROWS):
-        strip, higher = slice(top, top + _STRIP_ROWS), slice(sides.searchsorted(sides[top], "right"), None)
-        distances = (sketches[strip, None] != sketches[higher]).sum(axis=2, dtype=np.uint16)
-        is_close[strip, higher] = distances <= max_distance
-    return is_close & (sides[:, None] < sides)
-
-
-def _similar_sets(sets: Sequence[np.ndarray], threshold: Fraction) -> np.ndarray:
-    """Which sets reach the threshold with which. Overlaps are exact products over the shingles that recur."""
-    sizes = np.array([len(values) for values in sets])
-    values = np.concatenate(sets)
-    order = values.argsort()
-    same = np.concatenate([[False], np.diff(values[order]) == 0, [False]])
-    recurs = same[:-1] | same[1:]
-    owners = np.repeat(np.arange(len(sets)), sizes)[order[recurs]]
-    columns = np.cumsum(~same[:-1][recurs]) - 1
-    n_columns = columns[-1] + 1 if len(columns) else 0
-    overlaps = np.zeros((len(sets), len(sets)), np.int64)
-    for first in range(0, n_columns, _STRIP_COLUMNS):
-        strip = slice(*columns.searchsorted([first, first + _STRIP_COLUMNS]))
-        holds = np.zeros((len(sets), min(_STRIP_COLUMNS, n_columns - first)), np.float32)
-        holds[owners[strip], columns[strip] - first] = 1
-        overlaps += (holds @ holds.T).astype(np.int64)
-    return overlaps * threshold.denominator >= (sizes[:, None] + sizes - overlaps) * threshold.numerator
-
-
-def _lowest_linked(is_linked: np.ndarray) -> np.ndarray:
-    """The lowest member of each member's component."""
-    roots, (one, other) = np.arange(len(is_linked)), is_linked.nonzero()
-    while (roots[one] != roots[other]).any():
-        np.minimum.at(roots, np.maximum(roots[one], roots[other]), np.minimum(roots[one], roots[other]))
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
-    return roots

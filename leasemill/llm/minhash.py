@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
@@ -55,6 +56,10 @@ class Scheme:
         if not 0 < self.threshold <= 1 or self.shingle_words < 1:
             raise ValueError("the threshold must be above 0 and at most 1, and a shingle needs a word")
 
+    def exact_threshold(self) -> Fraction:
+        """The threshold as the decimal it was written as, so that a pair right on it counts."""
+        return Fraction(self.threshold).limit_denominator(10**6)
+
     def sketches(self, shingles: Lists) -> np.ndarray:
         """One row of symbols per text."""
         raise NotImplementedError

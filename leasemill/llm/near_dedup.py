@@ -18,17 +18,14 @@ from leasemill.llm.batches import map_texts
 from leasemill.llm.linking import document_classes
 from leasemill.llm.minhash import MultiIndex
 from leasemill.llm.tables import document_key, spare_names
-from leasemill.llm.words import shingle_hashes
+from leasemill.llm.words import shingle_sets
+from leasemill.sources.workspace import never_broadcast
 
 NEAR_COPIES = MultiIndex(threshold=0.8, shingle_words=5)
 
 
 def _set_size(shingle_words: int) -> Column:
-    def count(texts: list[bytes]) -> pa.Array:
-        shingles = shingle_hashes(texts, shingle_words)
-        return pa.array([len(shingles.distinct(row)) for row in range(len(texts))], pa.int64())
-
-    return map_texts("text", count, "long")
+    return map_texts("text", lambda texts: pa.array(shingle_sets(texts, shingle_words).lengths), "long")
 
 
 def near_duplicate_components(documents: DataFrame, index: MultiIndex = NEAR_COPIES) -> DataFrame:
@@ -39,7 +36,7 @@ def near_duplicate_components(documents: DataFrame, index: MultiIndex = NEAR_COP
     classes = document_classes(documents, index).distinct()
     sized = documents.select(document_key().alias("unit"), _set_size(index.shingle_words).alias("n_shingles"))
     return (
-        sized.join(classes, "unit", "left")
+        sized.join(never_broadcast(classes), "unit", "left")
         .selectExpr("unit.doc_id", "n_shingles", "coalesce(first, unit).doc_id AS component_id")
         .withColumn("kept", F.expr("doc_id <=> component_id"))
     )
@@ -54,7 +51,7 @@ def drop_near_duplicates(documents: DataFrame, index: MultiIndex = NEAR_COPIES)
     keyed = documents.withColumn(key, document_key())
     classes = document_classes(documents, index).groupBy("unit").agg(F.expr("max(unit = first) AS stays"), F.count("*"))
     classes = classes.toDF(key, "stays", "n_rows")
-    kept = keyed.join(classes.where("NOT stays OR n_rows > 1").select(key), key, "left_anti")
+    kept = keyed.join(never_broadcast(classes.where("NOT stays OR n_rows > 1").select(key)), key, "left_anti")
     repeated = classes.where("stays AND n_rows > 1").select(key)
     if not repeated.isEmpty():
         kept = kept.union(keyed.join(repeated, key, "left_semi").dropDuplicates([key]))

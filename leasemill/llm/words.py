@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -59,11 +60,6 @@ class Lists:
         """The number of the list that each value is in."""
         return np.repeat(np.arange(len(self)), self.lengths)
 
-    def distinct(self, row: int) -> np.ndarray:
-        """The values of one list as a sorted set."""
-        values = np.sort(self[row])
-        return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
-
     def padded(self, n: int, filler: int) -> Lists:
         """The lists with ``n`` fillers after each."""
         offsets = self.offsets + n * np.arange(len(self.offsets))
@@ -137,3 +133,16 @@ def shingle_hashes(texts: Sequence[bytes], n: int) -> Lists:
     counts = np.maximum(words.lengths - n + 1, words.lengths > 0)
     padded = words.padded(n - 1, 0)
     return Lists(run_hashes(padded.values, n)[ranges(padded.offsets[:-1], counts)], offsets_of(counts))
+
+
+def shingle_sets(texts: Sequence[bytes], n: int) -> Lists:
+    """Each text's distinct ``shingle_hashes``, in ascending order."""
+    shingles = shingle_hashes(texts, n)
+    values = shingles.values
+    for start, end in pairwise(shingles.offsets.tolist()):
+        values[start:end].sort()
+    is_new = np.ones(len(values) + 1, bool)
+    is_new[1:-1] = values[1:] != values[:-1]
+    is_new[shingles.offsets] = True
+    kept = np.flatnonzero(is_new[:-1])
+    return Lists(values[kept], kept.searchsorted(shingles.offsets))

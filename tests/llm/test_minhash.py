@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from leasemill.llm.minhash import Bands, MultiIndex, signatures
-from leasemill.llm.words import shingle_hashes
+from leasemill.llm.words import shingle_hashes, shingle_sets
 from tests.llm.corpus import edited, prose, shingle_set
 
 PIECES = st.sampled_from(["a", "A", "é", "É", "\0", "abcdefgh", " ", " ", " ", "\n", "\x0b"])
@@ -15,8 +15,8 @@ PIECES = st.sampled_from(["a", "A", "é", "É", "\0", "abcdefgh", " ", " ", " "
 @settings(deadline=None, database=None)
 @given(st.lists(st.lists(PIECES, max_size=40).map("".join), min_size=2, max_size=4))
 def test_hashes_are_equal_where_shingles_are(texts):
-    hashes, sets = shingle_hashes([text.encode() for text in texts], 3), [shingle_set(text, 3) for text in texts]
-    assert [len(hashes.distinct(row)) for row in range(len(texts))] == list(map(len, sets))
+    hashes, sets = shingle_sets([text.encode() for text in texts], 3), [shingle_set(text, 3) for text in texts]
+    assert hashes.lengths.tolist() == list(map(len, sets))
     assert len(set(hashes.values)) == len(set().union(*sets))
 
 

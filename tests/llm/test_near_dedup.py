@@ -1,9 +1,15 @@
 """Near-duplicate components equal those of comparing all pairs."""
 
+import random
+
+import pytest
+
+from leasemill.llm import buckets
 from leasemill.llm.linking import document_classes
 from leasemill.llm.minhash import MultiIndex
 from leasemill.llm.near_dedup import drop_near_duplicates, near_duplicate_components
 from leasemill.llm.queries import near_duplicates
+from leasemill.llm.tiles import verified_links
 from tests.helpers import assert_rows
 from tests.llm.corpus import (
     CLASHING_COLUMNS,
@@ -42,6 +48,46 @@ def test_crowded_buckets_lose_no_link(spark):
     assert_rows(classes.selectExpr("unit.doc_id AS id", "first.doc_id"), enumerate(ids))
 
 
+def classes_of(spark, rows, threshold, block_texts):
+    classes = document_classes(documents(spark, rows), MultiIndex(float(threshold)), block_texts)
+    firsts = dict(classes.selectExpr("unit.doc_id AS id", "first.doc_id").collect())
+    return [firsts.get(doc_id, doc_id) for doc_id, *_ in rows]
+
+
+@pytest.mark.parametrize("threshold", ["0.8", "0.85"])
+def test_copies_of_all_sizes_and_distances_lose_no_link(spark, threshold):
+    # Cuts, and edits with few different words, leave many pairs near the threshold and no shingle rare.
+    rng, words, texts = random.Random(1), prose(6, 90).split(), []
+    for _ in range(300):
+        copy = words[rng.randrange(25) : 90 - rng.randrange(25)]
+        for at in rng.sample(range(0, len(copy), 10), rng.randrange(3)):
+            copy[at] = rng.choice("xy")
+        texts.append(" ".join(copy))
+    rows = as_rows(texts)
+    assert classes_of(spark, rows, threshold, block_texts=8) == component_ids(rows, threshold)
+
+
+@pytest.mark.parametrize("crowd", ["common passage", "near copies"])
+def test_a_crowd_is_verified_in_linear_work(spark, monkeypatch, crowd):
+    n_seats = []
+
+    def counting(seated, scheme):
+        n_seats.append(seated.selectExpr("inline(seats)").count())
+        return verified_links(seated, scheme)
+
+    monkeypatch.setattr(buckets, "verified_links", counting)
+    passage = prose(7, 120)
+    if crowd == "common passage":
+        texts = [f"{passage} {prose(100 + seed // 2, 40)} {seed}" for seed in range(1_500)]
+        expected = [seed - seed % 2 for seed in range(1_500)]
+    else:
+        texts = [passage] + [edited(passage, 1 if seed % 2 else 8, seed) for seed in range(1, 1_500)]
+        expected = [0 if seed % 2 else seed for seed in range(1_500)]
+    assert classes_of(spark, as_rows(texts), "0.85", block_texts=16) == expected
+    # Block against block, there would be about fifty seats per text.
+    assert sum(n_seats) < 4 * len(texts)
+
+
 def test_one_row_of_each_group_stays(spark):
     rows = as_rows([prose(5, 100), edited(prose(5, 100), 1, 0), edited(prose(5, 100), 9, 0)]) + ODD_ROWS
     expected = [row for row in rows if row[0] not in (1, 9005, 2**63 - 1) and row[1] != prose(9009, 60)]

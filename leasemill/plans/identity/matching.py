@@ -12,6 +12,7 @@ from leasemill.plans.market.posts import distinct_houses, distinct_posts
 from leasemill.sources.workspace import materialize
 
 _SAME_BUILDING = ["city", "district", "ward", "num_bedrooms", "room_area"]
+_IDS_PER_LIST = 256
 
 
 def _describe_groups(memberships: DataFrame) -> DataFrame:
@@ -49,19 +50,37 @@ def posters_sharing_houses(posts: DataFrame) -> DataFrame:
 def near_duplicate_houses(houses: DataFrame) -> DataFrame:
     """The pairs of houses alike in place, size and house number whose addresses are within two edits.
 
-    Distances are computed between distinct addresses; house ids are attached only to the pairs that match.
+    Distances are computed between distinct addresses. Each address's house ids are then dealt into short lists,
+    and every two lists that match form a tile, so the pairs of a crowded address come out of many tasks.
     """
     block = [*_SAME_BUILDING, "house_number"]
     complete = drop_incomplete(distinct_houses(houses, "address", *_SAME_BUILDING)).where("address <> ''")
     lowered = complete.withColumn("address", F.lower("address"))
     addressed = materialize(lowered.withColumn("house_number", F.substring_index("address", " ", 1)))
+    sizes = materialize(addressed.groupBy(*block, "address").count())
+    sized = sizes.withColumn("n_lists", F.ceil(F.col("count") / _IDS_PER_LIST))
+    id_lists = materialize(
+        addressed.join(sized, [*block, "address"])
+        .groupBy(*block, "address", F.expr("pmod(xxhash64(house_id), n_lists) AS list_no"))
+        .agg(F.collect_list("house_id").alias("ids"))
+    )
 
-    shared = addressed.groupBy(*block, "address").count().where("count > 1")
-    equal = shared.selectExpr(*block, "address AS text_a", "address AS text_b", "0 AS distance")
-    matches = equal.unionByName(similar_texts(addressed, block, "address"))
-    for side in "ab":
-        owners = addressed.selectExpr(*block, f"address AS text_{side}", f"house_id AS id_{side}")
-        matches = matches.join(owners, [*block, f"text_{side}"])
-    return matches.where("distance > 0 OR id_a < id_b").selectExpr(
+    equal = sizes.where("count > 1").selectExpr(*block, "address AS text_a", "address AS text_b", "0 AS distance")
+    matches = equal.unionByName(similar_texts(sizes, block, "address"))
+    # Tiles are few bytes but many pairs, so the number of tasks is fixed rather than left to their size.
+    n_tasks = int(houses.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    first = id_lists.selectExpr(*block, "address AS text_a", "list_no AS list_a", "ids AS ids_a")
+    second = id_lists.selectExpr(*block, "address AS text_b", "list_no AS list_b", "ids AS ids_b")
+    pairs = (
+        matches.join(sized.selectExpr(*block, "address AS text_b", "n_lists"), [*block, "text_b"])
+        .join(first, [*block, "text_a"])
+        .repartition(n_tasks, *block, "text_a", "list_a")
+        .withColumn("list_b", F.expr("explode(sequence(0, n_lists - 1))"))
+        .join(second, [*block, "text_b", "list_b"])
+        .repartition(n_tasks, "ids_a", "ids_b")
+        .selectExpr("explode(ids_a) AS id_a", "ids_b", "distance")
+        .selectExpr("id_a", "explode(ids_b) AS id_b", "distance")
+    )
+    return pairs.where("distance > 0 OR id_a < id_b").selectExpr(
         "least(id_a, id_b) AS house_id_a", "greatest(id_a, id_b) AS house_id_b", "distance"
     )

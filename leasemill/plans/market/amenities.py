@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import json
 import math
 from fractions import Fraction
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from leasemill.operators.ordering import group_sum, rows_before, scan_in_order
 from leasemill.plans.market.posts import DISTRICT, HAS_DISTRICT, HAS_ID, distinct_tags, housed_posts, rents_per_m2
 from leasemill.sources.workspace import materialize, materialize_counted
 
+MAX_AMENITIES = 100_000
+
 
 def amenity_shares(posts: DataFrame, houses: DataFrame, post_amenity: DataFrame, amenity: DataFrame) -> DataFrame:
     """For every district and every amenity, used or not, the share of the district's posts that offer it."""
@@ -21,10 +25,12 @@ def amenity_shares(posts: DataFrame, houses: DataFrame, post_amenity: DataFrame,
     tagged = located.join(distinct_tags(post_amenity), "post_id")
     counts = tagged.groupBy(*DISTRICT, "amenity_id").agg(F.count("*").alias("n_tagged"))
 
-    # Each district's row unfolds into its cells, which look up their amenity by column number.
-    columns = scan_in_order(amenity, ["amenity_id"], column_no=rows_before())
-    cells = districts.withColumn("column_no", F.explode(F.sequence(F.lit(0), F.lit(amenity.count()))))
-    matrix = cells.join(columns, "column_no").join(counts, [*DISTRICT, "amenity_id"], "left").fillna(0, ["n_tagged"])
+    # The report is this product. Every task holds the whole dictionary for it, so the dictionary must be small.
+    dictionary = [entry.asDict() for entry in amenity.take(MAX_AMENITIES + 1)]
+    if len(dictionary) > MAX_AMENITIES:
+        raise ValueError(f"a matrix has room for {MAX_AMENITIES} amenities at most")
+    cells = districts.select("*", F.inline(F.from_json(F.lit(json.dumps(dictionary)), ArrayType(amenity.schema))))
+    matrix = cells.join(counts, [*DISTRICT, "amenity_id"], "left").fillna(0, ["n_tagged"])
     return matrix.selectExpr(*DISTRICT, *amenity.columns, "n_posts", "n_tagged", "n_tagged / n_posts AS share")
 
 

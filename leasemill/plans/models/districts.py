@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leasemill.functions.text import fold_accents
-from leasemill.plans.models.splits import data_split, train_rows
+from leasemill.plans.models.splits import IS_TRAIN, data_split
 from leasemill.plans.store.listings import current_postings
-from leasemill.sources.workspace import materialize
+from leasemill.sources.workspace import materialize, materialize_counted
 
+_MAX_COMMON_CLUES = 20_000
 _CLAUSE_ENDINGS = [rf"(?<![^ ,]){' '.join(['[^ ,]++'] * n_words)}(?= ?(?:,|\z))" for n_words in (2, 3)]
 
 
@@ -30,13 +31,28 @@ def _with_clues(postings: DataFrame) -> DataFrame:
     return postings.withColumn("text", text).withColumn("clues", clues)
 
 
-def learn_rules(train: DataFrame) -> DataFrame:
-    """Per ``clue``: the district it most often came with, and a ``confidence`` that grows with the evidence."""
-    counts = train.select("district", F.explode("clues").alias("clue")).groupBy("clue", "district").count()
-    return counts.groupBy("clue").agg(
-        F.expr("min_by(district, struct(-count, district)) AS answer"),
-        F.expr("max(count) / (sum(count) + 0.5D) AS confidence"),
-    )
+def learn_rules(rows: DataFrame) -> DataFrame:
+    """Per ``clue``: the district that training rows most often gave with it, and its ``n_uses`` among all rows.
+
+    The ``rule`` is that ``answer`` with a ``confidence`` that grows with the evidence; null if there is none.
+    """
+    label = F.when(F.expr(IS_TRAIN), F.col("district")).alias("label")
+    counts = rows.select(label, F.explode("clues").alias("clue")).groupBy("clue", "label").count()
+    votes = counts.withColumn("votes", F.expr("nvl2(label, count, 0)"))
+    rule = "struct(max(votes) / (sum(votes) + 0.5D) AS confidence, min_by(label, struct(-votes, label)) AS answer)"
+    return votes.groupBy("clue").agg(F.expr(f"if(sum(votes) > 0, {rule}, NULL) AS rule"), F.expr("sum(count) AS n_uses"))
+
+
+def rules_by_posting(rows: DataFrame) -> DataFrame:
+    """One row per posting and clue, with the clue's ``rule``.
+
+    A clue as common as a city's name would pile up in one task of a join, so the rules of all clues that make
+    up a given share of the uses are broadcast instead. There are at most ``_MAX_COMMON_CLUES`` of those.
+    """
+    rules, n_uses = materialize_counted(learn_rules(rows), "sum(n_uses)")
+    common = F.broadcast(rules.where(F.col("n_uses") > n_uses / _MAX_COMMON_CLUES))
+    uses = rows.withColumn("clue", F.explode("clues")).drop("clues")
+    return uses.join(common, "clue").unionByName(uses.join(common, "clue", "left_anti").join(rules, "clue"))
 
 
 def predict_districts(raw: DataFrame) -> DataFrame:
@@ -44,10 +60,5 @@ def predict_districts(raw: DataFrame) -> DataFrame:
     postings = _with_clues(current_postings(raw, "district", "city", "address", "title"))
     split = data_split("posting_id", postings.district.isNotNull())
     rows = materialize(postings.select("posting_id", split, "district", "clues"))
-    rules = materialize(learn_rules(train_rows(rows)))
-    return (
-        rows.withColumn("clue", F.explode("clues"))
-        .join(rules, "clue", "left")
-        .groupBy("posting_id", "data_split", "district")
-        .agg(F.expr("max_by(answer, struct(confidence, answer)) AS predicted_district"))
-    )
+    by_posting = rules_by_posting(rows).groupBy("posting_id", "data_split", "district")
+    return by_posting.agg(F.max("rule")["answer"].alias("predicted_district"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+IS_TRAIN = "data_split = 'train'"
+
 
 def data_split(id_column: str, is_labelled: Column) -> Column:
     """'unlabelled', or else 'test' for ids ending in 0 or 5 and 'train' for the others.
@@ -17,4 +19,4 @@ def data_split(id_column: str, is_labelled: Column) -> Column:
 
 def train_rows(rows: DataFrame) -> DataFrame:
     """The only rows whose labels a model may see."""
-    return rows.where("data_split = 'train'")
+    return rows.where(IS_TRAIN)

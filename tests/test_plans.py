@@ -6,7 +6,9 @@ import pytest
 
 from leasemill.catalog import JOBS
 from leasemill.operators.links import follow_links
+from leasemill.plans.identity.matching import near_duplicate_houses
 from leasemill.plans.market.posts import housed_posts
+from leasemill.plans.models.districts import rules_by_posting
 from leasemill.plans.store.listings import stored_listings
 from leasemill.plans.warehouse import tables
 from leasemill.plans.warehouse.cleaning import usable_listings
@@ -67,3 +69,21 @@ def test_the_fetches_of_a_hot_url_are_split_among_tasks(spark, configure):
     followed = follow_links(pages.selectExpr("url AS target_url"), pages)
     assert len(followed.collect()) == 20_000
     assert "skew=true" in physical_plan(followed)
+
+
+def rows_per_task(df):
+    return [n_rows for _, n_rows in df.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+
+
+def test_the_pairs_of_one_address_come_out_of_many_tasks(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "8"})
+    alike = [f"'1' AS {name}" for name in ("address", "city", "district", "ward", "num_bedrooms", "room_area")]
+    counts = rows_per_task(near_duplicate_houses(spark.range(2_000).selectExpr("string(id) AS house_id", *alike)))
+    assert sum(counts) == 2_000 * 1_999 // 2
+    assert max(counts) < sum(counts) / 3
+
+
+def test_a_clue_of_every_posting_is_not_gathered_in_one_task(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(0, 8_000, 1, 8).selectExpr("id", "'train' AS data_split", "'1' AS district", "array(0L) AS clues")
+    assert rows_per_task(rules_by_posting(rows)) == [1_000] * 8

@@ -1,9 +1,9 @@
-"""Discovering the themes of descriptions by latent Dirichlet allocation (Hoffman, Blei and Bach, 2010)."""
+"""Discovering the themes of descriptions by latent Dirichlet allocation (Asuncion and others, 2009)."""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.feature import IDF, HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,6 @@ from leasemill.presets import STOP_WORDS
 from leasemill.sources.workspace import materialize_counted
 
 _TERMS_IN_LABEL = 8
-_DOCUMENTS_PER_UPDATE = 2_000
 
 
 def _terms(description: str) -> Column:
@@ -26,45 +25,46 @@ def _terms(description: str) -> Column:
     return F.array_distinct(F.filter(pairs, lambda pair: pair.rlike(rf"\A{LETTERS} {LETTERS}\z")))
 
 
-def _usual_spellings(documents: DataFrame, terms: list[str]) -> dict[str, str]:
-    """How each of a few accent-free terms is most often written."""
+def _labels(model: LDAModel, hasher: HashingTF, documents: DataFrame) -> list[str]:
+    """Each topic's leading features, each shown as the commonest spelling that is hashed to it."""
+    leading = model.describeTopics(_TERMS_IN_LABEL).selectExpr("topic", "posexplode(termIndices) AS (rank, feature)")
     uses = documents.selectExpr("inline(arrays_zip(terms, spellings)) AS (term, spelling)")
-    counts = uses.where(uses.term.isin(terms)).groupBy("term", "spelling").count()
-    return dict(counts.groupBy("term").agg(F.expr("max_by(spelling, struct(count, spelling))")).collect())
+    counts = hasher.transform(uses.groupBy(F.array("term").alias("terms"), "spelling").count())
+    named = (
+        counts.withColumn("feature", F.unwrap_udt("presence")["indices"][0])
+        .join(F.broadcast(leading), "feature")
+        .groupBy("topic", "rank")
+        .agg(F.expr("max_by(spelling, struct(count, spelling))"))
+    )
+    terms = sorted(named.collect())
+    return [", ".join(term for own, _, term in terms if own == topic) for topic in range(model.getK())]
 
 
 def topic_mixes(
-    postings: DataFrame, n_topics: int = 8, vocabulary_size: int = 5_000, updates: int = 30, seed: int = 0
+    postings: DataFrame, n_topics: int = 8, n_features: int = 2**18, passes: int = 30, seed: int = 0
 ) -> DataFrame:
     """One row per posting and topic: ``topic_id``, its leading ``topic_terms``, and its ``weight``.
 
-    A posting's weights add up to 1; without any known term they are all equal. Accents are ignored, or ads
-    typed without them would form a topic of their own. Terms in over a tenth of the ads are boilerplate
-    and are left out.
+    Every pass of the fit reads every term of every posting. Terms are hashed to ``n_features``, which bounds the
+    model without a vocabulary, and weighted by inverse document frequency, so that boilerplate counts little.
+    Accents are ignored, or ads typed without them would form a topic of their own. A posting's weights add up
+    to 1; without any term they are all equal.
     """
-    without_accents = F.split(fold_accents(F.array_join("spellings", ",")), ",")
-    documents, n_documents = materialize_counted(
-        postings.select("posting_id", _terms("description").alias("spellings")).withColumn(
-            "terms", F.array_remove(without_accents, "")
-        )
+    terms = F.array_remove(F.split(fold_accents(F.array_join("spellings", ",")), ","), "")
+    documents, n_terms = materialize_counted(
+        postings.select("posting_id", _terms("description").alias("spellings")).withColumn("terms", terms),
+        "sum(size(terms))",
     )
-    counter = CountVectorizer(
-        inputCol="terms", outputCol="features", vocabSize=vocabulary_size, minDF=3, maxDF=max(n_documents // 10, 10)
-    ).fit(documents)
-    vocabulary = counter.vocabulary
-    if not vocabulary:
+    hasher = HashingTF(inputCol="terms", outputCol="presence", numFeatures=n_features, binary=True)
+    weigher = IDF(inputCol="presence", outputCol="features").fit(hasher.transform(documents)) if n_terms else None
+    vectors = weigher and weigher.transform(hasher.transform(documents))
+    if not vectors or vectors.where(F.array_max(F.unwrap_udt("features")["values"]) > 0).isEmpty():
         return documents.selectExpr("posting_id", "0 AS topic_id", "'' AS topic_terms", "1D AS weight")
-    vectors = counter.transform(documents)
-
-    # The updates together read at least as many documents as there are.
-    share_per_update = min(max(1 / updates, _DOCUMENTS_PER_UPDATE / n_documents), 1.0)
-    lda = LDA(k=n_topics, maxIter=updates, subsamplingRate=share_per_update, learningOffset=1.0, seed=seed)
-    model = lda.fit(vectors)
 
-    topics = sorted(model.describeTopics(_TERMS_IN_LABEL).collect())
-    leading_terms = [[vocabulary[index] for index in topic.termIndices] for topic in topics]
-    spellings = _usual_spellings(documents, [term for terms in leading_terms for term in terms])
-    labels = [", ".join(spellings[term] for term in terms) for terms in leading_terms]
+    # Ads are short and have one or two themes, so the priors barely smooth.
+    lda = LDA(k=n_topics, optimizer="em", maxIter=passes, docConcentration=[1.1], topicConcentration=1.0001, seed=seed)
+    fitted = lda.fit(vectors)
+    labels, model = _labels(fitted, hasher, documents), fitted.toLocal()
 
     mixes = model.transform(vectors).select("posting_id", vector_to_array("topicDistribution").alias("mix"))
     return mixes.select("posting_id", "mix", F.posexplode(F.lit(labels)).alias("topic_id", "topic_terms")).selectExpr(

@@ -9,6 +9,7 @@ import logging
 import os
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
+from datetime import timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,8 @@ from leasemill.catalog import JOBS
 from leasemill.presets import RENTAL_SITE, Site
 from leasemill.session import build_session
 from leasemill.sources.database import Database
+from leasemill.sources.workspace import scratch_scope
+from leasemill.streaming.runner import REPLAY
 
 Jobs = Mapping[str, Callable[..., DataFrame]]
 Options = Mapping[str, Mapping[str, object]]
@@ -38,7 +41,23 @@ def _database(url: str) -> Database:
     return Database(url, credentials)
 
 
-# A job offers each of these options if its entry point has a parameter of that name.
+def _days(number: str) -> timedelta:
+    return timedelta(days=float(number))
+
+
+class _SetIntakeField(argparse.Action):
+    """Gathers the options that describe a stream's input in one ``Intake``."""
+
+    def __call__(self, parser, namespace, value, flag=None) -> None:
+        name = self.option_strings[0].removeprefix("--").replace("-", "_")
+        namespace.intake = replace(getattr(namespace, "intake", REPLAY), **{name: value})
+
+
+def _intake_option(help: str, type: Callable[[str], object] = str) -> dict[str, object]:
+    return {"dest": "intake", "action": _SetIntakeField, "metavar": "VALUE", "type": type, "help": help}
+
+
+# A job offers each of these options if its entry point has a parameter of that name, or of its 'dest'.
 _JOB_OPTIONS = {
     "target": {"help": "folder for the tables that the job writes (default: a new one in spark.checkpoint.dir)"},
     "site": {"type": _site, "help": "JSON file with the Site fields that differ from the preset"},
@@ -49,6 +68,17 @@ _JOB_OPTIONS = {
     "narrow_post": {"action": "store_true", "help": "write only the declared columns of the post table"},
     "wide_post": {"action": "store_true", "help": "load all cleaned columns into the post table"},
     "source": {"type": _json_file, "help": "JSON file with the format and options of a document source"},
+    "sink": {"type": _json_file, "help": "JSON file with the format and options of a document sink"},
+    "agent": {"help": "name under which the crawler fetches"},
+    "robots_files": {"type": _json_file, "help": "JSON file with the robots.txt of each origin"},
+    "max_age": {"type": _days, "help": "days without a visit after which a posting is stale"},
+    "max_lateness": {"type": _days, "help": "days after which a late row may be dropped, which bounds the state"},
+    "remember_for": {"type": _days, "help": "days for which a request is remembered, which bounds the state"},
+    "inbox": _intake_option("folder in which Parquet files arrive (default: replay the stored table)"),
+    "interval": _intake_option("keep running and look for files this often, such as '1 minute'"),
+    "batch_bytes": _intake_option("most bytes of input in one batch", int),
+    "state_partitions": _intake_option("partitions of the stream's state, fixed by its first run", int),
+    "deliveries": _intake_option("number of parts in which a stored table is replayed", int),
     "keywords": {"type": _json_file, "help": "JSON file with a list of amenity keywords per category"},
     "first": {"type": _json_file, "help": "JSON file with a selector per column that takes the first match"},
     "every": {"type": _json_file, "help": "JSON file with a selector per column that takes all matches"},
@@ -63,10 +93,9 @@ def _parser(jobs: Jobs, job_options: Options) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
         command.add_argument("data_dir", help="folder that holds the input tables as <name>.parquet")
         command.add_argument("--output", help="new folder to write the result to, instead of showing its first rows")
-        for parameter in inspect.signature(job).parameters:
-            if parameter in job_options:
-                flag = "--" + parameter.replace("_", "-")
-                command.add_argument(flag, default=argparse.SUPPRESS, **job_options[parameter])
+        for option, details in job_options.items():
+            if details.get("dest", option) in inspect.signature(job).parameters:
+                command.add_argument("--" + option.replace("_", "-"), default=argparse.SUPPRESS, **details)
     return parser
 
 
@@ -76,8 +105,9 @@ def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS, job_options:
     name, output = options.pop("job"), options.pop("output")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("leasemill").setLevel(logging.INFO)
-    result = jobs[name](build_session(f"leasemill {name}"), **options)
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show(truncate=40)
+    with scratch_scope():
+        result = jobs[name](build_session(f"leasemill {name}"), **options)
+        if output:
+            result.write.parquet(output)
+        else:
+            result.show(truncate=40)

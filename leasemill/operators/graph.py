@@ -12,12 +12,12 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leasemill.operators.forests import lowest_linked
 from leasemill.operators.relational import union_all
-from leasemill.sources.workspace import checkpoint, discard, materialize, materialize_counted
+from leasemill.sources.workspace import discard, materialize, materialize_by_key, materialize_counted
 
 # How many edges a task holds in memory.
 EDGES_AT_ONCE = 250_000
@@ -95,15 +95,33 @@ def groups_sharing_values(pairs: DataFrame) -> DataFrame:
     return connected_components(pairs.join(hubs, "value").selectExpr("node AS src", "dst"))
 
 
+def _target_lists(edges: DataFrame) -> list[DataFrame]:
+    """Each ``src`` with its ``degree`` and ``targets``: the ordinary nodes in buckets, and the hubs if there are any.
+
+    A hub's list is split so that no row grows without bound, and kept out of the buckets, which it would skew.
+    """
+    degrees, n_hubs = materialize_counted(
+        edges.groupBy("src").agg(F.count("*").alias("degree")), f"count_if(degree > {_TARGETS_PER_ROW})"
+    )
+    sized, targets = edges.join(degrees, "src"), F.collect_list("dst").alias("targets")
+    is_hub = F.col("degree") > _TARGETS_PER_ROW
+    ordinary = materialize_by_key(sized.where(~is_hub).groupBy("src", "degree").agg(targets), "src")
+    part = F.expr(f"pmod(xxhash64(dst), ceil(degree / {_TARGETS_PER_ROW})) AS part")
+    hubs = sized.where(is_hub).groupBy("src", "degree", part).agg(targets).drop("part")
+    return [ordinary, materialize(hubs)] if n_hubs else [ordinary]
+
+
 def shortest_depths(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """``node`` and ``depth``, the fewest edges from any ``node`` of ``starts``, for every reachable node.
 
-    ``edges`` is read once per level, so it should be materialized.
+    ``edges`` is read more than once, so it should be materialized.
     """
+    lists = _target_lists(edges)
     frontier = materialize(starts.select("node").distinct().withColumn("depth", F.lit(0)))
     levels = [frontier]
     for depth in count(1):
-        reached = edges.join(frontier.selectExpr("node AS src"), "src", "left_semi").selectExpr("dst AS node")
+        left = union_all(table.join(frontier.selectExpr("node AS src"), "src", "left_semi") for table in lists)
+        reached = left.selectExpr("explode(targets) AS node")
         unseen = reached.distinct().join(union_all(levels), "node", "left_anti")
         frontier, n_new = materialize_counted(unseen.withColumn("depth", F.lit(depth)))
         if n_new == 0:
@@ -121,24 +139,17 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
     nodes without outgoing edges is shared among all nodes, so scores always add up to 1.
     """
     n_nodes = max(nodes.count(), 1)
-    degrees = materialize(edges.groupBy("src").agg(F.count("*").alias("degree")))
-    # Lists are much cheaper to shuffle than edges. A hub's list is split so that no row grows without bound.
-    targets = materialize(
-        edges.join(degrees, "src")
-        .withColumn("part", F.expr(f"pmod(xxhash64(dst), ceil(degree / {_TARGETS_PER_ROW}))"))
-        .repartition("src", "part")
-        .groupBy("src", "part", "degree")
-        .agg(F.collect_list("dst").alias("targets"))
-    )
+    lists = _target_lists(edges)
     # A score is a base that is the same for all nodes, plus the damped inflow over the node's edges.
     base = 1 / n_nodes
-    inflows = nodes.selectExpr("node", "0D AS inflow").where("false")
+    inflows = materialize(nodes.selectExpr("node", "0D AS inflow").where("false"))
     damped_inflow = F.zeroifnull("inflow") * damping
     for _ in range(iterations):
-        senders = targets.join(inflows, F.expr("src = node"), "left").withColumn("score", damped_inflow + base)
-        shares = senders.selectExpr("explode(targets) AS node", "score / degree AS share")
-        total = Observation()
+        senders = union_all(table.join(inflows, F.expr("src = node"), "left") for table in lists)
+        scored = senders.withColumn("score", damped_inflow + base)
+        shares = scored.selectExpr("explode(targets) AS node", "score / degree AS share")
         received = shares.groupBy("node").agg(F.expr("sum(share) AS inflow"))
-        inflows = checkpoint(received.observe(total, F.expr("coalesce(sum(inflow), 0D) AS passed_on")))
-        base = (1 - damping * total.get["passed_on"]) / n_nodes
+        spent, (inflows, passed_on) = inflows, materialize_counted(received, "sum(inflow)")
+        discard(spent)
+        base = (1 - damping * passed_on) / n_nodes
     return nodes.join(inflows, "node", "left").withColumn("score", damped_inflow + base).drop("inflow")

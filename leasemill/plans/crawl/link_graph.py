@@ -11,7 +11,7 @@ from leasemill.operators.graph import page_rank, shortest_depths
 from leasemill.operators.links import with_url_key
 from leasemill.plans.crawl.site import FETCH_SUCCEEDED, index_page_digits
 from leasemill.presets import RENTAL_SITE, Site
-from leasemill.sources.workspace import materialize
+from leasemill.sources.workspace import materialize, materialize_steps
 
 _ANY_LINK = "//a/@href"
 
@@ -38,13 +38,21 @@ def link_graph(pages: DataFrame, site: Site = RENTAL_SITE) -> tuple[DataFrame, D
 
 def page_depths(pages: DataFrame, site: Site = RENTAL_SITE) -> DataFrame:
     """Each page's fewest clicks from an index page; null where no chain of links leads to it."""
-    nodes, edges = link_graph(pages, site)
-    return nodes.join(shortest_depths(edges, nodes.where("is_index")), "node", "left").select("url_key", "depth")
+
+    def steps() -> DataFrame:
+        nodes, edges = link_graph(pages, site)
+        return nodes.join(shortest_depths(edges, nodes.where("is_index")), "node", "left").select("url_key", "depth")
+
+    return materialize_steps(pages.sparkSession, steps)
 
 
 def page_scores(pages: DataFrame, site: Site = RENTAL_SITE, iterations: int = 20) -> DataFrame:
     """Each page's PageRank, and the number of pages that link to it."""
-    nodes, edges = link_graph(pages, site)
-    inlinks = edges.groupBy(F.col("dst").alias("node")).agg(F.count("*").alias("n_inlinks"))
-    ranked = page_rank(nodes, edges, iterations).join(inlinks, "node", "left")
-    return ranked.selectExpr("url_key", "coalesce(n_inlinks, 0) AS n_inlinks", "score")
+
+    def steps() -> DataFrame:
+        nodes, edges = link_graph(pages, site)
+        inlinks = edges.groupBy(F.col("dst").alias("node")).agg(F.count("*").alias("n_inlinks"))
+        ranked = page_rank(nodes, edges, iterations).join(inlinks, "node", "left")
+        return ranked.selectExpr("url_key", "coalesce(n_inlinks, 0) AS n_inlinks", "score")
+
+    return materialize_steps(pages.sparkSession, steps)

@@ -4,15 +4,21 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from leasemill.operators.extraction import extract_links, extract_records
-from leasemill.operators.links import filter_domains, follow_links, with_url_key
+from leasemill.operators.links import dedup_links, filter_domains, follow_links, with_url_key
+from leasemill.operators.upsert import FIRST_SEQ, LAST_SEQ
 from leasemill.plans.store.listings import listing_store
 from leasemill.presets import RENTAL_SITE, Site
-from leasemill.schemas import LISTING_FIELDS
+from leasemill.schemas import LISTING, LISTING_FIELDS, TEXT, schema_of
+from leasemill.session import run_concurrently
+from leasemill.sources.store import KeyedStore
+from leasemill.sources.workspace import materialize
 
 FETCH_SUCCEEDED = "http_status = 200"
 
@@ -76,3 +82,34 @@ def crawl_into_store(
     store = listing_store(pages.sparkSession, store_folder)
     store.upsert(listings_from_pages(pages, site, start_page, end_page), "page_id")
     return store.read()
+
+
+class ResumableCrawl:
+    """The crawl over pages that come in batches, where a page may arrive before or after the link to it.
+
+    ``folder`` keeps the URLs linked so far, and the records of the pages that arrived unlinked.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, site: Site = RENTAL_SITE):
+        url = schema_of(url_key=TEXT)
+        self._site = site
+        self._linked = KeyedStore(spark, f"{folder}/linked", url, ["url_key"])
+        self._early = KeyedStore(spark, f"{folder}/early", StructType([*url, *LISTING]), ["url_key", "posting_id"])
+
+    def receive(self, pages: DataFrame) -> DataFrame:
+        """The records, with ``page_id``, that the batch brings or links to. Given again, it returns no fewer."""
+        site, fetched = self._site, with_url_key(pages.where(FETCH_SUCCEEDED), "url")
+        requests = materialize(dedup_links(filter_domains(index_links(pages, site), site.allowed_domains)))
+        known = self._linked.read().select("url_key").union(requests).distinct().withColumn("is_linked", F.lit(True))
+        records = listing_records(fetched, site, keep=["page_id", "url_key"])
+        records = materialize(records.join(materialize(known), "url_key", "left"))
+        # A stored record stands for several fetches. Under the first and the last id it has the effect of all.
+        released = self._early.read().join(requests, "url_key", "left_semi")
+        released = materialize(released.withColumn("page_id", F.explode(F.array(FIRST_SEQ, LAST_SEQ))))
+        updates = [
+            partial(self._linked.upsert, requests.withColumn("seq", F.lit(0)), "seq"),
+            partial(self._early.upsert, records.where("is_linked IS NULL"), "page_id"),
+        ]
+        run_concurrently(pages.sparkSession, updates)
+        columns = ["page_id", *LISTING_FIELDS]
+        return records.where("is_linked").select(*columns).union(released.select(*columns))

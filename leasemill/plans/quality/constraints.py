@@ -7,13 +7,17 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leasemill.functions.columns import look_up
+from leasemill.functions.columns import any_null
 from leasemill.operators.constraints import check_foreign_key, check_not_null, check_primary_key
 from leasemill.operators.relational import stack_labelled, union_all
-from leasemill.schemas import WAREHOUSE
+from leasemill.schemas import LONG, TEXT, WAREHOUSE, schema_of
+from leasemill.sources.tables import literal_table
 
 Warehouse = Mapping[str, DataFrame]
 
+_COUNTS = schema_of(table_name=TEXT, n_rows=LONG, n_incomplete=LONG)
+_FINDINGS = schema_of(table_name=TEXT, rule=TEXT, columns=TEXT, n_rows=LONG)
+
 
 def null_counts(warehouse: Warehouse) -> DataFrame:
     """The rows and nulls of every declared column, clean columns included."""
@@ -42,14 +46,49 @@ def missing_parents(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def violation_summary(warehouse: Warehouse) -> DataFrame:
-    """At most one row per declared constraint: its table, ``rule`` and ``columns``, and the rows that break it."""
-    key_columns = look_up({name: ",".join(spec.primary_key) for name, spec in WAREHOUSE.items()}, "table_name")
+def inspect_tables(tables: Warehouse) -> tuple[DataFrame, DataFrame]:
+    """Count and check the warehouse, and any further tables, in one action with one shuffle of keys.
+
+    The first result has each table's ``n_rows`` and ``n_incomplete``. The second has a row per declared
+    constraint that is broken: its table, ``rule`` and ``columns``, and the ``n_rows`` that break it.
+    """
+    findings = union_all([*(_row_findings(name, table) for name, table in tables.items()), _key_findings(tables)])
+    totals = {tuple(what): n for *what, n in findings.groupBy(*_FINDINGS.names[:-1]).sum("n_rows").collect()}
+    counts = [(name, *(totals.pop((name, count, ""), 0) for count in _COUNTS.names[1:])) for name in tables]
+    violations = [(*constraint, n_rows) for constraint, n_rows in sorted(totals.items()) if n_rows]
+    spark = findings.sparkSession
+    return literal_table(spark, counts, _COUNTS), literal_table(spark, violations, _FINDINGS)
+
+
+def _stacked(totals: DataFrame, findings: list[tuple[str, str, str, str]]) -> DataFrame:
+    """Turn expressions over each row of ``totals``, named by table, rule and columns, into rows of findings."""
+    values = ", ".join(f"'{table}', '{rule}', '{columns}', {n_rows}" for table, rule, columns, n_rows in findings)
+    return totals.selectExpr(f"stack({len(findings)}, {values})").toDF(*_FINDINGS.names)
+
+
+def _row_findings(name: str, table: DataFrame) -> DataFrame:
+    required = WAREHOUSE[name].schema.names if name in WAREHOUSE else []
     findings = [
-        null_counts(warehouse).selectExpr("table_name", "'not_null'", "column_name", "n_nulls"),
-        bad_primary_keys(warehouse).select("table_name", F.lit("primary_key"), key_columns, "n_rows"),
-        missing_parents(warehouse).selectExpr("table_name", "'foreign_key'", "column_name", "n_rows"),
+        (name, "n_rows", "", "1L"),
+        (name, "n_incomplete", "", "bigint(is_incomplete)"),
+        *((name, "not_null", column, f"bigint({column} IS NULL)") for column in required),
     ]
-    constraint = ["table_name", "rule", "columns"]
-    stacked = union_all(finding.toDF(*constraint, "n_rows") for finding in findings)
-    return stacked.where("n_rows > 0").groupBy(*constraint).agg(F.sum("n_rows").alias("n_rows"))
+    return _stacked(table.withColumn("is_incomplete", any_null(table.columns)), findings).where("n_rows > 0")
+
+
+def _key_findings(warehouse: Warehouse) -> DataFrame:
+    """Gather each primary key's rows with the references to it, which settles both kinds of constraint."""
+    uses, counts, findings = [], ["count_if(used_by = owner) AS n_own"], []
+    for name, spec in WAREHOUSE.items():
+        keys = {name: ", ".join(spec.primary_key)} | {parent: key for key, parent in spec.foreign_keys.items()}
+        values = ", ".join(f"'{owner}', array({key})" for owner, key in keys.items())
+        uses.append(warehouse[name].selectExpr(f"'{name}' AS used_by", f"stack({len(keys)}, {values}) AS (owner, key)"))
+        is_bad = f"owner = '{name}' AND (n_own > 1 OR has_null)"
+        findings.append((name, "primary_key", ",".join(spec.primary_key), f"if({is_bad}, n_own, 0)"))
+        counts.append(f"count_if(used_by = '{name}') AS n_from_{name}")
+        for key, parent in spec.foreign_keys.items():
+            is_missing = f"owner = '{parent}' AND n_own = 0 AND NOT has_null"
+            findings.append((name, "foreign_key", key, f"if({is_missing}, n_from_{name}, 0)"))
+    by_key = union_all(uses).groupBy("owner", "key").agg(*map(F.expr, counts))
+    suspect = by_key.withColumn("has_null", F.exists("key", F.isnull)).where("n_own <> 1 OR has_null")
+    return _stacked(suspect, findings)

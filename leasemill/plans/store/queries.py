@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leasemill.plans.store import collection, listings
+from leasemill.sources.collections import Collection
 from leasemill.sources.feeds import read_daily_feed, write_daily_feed
 from leasemill.sources.tables import read_table
 from leasemill.sources.versions import publish_table
 from leasemill.sources.workspace import output_folder
 
+_FILE_FORMATS = ("json", "parquet", "orc", "avro")
+
 
 def listing_store_upsert(
     spark: SparkSession, data_dir: str, target: str | None = None, n_batches: int = 2
@@ -32,6 +38,20 @@ def listing_store_merge(spark: SparkSession, data_dir: str, target: str | None =
     return collection.merge_into_collection(lines, raw, target or output_folder(spark, "collection"))
 
 
+def listing_store_to_collection(
+    spark: SparkSession, data_dir: str, target: str | None = None, sink: Mapping[str, Any] | None = None
+) -> DataFrame:
+    """Write the listing store as documents under the crawler's keys, and return them as read back and parsed.
+
+    ``sink`` holds the ``format`` and ``options`` of a Spark sink, by default JSON Lines. Files go to ``target``.
+    """
+    store, destination = listings.stored_listings(read_table(spark, data_dir, "raw_listings")), Collection(**sink or {})
+    if destination.format not in _FILE_FORMATS:
+        return collection.write_collection(store, destination)
+    folder = target or destination.options.get("path") or output_folder(spark, "documents")
+    return collection.write_collection(store, destination, folder)
+
+
 def listing_version_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write every version that each posting went through, with the period in which it was valid."""
     history = listings.version_history(read_table(spark, data_dir, "raw_listings"))

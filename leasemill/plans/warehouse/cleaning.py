@@ -17,12 +17,13 @@ from leasemill.functions.cleaning import (
     strip_terms,
     title_case,
 )
+from leasemill.functions.columns import any_null
 from leasemill.operators.ordering import forward_fill
 from leasemill.operators.relational import rename_fields, require_fields, select_fields
 from leasemill.operators.upsert import FIRST_SEQ
 from leasemill.presets import PLACE_TERMS
 from leasemill.schemas import HOUSE_ATTRIBUTES
-from leasemill.sources.workspace import materialize
+from leasemill.sources.workspace import materialize, never_broadcast
 
 REQUIRED_FIELDS = ("district", "ward", "poster")
 ROOM_COUNTS = ("num_bedrooms", "num_toilets")
@@ -60,17 +61,17 @@ def parse_fields(listings: DataFrame) -> DataFrame:
     """Repair the street, strip place prefixes, turn counts and rent into numbers, and rename the fields.
 
     Stripping leaves the space after a prefix, so 'Quận 1' becomes ' 1', as the warehouse already spells it.
+    Fields that ``listings`` lacks are not made up.
     """
     street = strip_terms(fallback_first_segment("street", "address"), PLACE_TERMS["street"])
-    parsed = listings.withColumns(
-        {
-            "street": title_case(street),
-            "ward": strip_terms("ward", PLACE_TERMS["ward"]),
-            "district": strip_terms("district", PLACE_TERMS["district"]),
-            "rental_price": scaled_amount("rental_price"),
-            **{name: first_integer(name) for name in ("room_area", "bedrooms", "toilets")},
-        }
-    )
+    rules = {
+        "street": title_case(street),
+        "ward": strip_terms("ward", PLACE_TERMS["ward"]),
+        "district": strip_terms("district", PLACE_TERMS["district"]),
+        "rental_price": scaled_amount("rental_price"),
+        **{name: first_integer(name) for name in ("room_area", "bedrooms", "toilets")},
+    }
+    parsed = listings.withColumns({name: rule for name, rule in rules.items() if name in listings.columns})
     return rename_fields(parsed, WAREHOUSE_NAMES)
 
 
@@ -88,10 +89,15 @@ def fill_room_counts(usable: DataFrame) -> DataFrame:
 
 
 def cleaned(store: DataFrame, columns: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
-    """The given columns of the store's usable listings, parsed and filled."""
+    """The given columns of the store's usable listings, parsed and filled.
+
+    Only three numbers per listing go through the fill, and only the listings with a gap are joined to its result.
+    """
     needed = list(dict.fromkeys([*columns, *ROOM_COUNTS, FIRST_SEQ]))
-    usable = materialize(select_fields(usable_listings(store), needed))
-    return select_fields(fill_room_counts(usable), columns)
+    usable, has_gap = materialize(select_fields(usable_listings(store), needed)), any_null(ROOM_COUNTS)
+    fills = fill_room_counts(usable.select(FIRST_SEQ, *ROOM_COUNTS, has_gap.alias("had_gap"))).where("had_gap")
+    mended = usable.where(has_gap).drop(*ROOM_COUNTS).join(never_broadcast(fills), FIRST_SEQ)
+    return select_fields(usable.where(~has_gap), columns).union(select_fields(mended, columns))
 
 
 def listed_houses(store: DataFrame) -> DataFrame:

@@ -3,22 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from contextlib import nullcontext
+from datetime import timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from leasemill.plans.crawl.site import crawl_into_store
-from leasemill.plans.store.collection import collection_listings, connector_listings, import_collection
+from leasemill.plans.store.collection import LISTING_DOCUMENT, collection_listings, import_collection
 from leasemill.plans.store.listings import listing_store, stored_listings
-from leasemill.plans.warehouse import incremental, loading, refresh, tables
+from leasemill.plans.warehouse import archive, incremental, loading, refresh, tables
 from leasemill.plans.warehouse.cleaning import CLEAN_COLUMNS, cleaned, listed_houses, usable_listings
 from leasemill.presets import AMENITY_KEYWORDS, RENTAL_SITE, Site
 from leasemill.schemas import HOUSE_ATTRIBUTES
-from leasemill.sources.database import Database, in_process_database
-from leasemill.sources.documents import scan_documents
+from leasemill.sources.collections import Collection
+from leasemill.sources.database import Database, given_or_in_process
 from leasemill.sources.tables import read_loaded, read_loaded_warehouse, read_table
-from leasemill.sources.versions import publish_table
+from leasemill.sources.versions import VersionedFolder, publish_table
 from leasemill.sources.workspace import materialize, output_folder, scratch_folder
 
 
@@ -35,7 +35,7 @@ def _wide_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _load_database(store: DataFrame, database: Database | None, wide_post: bool) -> DataFrame:
     """Build all four tables as files first, so that a failed build leaves the database untouched."""
     spark = store.sparkSession
-    with nullcontext(database) if database else in_process_database(spark) as destination:
+    with given_or_in_process(spark, database) as destination:
         staged = refresh.publish_warehouse(materialize(store), scratch_folder(spark), narrow_post=not wide_post)
         return loading.load_database(staged, destination)
 
@@ -107,25 +107,32 @@ def site_to_warehouse(
     start_page: int = 1,
     end_page: int | None = None,
     resume: bool = False,
+    database: Database | None = None,
 ) -> DataFrame:
     """Go from stored pages through the listing store to all four tables, and return an overview of the posts.
 
     With ``resume``, a store that an earlier run wrote in ``target`` is used as it is, without crawling again.
+    With ``database``, the tables are also loaded there.
     """
     folder = target or output_folder(spark, "site")
     store = listing_store(spark, f"{folder}/store")
     if not (resume and store.exists()):
         pages = read_table(spark, data_dir, "site_pages", spread=True)
         crawl_into_store(pages, f"{folder}/store", site, start_page, end_page)
-    return refresh.post_overview(refresh.publish_warehouse(store.read(), f"{folder}/warehouse"))
+    published = refresh.publish_warehouse(store.compacted(), f"{folder}/warehouse")
+    if database:
+        loading.copy_to_database(published, database)
+    return refresh.post_overview(published)
 
 
-def warehouse_database_load(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+def warehouse_database_load(
+    spark: SparkSession, data_dir: str, database: Database | None = None, wide_post: bool = False
+) -> DataFrame:
     """Replace the four tables in a relational database, and measure what arrived.
 
     Without ``database``, a throw-away one inside this process is used, which only a local session can reach.
     """
-    return _load_database(_store(spark, data_dir), database, wide_post=False)
+    return _load_database(_store(spark, data_dir), database, wide_post)
 
 
 def collection_to_database(
@@ -139,12 +146,12 @@ def collection_to_database(
     """Go from the document collection to four tables in a relational database, and measure what arrived.
 
     ``source`` holds the ``format``, ``options`` and optional ``schema`` of a Spark source to read the
-    collection from, in place of its export in ``data_dir``, whose bad lines are quarantined in ``target``.
-    ``wide_post`` needs a database with arrays.
+    collection from, in place of its export in ``data_dir``. Bad documents are quarantined in ``target``.
     """
     if source:
-        return _load_database(connector_listings(scan_documents(spark, **source)), database, wide_post)
-    lines = read_table(spark, data_dir, "listing_docs", spread=True)
+        lines = Collection(**source).read_lines(spark, LISTING_DOCUMENT)
+    else:
+        lines = read_table(spark, data_dir, "listing_docs", spread=True)
     parsed = import_collection(lines, target or output_folder(spark, "quarantine"))
     return _load_database(collection_listings(parsed), database, wide_post)
 
@@ -169,6 +176,23 @@ def post_table_merge(spark: SparkSession, data_dir: str, target: str | None = No
     return incremental.merge_posts(store, posts, houses, target or output_folder(spark, "post"))
 
 
+def stale_listing_archive(
+    spark: SparkSession, data_dir: str, target: str | None = None, max_age: timedelta = archive.MAX_AGE
+) -> DataFrame:
+    """Move postings that the crawler no longer sees, with their tags and unused houses, into an archive.
+
+    ``target`` holds the folders ``store``, ``warehouse`` and ``archive``. The first two are built from the scrape
+    log if they are missing.
+    """
+    raw, folder = read_table(spark, data_dir, "raw_listings"), target or output_folder(spark, "archive")
+    store, warehouse = listing_store(spark, f"{folder}/store"), f"{folder}/warehouse"
+    if not store.exists():
+        store.upsert(raw, "ingest_seq")
+    if not VersionedFolder(spark, warehouse).current():
+        refresh.publish_warehouse(store.compacted(), warehouse)
+    return archive.archive_stale(raw, store, warehouse, f"{folder}/archive", max_age)
+
+
 def post_amenity_retag(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the tags to add, keep and remove so that the loaded posts follow today's keywords."""
     return incremental.tag_changes(*read_loaded(spark, data_dir, "post", "post_amenity"))

@@ -90,3 +90,10 @@ def with_post_counts(amenity: DataFrame, post_amenity: DataFrame) -> DataFrame:
     """The amenity table with ``n_posts``, the number of posts tagged with each amenity."""
     counts = post_amenity.groupBy("amenity_id").agg(F.count("*").alias("n_posts"))
     return amenity.join(counts, "amenity_id", "left").fillna(0, ["n_posts"])
+
+
+def with_amenity_ids(posts: DataFrame, post_amenity: DataFrame) -> DataFrame:
+    """The posts with their ``amenity_ids`` as a sorted, comma-separated list."""
+    amenity_ids = F.array_join(F.sort_array(F.collect_set("amenity_id")), ",")
+    tags = post_amenity.groupBy("post_id").agg(amenity_ids.alias("amenity_ids"))
+    return posts.join(tags, "post_id", "left").select(*posts.columns, "amenity_ids").fillna("", ["amenity_ids"])

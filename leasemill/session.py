@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -18,6 +19,11 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression costs ten extra calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams that may drop no late row keep all their state, which must not have to fit in the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
@@ -31,16 +37,17 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def with_fewer_partitions(spark: SparkSession, at_most: int) -> SparkSession:
-    """A session like ``spark`` whose shuffles have at most that many partitions. ``spark`` isn't changed."""
-    setting = "spark.sql.shuffle.partitions"
-    if int(spark.conf.get(setting)) <= at_most:
-        return spark
-    copy = spark.newSession()
-    for key, value in {**spark.conf.getAll, setting: str(at_most)}.items():
-        if copy.conf.isModifiable(key):
-            copy.conf.set(key, value)
-    return copy
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {key: value for key in settings if (value := spark.conf.get(key)) != settings[key]}
+    for key in before:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def run_concurrently(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> None:

@@ -11,7 +11,7 @@ class SharedPath:
     """A file or folder, accessed through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self.location = location
+        self.spark, self.location = spark, location
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
         self._file_system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -40,12 +40,27 @@ class SharedPath:
 
 
 class OwnedFolder(SharedPath):
-    """A folder that this run creates under a fresh name. No other kind of path can be removed."""
-
-    def __init__(self, spark: SparkSession, parent: str, label: str):
-        self.name = f"{label}-{uuid4().hex}"
-        super().__init__(spark, f"{parent}/{self.name}")
-        self.create_folder()
+    """A folder that this run made, by ``create``. No other kind of path can be removed."""
+
+    @classmethod
+    def create(cls, spark: SparkSession, parent: str, label: str) -> OwnedFolder:
+        """A new folder under a fresh name."""
+        folder = cls(spark, f"{parent}/{label}-{uuid4().hex}")
+        folder.create_folder()
+        return folder
+
+    def move_out(self, name: str, location: str) -> OwnedFolder:
+        """Move one of the subfolders to a path that doesn't exist yet."""
+        moved = OwnedFolder(self.spark, location)
+        if moved._file_system.exists(moved._path):
+            raise FileExistsError(location)
+        SharedPath(self.spark, f"{self.location}/{name}").move_to(moved)
+        return moved
+
+    def clear(self) -> None:
+        """Delete what was written into the folder."""
+        for status in self._file_system.listStatus(self._path):
+            self._file_system.delete(status.getPath(), True)
 
     def remove(self) -> None:
         """Delete the folder and what was written into it."""

@@ -37,9 +37,10 @@ class Version:
         run_concurrently(self.spark, [partial(df.write.parquet, paths[name]) for name, df in tables.items()])
         return {name: self.spark.read.schema(df.schema).parquet(paths[name]) for name, df in tables.items()}
 
-    def read(self) -> dict[str, DataFrame]:
-        """All tables of this version."""
-        names = [name for name in SharedPath(self.spark, self.location).names() if name != _MARKER]
+    def read(self, *only: str) -> dict[str, DataFrame]:
+        """All tables of this version, or those of them that are named."""
+        present = SharedPath(self.spark, self.location).names()
+        names = [name for name in only or present if name in present and name != _MARKER]
         return {name: self.spark.read.parquet(f"{self.location}/{name}") for name in names}
 
 
@@ -73,7 +74,7 @@ class VersionedFolder:
     def new_version(self, label: str = "tables") -> Iterator[Version]:
         """A version to write into. It is committed when the block ends, or discarded on an error."""
         number = max((version.number for version in self._begun()), default=0) + 1
-        folder = OwnedFolder(self.spark, self.root, f"{number:010d}-{label}")
+        folder = OwnedFolder.create(self.spark, self.root, f"{number:010d}-{label}")
         try:
             yield Version(self.spark, number, label, folder.location)
         except Exception:
@@ -107,9 +108,9 @@ def publish_if_missing(tables: Mapping[str, DataFrame], root: str) -> dict[str,
     return current.read() if current else publish_tables(tables, root)
 
 
-def read_published(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The current tables at ``root``, all of the same version."""
+def read_published(spark: SparkSession, root: str, *only: str) -> dict[str, DataFrame]:
+    """The current tables at ``root``, or those of them that are named, all of the same version."""
     current = VersionedFolder(spark, root).current()
     if current is None:
         raise FileNotFoundError(f"nothing has been published at {root}")
-    return current.read()
+    return current.read(*only)

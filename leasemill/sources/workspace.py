@@ -13,6 +13,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from leasemill.session import overridden
 from leasemill.sources.files import OwnedFolder
 
 log = logging.getLogger(__name__)
@@ -20,7 +21,8 @@ log = logging.getLogger(__name__)
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_BYTES = 8 * 2**20
 
-_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Spark then drops each action's shuffle files as it ends, rather than at some later garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _scoped_folders: ContextVar[list[OwnedFolder] | None] = ContextVar("scoped_folders", default=None)
 _table_folders: WeakKeyDictionary[DataFrame, OwnedFolder] = WeakKeyDictionary()
@@ -40,7 +42,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _stand_in_folder(spark: SparkSession) -> str:
-    folder = OwnedFolder(spark, spark.conf.get("spark.sql.warehouse.dir"), "leasemill")
+    folder = OwnedFolder.create(spark, spark.conf.get("spark.sql.warehouse.dir"), "leasemill")
     folder.remove_on_exit()
     log.info("%s is not set, so %s is used until the application ends", SHARED_FOLDER_SETTING, folder.location)
     return folder.location
@@ -54,7 +56,7 @@ def output_folder(spark: SparkSession, label: str) -> str:
 
 
 def _new_scratch(spark: SparkSession) -> OwnedFolder:
-    folder = OwnedFolder(spark, f"{shared_folder(spark)}/leasemill-scratch", "scratch")
+    folder = OwnedFolder.create(spark, f"{shared_folder(spark)}/leasemill-scratch", "scratch")
     scope = _scoped_folders.get()
     if scope is None:
         folder.remove_on_exit()
@@ -111,10 +113,19 @@ def discard(*tables: DataFrame) -> None:
         _table_folders.pop(table).remove()
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+def materialize_by_key(df: DataFrame, key: str) -> DataFrame:
+    """``materialize`` in buckets, so that joins on ``key`` never shuffle the table again.
+
+    Spark learns of buckets only from its catalog, where the table is listed just long enough to be looked up.
+    """
+    spark, name = df.sparkSession, f"leasemill_scratch_{uuid4().hex}"
+    n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = df.repartition(n_buckets, key).write.format("parquet").bucketBy(n_buckets, key)
+    writer.saveAsTable(name, path=f"{scratch_folder(spark)}/buckets")
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
 
 
 @contextmanager
@@ -130,21 +141,8 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-@contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop each action's shuffle files as it ends, rather than at some later garbage collection."""
-    if spark.conf.get(_FREE_SHUFFLES_SETTING) == "true":
-        yield
-        return
-    spark.conf.set(_FREE_SHUFFLES_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_FREE_SHUFFLES_SETTING, "false")
-
-
 def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
     """``materialize`` the outcome of ``steps``, and keep none of their scratch tables or shuffle files."""
     folder = _new_scratch(spark)
-    with scratch_scope(), _freeing_shuffles(spark):
+    with scratch_scope(), overridden(spark, _FREE_SHUFFLES):
         return _write(steps(), folder)

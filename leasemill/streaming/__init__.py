@@ -1,5 +1,5 @@
 """Structured Streaming jobs. Each takes a stream and a checkpoint folder, and resumes where it stopped.
 
 Records may arrive days late and must still count, so no job sets a watermark unless it is given a limit on
-lateness. ``queries`` runs each job over a stored table.
+lateness. ``queries`` runs each job over an inbox or a stored table.
 """

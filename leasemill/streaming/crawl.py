@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from leasemill.functions.values import seconds_between
 from leasemill.operators.links import with_url_key
-from leasemill.plans.crawl.site import FETCH_SUCCEEDED, allowed_links
+from leasemill.plans.crawl.site import FETCH_SUCCEEDED, allowed_links, index_page_digits
 from leasemill.presets import RENTAL_SITE, Site
 from leasemill.streaming.state import drop_nearby_repeats, expiring, period_end
 
@@ -28,9 +28,13 @@ def new_requests(pages: DataFrame, site: Site = RENTAL_SITE, remember_for: timed
     return timed.dropDuplicatesWithinWatermark(request).select(*columns)
 
 
-def fetch_health(pages: DataFrame, duration: str = "30 minutes", slide: str = "10 minutes") -> DataFrame:
-    """Fetches by outcome, and the bytes received, in sliding windows of ``fetched_at``."""
-    sized = pages.select("fetched_at", "http_status", F.octet_length("html").alias("n_bytes"))
+def fetch_sizes(pages: DataFrame) -> DataFrame:
+    """Each fetch with the ``n_bytes`` of its body in place of the body."""
+    return pages.select("page_id", "fetched_at", "http_status", F.octet_length("html").alias("n_bytes"))
+
+
+def fetch_health(sized: DataFrame, duration: str = "30 minutes", slide: str = "10 minutes") -> DataFrame:
+    """The ``fetch_sizes`` by outcome, and the bytes received, in sliding windows of ``fetched_at``."""
     measures = {
         "n_fetches": "count(*)",
         "n_ok": f"count_if({FETCH_SUCCEEDED})",
@@ -44,16 +48,23 @@ def fetch_health(pages: DataFrame, duration: str = "30 minutes", slide: str = "1
     return counted.selectExpr("window.start AS window_start", *measures)
 
 
+def without_detail_bodies(pages: DataFrame, site: Site = RENTAL_SITE) -> DataFrame:
+    """The successful fetches, of which only the index pages keep their ``html``."""
+    return pages.where(FETCH_SUCCEEDED).withColumn("html", F.when(index_page_digits(site).isNotNull(), F.col("html")))
+
+
 def request_waits(
     pages: DataFrame,
     site: Site = RENTAL_SITE,
     max_wait: timedelta = timedelta(minutes=30),
     max_lateness: timedelta | None = None,
+    n_salts: int = 8,
 ) -> DataFrame:
     """Each link with every successful fetch of its URL up to ``max_wait`` later.
 
     Either may arrive first. The join key includes a period of time, so a link meets only the fetches of its
-    own period and the next, and a URL that is linked all day long is spread over many tasks.
+    own period and the next. Within a period, a URL's links are spread over ``n_salts`` keys, each of which gets
+    a copy of the narrow fetch rows. That number must stay the same for as long as the saved progress is used.
     """
     period = period_end("fetched_at", max_wait)
     next_period = F.timestamp_seconds(F.unix_seconds(period) + int(max_wait.total_seconds()))
@@ -61,14 +72,17 @@ def request_waits(
         allowed_links(pages, site)
         .withColumn("period", F.explode(F.array(period, next_period)))
         .selectExpr("url_key", "period", "page_id AS link_page_id", "pos", "fetched_at AS found_at")
+        .withColumn("salt", F.pmod(F.xxhash64("link_page_id", "pos"), F.lit(n_salts)))
     )
     fetches = (
         with_url_key(pages.where(FETCH_SUCCEEDED), "url")
         .withColumn("period", period)
         .selectExpr("url_key", "period", "page_id AS fetch_page_id", "fetched_at")
+        .withColumn("salt", F.expr(f"explode(sequence(0L, {n_salts - 1}))"))
     )
     links, fetches = (expiring(side, "period", 2 * max_wait, max_lateness) for side in (links, fetches))
     found_at, fetched_at = F.col("found_at"), F.col("fetched_at")
-    matches = links.join(fetches, ["url_key", "period"]).where(fetched_at.between(found_at, found_at + max_wait))
+    is_in_time = fetched_at.between(found_at, found_at + max_wait)
+    matches = links.join(fetches, ["url_key", "period", "salt"]).where(is_in_time)
     wait = seconds_between(found_at, fetched_at).alias("wait_seconds")
     return matches.select("link_page_id", "pos", "fetch_page_id", "url_key", wait)

@@ -14,6 +14,7 @@ from leasemill.plans.warehouse.tables import mentioned_amenities
 from leasemill.streaming.state import drop_nearby_repeats, expiring, period_end
 
 MAX_ABSENCE = timedelta(days=14)
+OFFER_FIELDS = ("posting_id", *DISTRICT, "rental_price", "room_area")
 
 
 def _distinct_rows(stream: DataFrame, period: timedelta, max_lateness: timedelta | None) -> DataFrame:

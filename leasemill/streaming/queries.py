@@ -1,127 +1,196 @@
-"""Entry points that run each streaming job over a stored table and return what it has written at the end.
+"""Entry points that run each streaming job and return what it has written at the end.
 
-The table arrives in several deliveries, with a stop and a restart of the job between them. Unless a job
-needs arrival order, rows are dealt to deliveries by hash, so that most of them arrive late. Given the
-``target`` of an earlier run, a job carries on from there and treats the table's rows as further arrivals.
+``intake`` names an inbox to watch. By default the stored table is replayed instead, in several deliveries with
+a stop and a restart of the job between them. Given the ``target`` of an earlier run, a job carries on where that
+one stopped. ``max_lateness`` bounds a job's state by dropping rows that arrive later still.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
 
-from leasemill.operators.ordering import consecutive_batches
+from leasemill.plans.crawl.site import FETCH_SUCCEEDED, detail_pages, index_fetches
 from leasemill.plans.market.posts import rents_per_m2
 from leasemill.plans.market.rents import district_benchmarks
 from leasemill.plans.store.listings import listing_store
+from leasemill.plans.warehouse.loading import DatabaseCopy, read_tagged_posts
 from leasemill.plans.warehouse.refresh import post_overview
+from leasemill.presets import RENTAL_SITE, Site
+from leasemill.schemas import LISTING_FIELDS
+from leasemill.sources.database import Database, given_or_in_process
 from leasemill.sources.store import KeyedStore
-from leasemill.sources.tables import read_loaded, read_table
-from leasemill.sources.versions import publish_table, read_published
-from leasemill.sources.workspace import output_folder
+from leasemill.sources.tables import read_loaded
+from leasemill.sources.versions import publish_table
+from leasemill.sources.workspace import materialize, output_folder
 from leasemill.streaming import crawl, market, prices, stores
-from leasemill.streaming.runner import Schedule, replay
-
-DELIVERIES = 3
+from leasemill.streaming.runner import REPLAY, Arrivals, Intake
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
-def _any_order(table: DataFrame) -> Column:
-    return F.pmod(F.xxhash64(table.columns[0]), F.lit(DELIVERIES))
+def _records(
+    spark: SparkSession, data_dir: str, target: str | None, intake: Intake, *fields: str, in_order: bool = False
+) -> Arrivals:
+    def needed(records: DataFrame) -> DataFrame:
+        return records.select("ingest_seq", *fields)
+
+    return Arrivals(spark, data_dir, "raw_listings", target or output_folder(spark, "stream"), intake, needed, in_order)
 
 
-def _appended(table: DataFrame, transform: Transform, folder: str) -> DataFrame:
-    """Stream the table through ``transform`` into an append-only table, and read that back."""
-    rows = f"{folder}/rows"
-    replay(table, _any_order(table), folder, lambda stream, schedule: schedule.append_to(transform(stream), rows))
-    return table.sparkSession.read.schema(transform(table).schema).parquet(rows)
+def _pages(spark: SparkSession, data_dir: str, target: str | None, intake: Intake, needed: Transform) -> Arrivals:
+    return Arrivals(spark, data_dir, "site_pages", target or output_folder(spark, "stream"), intake, needed)
 
 
-def _aggregated(table: DataFrame, aggregate: Transform, keys: Sequence[str], folder: str) -> DataFrame:
-    """Stream the table through ``aggregate`` into a store with one row per group, and read that back."""
-    schema = aggregate(table).schema
-    store = KeyedStore(table.sparkSession, f"{folder}/store", schema, keys)
+def _appended(arrivals: Arrivals, transform: Transform) -> DataFrame:
+    """Stream the arrivals through ``transform`` into an append-only table, and read that back."""
+    rows = f"{arrivals.folder}/rows"
+    arrivals.feed(lambda stream, schedule: schedule.append_to(transform(stream), rows))
+    return arrivals.spark.read.schema(transform(arrivals.no_rows()).schema).parquet(rows)
 
-    def start(stream: DataFrame, schedule: Schedule) -> StreamingQuery:
-        return stores.stream_aggregates(aggregate(stream), schedule, store)
 
-    replay(table, _any_order(table), folder, start)
+def _aggregated(arrivals: Arrivals, aggregate: Transform, keys: Sequence[str]) -> DataFrame:
+    """Stream the arrivals through ``aggregate`` into a store with one row per group, and read that back."""
+    schema = aggregate(arrivals.no_rows()).schema
+    store = KeyedStore(arrivals.spark, f"{arrivals.folder}/store", schema, keys)
+    arrivals.feed(lambda stream, schedule: stores.stream_aggregates(aggregate(stream), schedule, store))
     return store.read().select(*schema.names)
 
 
-def stream_listing_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_listing_upsert(
+    spark: SparkSession, data_dir: str, target: str | None = None, intake: Intake = REPLAY
+) -> DataFrame:
     """Keep each posting's latest record in the listing store while records arrive."""
-    raw, folder = read_table(spark, data_dir, "raw_listings", spread=True), target or output_folder(spark, "upsert")
-    store = listing_store(spark, f"{folder}/store")
-    replay(raw, _any_order(raw), folder, partial(stores.stream_upsert, store=store))
+    records = _records(spark, data_dir, target, intake, *LISTING_FIELDS)
+    store = listing_store(spark, f"{records.folder}/store")
+    records.feed(partial(stores.stream_upsert, store=store))
     return store.read()
 
 
-def stream_pages_to_store(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_pages_to_store(
+    spark: SparkSession, data_dir: str, target: str | None = None, intake: Intake = REPLAY, site: Site = RENTAL_SITE
+) -> DataFrame:
     """Keep the listing store current from detail pages as they arrive."""
-    pages, folder = read_table(spark, data_dir, "site_pages", spread=True), target or output_folder(spark, "pages")
-    store = listing_store(spark, f"{folder}/store")
-    replay(pages, _any_order(pages), folder, partial(stores.stream_extract, store=store))
+    pages = _pages(spark, data_dir, target, intake, partial(detail_pages, site=site))
+    store = listing_store(spark, f"{pages.folder}/store")
+    pages.feed(partial(stores.stream_extract, store=store, site=site))
     return store.read()
 
 
-def stream_warehouse_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Republish the four warehouse tables after every batch, and return an overview of the final posts."""
-    raw, folder = read_table(spark, data_dir, "raw_listings", spread=True), target or output_folder(spark, "refresh")
-    store, warehouse = listing_store(spark, f"{folder}/store"), f"{folder}/warehouse"
-    replay(raw, _any_order(raw), folder, partial(stores.stream_refresh, store=store, warehouse_folder=warehouse))
-    return post_overview(read_published(spark, warehouse))
-
-
-def stream_link_dedup(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_warehouse_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    intake: Intake = REPLAY,
+    database: Database | None = None,
+) -> DataFrame:
+    """Keep the four warehouse tables current while records arrive, and return an overview of the final posts.
+
+    With ``database``, every new version of the tables is also loaded there.
+    """
+    records = _records(spark, data_dir, target, intake, *LISTING_FIELDS)
+    warehouse = stores.LiveWarehouse(spark, records.folder, database and DatabaseCopy(database))
+    warehouse.resume()
+    records.feed(partial(stores.stream_refresh, warehouse=warehouse))
+    return post_overview(warehouse.read())
+
+
+def stream_site_to_database(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    intake: Intake = REPLAY,
+    database: Database | None = None,
+    site: Site = RENTAL_SITE,
+) -> DataFrame:
+    """Keep the four tables in a database current while pages arrive, and return its posts with their amenities.
+
+    Without ``database``, a throw-away one inside this process is used, which only a local session can reach.
+    """
+    pages = _pages(spark, data_dir, target, intake, lambda fetches: fetches.where(FETCH_SUCCEEDED))
+    with given_or_in_process(spark, database) as destination:
+        warehouse = stores.LiveWarehouse(spark, pages.folder, DatabaseCopy(destination))
+        warehouse.resume()
+        pages.feed(partial(stores.stream_crawl, warehouse=warehouse, folder=f"{pages.folder}/crawl", site=site))
+        return materialize(read_tagged_posts(destination, like=warehouse.read()))
+
+
+def stream_link_dedup(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    intake: Intake = REPLAY,
+    site: Site = RENTAL_SITE,
+    remember_for: timedelta | None = None,
+) -> DataFrame:
     """Fill a request queue from arriving index pages, with each URL once per crawl."""
-    pages = read_table(spark, data_dir, "site_pages", spread=True)
-    return _appended(pages, crawl.new_requests, target or output_folder(spark, "requests"))
+    pages = _pages(spark, data_dir, target, intake, partial(index_fetches, site=site))
+    return _appended(pages, partial(crawl.new_requests, site=site, remember_for=remember_for))
 
 
-def stream_fetch_health(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_fetch_health(
+    spark: SparkSession, data_dir: str, target: str | None = None, intake: Intake = REPLAY
+) -> DataFrame:
     """Count a crawl's successes, errors and bytes in half-hour windows that slide by ten minutes."""
-    pages = read_table(spark, data_dir, "site_pages")
-    return _aggregated(pages, crawl.fetch_health, ["window_start"], target or output_folder(spark, "health"))
+    return _aggregated(_pages(spark, data_dir, target, intake, crawl.fetch_sizes), crawl.fetch_health, ["window_start"])
 
 
-def stream_link_fetch_match(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_link_fetch_match(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    intake: Intake = REPLAY,
+    site: Site = RENTAL_SITE,
+    max_lateness: timedelta | None = None,
+) -> DataFrame:
     """Match discovered links with the fetches that follow them, to measure how long requests wait."""
-    pages = read_table(spark, data_dir, "site_pages", spread=True)
-    return _appended(pages, crawl.request_waits, target or output_folder(spark, "waits"))
+    pages = _pages(spark, data_dir, target, intake, partial(crawl.without_detail_bodies, site=site))
+    return _appended(pages, partial(crawl.request_waits, site=site, max_lateness=max_lateness))
 
 
-def stream_amenity_daily_counts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_amenity_daily_counts(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    intake: Intake = REPLAY,
+    max_lateness: timedelta | None = None,
+) -> DataFrame:
     """Tag arriving records, and count the distinct postings that offer each amenity each day."""
-    raw, folder = read_table(spark, data_dir, "raw_listings", spread=True), target or output_folder(spark, "amenities")
-    return _aggregated(raw, market.daily_amenity_counts, ["scrape_date", "amenity_name"], folder)
-
-
-def stream_listing_spells(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    records = _records(spark, data_dir, target, intake, "posting_id", "scraped_at", "description")
+    counts = partial(market.daily_amenity_counts, max_lateness=max_lateness)
+    return _aggregated(records, counts, ["scrape_date", "amenity_name"])
+
+
+def stream_listing_spells(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    intake: Intake = REPLAY,
+    max_lateness: timedelta | None = None,
+) -> DataFrame:
     """Track the spells for which postings stay on the market, each ended by an absence of over two weeks."""
-    raw = read_table(spark, data_dir, "raw_listings").select("ingest_seq", "posting_id", "scraped_at")
-    folder = target or output_folder(spark, "spells")
-    return market.spells(_aggregated(raw, market.sighting_periods, ["posting_id", "period"], folder))
+    records = _records(spark, data_dir, target, intake, "posting_id", "scraped_at")
+    periods = partial(market.sighting_periods, max_lateness=max_lateness)
+    return market.spells(_aggregated(records, periods, ["posting_id", "period"]))
 
 
-def stream_price_changes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_price_changes(
+    spark: SparkSession, data_dir: str, target: str | None = None, intake: Intake = REPLAY
+) -> DataFrame:
     """Raise an alert for every record that changes its posting's rent, ignoring stale deliveries."""
-    raw = read_table(spark, data_dir, "raw_listings").select("ingest_seq", "posting_id", "scraped_at", "rental_price")
-    folder = target or output_folder(spark, "prices")
-    batches = consecutive_batches(raw, "ingest_seq", DELIVERIES)
-    in_arrival_order = F.coalesce(*[F.when(in_batch, number) for number, in_batch in enumerate(batches)])
-    replay(raw, in_arrival_order, folder, partial(prices.stream_price_alerts, folder=folder))
-    return prices.read_price_alerts(spark, folder)
+    records = _records(spark, data_dir, target, intake, "posting_id", "scraped_at", "rental_price", in_order=True)
+    records.feed(partial(prices.stream_price_alerts, folder=records.folder))
+    return prices.read_price_alerts(spark, records.folder)
 
 
-def stream_below_market_alerts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_below_market_alerts(
+    spark: SparkSession, data_dir: str, target: str | None = None, intake: Intake = REPLAY
+) -> DataFrame:
     """Flag arriving listings that ask less than half of their district's median rent per square metre."""
-    raw, folder = read_table(spark, data_dir, "raw_listings"), target or output_folder(spark, "bargains")
+    records = _records(spark, data_dir, target, intake, *market.OFFER_FIELDS)
     medians = district_benchmarks(rents_per_m2(*read_loaded(spark, data_dir, "post", "house")))
-    benchmarks = publish_table(medians, "benchmarks", f"{folder}/benchmarks")
-    return _appended(raw, partial(market.bargains, benchmarks=benchmarks), folder)
+    benchmarks = publish_table(medians, "benchmarks", f"{records.folder}/benchmarks")
+    return _appended(records, partial(market.bargains, benchmarks=benchmarks))

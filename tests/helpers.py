@@ -19,6 +19,8 @@ from leasemill.sources.tables import literal_table
 
 def data_dir(scale: str) -> str:
     """The folder of sample tables at that scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds the sample data folders, such as sf0.001")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 

@@ -6,8 +6,9 @@ import pytest
 
 from leasemill import cli
 from leasemill.catalog import JOBS
-from tests.helpers import assert_rows
-from tests.odd_tables import detail_html, write_tables
+from leasemill.schemas import RAW_LISTING
+from tests.helpers import assert_rows, table
+from tests.odd_tables import START, detail_html, write_tables
 
 
 def test_help_describes_every_job(capsys):
@@ -27,3 +28,12 @@ def test_crawling_another_site(spark, tmp_path, monkeypatch):
     options = f"--site {tmp_path}/site.json --start-page 3 --target {tmp_path}/store --output {tmp_path}/result"
     cli.main(["crawl_to_listing_store", write_tables(tmp_path / "in", site_pages=pages), *options.split()])
     assert_rows(spark.read.parquet(f"{tmp_path}/result").select("posting_id", "last_seq"), [("9", 2)])
+
+
+def test_watching_an_inbox(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda _: spark)
+    visits = [{"ingest_seq": 1, "posting_id": "7", "scraped_at": START}]
+    table(spark, RAW_LISTING, visits).write.parquet(f"{tmp_path}/in")
+    options = f"--inbox {tmp_path}/in --state-partitions 1 --max-lateness 2 --output {tmp_path}/result"
+    cli.main(["stream_listing_spells", ".", *options.split()])
+    assert_rows(spark.read.parquet(f"{tmp_path}/result"), [("7", START, START, 1)])

@@ -6,11 +6,13 @@ from itertools import pairwise
 
 import pytest
 
+from leasemill.expected_sql import expected_sql
 from leasemill.plans.crawl import queries
 from leasemill.plans.crawl.site import listings_from_pages
 from leasemill.plans.estimates.queries import approx_unseen_links
 from leasemill.plans.warehouse.queries import site_to_warehouse
 from leasemill.schemas import LISTING_FIELDS, SITE_PAGE
+from leasemill.sources.database import in_process_database
 from leasemill.streaming import queries as streams
 from tests.brute_force import StoredSite, Tree, is_allowed, key_of, store_rows
 from tests.helpers import assert_matches_sql, assert_rows, data_dir, duck, table
@@ -146,7 +148,10 @@ def test_site_to_warehouse_and_resuming_from_its_store(spark, site, empty_dir, t
     records = [{**page["record"], "ingest_seq": page["page_id"]} for page in site.linked_pages()]
     scraped, target = write_tables(tmp_path / "scraped", raw_listings=records), str(tmp_path / "target")
     assert assert_matches_sql(site_to_warehouse(spark, site.folder, target), "post_overview", scraped)
-    assert assert_matches_sql(site_to_warehouse(spark, empty_dir, target, resume=True), "post_overview", scraped)
+    with in_process_database(spark) as database:
+        resumed = site_to_warehouse(spark, empty_dir, target, resume=True, database=database)
+        assert assert_matches_sql(resumed, "post_overview", scraped)
+        assert assert_matches_sql(database.read(spark, "house", "house_id"), "house_dimension", scraped)
 
 
 def test_link_screening_misses_no_seen_url_and_passes_few_others(spark, site):
@@ -164,6 +169,14 @@ def test_streamed_pages_give_the_store(spark, site):
     assert assert_rows(streams.stream_pages_to_store(spark, site.folder), store_rows(site.details))
 
 
+def test_streamed_pages_give_the_warehouse_in_the_database(spark, site, tmp_path):
+    records = [{**page["record"], "ingest_seq": page["page_id"]} for page in site.linked_pages()]
+    scraped, posts = write_tables(tmp_path, raw_listings=records), streams.stream_site_to_database(spark, site.folder)
+    assert assert_matches_sql(posts.drop("amenity_ids"), "post_wide_table", scraped)
+    tags = duck(scraped, f"SELECT post_id, amenity_ids FROM ({expected_sql('post_overview')})")
+    assert_rows(posts.select("post_id", "amenity_ids"), tags.fetchall())
+
+
 def test_streamed_queue_has_one_real_link_per_crawl_and_url(spark, site):
     links = {(link.page["crawl_no"], link.key, link.target, link.page["page_id"]) for link in site.allowed}
     queue = [tuple(request) for request in streams.stream_link_dedup(spark, site.folder).collect()]

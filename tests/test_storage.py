@@ -2,18 +2,18 @@
 
 from datetime import date, datetime
 from pathlib import Path
-from types import SimpleNamespace
 from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
 
+from leasemill.plans.crawl.queries import page_link_depth, page_link_rank
 from leasemill.plans.store.queries import listing_feed_export
 from leasemill.schemas import AMENITY, LONG, TEXT, schema_of
 from leasemill.sources.store import KeyedStore
 from leasemill.sources.tables import create_tables
 from leasemill.sources.versions import publish_tables, read_published
-from leasemill.sources.workspace import materialize, scratch_scope, shared_folder
+from leasemill.sources.workspace import materialize, materialize_steps, scratch_scope, shared_folder
 from tests.helpers import assert_rows, table
 from tests.odd_tables import write_tables
 
@@ -68,7 +68,7 @@ def test_a_store_removes_only_superseded_versions_that_it_wrote_itself(spark, tm
     KeyedStore(spark, str(tmp_path), RECORD, ["id"]).upsert(records(spark, (0, "7", "a")), "seq")
     store = KeyedStore(spark, str(tmp_path), RECORD, ["id"])
     for seq in range(1, 5):
-        store.upsert(records(spark, (seq, "7", "a")), "seq", compact=True)
+        store.replace(store.read().withColumn("last_seq", F.lit(seq).cast("long")))
     assert sorted(int(folder.name[:10]) for folder in tmp_path.iterdir()) == [1, 4, 5]
 
 
@@ -113,7 +113,26 @@ def test_scratch_lies_in_the_shared_folder_and_ends_with_its_scope(spark):
     assert outer.count() == 3
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+def test_without_a_shared_folder_scratch_lies_on_the_file_system_of_the_warehouse(spark, monkeypatch):
+    chosen = [None]
+    monkeypatch.setattr("leasemill.sources.workspace.SHARED_FOLDER_SETTING", "spark.never.set")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: chosen[-1])
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", chosen.append)
+    assert shared_folder(spark).startswith(spark.conf.get("spark.sql.warehouse.dir"))
+
+
+def test_steps_leave_only_their_outcome(spark):
+    scratch = Path(urlsplit(materialize(spark.range(1)).inputFiles()[0]).path).parents[1]
+    before = set(scratch.iterdir())
+    outcome = materialize_steps(spark, lambda: materialize(materialize(spark.range(3)).where("id > 0")))
+    assert len(set(scratch.iterdir()) - before) == 1
+    assert outcome.count() == 2
+
+
+@pytest.mark.parametrize("job", [page_link_depth, page_link_rank])
+def test_graph_jobs_leave_only_their_result(spark, odd_dir, job):
+    shared = Path(urlsplit(shared_folder(spark)).path)
+    before = {file.parent for file in shared.rglob("part-*")}
+    result = job(spark, odd_dir)
+    assert len({file.parent for file in shared.rglob("part-*")} - before) == 1
+    assert result.count() > 0

@@ -7,9 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from leasemill.operators.extraction import extract_records
-from leasemill.plans.crawl import link_graph, reports
+from leasemill.plans.crawl import link_graph, reports, robots
 from leasemill.plans.crawl.site import crawl_into_store, detail_pages, index_links, listing_records
-from leasemill.presets import RENTAL_SITE, Site
+from leasemill.presets import CRAWLER_AGENT, RENTAL_SITE, ROBOTS_FILES, Site
 from leasemill.sources.tables import read_table
 from leasemill.sources.versions import publish_table
 from leasemill.sources.workspace import output_folder
@@ -75,6 +75,13 @@ def distinct_detail_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.distinct_requests(_pages_to_parse(spark, data_dir))
 
 
+def robots_link_verdicts(
+    spark: SparkSession, data_dir: str, agent: str = CRAWLER_AGENT, robots_files: Mapping[str, str] = ROBOTS_FILES
+) -> DataFrame:
+    """Show which listing links each site's robots.txt lets the crawler fetch, and by which rule."""
+    return robots.robots_verdicts(reports.distinct_requests(_pages_to_parse(spark, data_dir)), agent, robots_files)
+
+
 def unfetched_detail_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the linked pages that no crawl has ever fetched, which is what the store is missing."""
     return reports.never_fetched(_pages_to_parse(spark, data_dir))

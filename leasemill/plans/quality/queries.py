@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leasemill.plans.quality import audits, constraints
+from leasemill.plans.quality import audits, constraints, wording
 from leasemill.plans.store.listings import stored_listings
 from leasemill.sources.tables import LOADED_TABLES, read_loaded_warehouse, read_table
 from leasemill.sources.versions import publish_table
@@ -67,9 +67,9 @@ def tag_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def negated_amenity_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the tags that are wrong because the description only says that the amenity is absent."""
-    return audits.negated_tags(stored_listings(read_table(spark, data_dir, "raw_listings")))
+    return wording.negated_tags(stored_listings(read_table(spark, data_dir, "raw_listings")))
 
 
 def place_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map stray spellings of place names, which split houses and reports, to the usual spelling."""
-    return audits.place_spellings(read_table(spark, data_dir, "raw_listings"))
+    return wording.place_spellings(read_table(spark, data_dir, "raw_listings"))

@@ -18,6 +18,20 @@ class Site:
     list_selectors: Mapping[str, str]
 
 
+@dataclass(frozen=True)
+class NegationWords:
+    """How a language denies things: one of the ``words``, any ``verbs``, and things joined by ``conjunctions``.
+
+    A word is no negation after one of the ``compound_starts``, and a list ends at any of the ``statement_starts``.
+    """
+
+    words: tuple[str, ...]
+    compound_starts: tuple[str, ...]
+    verbs: tuple[str, ...]
+    conjunctions: tuple[str, ...]
+    statement_starts: tuple[str, ...]
+
+
 # The blocks of a detail page that hold the listing fields.
 _BODY = "//div[@class='dv-main-left']"
 _AD_DETAILS = f"{_BODY}/div[7]/div[2]"
@@ -49,6 +63,13 @@ RENTAL_SITE = Site(
     list_selectors={"description": f"{_BODY}/div[3]/div[2]/text()"},
 )
 
+# The name under which the crawler fetches, and the robots.txt of each of the site's origins.
+CRAWLER_AGENT = "listingbot"
+ROBOTS_FILES = {
+    "https://rent.example": "User-agent: *\nDisallow: /*?\nAllow: /p/*src=list$\nDisallow: /tim/\n",
+    "https://m.rent.example": "User-agent: *\nDisallow: /\nUser-agent: ListingBot\nDisallow: /*?\n",
+}
+
 # The key under which the document collection keeps each listing field.
 DOCUMENT_KEYS = {
     "posting_id": "Posting_id",
@@ -79,8 +100,18 @@ PLACE_TERMS = {
 # Vietnamese function words that tagging skips.
 STOP_WORDS = tuple("và của là có trong với cho các về tại những một cái đã đến đi".split())
 
-# "Not" and "not yet".
-NEGATIONS = ("không", "chưa")
+NEGATION = NegationWords(
+    # "Not" and "not yet".
+    words=("không", "ko", "chưa"),
+    # "Hàng không" is aviation.
+    compound_starts=("hàng",),
+    # "Have", "include", "come with", "install", "equip", "ready", "be allowed to", "be" and "be at".
+    verbs=("có", "bao gồm", "gồm", "kèm", "lắp", "trang bị", "sẵn", "được", "phải", "ở"),
+    # "And" and "or".
+    conjunctions=("và", "lẫn", "hay", "hoặc"),
+    # "But", "only", "near", "negotiate" and "prefer".
+    statement_starts=("nhưng", "chỉ", "gần", "thương lượng", "ưu tiên"),
+)
 
 # The amenity keywords, by category.
 AMENITY_KEYWORDS = {

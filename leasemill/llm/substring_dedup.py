@@ -1,7 +1,7 @@
 """Cutting out of documents the passages that occur earlier in the corpus.
 
 Paragraphs, which are the lines of a text, are compared by MinHash banding. Those that collide are verified by
-exact Jaccard similarity and clustered into components, and each component keeps only its first paragraph.
+exact Jaccard similarity and clustered into components, and each component stays only in its first document.
 
 A passage pasted into the middle of different paragraphs leaves them dissimilar, so banding alone cannot find
 it. Every run of ``passage_words`` words is therefore also treated as a paragraph with a single MinHash: the
@@ -27,7 +27,7 @@ from leasemill.llm.linking import similarity_classes
 from leasemill.llm.minhash import Bands
 from leasemill.llm.tables import document_key, spare_names
 from leasemill.llm.words import mix, offsets_of, run_hashes, run_starts, split_words
-from leasemill.sources.workspace import materialize_steps
+from leasemill.sources.workspace import materialize_steps, never_broadcast
 
 # 14 bands of 4 hashes.
 PARAGRAPH_BANDS = Bands(threshold=0.8, shingle_words=5, max_hashes=64, miss_rate=1e-3)
@@ -38,12 +38,17 @@ _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
 
 def remove_repeated_passages(
-    documents: DataFrame, bands: Bands = PARAGRAPH_BANDS, min_words: int = 30, passage_words: int = 50
+    documents: DataFrame,
+    bands: Bands = PARAGRAPH_BANDS,
+    min_words: int = 30,
+    passage_words: int = 50,
+    within_documents: bool = False,
 ) -> DataFrame:
     """The documents with repeats cut from ``text``, and the ``removed_spans`` in code points of the old text.
 
     Nothing shorter than ``min_words`` is cut, so stock phrases stay. A passage of ``passage_words`` or more
-    that a smaller ``doc_id`` also has, A to Z in any case, always loses all but a rest at either end.
+    that a smaller ``doc_id`` also has, A to Z in any case, always loses all but a rest at either end. A paragraph
+    that only its own document repeats, such as a refrain, stays unless ``within_documents`` is set.
 
     Every row is returned. Null and empty texts stay as they are, and long ones are read whole. Rows that are
     equal in id and text count as one document and get the same result. Rows without an id rank last; between
@@ -55,7 +60,7 @@ def remove_repeated_passages(
 
     def list_cuts() -> DataFrame:
         keyed = documents.select(document_key().alias("document"), "text")
-        lines = _repeated_paragraphs(keyed, bands, min_words)
+        lines = _repeated_paragraphs(keyed, bands, min_words, within_documents)
         cuts = lines.unionByName(_repeated_excerpts(keyed, min_words, passage_words), allowMissingColumns=True)
         return cuts.groupBy("document").agg(F.collect_set("line"), F.collect_set("bytes"))
 
@@ -64,7 +69,7 @@ def remove_repeated_passages(
     cut = F.arrow_udf(_cut_texts, "text binary, spans array<struct<start: long, end: long>>")
     return (
         documents.withColumn(key, document_key())
-        .join(cuts, key, "left")
+        .join(never_broadcast(cuts), key, "left")
         .withColumn(result, kept_in_place(cut(F.when(F.col(lines).isNotNull(), F.col("text")), lines, excerpts)))
         .withColumn("text", F.coalesce(F.col(f"{result}.text").cast("string"), "text"))
         .withColumn("removed_spans", F.col(f"{result}.spans"))
@@ -72,8 +77,8 @@ def remove_repeated_passages(
     )
 
 
-def _repeated_paragraphs(keyed: DataFrame, bands: Bands, min_words: int) -> DataFrame:
-    """``document`` and ``line`` of each paragraph that is not the first of its component."""
+def _repeated_paragraphs(keyed: DataFrame, bands: Bands, min_words: int, within_documents: bool) -> DataFrame:
+    """``document`` and ``line`` of each paragraph that comes after the first, or its document, of its component."""
     paragraphs = (
         keyed.select("document", F.posexplode(F.split("text", "\n")).alias("line", "text"))
         .where(F.col("text").rlike(rf"\A(?:\s*+\S++){{{min_words}}}+"))
@@ -83,7 +88,8 @@ def _repeated_paragraphs(keyed: DataFrame, bands: Bands, min_words: int) -> Data
             "text",
         )
     )
-    return similarity_classes(paragraphs, bands).where("unit <> first").select("unit.*")
+    is_later = "unit <> first" if within_documents else "unit.document <> first.document"
+    return similarity_classes(paragraphs, bands).where(is_later).select("unit.*")
 
 
 def _repeated_excerpts(keyed: DataFrame, n_words: int, passage_words: int) -> DataFrame:

@@ -43,11 +43,16 @@ def results(spark):
 
 def test_planted_paragraphs(results):
     by_id = {row.doc_id: row for row in results}
-    expected = [PLANTED[0], "é😀\nend", PLANTED[2], "", f"{prose(4, 40)}\nbetween\n", *PLANTED[5:8]]
+    expected = [PLANTED[0], "é😀\nend", PLANTED[2], "", *PLANTED[4:8]]
     assert [by_id[1000 + at].text for at in range(8)] == expected
     assert by_id[1001].removed_spans == [(3, 4 + len(REWORDED))]
 
 
+def test_repeats_within_a_document_go_on_request(spark):
+    cut = remove_repeated_passages(documents(spark, as_rows(PLANTED[4:5])), within_documents=True)
+    assert_rows(cut.select("text"), [(f"{prose(4, 40)}\nbetween\n",)])
+
+
 def test_spans_are_what_was_cut(results):
     for row in (row for row in results if row.before is not None):
         edges = [0, *[edge for span in row.removed_spans for edge in span], len(row.before)]
@@ -72,7 +77,8 @@ def test_cuts_agree_with_comparing_all_paragraphs(results):
                 paragraphs.append((row, start, line))
             start += len(line) + 1
     components = components_by_all_pairs([line for *_, line in paragraphs], "0.8")
-    repeats = [paragraph for at, paragraph in enumerate(paragraphs) if at > min(components[at])]
+    owners = [row.doc_id for row, *_ in paragraphs]
+    repeats = [paragraph for at, paragraph in enumerate(paragraphs) if owners[at] > owners[min(components[at])]]
     assert len(repeats) > 50
     for row, start, line in repeats:
         assert any(span.start <= start and start + len(line) <= span.end for span in row.removed_spans)

@@ -19,18 +19,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leasemill.llm.batches import map_texts
+from leasemill.llm.frequencies import commonest_first
 from leasemill.llm.minhash import Scheme
 from leasemill.llm.tiles import verified_links
 from leasemill.llm.words import shingle_sets
 from leasemill.operators.graph import connected_components
-from leasemill.sources.workspace import discard, materialize, materialize_counted, materialize_steps, never_broadcast
+from leasemill.sources.workspace import materialize, materialize_counted, materialize_steps, never_broadcast
 
 # A block holds about this many texts, or fewer if they have more than the usual number of shingles.
-BLOCK_TEXTS = 512
+BLOCK_TEXTS = 256
 
 _USUAL_SHINGLES = 512
 _FEWEST_BLOCK_TEXTS = 4
-_BUCKETS_PER_BLOCK = 8
+_BUCKETS_PER_BLOCK = 4
 _FINEST_SIZE_CLASSES = 1_000
 
 
@@ -87,15 +88,15 @@ def _groups(nodes: DataFrame, scheme: Scheme, crowd_size: int) -> DataFrame:
     reach = f"{_reach('size', scheme)} AS reach"
     entries = _with_leaders(nodes.selectExpr("node", "size", "centrality", reach, "explode(keys) AS key"))
     unless_crowded = F.when(F.col("n_nodes") <= crowd_size, F.col("leader"))
-    groups, n_in_crowds = materialize_counted(
-        _once_per_leader(entries.withColumn("leader", unless_crowded)), "count_if(leader IS NULL)"
+    groups, n_crowd_shingles = materialize_counted(
+        _once_per_leader(entries.withColumn("leader", unless_crowded)), "sum(if(leader IS NULL, size, 0))"
     )
-    if not n_in_crowds:
+    if not n_crowd_shingles:
         return groups
 
     def regroup() -> DataFrame:
         crowd = nodes.join(never_broadcast(groups.where("leader IS NULL")), "node", "left_semi")
-        parted = _with_leaders(_rarest_shingles(crowd, scheme)).select(groups.columns)
+        parted = _with_leaders(_rarest_shingles(crowd, scheme, n_crowd_shingles)).select(groups.columns)
         return _once_per_leader(groups.where("leader IS NOT NULL").union(parted))
 
     return materialize_steps(nodes.sparkSession, regroup)
@@ -118,7 +119,7 @@ def _once_per_leader(entries: DataFrame) -> DataFrame:
     return entries.groupBy("leader", "node", "size").agg(F.max("reach").alias("reach"))
 
 
-def _rarest_shingles(crowd: DataFrame, scheme: Scheme) -> DataFrame:
+def _rarest_shingles(crowd: DataFrame, scheme: Scheme, n_shingles: int) -> DataFrame:
     """An entry for each shingle that can be the rarest which its node shares with a similar one.
 
     If it is, the two share at most that shingle and the commoner ones, which limits the entry's ``reach``
@@ -128,19 +129,18 @@ def _rarest_shingles(crowd: DataFrame, scheme: Scheme) -> DataFrame:
     def list_shingles(texts: list[bytes]) -> pa.Array:
         return shingle_sets(texts, scheme.shingle_words).to_arrow().view(pa.list_(pa.int64()))
 
-    hashes = map_texts("text", list_shingles, "array<long>")
-    sets = materialize(crowd.select("node", "size", "centrality", hashes.alias("shingles")))
-    shingles = sets.selectExpr("node", "explode(shingles) AS key")
-    counts = materialize(shingles.groupBy("key").count().where("count > 1"))
-    n_commoner = "row_number() OVER (PARTITION BY node ORDER BY count DESC, key)"
-    entries = materialize(
-        shingles.join(never_broadcast(counts), "key")
-        .join(never_broadcast(sets.drop("shingles")), "node")
-        .selectExpr("node", "size", "centrality", f"{_reach(n_commoner, scheme)} AS reach", "key")
-        .where(f"reach >= {_least_partner(scheme)}")
+    sets = crowd.select("node", "size", "centrality", map_texts("text", list_shingles, "array<long>").alias("shingles"))
+    least = _least_partner(scheme)
+    rarest = materialize(
+        commonest_first(sets, "node", "shingles", n_shingles).selectExpr(
+            "node", "size", "centrality", f"slice(shingles, {least}, size) AS shingles"
+        )
+    )
+    return (
+        rarest.selectExpr("*", "posexplode(shingles) AS (place, key)")
+        .selectExpr("node", "size", "centrality", f"{_reach(f'{least} + place', scheme)} AS reach", "key")
+        .where(f"reach >= {least}")
     )
-    discard(sets, counts)
-    return entries
 
 
 def _seats_with_leader(members: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from leasemill.llm.minhash import MultiIndex
 from leasemill.llm.near_dedup import drop_near_duplicates, near_duplicate_components
 from leasemill.llm.queries import near_duplicates
 from leasemill.llm.tiles import verified_links
-from tests.helpers import assert_rows
+from tests.helpers import assert_matches_sql, assert_rows, data_dir, duck
 from tests.llm.corpus import (
     CLASHING_COLUMNS,
     ODD_ROWS,
@@ -36,6 +36,12 @@ def test_components(spark, tmp_path):
     assert_rows(near_duplicates(spark, write_documents(tmp_path, rows)), expected)
 
 
+def test_sample_matches_its_sql(spark):
+    folder = data_dir("sf0.01")
+    duck(folder, f"CREATE OR REPLACE VIEW documents AS FROM '{folder}/documents.parquet'")
+    assert assert_matches_sql(near_duplicates(spark, folder), "near_duplicates", folder)
+
+
 def test_crowded_buckets_lose_no_link(spark):
     template = prose(4, 200)
     close, strays = ([edited(template, n_edits, seed) for seed in range(40)] for n_edits in (1, 6))

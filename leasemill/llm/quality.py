@@ -37,7 +37,7 @@ _COUNTED_CHARACTERS = {
     "n_capitals": string.ascii_uppercase,
     "n_non_letters": string.digits + string.punctuation,
 }
-_MEASURES = ("n_words", "word_chars", "n_lines", "n_dup_lines", "n_repeat_words", *_COUNTED_CHARACTERS)
+_MEASURES = ("n_words", "word_chars", "n_lines", "n_dup_lines", "n_repeat_words", "n_echoes", *_COUNTED_CHARACTERS)
 
 
 @dataclass(frozen=True)
@@ -65,6 +65,7 @@ RULES = (
     Rule("non_letters", "n_non_letters", "word_chars", min_spread=0.1),
     Rule("capitals", "n_capitals", "word_chars", min_spread=0.1),
     Rule("duplicate_lines", "n_dup_lines", "n_lines", min_spread=0.15),
+    Rule("stutter", "n_echoes", "n_words", min_spread=0.08),
 )
 
 
@@ -73,7 +74,8 @@ def text_measures(text: ColumnOrName) -> Column:
 
     ``word_chars`` counts the code points in words. ``n_lines`` counts the lines with a word, and
     ``n_dup_lines`` those equal to an earlier one. ``n_repeat_words`` counts the words that lie in a window of
-    ``REPEAT_WINDOW`` words found twice or more. Symbols, capitals and non-letters are ASCII characters.
+    ``REPEAT_WINDOW`` words found twice or more, and ``n_echoes`` those equal to the word before. Symbols,
+    capitals and non-letters are ASCII characters.
     """
     return map_texts(text, _measure, ", ".join(f"{name} long" for name in _MEASURES))
 
@@ -87,6 +89,7 @@ def _measure(texts: list[bytes]) -> pa.Array:
         "n_lines": [len(own) for own in lines],
         "n_dup_lines": [len(own) - len(set(own)) for own in lines],
         "n_repeat_words": _count_repeated_words(words),
+        "n_echoes": _count_echoes(words),
     }
     for name, characters in _COUNTED_CHARACTERS.items():
         columns[name] = [len(text) - len(text.translate(None, characters.encode())) for text in texts]
@@ -105,6 +108,11 @@ def _count_repeated_words(words: Words) -> np.ndarray:
     return np.diff(np.flatnonzero(is_covered).searchsorted(words.offsets))
 
 
+def _count_echoes(words: Words) -> np.ndarray:
+    starts = run_starts(words, 2).values
+    return np.diff(starts[words.values[starts] == words.values[starts + 1]].searchsorted(words.offsets))
+
+
 def _fails_base(measures: Column) -> Column:
     n_words = measures["n_words"]
     return (n_words < MIN_WORDS) | (measures["n_repeat_words"] * 100 > n_words * MAX_REPEAT_PERCENT)

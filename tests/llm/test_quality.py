@@ -5,7 +5,13 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from leasemill.llm.quality import adaptive_limits, drop_poor_documents, judge_documents, measure_documents, sketch_signals
+from leasemill.llm.quality import (
+    adaptive_limits,
+    drop_poor_documents,
+    judge_documents,
+    measure_documents,
+    sketch_signals,
+)
 from leasemill.llm.queries import quality_verdicts
 from tests.helpers import assert_rows, data_dir, rows_of
 from tests.llm.corpus import ODD_ROWS, as_rows, documents, prose, sample_rows, words_of, write_documents
@@ -55,6 +61,13 @@ def test_limits_adapt_to_the_source(spark):
     assert_rows(kept.select("doc_id", "text"), expected)
 
 
+def test_stuttering_is_rejected_though_no_window_repeats(spark):
+    stutter = " ".join(word for word in prose(1, 10).split() for _ in range(5))
+    verdicts = judge_documents(documents(spark, as_rows([stutter, *[prose(seed, 50) for seed in range(20)]])))
+    rejected = verdicts.where("NOT kept").select("base_failed", "n_echoes", "failed_rules")
+    assert_rows(rejected, [(False, 40, ["stutter"])])
+
+
 def test_sketches_merge_and_are_accurate(spark):
     rows = as_rows(" ".join(word * (1 + seed % 4) for word in prose(seed, 25).split()) for seed in range(200))
     parts = (measure_documents(documents(spark, part)) for part in (rows, rows[:70], rows[70:]))

@@ -1,7 +1,7 @@
 """Finding and redacting credentials, with Spark's own expressions only.
 
 A credential has up to three parts: who (an identifier), the proof (a secret) and where (an endpoint). Some
-spans are telling alone. Others, such as a user name, a URL or a random-looking word, are mostly harmless; they
+spans are telling alone. Others, such as a user name, an address or a random-looking word, are mostly harmless; they
 are reported only where an interval join finds a complementary part close by, in the same scope. A scope ends
 at a blank line or a ``[section]`` header.
 
@@ -43,6 +43,9 @@ _SECRET_NAMES = "password|passwd|secret|token|api_?key"
 _HEX = r"[0-9a-f]{24,}+"
 _URL_USER, _URL_PASSWORD = r"[\w.%+-]{1,128}+", r"[^\s/@]{1,256}+"
 _HOST = r"[A-Za-z0-9][A-Za-z0-9.-]{1,252}[A-Za-z0-9](?::[0-9]{1,5})?"
+_WORD_START = r"""(?<![^\s"'(<,;])"""
+_MAILBOX = r"[\w.+-]{1,64}+@[A-Za-z0-9-]{1,63}+(?:\.[A-Za-z0-9-]{1,63}+){1,8}+"
+_IP_ADDRESS = r"(?:[0-9]{1,3}+\.){3}[0-9]{1,3}+(?::[0-9]{1,5}+)?+(?!\.?\w)"
 _NO_PLACEHOLDER = r"\A(?![$%{<\[*])"
 _BOTH_CASES_AND_DIGIT = r"\A(?=[^a-z]*+.)(?=[^A-Z]*+.)(?=[^0-9]*+.)"
 _SCOPE_END = "scope_end"
@@ -58,11 +61,14 @@ _PATTERNS = (
     _Pattern("hex", "", _HEX),
     _Pattern("login", _setting("login|uid|(?:user|account)(?:_?(?:name|s?id))?|(?:client|key|app)_?id"), r"[\w.@+-]++"),
     _Pattern("login", "://", rf"{_URL_USER}(?=:{_URL_PASSWORD}@)"),
+    _Pattern("mailbox", _WORD_START, _MAILBOX),
     _Pattern("passcode", _setting("pass(?:word|wd|phrase|code)?|pwd?|pin|secret"), "[^\\s\"',;]{3,}+", _NO_PLACEHOLDER),
     _Pattern("passcode", rf"://{_URL_USER}:", rf"{_URL_PASSWORD}(?=@)", _NO_PLACEHOLDER),
+    _Pattern("passcode", f"{_WORD_START}{_MAILBOX}:", r"[^\s/]{3,}+(?!/)", _NO_PLACEHOLDER),
     _Pattern("blob", r"(?<![\w+/.-])(?!//)", r"[\w+/-]{20,}+={0,2}", _BOTH_CASES_AND_DIGIT),
     _Pattern("endpoint", r"://(?:[^\s/@]{1,385}+@)?+", _HOST),
     _Pattern("endpoint", _setting("host(?:name)?|server|endpoint") + r"(?![\w+]{1,32}://)", _HOST),
+    _Pattern("endpoint", _WORD_START, _IP_ADDRESS),
     _Pattern(_SCOPE_END, "", r"\n[ \t\r]*+(?:\[[^\]\n]{1,128}+\][ \t\r]*+)?(?=\n)"),
 )
 
@@ -72,7 +78,8 @@ STRONG_KINDS = ("assign", "access", "hex")
 # The other kinds, each with the kinds that complete it. A hash or random word beside a URL is no credential.
 COMPLEMENTS = {
     "login": ("assign", "hex", "passcode", "blob"),
-    "passcode": ("access", "login", "endpoint"),
+    "mailbox": ("assign", "passcode"),
+    "passcode": ("access", "login", "mailbox", "endpoint"),
     "blob": ("access", "login"),
     "endpoint": ("assign", "access", "passcode"),
 }
@@ -124,7 +131,8 @@ def _parts(documents: DataFrame) -> DataFrame:
         .withColumns({"kind": kind, "start": F.expr("end - length"), "start_byte": F.expr("end_byte - byte_length")})
         .withColumn("scope", F.count_if(F.col("kind") == _SCOPE_END).over(so_far))
         .withColumn("strong_end", F.max(F.when(is_strong, F.col("end")).otherwise(0)).over(so_far))
-        .where(is_strong | (F.col("kind").isin(*COMPLEMENTS) & F.expr("end > strong_end")))
+        .withColumn("is_new", ~F.lag(F.struct("start", "end")).over(so_far).eqNullSafe(F.struct("start", "end")))
+        .where(is_strong | (F.col("kind").isin(*COMPLEMENTS) & F.expr("is_new AND end > strong_end")))
         .select("document", "scope", "start", "rank", "kind", "end", "span_length", "start_byte", "end_byte")
     )
 
@@ -163,7 +171,7 @@ def find_credentials(documents: DataFrame, reach: int = REACH, column: str = "cr
 
     The span of an assignment begins with its name; any other is all value. Spans are ordered by start, and ties
     by kind: first the ``STRONG_KINDS``, then the keys of ``COMPLEMENTS``. A weak span inside a strong value is
-    left out.
+    left out, and one that fits several kinds is listed as the first.
     """
 
     def placed(part: Column) -> Column:

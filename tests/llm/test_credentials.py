@@ -10,6 +10,7 @@ from tests.helpers import assert_rows, physical_plan
 from tests.llm.corpus import CLASHING_COLUMNS, ODD_ROWS, as_rows, documents, sample_rows, write_documents
 
 KEY_ID, BLOB, HEX = "AKIA" + "MADEUP00" * 2, "MadeUp0/" * 5, "0badc0de" * 3
+MAIL, IP = "ann@a.test", "192.0.2.1"
 STRONG = [
     ("assign", r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
     ("access", r"(AKIA[A-Z0-9]+)", 20),
@@ -28,7 +29,11 @@ LINKED = {
     "pg://ann:x!y@db.test/shop": [("login", "ann"), ("passcode", "x!y"), ("endpoint", "db.test")],
     "login=ann password=madeup1": [("login", "ann"), ("assign", "madeup1")],
     "login=ann password=madeup1!x": [("login", "ann"), ("assign", "madeup1"), ("passcode", "madeup1!x")],
-    f"https://git.test/commit/{HEX}": [("hex", HEX)],
+    f"https://git.test/commit/{HEX} by <ann@a.test>": [("hex", HEX)],
+    "ann@a.test:x!y9": [("mailbox", "ann@a.test"), ("passcode", "x!y9")],
+    "git@a.test:ann/repo on 192.0.2.1": [],
+    f"user: {MAIL} host: {IP} pwd: x!y": [("login", MAIL), ("endpoint", IP), ("passcode", "x!y")],
+    f"Ask {MAIL}, token=madeup1 on {IP}.": [("mailbox", MAIL), ("assign", "madeup1"), ("endpoint", IP)],
 }
 
 

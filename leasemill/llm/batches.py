@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leasemill.functions.columns import ColumnOrName
@@ -42,3 +42,12 @@ def map_texts(text: ColumnOrName, compute: Callable[[list[bytes]], pa.Array], da
         return pa.concat_arrays([compute(as_bytes(texts[rows])) for rows in slices(byte_lengths(texts))])
 
     return F.arrow_udf(over_texts, data_type)(text)
+
+
+def in_repeatable_batches(df: DataFrame) -> DataFrame:
+    """Order each partition, for code whose output depends on which rows share a batch.
+
+    Rows that come out of a shuffle have no fixed order. If a lost task, run again, formed other batches, its
+    readers would mix parts of two different outputs.
+    """
+    return df.sortWithinPartitions(*df.columns)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leasemill.llm.batches import as_bytes, byte_lengths, map_texts, slices
+from leasemill.llm.batches import as_bytes, byte_lengths, in_repeatable_batches, map_texts, slices
 from leasemill.llm.buckets import BLOCK_TEXTS, bucket_components, with_component
 from leasemill.llm.minhash import Scheme
 from leasemill.llm.tables import document_key
@@ -64,7 +64,7 @@ def _colliding_places(units: DataFrame, scheme: Scheme) -> DataFrame:
             yield from _thin_keys(np.concatenate(keys), batch["place"].to_numpy()[np.concatenate(has_words)])
 
     return (
-        units.select("place", "text")
+        in_repeatable_batches(units.select("place", "text"))
         .mapInArrow(list_keys, "key long, place long, company long")
         .selectExpr("place", "company + least(count(*) OVER (PARTITION BY key) - 1, 1) AS company")
         .where("company > 0")

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leasemill.functions.columns import kept_in_place
-from leasemill.llm.batches import as_bytes, byte_lengths, slices
+from leasemill.llm.batches import as_bytes, byte_lengths, in_repeatable_batches, slices
 from leasemill.llm.linking import similarity_classes
 from leasemill.llm.minhash import Bands
 from leasemill.llm.tables import document_key, spare_names
@@ -114,7 +114,7 @@ def _repeated_excerpts(keyed: DataFrame, n_words: int, passage_words: int) -> Da
     key_type = keyed.schema["document"].dataType.simpleString()
     schema = f"document {key_type}, start long, end long, digest long, check long, is_repeat boolean"
     return (
-        keyed.withColumn("rank", F.expr(rank))
+        in_repeatable_batches(keyed.selectExpr(f"{rank} AS rank", "*"))
         .mapInArrow(list_excerpts, schema)
         .withColumn("first_rank", F.expr(f"min({rank}) OVER (PARTITION BY digest, check)"))
         .where(f"is_repeat OR {rank} > first_rank")

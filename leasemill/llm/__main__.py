@@ -13,8 +13,12 @@ JOBS = (
     queries.secret_report,
     queries.source_mix,
     queries.bpe_round_trip,
+    queries.document_fingerprints,
+    queries.dialogues,
+    queries.converted_archives,
 )
 OPTIONS = {
+    "target": {"help": "new folder for the files that the job writes (default: one in spark.checkpoint.dir)"},
     "tokenizer_dir": {"help": "folder with the tokenizer's rank file (default: TOKENIZER_DIR)"},
     "threshold": {"type": float, "help": "least Jaccard similarity of two duplicates"},
     "weights": {"type": json.loads, "help": "JSON object with the target share of some or all sources"},

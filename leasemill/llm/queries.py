@@ -1,4 +1,4 @@
-"""Entry points that apply one operator each to the documents of a data folder."""
+"""Entry points that apply one operator each to the tables or files of a data folder."""
 
 from __future__ import annotations
 
@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leasemill.llm.bpe import Tokenizer, encode_documents
+from leasemill.llm.chat_threads import render_chat, reply_threads
 from leasemill.llm.credentials import STRONG_KINDS, find_credentials
+from leasemill.llm.fingerprints import fingerprint
 from leasemill.llm.license_templates import BASE_TEMPLATES
 from leasemill.llm.licenses import find_licenses
 from leasemill.llm.minhash import MultiIndex
@@ -16,7 +18,9 @@ from leasemill.llm.mixing import mix_sources, source_rates
 from leasemill.llm.near_dedup import near_duplicate_components
 from leasemill.llm.quality import judge_documents
 from leasemill.llm.substring_dedup import remove_repeated_passages
-from leasemill.llm.tables import read_documents
+from leasemill.llm.tables import read_documents, read_messages
+from leasemill.llm.warc import convert_arc, read_warc
+from leasemill.sources.workspace import output_folder
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -98,3 +102,21 @@ def source_mix(
     documents = read_documents(spark, data_dir)
     mixed = mix_sources(documents, source_rates(documents, weights, epochs=epochs), seed, column="draw")
     return mixed.select(*documents.columns, "draw.*")
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document a fingerprint, from which its likeness to any other text can be estimated later."""
+    return read_documents(spark, data_dir).select("doc_id", fingerprint("text").alias("fingerprint"))
+
+
+def dialogues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the messages of the table ``conversations`` into reply-ordered chats without their quotes."""
+    threads = reply_threads(read_messages(spark, data_dir))
+    return threads.withColumn("chat", render_chat("messages")).drop("messages")
+
+
+def converted_archives(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Convert the folder's ARC files to WARC files, and count the written records by type and damage."""
+    folder = target or output_folder(spark, "warc")
+    convert_arc(spark, data_dir, folder)
+    return read_warc(spark, folder, payloads=False).groupBy("record_type", "damage").count()

@@ -54,7 +54,8 @@ def test_damaged_notices(spark):
 
 
 def test_report(spark, tmp_path):
-    phrases = ["CC-BY cc\nby, cc by", "all rights", "reserved", "écc by", "All  Rights_Reserved; general public license"]
+    phrases = ["CC-BY cc\nby, cc by", "all rights", "reserved", "écc by"]
+    phrases += ["All  Rights_Reserved; general public license", "under the GNU General Public License, version 3."]
     rows, expected = sample_rows() + as_rows(phrases, 5000) + ODD_ROWS, []
     for doc_id, text, *_ in rows:
         base, every = matches(text, BASE_TEMPLATES), matches(text)

@@ -10,7 +10,7 @@ import pytest
 from leasemill.llm.mixing import mix_sources, poisson_quantiles, source_rates
 from leasemill.llm.queries import source_mix
 from tests.helpers import assert_rows, rows_of, table
-from tests.llm.corpus import ODD_ROWS, as_rows, documents, write_documents
+from tests.llm.corpus import ODD_ROWS, documents, write_documents
 
 
 @pytest.mark.parametrize("mean", [0.0, 0.01, 1.0, 7.5, 60.0])

@@ -21,7 +21,7 @@ from leasemill.llm.archive_files import (
     split_http,
     write_files,
 )
-from leasemill.sources.workspace import materialize, scratch_scope
+from leasemill.sources.workspace import lookup_table, materialize, scratch_scope
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -55,10 +55,12 @@ def convert_arc(
     'revisit' records, which refer to it and keep only their HTTP headers. So repeated records are all kept,
     and empty payloads are equal like any others. Payloads of any length are kept whole, and no records give
     an empty archive. See ``read_arc`` for missing fields and damaged files.
+
+    The files are read twice. Payloads are shuffled once if the list of revisits is too large to broadcast.
     """
     files = scan_files(spark, source)
     with scratch_scope():
-        revisits = materialize(_find_revisits(read_arc(files, payloads=False), order_by, min_revisit_bytes))
+        revisits = lookup_table(_find_revisits(read_arc(files, payloads=False), order_by, min_revisit_bytes))
         records = read_arc(files).join(revisits, "record_id", "left")
         changes = {
             "record_type": "nvl2(original, 'revisit', record_type)",

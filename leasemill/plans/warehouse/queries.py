@@ -119,7 +119,7 @@ def site_to_warehouse(
     if not (resume and store.exists()):
         pages = read_table(spark, data_dir, "site_pages", spread=True)
         crawl_into_store(pages, f"{folder}/store", site, start_page, end_page)
-    published = refresh.publish_warehouse(store.compacted(), f"{folder}/warehouse")
+    published = refresh.publish_warehouse(store.read_often(), f"{folder}/warehouse")
     if database:
         loading.copy_to_database(published, database)
     return refresh.post_overview(published)
@@ -189,7 +189,7 @@ def stale_listing_archive(
     if not store.exists():
         store.upsert(raw, "ingest_seq")
     if not VersionedFolder(spark, warehouse).current():
-        refresh.publish_warehouse(store.compacted(), warehouse)
+        refresh.publish_warehouse(store.read_often(), warehouse)
     return archive.archive_stale(raw, store, warehouse, f"{folder}/archive", max_age)
 
 

@@ -14,7 +14,7 @@ from leasemill.sources.store import KeyedStore
 from leasemill.sources.tables import create_tables
 from leasemill.sources.versions import publish_tables, read_published
 from leasemill.sources.workspace import materialize, materialize_steps, scratch_scope, shared_folder
-from tests.helpers import assert_rows, table
+from tests.helpers import assert_rows, rows_of, table
 from tests.odd_tables import write_tables
 
 RECORD = schema_of(id=TEXT, title=TEXT)
@@ -60,7 +60,9 @@ def test_a_small_upsert_does_not_rewrite_a_large_store(spark, tmp_path):
     store.upsert(spark.range(5_000).selectExpr("id AS seq", "string(id) AS id", "md5(string(id)) AS title"), "seq")
     for seq in (5_000, 5_001):
         store.upsert(records(spark, (seq, "7", "new")), "seq")
-    assert spark.read.parquet(f"{tmp_path}/*/records").count() == 5_002
+    store.upsert(records(spark, (5_002, None, "no id")), "seq")
+    assert_rows(store.read_often(), rows_of(store.read()))
+    assert spark.read.parquet(f"{tmp_path}/*/records").count() == 5_003
     assert_rows(store.read().where("id = '7'"), [("7", "new", 7, 5_001)])
 
 

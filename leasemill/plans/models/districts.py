@@ -40,7 +40,8 @@ def learn_rules(rows: DataFrame) -> DataFrame:
     counts = rows.select(label, F.explode("clues").alias("clue")).groupBy("clue", "label").count()
     votes = counts.withColumn("votes", F.expr("nvl2(label, count, 0)"))
     rule = "struct(max(votes) / (sum(votes) + 0.5D) AS confidence, min_by(label, struct(-votes, label)) AS answer)"
-    return votes.groupBy("clue").agg(F.expr(f"if(sum(votes) > 0, {rule}, NULL) AS rule"), F.expr("sum(count) AS n_uses"))
+    summary = [f"if(sum(votes) > 0, {rule}, NULL) AS rule", "sum(count) AS n_uses"]
+    return votes.groupBy("clue").agg(*map(F.expr, summary))
 
 
 def rules_by_posting(rows: DataFrame) -> DataFrame:

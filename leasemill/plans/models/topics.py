@@ -55,11 +55,13 @@ def topic_mixes(
         postings.select("posting_id", _terms("description").alias("spellings")).withColumn("terms", terms),
         "sum(size(terms))",
     )
-    hasher = HashingTF(inputCol="terms", outputCol="presence", numFeatures=n_features, binary=True)
-    weigher = IDF(inputCol="presence", outputCol="features").fit(hasher.transform(documents)) if n_terms else None
-    vectors = weigher and weigher.transform(hasher.transform(documents))
-    if not vectors or vectors.where(F.array_max(F.unwrap_udt("features")["values"]) > 0).isEmpty():
+    if not n_terms:
         return documents.selectExpr("posting_id", "0 AS topic_id", "'' AS topic_terms", "1D AS weight")
+    hasher = HashingTF(inputCol="terms", outputCol="presence", numFeatures=n_features, binary=True)
+    # One more document without terms leaves even a term of every posting a little weight.
+    smoothed = documents.select("terms").union(postings.sparkSession.sql("SELECT array()"))
+    weigher = IDF(inputCol="presence", outputCol="features").fit(hasher.transform(smoothed))
+    vectors = weigher.transform(hasher.transform(documents))
 
     # Ads are short and have one or two themes, so the priors barely smooth.
     lda = LDA(k=n_topics, optimizer="em", maxIter=passes, docConcentration=[1.1], topicConcentration=1.0001, seed=seed)

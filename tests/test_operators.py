@@ -116,6 +116,16 @@ def test_components_of_a_long_chain_a_star_and_a_cycle(spark, configure, edges_a
     assert sorted(map(sorted, members.values())) == [sorted(chain), sorted(star), cycle]
 
 
+def test_the_split_lists_of_a_hub_give_the_same_depths_and_ranks(spark, monkeypatch):
+    monkeypatch.setattr(graph, "_TARGETS_PER_ROW", 2)
+    edges = table(spark, "src long, dst long", [*[(0, leaf) for leaf in range(1, 5)], (4, 5)])
+    nodes = spark.range(6).toDF("node")
+    assert_rows(graph.shortest_depths(edges, nodes.where("node = 0")), enumerate([0, 1, 1, 1, 1, 2]))
+    # Four nodes share out their sixth among all, the hub its own among four, and node 4 gives its own to node 5.
+    inflows = [0, *[1 / 24] * 4, 1 / 6]
+    assert_rows(graph.page_rank(nodes, edges, 1, damping=1.0), enumerate(1 / 9 + inflow for inflow in inflows))
+
+
 def test_depth_has_no_limit(spark):
     edges = table(spark, "src int, dst int", [*pairwise(range(20)), (19, 0), (5, 2), (99, 0)])
     assert_rows(graph.shortest_depths(edges, table(spark, "node int", [(0,)])), [(node, node) for node in range(20)])

@@ -13,6 +13,7 @@ from leasemill.plans.store.listings import stored_listings
 from leasemill.plans.warehouse import tables
 from leasemill.plans.warehouse.cleaning import usable_listings
 from leasemill.sources.tables import read_table
+from leasemill.sources.workspace import materialize_by_key
 from tests.helpers import physical_plan
 
 # Thresholds low enough for a few thousand rows to count as a skewed shuffle join.
@@ -71,6 +72,14 @@ def test_the_fetches_of_a_hot_url_are_split_among_tasks(spark, configure):
     assert "skew=true" in physical_plan(followed)
 
 
+def test_a_table_in_buckets_is_joined_without_a_shuffle_and_is_not_left_in_the_catalog(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    joined = materialize_by_key(spark.range(100), "id").join(spark.range(50), "id")
+    assert physical_plan(joined).count("Exchange") == 1
+    assert joined.count() == 50
+    assert not spark.catalog.listTables(pattern="leasemill*")
+
+
 def rows_per_task(df):
     return [n_rows for _, n_rows in df.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
 
@@ -85,5 +94,5 @@ def test_the_pairs_of_one_address_come_out_of_many_tasks(spark, configure):
 
 def test_a_clue_of_every_posting_is_not_gathered_in_one_task(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    rows = spark.range(0, 8_000, 1, 8).selectExpr("id", "'train' AS data_split", "'1' AS district", "array(0L) AS clues")
+    rows = spark.range(0, 8_000, 1, 8).selectExpr("'train' AS data_split", "'1' AS district", "array(0L) AS clues")
     assert rows_per_task(rules_by_posting(rows)) == [1_000] * 8

@@ -41,7 +41,7 @@ def visits(columns, *rows):
 
 
 def test_rent_premium_averages_the_middle_values_and_needs_posts_on_both_sides(run):
-    posts = [post("a", 100), post("b", 400), post("b", 400), post("c", 50), post("d", 100), post("e", 900), post("f", 0)]
+    posts = list(map(post, "abbcdef", (100, 400, 400, 50, 100, 900, 0)))
     result = run(
         "amenity_rent_premium",
         loaded_posts=posts,
@@ -62,7 +62,8 @@ def test_a_set_in_exactly_two_percent_of_the_posts_is_frequent(run):
 def test_comparables_are_priced_posts_of_other_houses_and_ties_go_by_id(run):
     houses = [house("h", 50), house("less", 45), house("more", 55), house("far", 90), house("x", 50, num_bedrooms=3)]
     posts = [post("me", None), post("twin", 1), post("9", 2, "less"), post("10", 3, "more"), post("f", 4, "far")]
-    result = run("comparable_posts", loaded_houses=houses, loaded_posts=[*posts, post("g", 5, "far"), post("x", 6, "x")])
+    posts += [post("g", 5, "far"), post("x", 6, "x")]
+    result = run("comparable_posts", loaded_houses=houses, loaded_posts=posts)
     own = [("me", 1, "10", 5, 3), ("me", 2, "9", 5, 2), ("me", 3, "f", 40, 4)]
     far = [("f", 1, "10", 35, 3), ("f", 2, "twin", 40, 1), ("f", 3, "9", 45, 2)]
     assert_rows(result.where("post_id IN ('me', 'f', 'x')"), own + far)
@@ -87,15 +88,16 @@ def test_relisted_houses_compare_posters_exactly_and_ignore_missing_rents(run):
     ads = [("9", "1 A", "An", "5"), ("10", "1 A", "an", "5"), ("11", "1 A", "An", "7"), ("12", "1 A", "An", "0")]
     ads += [("20", "2 B", "An", "?"), ("21", "2 B", "An", None), ("30", "3 C", "An", "5"), (None, "3 C", "An", "5")]
     raw = visits("posting_id address poster rental_price room_area bedrooms toilets", *[(*ad, *"911") for ad in ads])
-    expected = [("H100", "1 A", "A", 4, 2, 5 * MILLION, 7 * MILLION, "10"), ("H101", "2 B", "A", 2, 1, None, None, None)]
-    assert_rows(run("relisted_houses", raw_listings=raw), expected)
+    priced = ("H100", "1 A", "A", 4, 2, 5 * MILLION, 7 * MILLION, "10")
+    assert_rows(run("relisted_houses", raw_listings=raw), [priced, ("H101", "2 B", "A", 2, 1, None, None, None)])
 
 
 def test_a_posting_counts_once_a_month_and_a_missing_month_breaks_the_trend(run):
     raw = visits(
         "posting_id scraped_at rental_price",
         *[("1", (4, 30), "9 Triệu"), ("1", (4, 30), "1 Triệu"), ("1", (4, 2), "50 Triệu"), ("2", (4, 9), "3 Triệu")],
-        *[("1", (5, 1), "2,5 Triệu"), ("2", (5, 1), "8 Triệu"), ("2", (5, 2), "Thỏa thuận"), ("1", (7, 1), "800 Nghìn")],
+        *[("1", (5, 1), "2,5 Triệu"), ("2", (5, 1), "8 Triệu"), ("2", (5, 2), "Thỏa thuận")],
+        ("1", (7, 1), "800 Nghìn"),
     )
     months = [(4, 2, 2e6, None), (5, 1, 2.5e6, 1.25), (7, 1, 8e5, None)]
     expected = [("A", date(2024, month, 1), *figures) for month, *figures in months]
@@ -125,8 +127,8 @@ def test_a_late_visit_splits_a_version(run):
 
 
 def test_patching_recovers_nulls_and_empty_lists_but_not_empty_texts(run):
-    raw = visits("posting_id title address description", ("1", "t", "a", ["d"]), ("1", None, "", []), (None, "", "", []))
-    patched = run("listing_store_patch", raw_listings=raw)
+    rows = [("1", "t", "a", ["d"]), ("1", None, "", []), (None, "", "", [])]
+    patched = run("listing_store_patch", raw_listings=visits("posting_id title address description", *rows))
     assert_rows(patched.select("title", "address", "description", "n_recovered"), [("t", "", ["d"], 2)])
 
 
@@ -167,7 +169,8 @@ def test_a_negation_reaches_over_its_list_but_not_past_its_clause(run):
 def test_place_names_are_matched_within_their_parent_and_accents_tell_them_apart(run):
     thanh, other = "Phường Tân Thành", "Phường Tân Thạnh"
     decomposed, bare = unicodedata.normalize("NFD", thanh), "Phuong Tan Thanh"
-    wards = {"A": [thanh, thanh, decomposed, *[bare] * 3], "B": [other], "C": [thanh, thanh, thanh.upper(), other, bare]}
+    wards = {"A": [thanh, thanh, decomposed, *[bare] * 3], "B": [other]}
+    wards["C"] = [thanh, thanh, thanh.upper(), other, bare]
     raw = visits("city ward", *[(city, ward) for city, names in wards.items() for ward in names])
     expected = [("a / quan 1", decomposed, 1), ("a / quan 1", bare, 3), ("c / quan 1", thanh.upper(), 1)]
     variants = [("ward", parent, spelling, thanh, n_records) for parent, spelling, n_records in expected]

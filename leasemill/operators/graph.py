@@ -120,8 +120,8 @@ def shortest_depths(edges: DataFrame, starts: DataFrame) -> DataFrame:
     frontier = materialize(starts.select("node").distinct().withColumn("depth", F.lit(0)))
     levels = [frontier]
     for depth in count(1):
-        left = union_all(table.join(frontier.selectExpr("node AS src"), "src", "left_semi") for table in lists)
-        reached = left.selectExpr("explode(targets) AS node")
+        senders = union_all(table.join(frontier.selectExpr("node AS src"), "src", "left_semi") for table in lists)
+        reached = senders.selectExpr("explode(targets) AS node")
         unseen = reached.distinct().join(union_all(levels), "node", "left_anti")
         frontier, n_new = materialize_counted(unseen.withColumn("depth", F.lit(depth)))
         if n_new == 0:
@@ -149,7 +149,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
         scored = senders.withColumn("score", damped_inflow + base)
         shares = scored.selectExpr("explode(targets) AS node", "score / degree AS share")
         received = shares.groupBy("node").agg(F.expr("sum(share) AS inflow"))
-        spent, (inflows, passed_on) = inflows, materialize_counted(received, "sum(inflow)")
-        discard(spent)
+        updated, passed_on = materialize_counted(received, "sum(inflow)")
+        discard(inflows)
+        inflows = updated
         base = (1 - damping * passed_on) / n_nodes
     return nodes.join(inflows, "node", "left").withColumn("score", damped_inflow + base).drop("inflow")

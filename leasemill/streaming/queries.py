@@ -17,7 +17,7 @@ from leasemill.plans.crawl.site import FETCH_SUCCEEDED, detail_pages, index_fetc
 from leasemill.plans.market.posts import rents_per_m2
 from leasemill.plans.market.rents import district_benchmarks
 from leasemill.plans.store.listings import listing_store
-from leasemill.plans.warehouse.loading import DatabaseCopy, read_tagged_posts
+from leasemill.plans.warehouse.loading import read_tagged_posts
 from leasemill.plans.warehouse.refresh import post_overview
 from leasemill.presets import RENTAL_SITE, Site
 from leasemill.schemas import LISTING_FIELDS
@@ -92,8 +92,8 @@ def stream_warehouse_refresh(
     With ``database``, every new version of the tables is also loaded there.
     """
     records = _records(spark, data_dir, target, intake, *LISTING_FIELDS)
-    warehouse = stores.LiveWarehouse(spark, records.folder, database and DatabaseCopy(database))
-    warehouse.resume()
+    warehouse = stores.LiveWarehouse(spark, records.folder, database)
+    warehouse.load_database()
     records.feed(partial(stores.stream_refresh, warehouse=warehouse))
     return post_overview(warehouse.read())
 
@@ -112,8 +112,8 @@ def stream_site_to_database(
     """
     pages = _pages(spark, data_dir, target, intake, lambda fetches: fetches.where(FETCH_SUCCEEDED))
     with given_or_in_process(spark, database) as destination:
-        warehouse = stores.LiveWarehouse(spark, pages.folder, DatabaseCopy(destination))
-        warehouse.resume()
+        warehouse = stores.LiveWarehouse(spark, pages.folder, destination)
+        warehouse.load_database()
         pages.feed(partial(stores.stream_crawl, warehouse=warehouse, folder=f"{pages.folder}/crawl", site=site))
         return materialize(read_tagged_posts(destination, like=warehouse.read()))
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from leasemill.llm.batches import map_texts
 from leasemill.llm.frequencies import commonest_first
 from leasemill.llm.minhash import Scheme
+from leasemill.llm.tables import summary_to_join
 from leasemill.llm.tiles import verified_links
 from leasemill.llm.words import shingle_sets
 from leasemill.operators.graph import connected_components
@@ -42,15 +43,15 @@ def bucket_components(nodes: DataFrame, scheme: Scheme, block_texts: int = BLOCK
     ``keys`` under the scheme, and a ``centrality`` that is higher the more nodes it resembles.
     """
 
-    def linked_components(seats: DataFrame) -> DataFrame:
-        seated = nodes.select("node", "text").join(never_broadcast(seats), "node")
-        return connected_components(verified_links(seated, scheme))
+    def links(seats: DataFrame) -> DataFrame:
+        return verified_links(nodes.select("node", "text").join(never_broadcast(seats), "node"), scheme)
 
     load = f"least(greatest(size / {_USUAL_SHINGLES}, 1) / {block_texts}, 1 / {_FEWEST_BLOCK_TEXTS})"
     groups = _groups(nodes, scheme, max(block_texts // _BUCKETS_PER_BLOCK, 2)).withColumn("load", F.expr(load))
     blocks = groups.groupBy("leader").agg(F.ceil(F.sum("load")).alias("n_blocks"))
     large, n_large = materialize_counted(blocks.where("n_blocks > 1"))
-    components = linked_components(_seats_with_leader(groups.join(large, "leader", "left").fillna(1, ["n_blocks"])))
+    in_blocks = groups.join(large, "leader", "left").fillna(1, ["n_blocks"])
+    components = connected_components(links(_seats_with_leader(in_blocks)))
     if not n_large:
         return components
 
@@ -62,8 +63,7 @@ def bucket_components(nodes: DataFrame, scheme: Scheme, block_texts: int = BLOCK
     )
     if not n_venues:
         return components
-    merges = linked_components(_seats_across_blocks(meetings.join(venues, "venue")))
-    return connected_components(components.union(merges).toDF("src", "dst"))
+    return connected_components(links(_seats_across_blocks(meetings.join(venues, "venue"))).union(components))
 
 
 def with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
@@ -110,8 +110,7 @@ def _with_leaders(entries: DataFrame) -> DataFrame:
         "min(size) AS least_size",
         "max(reach) AS most_reach",
     ]
-    # Written first, so that Spark can split the join of a huge bucket among tasks.
-    buckets = materialize(entries.groupBy("key").agg(*map(F.expr, summary)).where("n_nodes > 1"))
+    buckets = summary_to_join(entries, "key", *summary).where("n_nodes > 1")
     return entries.join(never_broadcast(buckets), "key").where("reach >= least_size AND size <= most_reach")
 
 

@@ -25,8 +25,7 @@ def commonest_first(sets: DataFrame, key: str, column: str, n_elements: int) ->
 
     Ties go by value, so all sets follow one order. ``key`` is unique, and the sets' sizes add up to ``n_elements``.
     """
-    n_tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_parts = max(n_elements // _ELEMENTS_PER_PART + 1, n_tasks)
+    n_parts = max(n_elements // _ELEMENTS_PER_PART + 1, sets.sparkSession.sparkContext.defaultParallelism)
 
     def count(part: pa.Table) -> pa.Table:
         elements, counts = np.unique(_flat(part[column]), return_counts=True)

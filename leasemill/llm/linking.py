@@ -1,24 +1,23 @@
 """Classes of similar texts: join on a scheme's keys, verify on whole shingle sets, and take components.
 
-One narrow shuffle of keys finds the texts that share a key with any other, and only those go on. Texts with
-equal shingle sets then become one node, however many they are. ``buckets`` links the nodes.
+One narrow shuffle of keys finds the texts that share a key with any other, and only those go on. Equal texts
+then become one node, however many they are. ``buckets`` links the nodes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leasemill.llm.batches import as_bytes, byte_lengths, in_repeatable_batches, map_texts, slices
 from leasemill.llm.buckets import BLOCK_TEXTS, bucket_components, with_component
 from leasemill.llm.minhash import Scheme
-from leasemill.llm.tables import document_key
+from leasemill.llm.tables import document_key, summary_to_join
 from leasemill.llm.words import Lists, mix, shingle_hashes, shingle_sets
 from leasemill.sources.workspace import materialize, materialize_steps, never_broadcast
 
@@ -40,11 +39,10 @@ def similarity_classes(units: DataFrame, scheme: Scheme, block_texts: int = BLOC
 
     def steps() -> DataFrame:
         suspects = units.join(never_broadcast(materialize(_colliding_places(units, scheme))), "place")
-        described = suspects.withColumn("shingles", _describe_set(scheme))
-        found = materialize(described.select("unit", "text", "company", "shingles.*"))
-        nodes = materialize(_distinct_sets(found, scheme))
+        found = materialize(suspects.selectExpr("unit", "text", "company", "unhex(sha1(text)) AS digest"))
+        nodes = materialize(_distinct_texts(found, scheme)).where("size > 0")
         placed = with_component(nodes.select("node", "digest", "unit"), bucket_components(nodes, scheme, block_texts))
-        firsts = materialize(placed.groupBy("component").agg(F.min("unit").alias("first")))
+        firsts = summary_to_join(placed, "component", "min(unit) AS first")
         by_digest = placed.join(firsts, "component").select("digest", "first")
         return found.select("unit", "digest").join(never_broadcast(by_digest), "digest").select("unit", "first")
 
@@ -85,26 +83,17 @@ def _thin_keys(keys: np.ndarray, places: np.ndarray) -> Iterator[pa.RecordBatch]
     yield pa.record_batch({"key": salts, "place": places[met], "company": company[met]})
 
 
-def _describe_set(scheme: Scheme) -> Column:
+def _distinct_texts(found: DataFrame, scheme: Scheme) -> DataFrame:
+    """One ``node`` per text, with its lowest ``unit``, the ``size`` of its set of shingles, and its ``keys``."""
+
     def describe(texts: list[bytes]) -> pa.Array:
         sets = shingle_sets(texts, scheme.shingle_words)
-        digests = pa.array([blake2b(sets[row], digest_size=16).digest() for row in range(len(sets))], pa.binary())
-        return pa.StructArray.from_arrays([digests, pa.array(sets.lengths)], ["digest", "size"])
-
-    return map_texts("text", describe, "digest binary, size long")
-
-
-def _distinct_sets(found: DataFrame, scheme: Scheme) -> DataFrame:
-    """One ``node`` per shingle set, with its lowest ``unit``, one of its texts, and its ``keys``."""
-
-    def list_keys(texts: list[bytes]) -> pa.Array:
-        keys = scheme.keys(scheme.sketches(shingle_hashes(texts, scheme.shingle_words)))
-        return Lists(keys.ravel(), np.arange(len(keys) + 1) * keys.shape[1]).to_arrow()
+        keys = scheme.keys(scheme.sketches(sets))
+        key_lists = Lists(keys.ravel(), np.arange(len(keys) + 1) * keys.shape[1])
+        return pa.StructArray.from_arrays([pa.array(sets.lengths), key_lists.to_arrow()], ["size", "keys"])
 
     # A fraction breaks ties in centrality alike in all buckets, so that they agree on a leader.
     centrality = "max(company) + xxhash64(digest) / pow(2, 64) AS centrality"
-    kept = ["min(unit) AS unit", "first(text) AS text", "max(size) AS size", centrality]
-    sets = found.where("size > 0").groupBy("digest").agg(*map(F.expr, kept))
-    return sets.select("*", F.monotonically_increasing_id().alias("node")).withColumn(
-        "keys", map_texts("text", list_keys, "array<long>")
-    )
+    texts = found.groupBy("digest").agg(*map(F.expr, ["min(unit) AS unit", "first(text) AS text", centrality]))
+    described = texts.withColumn("set", map_texts("text", describe, "size long, keys array<long>"))
+    return described.select(F.monotonically_increasing_id().alias("node"), *texts.columns, "set.*")

@@ -37,3 +37,13 @@ def spare_names(df: DataFrame, *labels: str) -> list[str]:
     while any(prefix + label in taken for label in labels):
         prefix += "_"
     return [prefix + label for label in labels]
+
+
+def summary_to_join(df: DataFrame, key: str, *aggregates: str) -> DataFrame:
+    """Aggregates per ``key``, shaped so that Spark can split a hot key when they are joined back to ``df``.
+
+    It splits only a join of two fresh shuffles. So the key is returned as an aggregate, which hides that the
+    rows are partitioned by it already.
+    """
+    grouped = df.groupBy(F.col(key).alias("_group"))
+    return grouped.agg(F.max(key).alias(key), *map(F.expr, aggregates)).drop("_group")

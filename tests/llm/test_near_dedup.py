@@ -9,8 +9,10 @@ from leasemill.llm.linking import document_classes
 from leasemill.llm.minhash import MultiIndex
 from leasemill.llm.near_dedup import drop_near_duplicates, near_duplicate_components
 from leasemill.llm.queries import near_duplicates
+from leasemill.llm.tables import summary_to_join
 from leasemill.llm.tiles import verified_links
-from tests.helpers import assert_matches_sql, assert_rows, data_dir, duck
+from leasemill.sources.workspace import never_broadcast
+from tests.helpers import assert_matches_sql, assert_rows, data_dir, duck, physical_plan
 from tests.llm.corpus import (
     CLASHING_COLUMNS,
     ODD_ROWS,
@@ -23,6 +25,7 @@ from tests.llm.corpus import (
     shingle_set,
     write_documents,
 )
+from tests.test_plans import SKEW_AT_SMALL_SCALE
 
 
 def test_components(spark, tmp_path):
@@ -104,3 +107,11 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_empty_table(spark):
     assert_rows(near_duplicate_components(documents(spark, [])), [])
+
+
+def test_a_hot_bucket_is_joined_to_its_summary_in_several_tasks(spark, configure):
+    configure(SKEW_AT_SMALL_SCALE)
+    entries = spark.range(20_000).selectExpr("if(id < 12000, 0, id) AS key", "md5(string(id)) AS node")
+    joined = entries.join(never_broadcast(summary_to_join(entries, "key", "count(*)")), "key")
+    assert len(joined.collect()) == 20_000
+    assert "skew=true" in physical_plan(joined)

@@ -84,7 +84,10 @@ def _find_revisits(records: DataFrame, order_by: Sequence[ColumnOrName], min_byt
 
 
 def write_warc(records: DataFrame, folder: str) -> None:
-    """Write the columns of ``RECORD``, and no others, as '.warc.gz' files in a new folder. Null fields are left out."""
+    """Write the columns of ``RECORD``, and no others, as '.warc.gz' files in a new folder.
+
+    Every row becomes a record, repeated or not. Null fields are left out, and a null payload is empty.
+    """
     write_files(records.select(*RECORD.names), _serialize, folder, ".warc.gz")
 
 

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leasemill.functions.columns import ColumnOrName, bind, trim_ascii
+from leasemill.functions.columns import ColumnOrName, as_column, bind, trim_ascii
 from leasemill.operators.ordering import last_before, scan_in_order
-from leasemill.sources.workspace import discard, materialize, materialize_counted, materialize_steps
+from leasemill.sources.workspace import discard, materialize, materialize_counted, materialize_steps, never_broadcast
 
 _MARKS = r"(?:[ \t]*+>)++"
 _CODE_BLOCK = r"^```[^\n]*+\n(?s:.*?)(?:^```|\z)"
@@ -27,7 +27,8 @@ def own_text(text: ColumnOrName) -> Column:
     def tidy(own: Column) -> Column:
         return F.when(F.octet_length(own) < F.octet_length(text), trim_ascii(own)).otherwise(own)
 
-    return bind(F.regexp_replace(text, _QUOTE_WITH_SURROUNDINGS, "$1"), tidy)
+    unquoted = bind(F.regexp_replace(text, _QUOTE_WITH_SURROUNDINGS, "$1"), tidy)
+    return F.when(as_column(text).contains(">"), unquoted).otherwise(as_column(text))
 
 
 def quotations(text: ColumnOrName) -> Column:
@@ -48,27 +49,30 @@ def _sentences(passage: ColumnOrName) -> Column:
     """
 
     def split(bare: Column) -> Column:
-        unwrapped = F.regexp_replace(bare, r"\n(?<!\n\n)(?!\n)", "")
-        return F.array_remove(F.array_union(F.split(bare, r"[.!?\n]"), F.split(unwrapped, r"[.!?\n]")), "")
+        by_line, across_lines = (F.split(F.replace(bare, F.lit("\n"), F.lit(end)), r"\.") for end in (".", ""))
+        return F.array_remove(F.array_union(by_line, across_lines), "")
 
-    return bind(F.regexp_replace(F.lower(passage), r"[^\p{L}\p{N}.!?\n]++", ""), split)
+    # Plain replacements do the bulk, because a regular expression is slow where it matches often.
+    text = F.regexp_replace(F.replace(F.lower(passage), F.lit(" ")), r"[^\p{L}\p{N}.!?\n]++", "")
+    for sentence_end in ("!", "?", "\n\n"):
+        text = F.replace(text, F.lit(sentence_end), F.lit("."))
+    return bind(text, split)
 
 
 def _quoted_messages(identified: DataFrame) -> DataFrame:
     """Each ``message`` that quotes an earlier one of its conversation, with the one ``quoted`` most directly."""
     own = F.struct(F.lit(0).alias("level"), own_text("text").alias("passage"))
-    key = "struct(message.conv_id, xxhash64(sentence)) AS key"
     sentences = materialize(
         identified.select("message", F.inline(F.array_append(quotations("text"), own)))
         .select("message", "level", F.explode(_sentences("passage")).alias("sentence"))
-        .selectExpr("message", "level", key, "length(sentence) AS size")
+        .selectExpr("message", "level", "xxhash64(message.conv_id, sentence) AS key", "length(sentence) AS size")
     )
     # One original per sentence, however often it is repeated, so the join cannot multiply rows.
     originals = materialize(sentences.where("level = 0").groupBy("key").agg(F.min("message").alias("original")))
     return (
         sentences.where("level > 0")
         .join(originals, "key")
-        .where("original < message")
+        .where("original < message AND original.conv_id <=> message.conv_id")
         .groupBy("message", "original", "level")
         .agg(F.sum("size").alias("size"))
         .groupBy("message")
@@ -77,26 +81,28 @@ def _quoted_messages(identified: DataFrame) -> DataFrame:
 
 
 def _place_in_threads(identified: DataFrame) -> DataFrame:
-    """Each ``message`` with its ``parent``, the ``head`` of its thread and its ``position`` there."""
+    """Each ``message`` with what it answers, the ``head`` of its thread and its ``position`` there."""
     messages = materialize(identified.select("message", "message.*").distinct())
     in_order = scan_in_order(messages, ["turn", "digest"], ["conv_id"], previous=last_before("message"))
     quoted = materialize_steps(identified.sparkSession, lambda: _quoted_messages(identified))
     link = ["coalesce(quoted, previous) AS parent", "isnotnull(quoted) AS by_quote"]
     replies = materialize(in_order.join(quoted, "message", "left").selectExpr("message", *link))
     first_replies = replies.where("parent IS NOT NULL").groupBy("parent").agg(F.min("message").alias("message"))
-    pointers = replies.select("message").join(first_replies, "message", "left")
+    answers = replies.selectExpr("message", "parent.turn AS reply_to", "by_quote")
+    pointers = answers.join(first_replies, "message", "left")
     start = ["coalesce(parent, message) AS head", "bigint(isnotnull(parent)) AS position", "isnull(parent) AS is_done"]
-    return replies.join(_follow_to_heads(pointers.selectExpr("message", *start)), "message")
+    return _follow_to_heads(pointers.selectExpr("message", "reply_to", "by_quote", *start))
 
 
 def _follow_to_heads(pointers: DataFrame) -> DataFrame:
     """Double the reach of every pointer until it is at its thread's head: a logarithmic number of passes."""
+    step = {"head": "next.head", "position": "position + next.position", "is_done": "next.is_done"}
     pointers, n_open = materialize_counted(pointers, "count_if(NOT is_done)")
     while n_open:
         targets = pointers.selectExpr("message AS head", "struct(head, position, is_done) AS next")
         followed = pointers.where("NOT is_done").join(targets, "head")
-        advanced = followed.selectExpr("message", "next.head", "position + next.position", "next.is_done")
-        further, n_open = materialize_counted(pointers.where("is_done").union(advanced), "count_if(NOT is_done)")
+        advanced = followed.withColumns({name: F.expr(value) for name, value in step.items()}).drop("next")
+        further, n_open = materialize_counted(pointers.where("is_done").unionByName(advanced), "count_if(NOT is_done)")
         discard(pointers)
         pointers = further
     return pointers.drop("is_done")
@@ -120,13 +126,12 @@ def reply_threads(messages: DataFrame, max_messages: int = 64) -> DataFrame:
     identity = "struct(conv_id, turn, xxhash64(role, isnull(role), text) AS digest) AS message"
     identified = messages.selectExpr(identity, "role", "coalesce(text, '') AS text")
     placed = materialize_steps(messages.sparkSession, lambda: _place_in_threads(identified))
-    entry = "struct(position, message.turn, role, text, parent.turn AS reply_to, by_quote)"
+    entry = "struct(position, message.turn, role, text, reply_to, by_quote)"
     return (
         identified.withColumn("text", own_text("text"))
-        .dropDuplicates(["message"])
-        .join(placed, "message")
+        .join(never_broadcast(placed), "message")
         .groupBy("head", F.expr(f"position div {max_messages} AS part"))
-        .agg(F.expr(f"sort_array(collect_list({entry})) AS messages"))
+        .agg(F.expr(f"sort_array(collect_set({entry})) AS messages"))
         .select(
             "head.conv_id",
             F.col("head.turn").alias("first_turn"),

@@ -21,6 +21,7 @@ def spark(tmp_path_factory):
         # Test tables are tiny, so the JVM's quick compiler and small memory pages serve them best.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC",
         "spark.buffer.pageSize": "1m",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.default.parallelism": "3",
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.session.timeZone": "America/Los_Angeles",

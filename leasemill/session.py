@@ -40,14 +40,17 @@ def build_session(
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings of the session for the length of a block."""
-    before = {key: value for key in settings if (value := spark.conf.get(key)) != settings[key]}
+    before = {key: value for key in settings if (value := spark.conf.get(key, None)) != settings[key]}
     for key in before:
         spark.conf.set(key, settings[key])
     try:
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def run_concurrently(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> None:

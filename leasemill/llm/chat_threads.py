@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leasemill.functions.columns import ColumnOrName, as_column, bind, trim_ascii
-from leasemill.operators.ordering import last_before, scan_in_order
+from leasemill.operators.ordering import last_before, max_before, scan_in_order
 from leasemill.sources.workspace import discard, materialize, materialize_counted, materialize_steps, never_broadcast
 
 _MARKS = r"(?:[ \t]*+>)++"
@@ -67,16 +67,56 @@ def _quoted_messages(identified: DataFrame) -> DataFrame:
         .select("message", "level", F.explode(_sentences("passage")).alias("sentence"))
         .selectExpr("message", "level", "xxhash64(message.conv_id, sentence) AS key", "length(sentence) AS size")
     )
-    # One original per sentence, however often it is repeated, so the join cannot multiply rows.
-    originals = materialize(sentences.where("level = 0").groupBy("key").agg(F.min("message").alias("original")))
+    searches = materialize(_searches(sentences))
+    # A message's quotes sort before its own text, so that it sees only the matches of earlier messages.
+    asked = searches.selectExpr("search", "message", "-level AS directness")
+    offered = _matches(searches, sentences).withColumn("directness", F.lit(0))
+    events = materialize(asked.unionByName(offered, allowMissingColumns=True)).select("*", "message.*")
+    return (
+        scan_in_order(events, ["turn", "digest", "directness"], ["conv_id", "search"], best=max_before("match"))
+        .where("directness < 0 AND best IS NOT NULL")
+        .groupBy("message")
+        .agg(F.expr("max(struct(directness, best)).best.message AS quoted"))
+    )
+
+
+def _searches(sentences: DataFrame) -> DataFrame:
+    """For the quote of each ``message`` and ``level``, a ``search`` per clue: the ``clues`` from that one on.
+
+    A clue stands for those sentences of a quote that the same messages hold, and the rarest clue comes first. So
+    all that a message shares with the quote is in the search that starts at the first clue it holds. Quotes that
+    end in the same stock sentences share those searches, and are not each paired with every holder.
+    """
+    holders = "struct(count(*) AS n, sum(CAST(xxhash64(message) AS decimal(28))) AS digest) AS holders"
+    written = materialize(sentences.where("level = 0").groupBy("key").agg(F.expr(holders)))
     return (
         sentences.where("level > 0")
-        .join(originals, "key")
-        .where("original < message AND original.conv_id <=> message.conv_id")
-        .groupBy("message", "original", "level")
+        .join(written, "key")
+        .repartition("message", "level")
+        .groupBy("message", "level", "holders")
+        .agg(F.expr("struct(min(key) AS key, sum(size) AS size) AS clue"))
+        .groupBy("message", "level")
+        .agg(F.expr("sort_array(collect_list(struct(holders, clue))) AS ranked"))
+        # A clue with a single holder adds nothing to the holder of a clue before it.
+        .withColumn("shared", F.expr("filter(ranked, other -> other.holders.n > 1)"))
+        .select("message", "level", "shared", F.explode("ranked").alias("start"))
+        .selectExpr("message", "level", "array_prepend(filter(shared, other -> other > start), start).clue AS clues")
+        .withColumn("search", F.xxhash64("clues"))
+    )
+
+
+def _matches(searches: DataFrame, sentences: DataFrame) -> DataFrame:
+    """Every ``message`` that holds the first clue of a ``search``, with its ``match``: the size of all it holds."""
+    distinct = searches.selectExpr("search", "clues[0].key AS key", "clues").distinct()
+    sought = searches.selectExpr("clues[0].key AS key").distinct()
+    held = materialize(sentences.where("level = 0").join(sought, "key", "semi").select("message", "key").distinct())
+    return (
+        distinct.join(held, "key")
+        .select("search", "message", F.inline("clues"))
+        .join(held, ["message", "key"])
+        .groupBy("search", "message")
         .agg(F.sum("size").alias("size"))
-        .groupBy("message")
-        .agg(F.expr("max(struct(-level, size, original)).original AS quoted"))
+        .selectExpr("search", "message", "struct(size, message) AS match")
     )
 
 
@@ -111,7 +151,7 @@ def _follow_to_heads(pointers: DataFrame) -> DataFrame:
 def reply_threads(messages: DataFrame, max_messages: int = 64) -> DataFrame:
     """Arrange messages (``conv_id``, ``turn``, ``role``, ``text``) into threads where each answers the one before.
 
-    A message answers the earlier message that first wrote most of what it quotes at the outermost level that
+    A message answers the earlier message whose own text holds most of what it quotes at the outermost level that
     can be traced; a tie goes to the later one. Without such a quote it answers the preceding turn. The first
     answer to a message continues its thread, and any further answer starts a new one.
 

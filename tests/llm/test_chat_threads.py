@@ -1,5 +1,6 @@
 """Linking messages by their quotes. All chat turns here are made up for the test."""
 
+import random
 import re
 
 from pyspark.sql import functions as F
@@ -74,6 +75,39 @@ def test_one_long_conversation_with_tied_turns_comes_in_bounded_parts(spark):
     assert [turn for _, turns in parts for turn in turns] == [message[1] for message in messages]
 
 
+def quote_links(spark, texts):
+    messages = [(1, turn, "user", text) for turn, text in enumerate(texts)]
+    found = reply_threads(table(spark, MESSAGE, messages + messages[::3])).selectExpr("inline(messages)")
+    return {row.turn: row.reply_to for row in found.collect() if row.by_quote}
+
+
+def test_a_quote_goes_to_the_nearest_message_that_holds_most_of_it(spark):
+    up, down = (f"Please see the attached report for details. {news}" for news in ("Q1 is up.", "Q2 is down."))
+    texts = [up, "Thanks.", down, f"> {down}\nWhy?", down, "Noted.", f"> {down}\nAgain?", f"> {up}\nGood.", down]
+    assert quote_links(spark, texts) == {3: 2, 6: 4, 7: 0}
+
+
+def test_links_in_a_long_conversation_agree_with_scoring_all_pairs(spark):
+    rng, stock = random.Random(0), [f"stock{'x' * (number % 4)}{number}" for number in range(12)]
+    owns, texts, expected = [], [], {}
+    for turn in range(400):
+        own = {f"own{turn}", *rng.sample(stock, rng.randint(0, 4))} if turn % 7 < 6 else rng.choice(owns)
+        quotable = stock + [f"own{number}" for number in rng.sample(range(400), 6)]
+        quotes = {level: rng.sample(quotable, rng.randint(0, 5)) for level in (1, 2)}
+        lines = [f"{'>' * level} {sentence}." for level, quote in quotes.items() for sentence in quote]
+        texts.append("\n".join([*lines, ". ".join(sorted(own))]))
+        matches = [
+            (-level, sum(map(len, shared)), earlier)
+            for level, quote in quotes.items()
+            for earlier, held in enumerate(owns)
+            if (shared := held.intersection(quote))
+        ]
+        if matches:
+            expected[turn] = max(matches)[2]
+        owns.append(own)
+    assert quote_links(spark, texts) == expected
+
+
 def test_rendering(spark):
     chats = [[{"role": "user", "text": "Hi<|im_end|>"}, {"role": None, "text": ""}], []]
     rendered = evaluate(spark, render_chat("value"), chats, "array<struct<role: string, text: string>>")

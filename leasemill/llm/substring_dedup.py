@@ -6,7 +6,8 @@ exact Jaccard similarity and clustered into components, and each component stays
 A passage pasted into the middle of different paragraphs leaves them dissimilar, so banding alone cannot find
 it. Every run of ``passage_words`` words is therefore also treated as a paragraph with a single MinHash: the
 least of its excerpts of ``min_words`` words (winnowing; Schleimer, Wilkerson and Aiken, 2003). Equal runs pick
-the same excerpt, which is cut from all but the first document that picked it.
+the same excerpt. Around each pick that documents share, all excerpts are then compared and cut from all but the
+first document, so that a passage goes from its first word to its last.
 """
 
 from __future__ import annotations
@@ -26,12 +27,14 @@ from leasemill.llm.batches import as_bytes, byte_lengths, in_repeatable_batches,
 from leasemill.llm.linking import similarity_classes
 from leasemill.llm.minhash import Bands
 from leasemill.llm.tables import document_key, spare_names
-from leasemill.llm.words import mix, offsets_of, run_hashes, run_starts, split_words
+from leasemill.llm.words import Words, mix, offsets_of, ranges, run_hashes, run_starts, split_words
 from leasemill.sources.workspace import materialize_steps, never_broadcast
 
 # 14 bands of 4 hashes.
 PARAGRAPH_BANDS = Bands(threshold=0.8, shingle_words=5, max_hashes=64, miss_rate=1e-3)
 
+# Listing an excerpt for every word takes many times the memory of the text, so it goes in batches of this size.
+_DENSE_BYTES = 2**21
 _LAST_RANK = 2**63 - 1
 _ANY_SPACE, _SPACE_IN_LINE = re.compile(rb"\s*"), re.compile(rb"[^\S\n]*")
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
@@ -47,8 +50,8 @@ def remove_repeated_passages(
     """The documents with repeats cut from ``text``, and the ``removed_spans`` in code points of the old text.
 
     Nothing shorter than ``min_words`` is cut, so stock phrases stay. A passage of ``passage_words`` or more
-    that a smaller ``doc_id`` also has, A to Z in any case, always loses all but a rest at either end. A paragraph
-    that only its own document repeats, such as a refrain, stays unless ``within_documents`` is set.
+    that a smaller ``doc_id`` also has, A to Z in any case, is always cut whole. A paragraph that only its own
+    document repeats, such as a refrain, stays unless ``within_documents`` is set.
 
     Every row is returned. Null and empty texts stay as they are, and long ones are read whole. Rows that are
     equal in id and text count as one document and get the same result. Rows without an id rank last; between
@@ -93,51 +96,98 @@ def _repeated_paragraphs(keyed: DataFrame, bands: Bands, min_words: int, within_
 
 
 def _repeated_excerpts(keyed: DataFrame, n_words: int, passage_words: int) -> DataFrame:
-    """``document`` and the range of ``bytes`` of each picked excerpt that an earlier document picked too."""
+    """``document`` and range of ``bytes`` of each excerpt around a shared pick that an earlier document has too."""
+
+    def shared_picks() -> DataFrame:
+        picks = _compared_excerpts(keyed, n_words, passage_words).where("is_shared")
+        return picks.groupBy("document").agg(F.sort_array(F.collect_set("bytes")).alias("around"))
+
+    def matched_texts() -> DataFrame:
+        return keyed.join(never_broadcast(materialize_steps(keyed.sparkSession, shared_picks)), "document")
+
+    # Writing them frees the shuffle of all texts before the larger one of their excerpts begins.
+    matched = materialize_steps(keyed.sparkSession, matched_texts)
+    return _compared_excerpts(matched, n_words, passage_words).where("is_repeat").select("document", "bytes")
+
+
+def _compared_excerpts(keyed: DataFrame, n_words: int, passage_words: int) -> DataFrame:
+    """``document`` and ``bytes`` of excerpts, and whether another (``is_shared``) or an earlier one lists them too.
+
+    These are the picked excerpts or, where ``keyed`` has byte ranges ``around``, all those near the ranges.
+    """
+    is_extending = "around" in keyed.columns
+
+    def find_excerpts(batch: pa.RecordBatch, rows: slice) -> tuple[np.ndarray, ...]:
+        words = split_words(as_bytes(batch["text"][rows]), lower=True)
+        digests = run_hashes(words.values, n_words)
+        if is_extending:
+            picks = _excerpts_around(words, batch["around"][rows], n_words, passage_words)
+        else:
+            picks = _pick_excerpts(words, digests, n_words, passage_words)
+        return _describe_excerpts(words, digests, picks, rows.start, n_words)
 
     def list_excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if is_extending:
+            batches = (whole[rows] for whole in batches for rows in slices(byte_lengths(whole["text"]), _DENSE_BYTES))
         for batch in batches:
-            texts = batch["text"]
-            picked = [
-                _pick_excerpts(as_bytes(texts[rows]), rows.start, n_words, passage_words)
-                for rows in slices(byte_lengths(texts))
-            ]
-            row, start, end, digest, check = map(np.concatenate, zip(*picked, strict=True))
+            found = [find_excerpts(batch, rows) for rows in slices(byte_lengths(batch["text"]))]
+            row, start, end, digest, check = map(np.concatenate, zip(*found, strict=True))
             # Repeats within the batch are settled here and salted, so that a common passage is no hot key.
             rank = batch["rank"].to_numpy()[row]
-            is_repeat = rank > pd.Series(rank).groupby([digest, check], sort=False).transform("min").to_numpy()
-            check = np.where(is_repeat, mix(rank.view(np.uint64)).view(np.int64), check)
-            columns = {"start": start, "end": end, "digest": digest, "check": check, "is_repeat": is_repeat}
-            yield pa.record_batch({"document": batch["document"].take(row), **columns})
+            ranks = pd.Series(rank).groupby([digest, check], sort=False)
+            first, last = ranks.transform("min").to_numpy(), ranks.transform("max").to_numpy()
+            check = np.where(rank > first, mix(rank.view(np.uint64)).view(np.int64), check)
+            columns = {"start": start, "end": end, "digest": digest, "check": check}
+            settled = {"is_repeat": rank > first, "is_shared": last > first}
+            yield pa.record_batch({"document": batch["document"].take(row), **columns, **settled})
 
     rank = f"coalesce(document.doc_id, {_LAST_RANK})"
     key_type = keyed.schema["document"].dataType.simpleString()
-    schema = f"document {key_type}, start long, end long, digest long, check long, is_repeat boolean"
+    schema = f"document {key_type}, start long, end long, digest long, check long, is_repeat boolean, is_shared boolean"
     return (
         in_repeatable_batches(keyed.selectExpr(f"{rank} AS rank", "*"))
         .mapInArrow(list_excerpts, schema)
-        .withColumn("first_rank", F.expr(f"min({rank}) OVER (PARTITION BY digest, check)"))
-        .where(f"is_repeat OR {rank} > first_rank")
-        .selectExpr("document", "array(start, end) AS bytes")
+        .withColumns({f"{of}_rank": F.expr(f"{of}({rank}) OVER (PARTITION BY digest, check)") for of in ("min", "max")})
+        .selectExpr(
+            "document",
+            "array(start, end) AS bytes",
+            f"is_repeat OR {rank} > min_rank AS is_repeat",
+            "is_shared OR max_rank > min_rank AS is_shared",
+        )
     )
 
 
-def _pick_excerpts(texts: list[bytes], first_row: int, n_words: int, passage_words: int) -> tuple[np.ndarray, ...]:
-    """Row, byte range and two 64-bit hashes of each passage's least excerpt, and of each text's first and last."""
-    words = split_words(texts, lower=True)
-    digests = run_hashes(words.values, n_words)
+def _pick_excerpts(words: Words, digests: np.ndarray, n_words: int, passage_words: int) -> np.ndarray:
+    """The positions of each passage's least excerpt, and of each text's first and last."""
     is_picked = np.zeros(len(digests), bool)
     passages = run_starts(words, passage_words).values
     if len(passages):
         is_picked[passages + sliding_window_view(digests, passage_words - n_words + 1).argmin(axis=1)[passages]] = True
     is_long = words.lengths >= n_words
     is_picked[words.offsets[:-1][is_long]] = is_picked[words.offsets[1:][is_long] - n_words] = True
-    picks = np.flatnonzero(is_picked)
+    return np.flatnonzero(is_picked)
+
+
+def _excerpts_around(words: Words, byte_ranges: pa.Array, n_words: int, passage_words: int) -> np.ndarray:
+    """The positions of all excerpts that fit into one passage with an excerpt in one of their text's ranges."""
+    rows = np.repeat(np.arange(len(words)), byte_ranges.value_lengths().to_numpy())
+    edges = byte_ranges.flatten().flatten().to_numpy().reshape(-1, 2).T + words.origins[rows]
+    (starts, ends), reach = words.starts.searchsorted(edges), passage_words - n_words
+    starts, ends = np.maximum(starts - reach, words.offsets[rows]), np.minimum(ends + reach, words.offsets[rows + 1])
+    is_near = np.zeros(len(words.values), bool)
+    is_near[ranges(starts, ends - starts - n_words + 1)] = True
+    return np.flatnonzero(is_near)
+
+
+def _describe_excerpts(
+    words: Words, digests: np.ndarray, picks: np.ndarray, first_row: int, n_words: int
+) -> tuple[np.ndarray, ...]:
+    """Row, byte range and two 64-bit hashes of the excerpts at these ascending positions."""
     rows = words.offsets.searchsorted(picks, "right") - 1
 
-    # A text that loops picks one excerpt again and again. Successive picks overlap, so they form one range.
+    # A text that loops picks one excerpt again and again. Where successive picks overlap, they form one range.
     is_new = np.ones(len(picks) + 1, bool)
-    is_new[1:-1] = (np.diff(digests[picks]) != 0) | (np.diff(rows) != 0)
+    is_new[1:-1] = (np.diff(digests[picks]) != 0) | (np.diff(rows) != 0) | (np.diff(picks) > n_words)
     firsts, lasts, rows = picks[is_new[:-1]], picks[is_new[1:]], rows[is_new[:-1]]
     start, end = words.starts[firsts] - words.origins[rows], words.ends[lasts + n_words - 1] - words.origins[rows]
     checks = run_hashes(words.values, n_words, stream=2)
@@ -146,8 +196,8 @@ def _pick_excerpts(texts: list[bytes], first_row: int, n_words: int, passage_wor
 
 def _cut_texts(texts: pa.Array, lines: pa.Array, excerpts: pa.Array) -> pa.Array:
     results = [
-        _cut(text.as_py(), numbers.as_py(), ranges.as_py()) if text.is_valid else (None, [])
-        for text, numbers, ranges in zip(texts.cast(pa.large_binary()), lines, excerpts, strict=True)
+        _cut(text.as_py(), numbers.as_py(), byte_ranges.as_py()) if text.is_valid else (None, [])
+        for text, numbers, byte_ranges in zip(texts.cast(pa.large_binary()), lines, excerpts, strict=True)
     ]
     kept, spans = pa.array([text for text, _ in results], pa.binary()), pa.array([cut for _, cut in results], _SPANS)
     return pa.StructArray.from_arrays([kept, spans], ["text", "spans"])

@@ -1,5 +1,7 @@
 """Repeated paragraphs and passages go from later documents, and nothing else does."""
 
+import re
+
 import pytest
 
 from leasemill.llm.queries import repeated_passages
@@ -9,6 +11,7 @@ from tests.llm.corpus import (
     CLASHING_COLUMNS,
     ODD_ROWS,
     as_rows,
+    ascii_lower,
     components_by_all_pairs,
     documents,
     edited,
@@ -67,6 +70,24 @@ def test_no_long_passage_is_left_in_two_documents(results):
             assert owners.setdefault(passage, row.doc_id) == row.doc_id
 
 
+def test_a_pasted_passage_is_cut_from_its_first_word_to_its_last(results):
+    by_id = {row.doc_id: row for row in results}
+    for at in range(8, 27):
+        start = PLANTED[at].index(PASSAGE)
+        assert by_id[1000 + at].removed_spans == [(start, start + len(PASSAGE) + 1)]
+
+
+def test_every_word_of_an_earlier_passage_is_cut(results):
+    seen = set()
+    for row in sorted((row for row in results if row.doc_id in range(2000)), key=lambda row: row.doc_id):
+        found = list(re.finditer(r"\S+", ascii_lower(row.before), re.ASCII))
+        words = tuple(word[0] for word in found)
+        for at in (at for at in range(len(words) - 49) if words[at : at + 50] in seen):
+            start, end = found[at].start(), found[at + 49].end()
+            assert any(span.start <= start and end <= span.end for span in row.removed_spans)
+        seen |= shingle_set(row.before, 50)
+
+
 def test_cuts_agree_with_comparing_all_paragraphs(results):
     ordinary = sorted((row for row in results if row.doc_id in range(2000)), key=lambda row: row.doc_id)
     paragraphs = []

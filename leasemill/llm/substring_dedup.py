@@ -1,7 +1,8 @@
 """Cutting out of documents the passages that occur earlier in the corpus.
 
-Paragraphs, which are the lines of a text, are compared by MinHash banding. Those that collide are verified by
-exact Jaccard similarity and clustered into components, and each component stays only in its first document.
+A paragraph is a line of ``min_words`` words or more or, as in hard-wrapped text, a run of shorter lines up to a
+blank or long one. Paragraphs are compared by MinHash banding. Those that collide are verified by exact Jaccard
+similarity and clustered into components, and each component stays only in its first document.
 
 A passage pasted into the middle of different paragraphs leaves them dissimilar, so banding alone cannot find
 it. Every run of ``passage_words`` words is therefore also treated as a paragraph with a single MinHash: the
@@ -27,7 +28,7 @@ from leasemill.llm.batches import as_bytes, byte_lengths, in_repeatable_batches,
 from leasemill.llm.linking import similarity_classes
 from leasemill.llm.minhash import Bands
 from leasemill.llm.tables import document_key, spare_names
-from leasemill.llm.words import Words, mix, offsets_of, ranges, run_hashes, run_starts, split_words
+from leasemill.llm.words import Words, mix, ranges, run_hashes, run_starts, split_words
 from leasemill.sources.workspace import materialize_steps, never_broadcast
 
 # 14 bands of 4 hashes.
@@ -63,31 +64,42 @@ def remove_repeated_passages(
 
     def list_cuts() -> DataFrame:
         keyed = documents.select(document_key().alias("document"), "text")
-        lines = _repeated_paragraphs(keyed, bands, min_words, within_documents)
-        cuts = lines.unionByName(_repeated_excerpts(keyed, min_words, passage_words), allowMissingColumns=True)
-        return cuts.groupBy("document").agg(F.collect_set("line"), F.collect_set("bytes"))
+        similar = _repeated_paragraphs(keyed, bands, min_words, within_documents)
+        cuts = similar.unionByName(_repeated_excerpts(keyed, min_words, passage_words), allowMissingColumns=True)
+        return cuts.groupBy("document").agg(F.collect_set("paragraph"), F.collect_set("bytes"))
 
-    key, lines, excerpts, result = spare_names(documents, "key", "lines", "excerpts", "result")
-    cuts = materialize_steps(documents.sparkSession, list_cuts).toDF(key, lines, excerpts)
-    cut = F.arrow_udf(_cut_texts, "text binary, spans array<struct<start: long, end: long>>")
+    def cut_texts(texts: pa.Array, paragraphs: pa.Array, excerpts: pa.Array) -> pa.Array:
+        return _cut_texts(texts, paragraphs, excerpts, min_words)
+
+    key, paragraphs, excerpts, result = spare_names(documents, "key", "paragraphs", "excerpts", "result")
+    cuts = materialize_steps(documents.sparkSession, list_cuts).toDF(key, paragraphs, excerpts)
+    cut = F.arrow_udf(cut_texts, "text binary, spans array<struct<start: long, end: long>>")
+    text_to_cut = F.when(F.col(paragraphs).isNotNull(), F.col("text"))
     return (
         documents.withColumn(key, document_key())
         .join(never_broadcast(cuts), key, "left")
-        .withColumn(result, kept_in_place(cut(F.when(F.col(lines).isNotNull(), F.col("text")), lines, excerpts)))
+        .withColumn(result, kept_in_place(cut(text_to_cut, paragraphs, excerpts)))
         .withColumn("text", F.coalesce(F.col(f"{result}.text").cast("string"), "text"))
         .withColumn("removed_spans", F.col(f"{result}.spans"))
-        .drop(key, lines, excerpts, result)
+        .drop(key, paragraphs, excerpts, result)
     )
 
 
+def _paragraph_pattern(min_words: int) -> str:
+    """Matches each run of short lines and each other line, alike in Java and, on bytes, in Python."""
+    short_line = rf"(?!(?:[ \t\x0B\f\r]*+\S++){{{min_words}}})[ \t\x0B\f\r]*+\S[^\n]*+"
+    return rf"{short_line}(?>\n{short_line})*+|[^\n]++"
+
+
 def _repeated_paragraphs(keyed: DataFrame, bands: Bands, min_words: int, within_documents: bool) -> DataFrame:
-    """``document`` and ``line`` of each paragraph that comes after the first, or its document, of its component."""
+    """``document`` and number of each ``paragraph`` that comes after the first, or its document, of its component."""
+    texts = F.regexp_extract_all("text", F.lit(_paragraph_pattern(min_words)), 0)
     paragraphs = (
-        keyed.select("document", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+        keyed.select("document", F.posexplode(texts).alias("paragraph", "text"))
         .where(F.col("text").rlike(rf"\A(?:\s*+\S++){{{min_words}}}+"))
         .selectExpr(
-            "struct(document, line) AS unit",
-            "shiftleft(coalesce(document.doc_id, document.text_hash), 16) ^ line AS place",
+            "struct(document, paragraph) AS unit",
+            "shiftleft(coalesce(document.doc_id, document.text_hash), 16) ^ paragraph AS place",
             "text",
         )
     )
@@ -194,20 +206,23 @@ def _describe_excerpts(
     return rows + first_row, start, end, digests[firsts].view(np.int64), checks[firsts].view(np.int64)
 
 
-def _cut_texts(texts: pa.Array, lines: pa.Array, excerpts: pa.Array) -> pa.Array:
+def _cut_texts(texts: pa.Array, paragraphs: pa.Array, excerpts: pa.Array, min_words: int) -> pa.Array:
+    pattern = re.compile(_paragraph_pattern(min_words).encode())
     results = [
-        _cut(text.as_py(), numbers.as_py(), byte_ranges.as_py()) if text.is_valid else (None, [])
-        for text, numbers, byte_ranges in zip(texts.cast(pa.large_binary()), lines, excerpts, strict=True)
+        _cut(text.as_py(), pattern, numbers.as_py(), byte_ranges.as_py()) if text.is_valid else (None, [])
+        for text, numbers, byte_ranges in zip(texts.cast(pa.large_binary()), paragraphs, excerpts, strict=True)
     ]
     kept, spans = pa.array([text for text, _ in results], pa.binary()), pa.array([cut for _, cut in results], _SPANS)
     return pa.StructArray.from_arrays([kept, spans], ["text", "spans"])
 
 
-def _cut(text: bytes, lines: list[int], excerpts: list[list[int]]) -> tuple[bytes, list[tuple[int, int]]]:
-    """The text without those lines and byte ranges or the space after them, and what went, in code points."""
-    line_starts = offsets_of([len(line) + 1 for line in text.split(b"\n")]).tolist()
+def _cut(
+    text: bytes, pattern: re.Pattern[bytes], paragraphs: list[int], excerpts: list[list[int]]
+) -> tuple[bytes, list[tuple[int, int]]]:
+    """The text without those paragraphs and byte ranges or the space after them, and what went, in code points."""
+    extents = [list(paragraph.span()) for paragraph in pattern.finditer(text)] if paragraphs else []
     merged: list[list[int]] = []
-    for start, end in sorted([*excerpts, *([line_starts[line], line_starts[line + 1] - 1] for line in lines)]):
+    for start, end in sorted([*excerpts, *(extents[number] for number in paragraphs)]):
         if merged and start <= _ANY_SPACE.match(text, merged[-1][1]).end():
             merged[-1][1] = max(merged[-1][1], end)
         else:

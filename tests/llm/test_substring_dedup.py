@@ -1,6 +1,7 @@
 """Repeated paragraphs and passages go from later documents, and nothing else does."""
 
 import re
+from textwrap import fill
 
 import pytest
 
@@ -56,6 +57,20 @@ def test_repeats_within_a_document_go_on_request(spark):
     assert_rows(cut.select("text"), [(f"{prose(4, 40)}\nbetween\n",)])
 
 
+def test_wrapped_paragraphs_are_compared_whole(spark):
+    other = prose(7, 58)
+    changed = " ".join("reworded" if at == 29 else word for at, word in enumerate(other.split()))
+    kept = {
+        f"first\n\n{fill(PARAGRAPH, 72)}\n\nlast\n{other}": None,
+        f"é😀\nb\n\n{fill(REWORDED, 40)}\n\nend": "é😀\nb\n\n\nend",
+        f"{prose(8, 30)}\n{fill(changed, 60)}\n \nend".replace("\n", "\r\n"): f"{prose(8, 30)}\r\n \r\nend",
+        f"{fill(STOCK_PHRASE, 40)}\n\none": None,
+        f"{fill(STOCK_PHRASE, 40)}\n\ntwo": None,
+    }
+    cut = remove_repeated_passages(documents(spark, as_rows(kept)))
+    assert_rows(cut.select("doc_id", "text"), list(enumerate(left or text for text, left in kept.items())))
+
+
 def test_spans_are_what_was_cut(results):
     for row in (row for row in results if row.before is not None):
         edges = [0, *[edge for span in row.removed_spans for edge in span], len(row.before)]

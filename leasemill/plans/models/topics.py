@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA, LDAModel
+import re
+
+from pyspark.ml.clustering import LDAModel
 from pyspark.ml.feature import IDF, HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leasemill.functions.text import CLAUSE_BREAK, LETTERS, clause_words, fold_accents, ngrams
+from leasemill.functions.columns import kept_in_place
+from leasemill.functions.text import LETTERS, clause_words, fold_accents
+from leasemill.operators.lda import fit_topics
 from leasemill.presets import STOP_WORDS
 from leasemill.sources.workspace import materialize_counted
 
@@ -17,19 +21,17 @@ _TERMS_IN_LABEL = 8
 
 def _terms(description: str) -> Column:
     """The distinct pairs of adjacent syllables, since most Vietnamese words have two, without stop words."""
-
-    def break_at_stop_word(word: Column) -> Column:
-        return F.when(word.isin(*STOP_WORDS), CLAUSE_BREAK).otherwise(word)
-
-    pairs = ngrams(F.transform(clause_words(description), break_at_stop_word), 2)
-    return F.array_distinct(F.filter(pairs, lambda pair: pair.rlike(rf"\A{LETTERS} {LETTERS}\z")))
+    syllable = rf"(?!(?:{'|'.join(map(re.escape, STOP_WORDS))}) ){LETTERS}+"
+    padded = F.concat_ws(" ", F.lit(""), clause_words(description), F.lit(""))
+    # Matching inside a lookahead lets the pairs overlap.
+    return F.array_distinct(F.regexp_extract_all(padded, F.lit(f" (?=({syllable} {syllable}) )"), 1))
 
 
-def _labels(model: LDAModel, hasher: HashingTF, documents: DataFrame) -> list[str]:
+def _labels(model: LDAModel, n_topics: int, hasher: HashingTF, documents: DataFrame) -> list[str]:
     """Each topic's leading features, each shown as the commonest spelling that is hashed to it."""
     leading = model.describeTopics(_TERMS_IN_LABEL).selectExpr("topic", "posexplode(termIndices) AS (rank, feature)")
-    uses = documents.selectExpr("inline(arrays_zip(terms, spellings)) AS (term, spelling)")
-    counts = hasher.transform(uses.groupBy(F.array("term").alias("terms"), "spelling").count())
+    uses = documents.selectExpr("explode(spellings) AS spelling").groupBy("spelling").count()
+    counts = hasher.transform(uses.withColumn("terms", kept_in_place(F.array(fold_accents("spelling")))))
     named = (
         counts.withColumn("feature", F.unwrap_udt("presence")["indices"][0])
         .join(F.broadcast(leading), "feature")
@@ -37,7 +39,7 @@ def _labels(model: LDAModel, hasher: HashingTF, documents: DataFrame) -> list[st
         .agg(F.expr("max_by(spelling, struct(count, spelling))"))
     )
     terms = sorted(named.collect())
-    return [", ".join(term for own, _, term in terms if own == topic) for topic in range(model.getK())]
+    return [", ".join(term for own, _, term in terms if own == topic) for topic in range(n_topics)]
 
 
 def topic_mixes(
@@ -51,24 +53,23 @@ def topic_mixes(
     to 1; without any term they are all equal.
     """
     terms = F.array_remove(F.split(fold_accents(F.array_join("spellings", ",")), ","), "")
-    documents, n_terms = materialize_counted(
-        postings.select("posting_id", _terms("description").alias("spellings")).withColumn("terms", terms),
-        "sum(size(terms))",
-    )
+    spelt = postings.select("posting_id", _terms("description").alias("spellings")).withColumn("terms", terms)
+    hasher = HashingTF(inputCol="terms", outputCol="presence", numFeatures=n_features, binary=True)
+    documents, n_terms = materialize_counted(hasher.transform(spelt).drop("terms"), "sum(size(spellings))")
     if not n_terms:
         return documents.selectExpr("posting_id", "0 AS topic_id", "'' AS topic_terms", "1D AS weight")
-    hasher = HashingTF(inputCol="terms", outputCol="presence", numFeatures=n_features, binary=True)
     # One more document without terms leaves even a term of every posting a little weight.
-    smoothed = documents.select("terms").union(postings.sparkSession.sql("SELECT array()"))
-    weigher = IDF(inputCol="presence", outputCol="features").fit(hasher.transform(smoothed))
-    vectors = weigher.transform(hasher.transform(documents))
+    blank = hasher.transform(postings.sparkSession.sql("SELECT CAST(array() AS array<string>) AS terms"))
+    smoothed = documents.select("presence").union(blank.select("presence"))
+    weigher = IDF(inputCol="presence", outputCol="features").fit(smoothed)
+    vectors = weigher.transform(documents)
 
     # Ads are short and have one or two themes, so the priors barely smooth.
-    lda = LDA(k=n_topics, optimizer="em", maxIter=passes, docConcentration=[1.1], topicConcentration=1.0001, seed=seed)
-    fitted = lda.fit(vectors)
-    labels, model = _labels(fitted, hasher, documents), fitted.toLocal()
+    model = fit_topics(vectors, weigher, n_topics, passes, doc_prior=1.1, term_prior=1.0001, seed=seed)
+    labels = _labels(model, n_topics, hasher, documents)
 
-    mixes = model.transform(vectors).select("posting_id", vector_to_array("topicDistribution").alias("mix"))
+    mix = kept_in_place(vector_to_array("topicDistribution"))
+    mixes = model.transform(vectors).select("posting_id", mix.alias("mix"))
     return mixes.select("posting_id", "mix", F.posexplode(F.lit(labels)).alias("topic_id", "topic_terms")).selectExpr(
         "posting_id", "topic_id", "topic_terms", f"if(array_max(mix) > 0, mix[topic_id], 1D / {n_topics}) AS weight"
     )

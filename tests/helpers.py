@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import redirect_stdout
 from io import StringIO
+from uuid import uuid4
 
 import duckdb
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -52,6 +53,21 @@ def physical_plan(df: DataFrame) -> str:
     return text.getvalue()
 
 
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The bytes that the action's jobs write to shuffles."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    in_jvm, tracker = context._jsc.sc(), context.statusTracker()
+    in_jvm.listenerBus().waitUntilEmpty()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    known = [stage for stage in stages if tracker.getStageInfo(stage)]
+    return sum(in_jvm.statusStore().lastStageAttempt(stage).shuffleWriteBytes() for stage in known)
+
+
 def rows_of(df: DataFrame) -> list[tuple]:
     """The rows as plain tuples, in a fixed order."""
     return in_order(zip(*(column.to_pylist() for column in df.toArrow().columns), strict=True))

@@ -9,11 +9,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leasemill.operators.relational import count_rows, join_null_safe, stack_labelled
+from leasemill.operators.membership import split_by_keys
+from leasemill.operators.relational import count_rows, stack_labelled
 from leasemill.schemas import HOUSE_ATTRIBUTES
 from leasemill.sources.store import KeyedStore
 from leasemill.sources.versions import VersionedFolder, publish_tables, read_published
-from leasemill.sources.workspace import materialize, scratch_scope
+from leasemill.sources.workspace import materialize, never_broadcast, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -70,9 +71,9 @@ def archive_stale(
         staying, leaving = {}, {}
         for name in ("store", "post", "post_amenity"):
             key = _ROW_KEYS[name][0]
-            staying[name], leaving[name] = _split(tables[name], stale.toDF(key))
+            staying[name], leaving[name] = split_by_keys(tables[name], never_broadcast(stale.toDF(key)))
         in_use = materialize(staying["post"].select(*HOUSE_ATTRIBUTES).distinct())
-        leaving["house"], staying["house"] = _split(tables["house"], in_use)
+        leaving["house"], staying["house"] = split_by_keys(tables["house"], never_broadcast(in_use))
 
         counts = stack_labelled({name: count_rows(rows) for name, rows in leaving.items()}, "table_name")
         n_leaving = dict(counts.select("table_name", "n_rows").collect())
@@ -88,12 +89,6 @@ def archive_stale(
     return stack_labelled(outcomes, "outcome").select("table_name", "key_1", "key_2", "outcome")
 
 
-def _split(table: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows that match no row of ``keys``, and those that match one. Null equals null."""
-    unmatched, matched = (join_null_safe(table, keys, keys.columns, how) for how in ("left_anti", "left_semi"))
-    return unmatched, matched
-
-
 def _add_to_archive(archive: VersionedFolder, tables: Mapping[str, DataFrame]) -> None:
     archived, new_rows = read_archive(archive, tables), {}
     for name, table in tables.items():

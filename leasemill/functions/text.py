@@ -114,8 +114,17 @@ def keywords_in_ngrams(tokens: ColumnOrName, keywords: Iterable[str], n: int = 3
 
 
 def compose_unicode(text: ColumnOrName) -> Column:
-    """The text in Unicode form NFC. Spark has no built-in for it, so batches pass through pandas."""
-    return F.pandas_udf(lambda texts: texts.str.normalize("NFC"), "string")(text)
+    """The text in Unicode form NFC.
+
+    Spark has no built-in for it, so this calls the ICU library that Spark ships, and no text leaves the JVM.
+    Select the result as a column before using it in a join condition or inside an aggregate.
+    """
+
+    def compose(value: Column) -> Column:
+        composed = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), value, F.lit(False))
+        return F.when(value.isNotNull(), composed)
+
+    return bind(text, compose)
 
 
 def whole_words(text: ColumnOrName, pattern: str = LETTERS) -> Column:

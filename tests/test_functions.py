@@ -92,3 +92,11 @@ def test_searching_the_joined_tokens_equals_searching_every_ngram(texts, n):
     pairs = texts.select(slow, fast).collect()
     assert any(found for found, _ in pairs)
     assert all(expected == found for expected, found in pairs)
+
+
+def test_composed_text_equals_that_of_python(spark):
+    # Made-up mixes of letters, accents in any order, Hangul parts, and signs that NFC replaces or must keep.
+    rng, signs = Random(5), "aeuUđ 😀\0\u0301\u0302\u031b\u0323\u0344\u0958\u1100\u1161\u11a8\u1ead\u212b\ufb01²"
+    texts = [None, "", "null", *("".join(rng.choices(signs, k=12)) for _ in range(300))]
+    expected = [one and unicodedata.normalize("NFC", one) for one in texts]
+    assert evaluate(spark, text.compose_unicode("value"), texts) == expected

@@ -38,6 +38,10 @@ def test_tagging_stays_in_the_jvm_shuffles_once_and_reads_only_what_it_needs(spa
     assert columns_read(bridge) == {"ingest_seq", "posting_id", "district", "ward", "poster", "description"}
 
 
+def test_the_tag_audit_sends_no_text_to_python(spark, odd_dir):
+    assert "Python" not in physical_plan(JOBS["tag_rule_audit"](spark, odd_dir))
+
+
 def test_page_filters_reach_the_scan_and_pages_are_parsed_once(spark, configure, odd_dir):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     plan = physical_plan(JOBS["distinct_detail_links"](spark, odd_dir))

@@ -7,6 +7,7 @@ it. And it replaces the keyword, so ads rarely use both, unlike a merely similar
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,28 +16,46 @@ from leasemill.functions.columns import kept_in_place
 from leasemill.functions.text import CLAUSE_BREAK, clause_words, ngrams, token_windows
 from leasemill.operators.ordering import top_per_group
 from leasemill.presets import AMENITY_NAMES
-from leasemill.sources.workspace import materialize, materialize_counted
+from leasemill.sources.workspace import lookup_table, materialize, materialize_counted
 
 MAX_PHRASE_WORDS = 3
 
 # Added to both the observed and the expected joint mentions, so that rare phrases count as independent.
 _PRIOR_MENTIONS = 3
 
+# The share of its similarity that a phrase loses at most, for being mentioned together with the keyword.
+_MAX_DISCOUNT = 0.25
 
-def _neighbour_shares(documents: DataFrame, min_uses: int) -> DataFrame:
-    """Per ``phrase`` and ``side``, the ``share`` of its uses that have each ``neighbour`` word there."""
-    words = [f"word_{place}" for place in range(MAX_PHRASE_WORDS + 2)]
-    before, *following = words
-    phrases_and_successors = ", ".join(
-        f"""concat({", ' ', ".join(following[:n])}), {following[n]}""" for n in range(1, MAX_PHRASE_WORDS + 1)
-    )
-    uses = (
-        documents.select(token_windows(F.array_prepend("words", CLAUSE_BREAK), *words))
-        .selectExpr(before, f"stack({MAX_PHRASE_WORDS}, {phrases_and_successors}) AS (phrase, after)")
+
+def _neighbour_counts(documents: DataFrame) -> DataFrame:
+    """The ``count`` of each ``phrase`` with each ``neighbour`` word before it (``side`` 0) and after it (1).
+
+    A run of words is both a phrase with its successor and a phrase with its predecessor, and begins the longer
+    runs from the same word. So each word adds one row, its longest run, and the rest follows from their counts.
+    """
+    words = [f"word_{place}" for place in range(MAX_PHRASE_WORDS + 1)]
+    padded = F.array_append(F.array_prepend("words", CLAUSE_BREAK), CLAUSE_BREAK)
+    longest = documents.select(token_windows(padded, *words))
+    for previous, word in pairwise(words[1:]):
+        longest = longest.withColumn(word, F.when(F.col(previous) != CLAUSE_BREAK, F.col(word)))
+    middles = ["NULL", *(f"concat_ws(' ', {', '.join(words[1:end])})" for end in range(2, len(words)))]
+    endings = ", ".join(f"{middle}, {tail}" for middle, tail in zip(middles, words[1:], strict=True))
+    both_sides = "concat_ws(' ', middle, tail), 0, head, concat_ws(' ', head, middle), 1, tail"
+    return (
+        longest.groupBy(*words)
+        .count()
+        .selectExpr(f"{words[0]} AS head", f"stack({MAX_PHRASE_WORDS}, {endings}) AS (middle, tail)", "count")
+        .where("tail IS NOT NULL")
+        .groupBy("head", "middle", "tail")
+        .agg(F.sum("count").alias("count"))
+        .selectExpr(f"stack(2, {both_sides}) AS (phrase, side, neighbour)", "count")
         .where(~F.col("phrase").contains(CLAUSE_BREAK))
-        .selectExpr("phrase", f"stack(2, 0, {before}, 1, coalesce(after, '{CLAUSE_BREAK}')) AS (side, neighbour)")
     )
-    counts = materialize(uses.groupBy("phrase", "side", "neighbour").count())
+
+
+def _neighbour_shares(documents: DataFrame, min_uses: int) -> DataFrame:
+    """Per ``phrase`` and ``side``, the ``share`` of its uses that have each ``neighbour`` word there."""
+    counts = materialize(_neighbour_counts(documents))
     totals = counts.where("side = 0").groupBy("phrase").agg(F.sum("count").alias("n_uses"))
     common = totals.where(totals.n_uses >= min_uses)
     return counts.join(common, "phrase").selectExpr("phrase", "side", "neighbour", "count / n_uses AS share")
@@ -52,6 +71,16 @@ def _used_alike(shares: DataFrame, keywords: Sequence[str]) -> DataFrame:
     )
 
 
+def _contenders(alike: DataFrame, k: int) -> DataFrame:
+    """The rows that can be among their keyword's ``k`` best, whatever their joint mentions turn out to be.
+
+    No score exceeds its similarity, so any other phrase loses to the ``k`` most similar even at their full discount.
+    """
+    leaders = top_per_group(alike, ["keyword"], [F.desc("similarity")], k, "place")
+    bars = leaders.groupBy("keyword").agg((F.min("similarity") * (1 - _MAX_DISCOUNT)).alias("bar"))
+    return alike.join(F.broadcast(bars), "keyword").where("similarity >= bar").drop("bar")
+
+
 def _joint_mentions(documents: DataFrame, phrases: DataFrame, keywords: Sequence[str]) -> DataFrame:
     """``n_postings`` that have each of the phrases with each ``keyword``; a null keyword counts them all."""
     grams = F.array_distinct(F.concat(*[ngrams("words", n) for n in range(1, MAX_PHRASE_WORDS + 1)]))
@@ -62,7 +91,7 @@ def _joint_mentions(documents: DataFrame, phrases: DataFrame, keywords: Sequence
         documents.select(kept_in_place(grams).alias("grams"))
         .withColumns(flags)
         .selectExpr(*flags, "explode(grams) AS phrase")
-        .join(phrases, "phrase", "left_semi")
+        .join(lookup_table(phrases), "phrase", "left_semi")
         .groupBy("phrase")
         .agg(F.arrays_zip(F.lit([None, *keywords]), counters).alias("counts"))
         .selectExpr("phrase", "inline(counts) AS (keyword, n_postings)")
@@ -84,18 +113,20 @@ def suggest_synonyms(
     documents, n_documents = materialize_counted(postings.select(clause_words("description").alias("words")))
     shares = materialize(_neighbour_shares(documents, min_uses))
     alike = materialize(_used_alike(shares, keywords).where(F.col("similarity") >= min_similarity))
-    joint = materialize(_joint_mentions(documents, alike.select("phrase").distinct(), keywords))
+    unmatched = alike.where(~F.exists(F.lit(list(keywords)), lambda keyword: alike.phrase.contains(keyword)))
+    contenders = materialize(_contenders(unmatched, k))
+    phrases = contenders.selectExpr("explode(array(keyword, phrase)) AS phrase").distinct()
+    joint = materialize(_joint_mentions(documents, phrases, keywords))
     totals = joint.where("keyword IS NULL").select("phrase", "n_postings")
 
     expected = f"n_postings / {max(n_documents, 1)} * n_with_keyword"
     lift = F.expr(f"(coalesce(n_both, 0) + {_PRIOR_MENTIONS}) / ({expected} + {_PRIOR_MENTIONS})")
     scored = (
-        alike.where(~F.exists(F.lit(list(keywords)), lambda keyword: alike.phrase.contains(keyword)))
-        .join(joint.withColumnRenamed("n_postings", "n_both"), ["keyword", "phrase"], "left")
+        contenders.join(joint.withColumnRenamed("n_postings", "n_both"), ["keyword", "phrase"], "left")
         .join(totals, "phrase")
         .join(totals.toDF("keyword", "n_with_keyword"), "keyword")
         .withColumn("co_mention_lift", lift)
-        .withColumn("score", F.expr("similarity * (1 - least(co_mention_lift, 1) / 4)"))
+        .withColumn("score", F.expr(f"similarity * (1 - least(co_mention_lift, 1) * {_MAX_DISCOUNT})"))
     )
     return top_per_group(scored, ["keyword"], [F.desc("score"), "phrase"], k, "suggestion_rank").selectExpr(
         "keyword AS amenity_name", "suggestion_rank", "phrase", "n_postings", "similarity", "co_mention_lift", "score"
